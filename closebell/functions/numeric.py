@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 # Computed numbers this close count as equal, so the order of a sum never decides a signal.
 TOLERANCE = 1e-9
+# For the same reason, rankings compare computed numbers to this many decimals.
+RANK_DECIMALS = 9
+# A series with a smaller variance counts as constant.
+MIN_VARIANCE = 1e-12
 
 
 def nan_to_null(value: Column) -> Column:
@@ -35,3 +39,19 @@ def differs(left: Column, right: Column) -> Column:
 def clip(value: Column, limit: float) -> Column:
     """``value`` held within plus and minus ``limit``; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
+def rounded(value: Column, decimals: int = RANK_DECIMALS) -> Column:
+    """``value`` to ``decimals`` places, halves away from zero.
+
+    This stays in floating point. Spark's own function builds a decimal from the text of every value.
+    """
+    scaled = F.abs(value) * 10.0**decimals
+    nearest = F.rint(scaled)
+    return F.signum(value) * F.when(scaled - nearest == 0.5, nearest + 1).otherwise(nearest) / 10.0**decimals
+
+
+def middle_of(before: Column, value: Column, after: Column) -> Column:
+    """The median of ``value`` and its two neighbours, or ``value`` itself if a neighbour is null."""
+    before, after = F.coalesce(before, value), F.coalesce(after, value)
+    return F.greatest(F.least(before, after), F.least(F.greatest(before, after), value))

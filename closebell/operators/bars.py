@@ -1,5 +1,6 @@
 """From loaded bars to the price and return series that all analysis starts with."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,3 +52,8 @@ def daily_returns(bars: DataFrame, *extra: str) -> DataFrame:
     growth = F.col("px") / F.lag("px").over(by_date())
     returns = positive_prices(bars, *extra).withColumn("daily_return", growth - 1)
     return returns.where(F.col("daily_return").isNotNull())
+
+
+def year_returns(bars: DataFrame, year: int, *extra: str) -> DataFrame:
+    """The daily returns dated in ``year``. The price before a ticker's first one may be of any age."""
+    return in_years(daily_returns(bars.where(F.col("date") <= dt.date(year, 12, 31)), *extra), [year])

@@ -24,6 +24,7 @@ OVERBOUGHT = 70.0
 OVERSOLD = 30.0
 
 MACD_COLUMNS = ("macd", "macd_signal", "macd_hist")
+EXPONENTIAL_COLUMNS = (f"ema{EMA_SPAN}", *MACD_COLUMNS)
 BREAKOUT_MARGIN = 1e-6
 
 
@@ -121,14 +122,13 @@ def with_macd(prices: DataFrame, spans: Sequence[int] = MACD_SPANS, key: Sequenc
 
 
 def exponential_features(smooth: Smoother, px: np.ndarray) -> list[np.ndarray]:
-    """``ema20`` followed by the three MACD columns."""
+    """The values of ``EXPONENTIAL_COLUMNS``."""
     return [smooth(px, span_alpha(EMA_SPAN)), *macd_lines(smooth, px)]
 
 
 def with_features(prices: DataFrame, key: Sequence[str] = TICKER) -> DataFrame:
     """Add every stored indicator and flag. The four recursive means share one pass through Python."""
-    outputs = [f"ema{EMA_SPAN}", *MACD_COLUMNS]
-    return with_recursive_means(with_signals(prices, key), key, ["px"], outputs, exponential_features)
+    return with_recursive_means(with_signals(prices, key), key, ["px"], EXPONENTIAL_COLUMNS, exponential_features)
 
 
 def with_smoothed_rsi(prices: DataFrame, length: int = RSI_LENGTH, key: Sequence[str] = TICKER) -> DataFrame:

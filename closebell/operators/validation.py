@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell import schemas
+from closebell.functions.labels import true_labels
 from closebell.operators.date_sets import date_set
 from closebell.operators.frames import conform
 
@@ -30,9 +31,7 @@ def with_broken_rules(loaded_bars: DataFrame, trading_days: DataFrame) -> DataFr
         "closed_day": F.col("is_session").isNull(),
         "repeated_date": F.col("is_first").isNull(),
     }
-    nothing = F.array().cast("array<string>")
-    broken = F.concat(*[F.when(test, F.array(F.lit(name))).otherwise(nothing) for name, test in rules.items()])
-    return marked.select(*bars.columns, broken.alias("rules"))
+    return marked.select(*bars.columns, true_labels(rules).alias("rules"))
 
 
 def cursor_disagreements(manifests: DataFrame, bars: DataFrame) -> DataFrame:
