@@ -35,8 +35,8 @@ class RevisedTable:
         """The current row of every key."""
         return self._merge([self._load(name) for name in self._current_revisions()])
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Replace or add ``rows``, which must be unique by key.
+    def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Replace or add ``rows``, which must be unique by key, and tell whether they were written.
 
         A stream passes its batch id as ``number``; a number that is already stored is skipped, so a
         replayed batch changes nothing.
@@ -45,13 +45,14 @@ class RevisedTable:
         next_number = int(revisions[0].split("-")[0]) + 1 if revisions else 0
         number = next_number if number is None else number
         if number < next_number:
-            return
+            return False
         content, kind = conform(rows, self.schema), CHANGES
         if len(revisions) >= self.fold_after:
             content, kind = self._merge([content, *map(self._load, revisions)]), FULL
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         content.write.format(self.file_format).save(f"{self.path}/{name}")
         Folder(self.spark, self.path).mark_complete(name)
+        return True
 
     def _current_revisions(self) -> list[str]:
         """The complete revisions from the newest back to the last full one."""
