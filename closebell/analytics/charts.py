@@ -76,7 +76,8 @@ def _sort_into_cells(shapes: DataFrame, total: int, neighbours: int, recall: flo
     """The shapes once for every ``cell`` that they search, and once for the cell in which they are found."""
     cells = min(max(2, math.isqrt(total)), MAX_CELLS)
     training = shapes.sample(min(1.0, cells * TRAINING_SHAPES_PER_CELL / total), SEED)
-    kmeans = KMeans(k=cells, initMode="random", maxIter=5, seed=SEED)
+    # The block solver fails if there are fewer distinct shapes than cells.
+    kmeans = KMeans(k=cells, initMode="random", maxIter=5, solver="row", seed=SEED)
     fitted = kmeans.fit(training.select(array_to_vector("shape").alias("features")))
     centres = shapes.sparkSession.sparkContext.broadcast(np.array(fitted.clusterCenters()))
 

@@ -2,16 +2,12 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from closebell import schemas
 
 # The look-behind keeps the search linear on lines with long runs of inner spaces.
 OUTER_SPACE = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 WHOLE_NUMBER = r"\A[+-]?\d++\z"
 ISO_DATE_START = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def strip_space(text: Column) -> Column:
@@ -38,21 +34,3 @@ def parse_integer(text: Column) -> Column:
 def parse_whole_part(text: Column) -> Column:
     """The number in ``text`` without its fraction. Plain integers keep all 64 bits."""
     return F.coalesce(parse_integer(text), parse_double(text).try_cast("long"))
-
-
-def parse_json(text: Column, kind: T.DataType) -> Column:
-    """The value of type ``kind`` if the whole of ``text`` is one such JSON value, else null.
-
-    On its own, ``from_json`` ignores whatever follows the first value, keeps the fields before a
-    truncation and promotes an object to an array. Inside an envelope it does none of these: the
-    closing field is only reached after a complete and valid text.
-    """
-    length = F.octet_length(text)
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"length":'), length.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, schemas.struct(values=T.ArrayType(kind), length=schemas.INT), JSON_OPTIONS)
-
-    def unwrap(found: Column) -> Column:
-        return F.when((found["length"] == length) & (F.size(found["values"]) == 1), found["values"][0])
-
-    # Binding the envelope to a lambda argument makes Spark parse it once, however often it is used.
-    return F.transform(F.array(parsed), unwrap)[0]

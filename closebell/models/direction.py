@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numeric import clip, exceeds
 from closebell.models.parameters import save_parameters
-from closebell.operators.bars import prices
+from closebell.operators.bars import in_years, prices
 from closebell.operators.indicators import with_features
 from closebell.operators.series import by_date
 from closebell.workspace import materialize
@@ -76,9 +76,9 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 
 
 def run_direction_classifier(bars: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
-    """Learn before ``cutoff`` and score from it on. ``path`` receives the ``model`` and its ``quality``."""
+    """Learn before ``cutoff`` and score the rest of its year. ``path`` receives the ``model`` and its ``quality``."""
     examples = materialize(direction_examples(bars))
-    held_out = examples.where(F.col("date") >= cutoff)
+    held_out = in_years(examples, [cutoff.year]).where(F.col("date") >= cutoff)
     if train(examples, cutoff, f"{path}/model"):
         scored = score(held_out, f"{path}/model")
     else:

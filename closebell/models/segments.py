@@ -42,7 +42,8 @@ def train(profiles: DataFrame, model_path: str, segments: int = 6) -> None:
     centres = []
     if not profiles.isEmpty():
         points = profiles.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
-        model = KMeans(k=segments, maxIter=200, tol=1e-3, seed=SEED).fit(points)
+        # The block solver fails if there are fewer distinct profiles than segments.
+        model = KMeans(k=segments, maxIter=200, tol=0.005, solver="row", seed=SEED).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     save_parameters(profiles.sparkSession, model_path, {"scaling": scaling, "centres": centres})
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.models.parameters import save_parameters
-from closebell.operators.bars import positive_prices
+from closebell.operators.bars import in_years, positive_prices
 from closebell.operators.series import by_date, so_far, with_trailing_means
 from closebell.workspace import materialize
 
@@ -86,9 +86,10 @@ def quality(scored: DataFrame, training_median: float | None) -> dict[str, float
 
 
 def run_volatility_forecast(bars: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
-    """Learn before ``cutoff`` and forecast from it on. ``path`` receives the ``model`` and its ``quality``."""
+    """Learn before ``cutoff`` and score the rest of its year. ``path`` receives the ``model`` and its ``quality``."""
     examples = materialize(volatility_examples(bars))
-    known, held_out = examples.where(F.col("known_on") < cutoff), examples.where(F.col("date") >= cutoff)
+    known = examples.where(F.col("known_on") < cutoff)
+    held_out = in_years(examples, [cutoff.year]).where(F.col("date") >= cutoff)
     training_median = known.agg(F.percentile_approx("next_vol", 0.5)).first()[0]
     if training_median is None:
         scored = held_out.withColumn("forecast", F.col("past_vol"))

@@ -16,6 +16,8 @@ KEY = list(schemas.SERIES_KEY)
 
 # A ticker and date with more loads than this is spread over many tasks.
 FLOOD_ROWS = 100_000
+# Only the largest floods are, so that they can be broadcast. Any other is a tiny share of all rows.
+MAX_FLOODS = 10_000
 
 
 def corrections(stored: DataFrame, landed: DataFrame, run_date: dt.date) -> DataFrame:
@@ -61,7 +63,8 @@ def bar_versions(loaded_bars: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFr
     loads = conform(loaded_bars, schemas.LOADED_BARS).select(
         *KEY, F.col("bar_id").alias("from_bar_id"), F.struct(*schemas.BAR_VALUES).alias("bar")
     )
-    flooded = materialize(loads.groupBy(*KEY).count().where(F.col("count") > flood_rows).select(*KEY))
+    floods = loads.groupBy(*KEY).count().where(F.col("count") > flood_rows)
+    flooded = F.broadcast(materialize(floods.orderBy(F.desc("count")).limit(MAX_FLOODS).select(*KEY)))
     if flooded.isEmpty():
         versions = _versions_by_window(loads)
     else:

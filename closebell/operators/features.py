@@ -10,25 +10,23 @@ from closebell import schemas
 from closebell.functions.numeric import differs
 from closebell.operators.bars import effective_price, in_years, listed_only, prices
 from closebell.operators.date_sets import date_spans
-from closebell.operators.frames import conform
 from closebell.operators.indicators import rsi_flags, with_features, with_signals
 
 
 def features_of_years(bars: DataFrame, years: Sequence[int], universe: DataFrame | None = None) -> DataFrame:
-    """The fifteen feature columns for the bars dated in ``years``, of listed tickers or of all.
+    """The fifteen feature columns for the bars of consecutive ``years``, of listed tickers or of all.
 
     The year before warms the indicators up and earlier years never matter, so a row has the same
     values whether a daily run or a backfill computes it.
     """
-    if not years:
-        return conform(bars.limit(0), schemas.FEATURES)
-    history = prices(in_years(bars, [min(years) - 1, max(years)]))
+    first_year, last_year = years[0], years[-1]
+    history = prices(in_years(bars, [first_year - 1, last_year]))
     if universe is not None:
         history = listed_only(history, universe)
     own_year = F.year("date")
     # A bar is a row of its own year and warm-up for the next.
     by_target = history.withColumn("target_year", F.explode(F.array(own_year, own_year + 1)))
-    wanted = by_target.where(F.col("target_year").isin(*years))
+    wanted = by_target.where(F.col("target_year").between(first_year, last_year))
     features = with_features(wanted, key=("ticker", "target_year"))
     return features.where(own_year == F.col("target_year")).select(*schemas.FEATURES.names)
 

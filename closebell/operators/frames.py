@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebell.functions.numeric import nan_to_null
-
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name: absent ones and NaN become null."""
     present = set(rows.columns)
 
-    def column(field: T.StructField) -> Column:
-        value = (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
-        return nan_to_null(value) if isinstance(field.dataType, T.DoubleType) else value
+    def column(field: T.StructField) -> str:
+        source = f"`{field.name}`" if field.name in present else "NULL"
+        value = f"CAST({source} AS {field.dataType.simpleString()})"
+        return f"nanvl({value}, NULL)" if isinstance(field.dataType, T.DoubleType) else value
 
-    return rows.select(*[column(field).alias(field.name) for field in schema.fields])
+    return rows.selectExpr(*[f"{column(field)} AS `{field.name}`" for field in schema.fields])
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -31,6 +30,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of work that is costly per row.
+
+    Well-compressed text makes few splits. A large input has enough of them and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once. Spark copies a plain one into every later filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in ``place``.
 

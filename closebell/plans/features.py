@@ -5,27 +5,25 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.bars import in_years
 from closebell.operators.date_sets import absent_from
 from closebell.operators.features import corrected_features, feature_totals, features_of_years, with_written_on
+from closebell.operators.ingest import history_years
 from closebell.sources.lake import Lake
-from closebell.sources.lake_table import years_of
 from closebell.workspace import materialize
 
 
-def run_features(lake: Lake, universe: DataFrame, run_date: dt.date, bars: DataFrame | None = None) -> None:
+def run_features(lake: Lake, universe: DataFrame, run_date: dt.date, bars: DataFrame | None = None) -> DataFrame:
     """Add the run year's missing feature rows of all listed tickers. Stored rows always win.
 
     ``bars`` defaults to the lake's own, of which only the run year and the year before are read.
+    Returns the closing figures as one row: ``tickers`` processed and their ``feature_rows`` in the year.
     """
     year = run_date.year
-    bars = lake.bars.read([year - 1, year]) if bars is None else bars
+    bars = lake.bars.read(history_years(run_date)) if bars is None else bars
     fresh = features_of_years(bars, [year], universe)
     lake.features.insert_missing(fresh.withColumn("written_on", F.lit(run_date)), [year])
-
-
-def feature_run_totals(lake: Lake, universe: DataFrame, run_date: dt.date) -> dict[str, int]:
-    """The closing figures of a feature run: ``tickers`` processed and their ``feature_rows`` in the year."""
-    return feature_totals(universe, lake.features.read([run_date.year]), run_date).first().asDict()
+    return feature_totals(universe, lake.features.read([year]), run_date)
 
 
 def catch_up_features(
@@ -51,13 +49,11 @@ def backfill_features(
 
     This also reaches 31 December, whose bar arrives when the daily job has moved to the next year.
     """
-    stored_years = lake.bars.years() if bars is None else years_of(bars)
-    years = [year for year in stored_years if write_from is None or year >= write_from.year]
-    bars = lake.bars.read([year - back for year in years for back in (0, 1)]) if bars is None else bars
-    fresh = features_of_years(bars, years, universe)
+    years = range((write_from or dt.date.min).year, dt.MAXYEAR + 1)
+    fresh = features_of_years(lake.bars.read() if bars is None else bars, years, universe)
     if write_from is not None:
         fresh = fresh.where(F.col("date") >= write_from)
-    missing = materialize(absent_from(fresh, lake.features.read(years)))
+    missing = materialize(absent_from(fresh, in_years(lake.features.read(), years)))
     lake.features.append(missing)
     return missing
 

@@ -17,6 +17,7 @@ class Night:
     """What one night produced."""
 
     ingest: IngestRun
+    feature_totals: DataFrame
     signals: Report
     health: Report
 
@@ -28,10 +29,10 @@ def run_night(lake: Lake, universe: DataFrame, run_date: dt.date, payloads: Data
     A night that stopped anywhere is finished by running it again.
     """
     ingest = run_ingest(lake, universe, run_date, payloads)
-    run_features(lake, universe, run_date)
+    feature_totals = run_features(lake, universe, run_date)
     signals, health = run_together(
         lake.spark,
         lambda: run_signals_report(lake, universe, run_date),
         lambda: run_health_report(lake, run_date),
     )
-    return Night(ingest, signals, health)
+    return Night(ingest, feature_totals, signals, health)

@@ -2,16 +2,19 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators import reports
 from closebell.operators.ingest import history_years
 from closebell.operators.ranking import numbered
+from closebell.plans.ingest import IngestRun
 from closebell.sources.lake import Lake
 from closebell.sources.manifests import manifest_rejects
+from closebell.sources.reports import ReportArchive
 from closebell.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -41,9 +44,8 @@ def run_signals_report(
 ) -> Report:
     """Publish every listed ticker's latest signals, flagged ones first. ``features`` defaults to the lake's."""
     features = lake.features.read(history_years(run_date)) if features is None else features
-    rows = numbered(reports.latest_signals(features, universe, run_date), reports.signal_order())
-    lake.signal_reports.publish(rows.withColumn("run_date", F.lit(run_date)), [run_date])
-    return Report(rows, SIGNALS_PREVIEW_ROWS)
+    signals = reports.latest_signals(features, universe, run_date)
+    return Report(_publish(lake.signal_reports, signals, reports.signal_order(), run_date), SIGNALS_PREVIEW_ROWS)
 
 
 def run_health_report(lake: Lake, run_date: dt.date, manifests: DataFrame | None = None) -> Report:
@@ -53,15 +55,9 @@ def run_health_report(lake: Lake, run_date: dt.date, manifests: DataFrame | None
     """
     manifests = materialize(lake.manifests.read() if manifests is None else manifests)
     health = reports.manifest_health(manifests, run_date)
-
-    def publish() -> DataFrame:
-        rows = numbered(health, reports.HEALTH_ORDER)
-        lake.health_reports.publish(rows.withColumn("run_date", F.lit(run_date)), [run_date])
-        return rows
-
     published, totals, _ = run_together(
         lake.spark,
-        publish,
+        lambda: _publish(lake.health_reports, health, reports.HEALTH_ORDER, run_date),
         lambda: reports.stale_totals(health).first(),
         lambda: lake.rejected_manifests.add(manifest_rejects(manifests), run=str(run_date)),
     )
@@ -70,6 +66,12 @@ def run_health_report(lake: Lake, run_date: dt.date, manifests: DataFrame | None
     return Report(published, HEALTH_PREVIEW_ROWS)
 
 
+def report_ingest(lake: Lake, run: IngestRun, run_date: dt.date) -> dict[str, int]:
+    """Publish each ticker's outcome of an ingest, and return the run's closing figures."""
+    _publish(lake.ingest_reports, run.outcomes(), ["ticker"], run_date)
+    return run.totals()
+
+
 def rebuild_signal_reports(
     lake: Lake, universe: DataFrame, first_run: dt.date, last_run: dt.date, bars: DataFrame | None = None
 ) -> DataFrame:
@@ -79,3 +81,9 @@ def rebuild_signal_reports(
     run_dates = [first_run + dt.timedelta(days) for days in range((last_run - first_run).days + 1)]
     lake.signal_reports.publish(history, run_dates)
     return history
+
+
+def _publish(archive: ReportArchive, rows: DataFrame, order: Sequence[Column | str], run_date: dt.date) -> DataFrame:
+    in_order = numbered(rows, order)
+    archive.publish(in_order.withColumn("run_date", F.lit(run_date)), [run_date])
+    return in_order

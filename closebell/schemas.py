@@ -69,6 +69,7 @@ SIGNALS_REPORT = struct(
     rsi_oversold=BOOLEAN,
 )
 HEALTH_REPORT = struct(ticker=STRING, max_date=DATE, days_behind=INT, status=STRING)
+INGEST_REPORT = struct(ticker=STRING, outcome=STRING, batch_rows=LONG, first_date=DATE, last_date=DATE)
 
 UNIVERSE_LINES = struct(line_id=LONG, line=STRING)
 REPORT_LINES = struct(line_id=LONG, path=STRING, line=STRING)

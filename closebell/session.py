@@ -8,6 +8,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sorted prices compress well but cost much to work on, so small shuffle partitions stay apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One night's jobs generate several hundred classes; the default cache would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars of its own, and a class loader per session slows down every such compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

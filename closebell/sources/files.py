@@ -1,8 +1,8 @@
 """Folder-level operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
-from posixpath import basename, dirname
+from collections.abc import Callable, Iterable
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +51,11 @@ class Folder:
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
 
-def replace_partitions(table: Folder, write: Callable[[str], None]) -> None:
+def replace_partitions(table: Folder, write: Callable[[str], None], vacated: Iterable[str] = ()) -> None:
     """Replace those ``name=value`` folders of ``table`` that ``write`` creates under the path it is given.
 
+    The ``vacated`` folders are replaced in any case, by empty ones if ``write`` has nothing for them.
+
     Spark's overwrite modes delete the old files before the new ones are in place, so a stop in
     between loses rows. Here the new folders are written aside and then exchanged by renames, which
     ``finish_replacements`` can resume at any point. The old folders are kept under ``_replaced``.
@@ -61,6 +63,8 @@ def replace_partitions(table: Folder, write: Callable[[str], None]) -> None:
     change = f"{PENDING}/{uuid.uuid4().hex}"
     finish_replacements(table)
     write(f"{table.path}/{change}/new")
+    for partition in vacated:
+        table.mark_complete(f"{change}/new/{partition}")
     table.mark_complete(change)
     finish_replacements(table)
 
@@ -79,9 +83,9 @@ def finish_replacements(table: Folder) -> None:
 
 
 def _partitions(table: Folder, root: str, below: str = "") -> list[str]:
-    """The ``name=value`` folders under ``root`` that hold files, as paths relative to it."""
+    """The ``name=value`` folders under ``root`` that hold files or a marker, as paths relative to it."""
     names = table.names(f"{root}/{below}")
     nested = [f"{below}/{name}".lstrip("/") for name in names if "=" in name]
-    if not nested:
-        return [below] if names and "=" in basename(below) else []
+    if below and not nested:
+        return [below] if names or table.is_complete(f"{root}/{below}") else []
     return [partition for child in nested for partition in _partitions(table, root, child)]

@@ -11,7 +11,7 @@ from closebell.sources.files import Folder
 from closebell.sources.lake_table import BY_YEAR, LakeTable
 from closebell.sources.manifests import ManifestStore
 from closebell.sources.quarantine import Quarantine
-from closebell.sources.reports import HEALTH, SIGNALS, ReportArchive
+from closebell.sources.reports import HEALTH, INGEST, SIGNALS, ReportArchive
 from closebell.workspace import run_together
 
 
@@ -27,6 +27,7 @@ class Lake:
         self.manifests = ManifestStore(spark, f"{root}/meta/manifests", f"{root}/meta/manifest_revisions")
         self.signal_reports = ReportArchive(spark, f"{root}/{SIGNALS.folder}", SIGNALS)
         self.health_reports = ReportArchive(spark, f"{root}/{HEALTH.folder}", HEALTH)
+        self.ingest_reports = ReportArchive(spark, f"{root}/{INGEST.folder}", INGEST)
         self.rejected_payloads = Quarantine(
             spark, f"{root}/quarantine/payloads", schemas.PAYLOAD_REJECTS, ["payload_id", "element_no"]
         )
@@ -39,7 +40,7 @@ class Lake:
     def open(cls, spark: SparkSession, root: str, new_layout: Sequence[str] = BY_YEAR) -> "Lake":
         """The lake for a job that writes to it, after finishing what a stopped job left half exchanged."""
         lake = cls(spark, root, new_layout)
-        for part in (lake.bars, lake.features, lake.signal_reports, lake.health_reports):
+        for part in (lake.bars, lake.features, lake.signal_reports, lake.health_reports, lake.ingest_reports):
             part.recover()
         return lake
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebell import schemas
 from closebell.operators.date_sets import absent_from
-from closebell.operators.frames import conform, no_rows
+from closebell.operators.frames import conform, no_rows, stack
 from closebell.sources.files import Folder, finish_replacements, replace_partitions
 
 BY_YEAR = ("exchange", "year")
@@ -40,15 +41,9 @@ class LakeTable:
         files = self._files()
         return conform(files if years is None else files.where(F.col("year").isin(*years)), self.schema)
 
-    def years(self) -> list[int]:
-        """The years that have rows. They come from the folder names, so no column is read."""
-        return sorted(row.year for row in self._files().select("year").distinct().collect())
-
     def read_in_load_order(self) -> DataFrame:
         """All rows with a sortable ``load_order``, for tables in which other writers repeated a date."""
-        if not self._folder.exists():
-            return self.read().withColumn("load_order", F.lit(0))
-        origin = [f"_metadata.{field}" for field in ("file_modification_time", "file_path", "row_index")]
+        origin = map(self._origin, ("file_modification_time", "file_path", "row_index"))
         return self._files().select(*self.schema.names, F.struct(*origin).alias("load_order"))
 
     def create(self, rows: DataFrame) -> None:
@@ -72,19 +67,27 @@ class LakeTable:
 
         ``rows`` is evaluated several times, so it should be materialized.
         """
+        years = years_of(rows)
+        if not years:
+            return
         incoming = self._dated(conform(rows, self.schema))
-        stored = self._files().where(F.col("year").isin(*years_of(rows)))
+        stored = self._files().where(F.col("year").isin(years))
         key, layout = list(schemas.SERIES_KEY), list(self.layout())
+
         # A replaced row may be stored under another exchange than its replacement names.
-        touched = stored.join(incoming, key, "left_semi").select(*layout).union(incoming.select(*layout))
-        folders = [f"{row.year}/{row.exchange}" for row in touched.select(*BY_YEAR).distinct().collect()]
-        if not folders:
-            return
-        stored = stored.where(F.concat_ws("/", "year", "exchange").isin(folders))
+        new_exchanges = incoming.select(*key, F.col("exchange").alias("new_exchange"))
+        moved = stored.join(new_exchanges, key).where(F.col("exchange") != F.col("new_exchange"))
+        folder = F.regexp_extract(self._origin("file_path"), r".*/(exchange=.*)/", 1).alias("folder")
+        touched = stack([incoming.select(*layout), moved.select(*layout, folder)])
+        partitions = touched.select(*BY_YEAR, "folder").distinct().collect()
+
+        names = {f"{partition.year}/{partition.exchange}" for partition in partitions}
+        stored = stored.where(F.concat_ws("/", "year", "exchange").isin(names))
         if "ticker" in layout:
             stored = stored.join(touched, layout, "left_semi")
         merged = stored.join(incoming, key, "left_anti").unionByName(incoming)
-        replace_partitions(self._folder, self._writer(self._clustered(merged)).parquet)
+        vacated = [unquote(partition.folder) for partition in partitions if partition.folder]
+        replace_partitions(self._folder, self._writer(self._clustered(merged)).parquet, vacated)
 
     def recover(self) -> None:
         """Finish an upsert that stopped while it was exchanging partitions."""
@@ -111,6 +114,10 @@ class LakeTable:
         # An exchange is never null, but Spark reads the folder of the empty text back as null.
         return reader.parquet(self.path).withColumn("exchange", F.coalesce("exchange", F.lit("")))
 
+    def _origin(self, field: str) -> Column:
+        """A fact about the file that a row of ``_files`` comes from."""
+        return F.col(f"_metadata.{field}") if self._folder.exists() else F.lit(None)
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Those of the table's columns that ``rows`` has, and their ``year``."""
         present = set(rows.columns)

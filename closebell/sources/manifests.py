@@ -1,13 +1,15 @@
 """Manifests: one small JSON object per ticker whose ``max_date`` is the ingest cursor."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell import schemas
-from closebell.functions.text import parse_date, parse_integer, parse_json
-from closebell.operators.frames import no_rows
+from closebell.functions.json import parse_json
+from closebell.functions.text import parse_date, parse_integer
+from closebell.operators.frames import no_rows, with_costly_column
 from closebell.sources.files import Folder
 from closebell.sources.revisions import RevisedTable
 
@@ -24,8 +26,7 @@ def parse_manifests(texts: DataFrame) -> DataFrame:
     ``state`` is ``ok`` with a ``max_date``, ``no_date`` if that field is absent, null or empty, and
     ``unreadable`` if it holds anything else or the body is not a whole JSON object.
     """
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = texts.withColumn("fields", F.explode(F.array(parse_json(F.col("body"), MANIFEST_FIELDS))))
+    parsed = with_costly_column(texts, "fields", parse_json(F.col("body"), MANIFEST_FIELDS))
     fields = F.col("fields")
     max_date = parse_date(fields["max_date"])
     state = (
@@ -52,17 +53,15 @@ def manifest_rejects(manifests: DataFrame) -> DataFrame:
 
 
 def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
-    """``ticker`` and ``body`` of every ``<ticker>.json`` file in a folder, which may be missing.
-
-    Spark does not list files of zero bytes, so such a file counts as no manifest.
-    """
+    """``ticker`` and ``body`` of every ``<ticker>.json`` file in a folder, which may be missing."""
     if not Folder(spark, path).exists():
         return no_rows(spark, schemas.MANIFEST_TEXTS)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    return files.select(
-        F.regexp_extract("path", r"([^/]*)\.json\z", 1).alias("ticker"),
-        F.col("content").cast("string").alias("body"),
-    )
+    ticker = F.regexp_extract("path", r"([^/]*)\.json\z", 1).alias("ticker")
+    bodies = files.select(ticker, F.col("content").cast("string").alias("body"))
+    # Spark lists a file of zero bytes but gives no row for it, and such a manifest must not go unnoticed.
+    listing = spark.createDataFrame([(unquote(name),) for name in files.inputFiles()], "path string")
+    return listing.select(ticker).join(bodies, "ticker", "left").fillna({"body": ""})
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from closebell import schemas
-from closebell.functions.text import JSON_OPTIONS, parse_date, parse_double, parse_json, parse_whole_part
+from closebell.functions.json import parse_json_array
+from closebell.functions.text import parse_date, parse_double, parse_whole_part
+from closebell.operators.frames import on_all_cores, with_costly_column
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -26,64 +27,48 @@ def succeeded() -> Column:
 
 
 def payload_elements() -> Column:
-    """The elements of a successful response that is one whole JSON array, else null.
-
-    Arrays of objects are parsed in one step. Only an array with other values in it is taken apart
-    element by element, so that these keep their positions.
-    """
-    text = F.col("payload")
-    objects = parse_json(text, T.ArrayType(ELEMENT))
-    mixed = F.transform(_element_texts(text), lambda element: F.from_json(element, ELEMENT, JSON_OPTIONS))
-    return F.when(succeeded() & text.rlike(r"\A\s*\["), F.coalesce(objects, mixed))
+    """The elements of a successful response that is one whole JSON array, else null."""
+    return F.when(succeeded(), parse_json_array(F.col("payload"), ELEMENT))
 
 
-def _element_texts(text: Column) -> Column:
-    """The JSON text of each element of an array."""
-    # Variants keep the quotes around a string, but they refuse objects that repeat a key.
-    as_variants = F.transform(parse_json(text, T.ArrayType(T.VariantType())), lambda value: F.to_json(value))
-    return F.coalesce(as_variants, parse_json(text, T.ArrayType(schemas.STRING)))
+def field_text(element: Column | str, name: str) -> Column:
+    """The text of one of the ``ELEMENT`` fields; null if it is absent or the element is no object."""
+    return F.try_variant_get(element, f"$.{name}", "string")
 
 
-def parse_payloads(payloads: DataFrame, today: dt.date | Column = dt.date.max) -> DataFrame:
+def parse_payloads(payloads: DataFrame, today: dt.date | Column | None = None) -> DataFrame:
     """One typed row per array element, and one per response that is no array.
 
     ``reason`` is null for a usable bar and otherwise says what is wrong: ``http_error`` or
     ``not_array`` for a whole response, ``bad_date`` or ``future_date`` (after ``today``) for an
-    element. Such rows carry their ``raw_text``. A bad number is just null. Nothing is shuffled, so a
-    response that was delivered twice gives its rows twice.
+    element. Such rows carry their ``raw_text``. A bad number is just null. A response that was
+    delivered twice gives its rows twice.
     """
-    last_day = F.lit(today)
-
-    def date_problem(date: Column) -> Column:
-        return F.when(date.isNull(), "bad_date").when(date > last_day, "future_date")
-
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = payloads.withColumn("elements", F.explode(F.array(payload_elements())))
+    parsed = with_costly_column(on_all_cores(payloads), "elements", payload_elements())
     is_array = F.col("elements").isNotNull()
-    has_rejects = F.exists("elements", lambda element: date_problem(parse_date(element["date"])).isNotNull())
-    texts = F.when(~is_array, F.array("payload")).when(has_rejects, _element_texts(F.col("payload")))
-    elements = (
-        parsed.withColumns({"is_array": is_array, "texts": texts})
-        .select("*", F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("position", "element"))
-        .withColumn("date", parse_date(F.col("element.date")))
+    elements = parsed.withColumns({"is_array": is_array, "payload": F.when(~is_array, F.col("payload"))}).select(
+        "*", F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("position", "element")
+    )
+    fields = with_costly_column(elements, "date", parse_date(field_text("element", "date"))).withColumns(
+        {name: field_text("element", name) for name in schemas.BAR_VALUES}
     )
     reason = (
         F.when(~succeeded(), "http_error")
         .when(~F.col("is_array"), "not_array")
-        .otherwise(date_problem(F.col("date")))
+        .when(F.col("date").isNull(), "bad_date")
+        .when(F.col("date") > F.lit(today), "future_date")
     )
-    raw_text = F.when(reason.isNotNull(), F.get("texts", F.col("position")))
-    return elements.select(
+    return fields.select(
         "payload_id",
         F.when(F.col("is_array"), F.col("position")).otherwise(WHOLE_PAYLOAD).alias("element_no"),
         "date",
-        *[parse_double(F.col("element")[name]).alias(name) for name in schemas.PRICE_COLUMNS],
-        parse_whole_part(F.col("element.volume")).alias("volume"),
+        *[parse_double(F.col(name)).alias(name) for name in schemas.PRICE_COLUMNS],
+        parse_whole_part(F.col("volume")).alias("volume"),
         "ticker",
         "exchange",
         "fetched_at",
         reason.alias("reason"),
-        raw_text.alias("raw_text"),
+        F.when(reason.isNotNull(), F.coalesce("payload", F.col("element").cast("string"))).alias("raw_text"),
     )
 
 

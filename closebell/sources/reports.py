@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from closebell import schemas
 from closebell.functions.text import parse_date, parse_double, parse_whole_part
-from closebell.operators.frames import no_rows
+from closebell.operators.frames import no_rows, with_costly_column
 from closebell.sources.files import Folder, finish_replacements, replace_partitions
 
 CSV_OPTIONS = {
@@ -34,13 +34,14 @@ class ReportKind:
     schema: T.StructType
 
     def run_date_of_path(self) -> Column:
-        """The ``run_date`` of a ``path`` that is exactly ``<folder>/<date><suffix>``, else null."""
+        """The run date of a ``path`` that is exactly ``<folder>/<date><suffix>``, else null."""
         pattern = rf"\A{re.escape(self.folder)}/{DATE_IN_NAME}{re.escape(self.suffix)}\z"
-        return parse_date(F.regexp_extract("path", pattern, 1)).alias("run_date")
+        return parse_date(F.regexp_extract("path", pattern, 1))
 
 
 SIGNALS = ReportKind("meta/reports", "_signals.csv", schemas.SIGNALS_REPORT)
 HEALTH = ReportKind("meta/runs", "_health.csv", schemas.HEALTH_REPORT)
+INGEST = ReportKind("meta/ingests", "_ingest.csv", schemas.INGEST_REPORT)
 
 
 @dataclass(frozen=True)
@@ -55,14 +56,15 @@ class LatestReport:
 def dated_lines(report_lines: DataFrame, kind: ReportKind) -> DataFrame:
     """From a table of ``line_id``, ``path`` and ``line``, the lines of real reports with their run date."""
     in_folder = report_lines.where(F.col("path").startswith(kind.folder))
-    return in_folder.select("line_id", kind.run_date_of_path(), "line").where(F.col("run_date").isNotNull())
+    dated = with_costly_column(in_folder, "run_date", kind.run_date_of_path())
+    return dated.where(F.col("run_date").isNotNull()).select(*DATED_LINES.names)
 
 
 def parse_report_lines(lines: DataFrame, kind: ReportKind) -> DataFrame:
     """Typed rows from dated lines. Lines with the wrong number of fields are dropped; headers stay."""
-    fields = F.split("line", ",")
-    columns = [_from_text(F.get(fields, at), field) for at, field in enumerate(kind.schema.fields)]
-    return lines.where(F.size(fields) == len(columns)).select("line_id", "run_date", *columns)
+    split = with_costly_column(lines, "fields", F.split("line", ","))
+    columns = [_from_text(F.get("fields", at), field) for at, field in enumerate(kind.schema.fields)]
+    return split.where(F.size("fields") == len(columns)).select("line_id", "run_date", *columns)
 
 
 def without_headers(rows: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def without_headers(rows: DataFrame) -> DataFrame:
 
 def latest_in_lines(report_lines: DataFrame, kind: ReportKind) -> LatestReport:
     """The newest report in a table of archived lines. Only its own lines are parsed."""
-    run_dates = report_lines.select("path").distinct().select(kind.run_date_of_path())
+    run_dates = report_lines.select("path").distinct().withColumn("run_date", kind.run_date_of_path())
     count, newest = run_dates.agg(F.count("run_date"), F.max("run_date")).first()
     lines = dated_lines(report_lines.where(F.col("path") == f"{kind.folder}/{newest}{kind.suffix}"), kind)
     return LatestReport(count, newest, without_headers(parse_report_lines(lines, kind)))
@@ -152,6 +154,7 @@ def _from_text(text: Column, field: T.StructField) -> Column:
         schemas.BOOLEAN: lambda value: F.lower(value) == "true",
         schemas.DOUBLE: parse_double,
         schemas.INT: lambda value: parse_whole_part(value).try_cast("int"),
+        schemas.LONG: parse_whole_part,
         schemas.DATE: parse_date,
     }
     return readers[field.dataType](text).alias(field.name)

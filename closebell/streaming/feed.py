@@ -19,9 +19,9 @@ from closebell.functions.text import parse_date
 from closebell.operators.reports import with_freshness
 from closebell.operators.series import so_far
 from closebell.schemas import DATE, LONG, STRING, TIMESTAMP
-from closebell.sources.payloads import HTTP_THROTTLED, MAX_ATTEMPTS, payload_elements, succeeded
+from closebell.sources.payloads import HTTP_THROTTLED, MAX_ATTEMPTS, field_text, payload_elements, succeeded
 from closebell.sources.revisions import RevisedTable
-from closebell.streaming.runner import start_upserts
+from closebell.streaming.runner import fold_repeats, start_upserts
 
 FRESHNESS = schemas.struct(ticker=STRING, responses=LONG, last_fetch=TIMESTAMP, last_success=TIMESTAMP, max_date=DATE)
 FETCH_HOURS = schemas.struct(
@@ -36,7 +36,7 @@ FAILURE_SLOTS = schemas.struct(
 
 def _once_each(payloads: DataFrame, lateness: str | None, *figures: Column | str) -> DataFrame:
     """``fetched_at`` and ``figures`` of each distinct response. The bodies are never shuffled."""
-    rows = payloads.select("payload_id", "fetched_at", *figures)
+    rows = fold_repeats(payloads.select("payload_id", "fetched_at", *figures), ["payload_id"], "payload_id")
     if lateness:
         rows = rows.withWatermark("fetched_at", lateness)
     return rows.dropDuplicates(["payload_id", "fetched_at"])
@@ -58,7 +58,7 @@ class FreshnessMonitor:
         return RevisedTable(self.spark, f"{self.path}/table", FRESHNESS, ["ticker"])
 
     def start(self, payloads: DataFrame, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
-        dates = F.transform(payload_elements(), lambda element: parse_date(element["date"]))
+        dates = F.transform(payload_elements(), lambda element: parse_date(field_text(element, "date")))
         fetch_day = utc_day(F.col("fetched_at"))
         responses = _once_each(
             payloads.withColumn("dates", dates),

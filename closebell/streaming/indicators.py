@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +20,10 @@ from closebell.operators.frames import no_rows
 from closebell.operators.recurrences import exponential_mean
 from closebell.sources.files import Folder
 from closebell.sources.revisions import RevisedTable
-from closebell.streaming.runner import start, start_upserts
+from closebell.streaming.runner import fold_repeats, start, start_upserts
 
 # A row's window indicators depend on this many prices: the slow average, one row earlier.
 RECENT_ROWS = indicators.SLOW_SMA + 1
-BATCHES_PER_FOLD = 50
 
 BOARD = schemas.struct(**{name: schemas.FEATURES[name].dataType for name in schemas.SIGNALS_REPORT.names})
 
@@ -98,16 +96,7 @@ def _with_day_number(schema: T.StructType) -> T.StructType:
 
 def _by_ticker(loaded_bars: DataFrame) -> GroupedData:
     rows = prices(loaded_bars, "bar_id").withColumn("date", F.unix_date("date"))
-    return rows.mapInArrow(_fold_repeats, rows.schema).groupBy("ticker")
-
-
-def _fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop later loads of a date before the shuffle, so that a much repeated ticker floods no task."""
-    for chunk in batched(batches, BATCHES_PER_FOLD):
-        loads = pa.Table.from_batches(chunk).sort_by("bar_id")
-        numbered = loads.append_column("row", pa.array(np.arange(loads.num_rows)))
-        firsts = numbered.group_by(list(schemas.SERIES_KEY), use_threads=False).aggregate([("row", "min")])
-        yield from loads.take(firsts["row_min"]).to_batches(max_chunksize=len(chunk[0]))
+    return fold_repeats(rows, schemas.SERIES_KEY, "bar_id").groupBy("ticker")
 
 
 def _first_loads(chunks: Iterable[pd.DataFrame], held: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

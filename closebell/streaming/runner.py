@@ -1,11 +1,19 @@
-"""Reading a folder as a stream, and starting the queries that write one."""
+"""What the streaming jobs share: reading a folder, thinning out repeats and starting a query."""
 
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebell.sources.revisions import RevisedTable
 
+# How many Arrow batches a task holds at a time to find repeats among them.
+BATCHES_PER_FOLD = 50
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, in the order in which they landed."""
@@ -13,6 +21,23 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def fold_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Within each task's input, keep only the row of each key that comes first by ``order``.
+
+    Stateful operators shuffle every row as it is. Ahead of one, this keeps a much repeated key from
+    flooding a task. The operator must still handle the few repeats that remain.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, BATCHES_PER_FOLD):
+            table = pa.Table.from_batches(chunk).sort_by(order)
+            numbered = table.append_column("_row", pa.array(np.arange(table.num_rows)))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield from table.take(firsts["_row_min"]).to_batches(max_chunksize=len(chunk[0]))
+
+    return rows.mapInArrow(fold, rows.schema)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start ``writer``, for the input that is there now or at the interval ``every``."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
