@@ -75,10 +75,10 @@ class LakeTable:
         key, layout = list(schemas.SERIES_KEY), list(self.layout())
 
         # A replaced row may be stored under another exchange than its replacement names.
+        folder = F.regexp_extract(self._origin("file_path"), r".*/(exchange=.*)/", 1)
         new_exchanges = incoming.select(*key, F.col("exchange").alias("new_exchange"))
-        moved = stored.join(new_exchanges, key).where(F.col("exchange") != F.col("new_exchange"))
-        folder = F.regexp_extract(self._origin("file_path"), r".*/(exchange=.*)/", 1).alias("folder")
-        touched = stack([incoming.select(*layout), moved.select(*layout, folder)])
+        moved = stored.withColumn("folder", folder).join(new_exchanges, key).where("exchange != new_exchange")
+        touched = stack([incoming.select(*layout), moved.select(*layout, "folder")])
         partitions = touched.select(*BY_YEAR, "folder").distinct().collect()
 
         names = {f"{partition.year}/{partition.exchange}" for partition in partitions}
