@@ -18,10 +18,10 @@ from closebell.operators.series import by_date
 from closebell.operators.tiles import BLOCK_SIZE, Block, best_per_row, map_tiles, packed_series
 from closebell.workspace import materialize
 
-# Large-sample critical values with a constant, from MacKinnon (2010): the 1% level of the test for two
-# series, and the 5% level of the Dickey-Fuller test for one.
+# Large-sample critical values with a constant, from MacKinnon (2010), at the 1% level of the test for two
+# series and of the Dickey-Fuller test for one.
 PAIR_CRITICAL_VALUE = -3.90
-SINGLE_CRITICAL_VALUE = -2.86
+SINGLE_CRITICAL_VALUE = -3.43
 
 # A log price this far beyond both its neighbours is a bad print. Left in, it looks like mean reversion.
 BAD_PRINT = 0.3
@@ -29,21 +29,21 @@ BAD_PRINT = 0.3
 SESSION_SHARE = 0.2
 ROWS_PER_STEP = 256
 
-FIGURES = ("hedge_ratio", "half_life", "test_statistic", "spread_deviation", "common_days")
+FIGURES = ("hedge_ratio", "half_life", "test_statistic", "explained_share", "spread_deviation", "common_days")
 
 
 def cointegrated_pairs(
-    bars: DataFrame, partners: int = 3, min_days: int = 120, block_size: int = BLOCK_SIZE
+    bars: DataFrame, partners: int = 3, min_days: int = 120, min_share: float = 0.8, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each ticker, the ``partners`` on its exchange with the strongest evidence of cointegration.
 
     The spread is the ticker's log price less ``hedge_ratio`` times the partner's. ``half_life`` is the
     number of sessions in which a deviation of it halves, and ``spread_deviation`` its standard deviation.
 
-    A pair is listed if it passes at the 1% level with a positive hedge ratio over at least ``min_days``
-    shared sessions. Tickers that are constant or revert by themselves would pass with anything and are
-    left out. One unrelated pair in a hundred passes by chance, so on a large exchange a partner is a
-    lead to follow up, and the more so the lower its ``test_statistic``.
+    A pair is listed if it passes at the 1% level over at least ``min_days`` shared sessions, its hedge
+    ratio is positive, and the partner explains ``min_share`` of the ticker's variance. Tickers that are
+    constant or revert by themselves would pass with anything and are left out. Some unrelated pairs pass
+    by chance, so on a large exchange a partner is a lead, and a better one the lower its ``test_statistic``.
     """
 
     def strongest(left: Block, right: Block) -> Iterator[dict]:
@@ -54,6 +54,7 @@ def cointegrated_pairs(
                 passed = (
                     (tests["test_statistic"] < PAIR_CRITICAL_VALUE)
                     & (tests["hedge_ratio"] > 0)
+                    & (tests["explained_share"] >= min_share)
                     & (tests["spread_deviation"] ** 2 >= MIN_VARIANCE)
                     & (tests["common_days"] >= min_days)
                 )
@@ -63,7 +64,7 @@ def cointegrated_pairs(
 
     schema = (
         "ticker string, partner string, hedge_ratio double, persistence double, test_statistic double, "
-        "spread_deviation double, common_days long"
+        "explained_share double, spread_deviation double, common_days long"
     )
     candidates = map_tiles(_log_price_series(bars, min_days), strongest, schema, block_size)
     best = top_rows(candidates, ["ticker", "exchange"], ["test_statistic", "partner"], partners)
@@ -132,6 +133,7 @@ def _engle_granger(own: np.ndarray, other: np.ndarray) -> dict[str, np.ndarray]:
             "hedge_ratio": hedge,
             "persistence": 1 + pull,
             "test_statistic": statistic,
+            "explained_share": hedge * joint / (levels + hedge * joint),
             "spread_deviation": np.sqrt(levels / (days - 1)),
             "common_days": days.astype(np.int64),
         }

@@ -12,15 +12,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.numeric import middle_of
+from closebell.functions.numeric import is_true, middle_of
 from closebell.models.parameters import load_parameters, save_parameters
 from closebell.operators.bars import prices
 from closebell.operators.series import add_up, by_date
 from closebell.workspace import materialize
 
 TRAITS = ("jump", "spike", "body", "upper_wick", "lower_wick", "volume_surprise")
-# The least daily move that counts as usual, so that a ticker which rarely moves still has a scale.
-MIN_USUAL_MOVE = 0.002
+# The range of daily moves that can count as usual, so that a ticker which rarely moves still has a scale.
+USUAL_MOVES = (0.002, 0.1)
 # Bars with any trait beyond this are left out of the training, so that errors do not shape the model.
 ORDINARY_LIMIT = 10.0
 # Added to each variance, so that a trait which is constant in the training can still be scored.
@@ -31,7 +31,7 @@ ANOMALY_SCORE = 12.0
 def bar_traits(bars: DataFrame) -> DataFrame:
     """The traits of every bar; null where the values for one are missing or not positive.
 
-    Price traits are log ratios in units of the ticker's median absolute return:
+    Price traits are log ratios in units of the ticker's median move:
 
     - ``jump``: the move from the nearer of the two previous prices, so that the bar after a bad print
       is not blamed for coming back;
@@ -39,13 +39,15 @@ def bar_traits(bars: DataFrame) -> DataFrame:
     - ``body``: from open to close;
     - ``upper_wick`` and ``lower_wick``: how far high and low reach beyond the body.
 
-    ``volume_surprise`` is the log of volume over the ticker's median volume.
+    ``volume_surprise`` is the log of volume over the ticker's median volume. A day without trading,
+    which has neither volume nor range, is no surprise.
     """
     series, ticker = by_date(), Window.partitionBy("ticker")
     level, before, earlier, after = map(F.col, ("level", "before", "earlier", "after"))
+    idle = (F.col("volume") == 0) & (F.col("high") == F.col("low"))
     logs = prices(bars, "open", "high", "low", "close", "volume").withColumns(
         {name: F.log(name) for name in ("open", "high", "low", "close")}
-        | {"level": F.log("px"), "volume": F.log1p("volume")}
+        | {"level": F.log("px"), "volume": F.when(~is_true(idle), F.log1p("volume"))}
     )
     neighbours = logs.withColumns(
         {
@@ -55,21 +57,23 @@ def bar_traits(bars: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            "usual_move": F.greatest(F.median(F.abs(level - before)).over(ticker), F.lit(MIN_USUAL_MOVE)),
+            "usual_move": F.median(F.when(level != before, F.abs(level - before))).over(ticker),
             "usual_volume": F.median("volume").over(ticker),
         }
     )
+    unit = F.least(F.greatest("usual_move", F.lit(USUAL_MOVES[0])), F.lit(USUAL_MOVES[1]))
+    body, centre = F.col("close") - F.col("open"), (F.col("close") + F.col("open")) / 2
     moves = {
         "jump": level - F.when(F.abs(level - earlier) < F.abs(level - before), earlier).otherwise(before),
         "spike": level - middle_of(before, level, after),
-        "body": F.col("close") - F.col("open"),
-        "upper_wick": F.col("high") - F.greatest("open", "close"),
-        "lower_wick": F.least("open", "close") - F.col("low"),
+        "body": body,
+        "upper_wick": F.col("high") - centre - F.abs(body) / 2,
+        "lower_wick": centre - F.abs(body) / 2 - F.col("low"),
     }
     return neighbours.select(
         "ticker",
         "date",
-        *[(move / F.col("usual_move")).alias(name) for name, move in moves.items()],
+        *[(move / unit).alias(name) for name, move in moves.items()],
         (F.col("volume") - F.col("usual_volume")).alias("volume_surprise"),
     )
 

@@ -3,8 +3,8 @@
 import datetime as dt
 import logging
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from closebell.workspace import materialize
 log = logging.getLogger(__name__)
 
 HORIZON = 5
+PROBABILITY_STEPS = 10_000
 
 
 def _inputs() -> Column:
@@ -65,14 +66,21 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
-    """The number of scored rows with an outcome, their area under the ROC curve and their Brier score."""
-    known = scored.where(F.col("went_up").isNotNull()).withColumn("label", F.col("went_up").cast("double"))
-    rows, rises, brier_score = known.agg(
-        F.count("*"), F.count_if("went_up"), F.avg((F.col("probability_up") - F.col("label")) ** 2)
-    ).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
-    area = evaluator.evaluate(known) if 0 < rises < rows else None
-    return {"rows": rows, "area_under_roc": area, "brier_score": brier_score}
+    """The number of scored rows with an outcome, their area under the ROC curve and their Brier score.
+
+    All three follow from a histogram of the probabilities, which spares sorting the rows.
+    """
+    step = F.rint(F.col("probability_up") * PROBABILITY_STEPS).cast("int").alias("step")
+    counts = np.zeros((2, PROBABILITY_STEPS + 1))
+    for went_up, at, count in scored.where(F.col("went_up").isNotNull()).groupBy("went_up", step).count().collect():
+        counts[int(went_up), at] = count
+    (falls, rises), probability = counts, np.linspace(0, 1, PROBABILITY_STEPS + 1)
+    rows, pairs = counts.sum(), falls.sum() * rises.sum()
+    return {
+        "rows": int(rows),
+        "area_under_roc": float(rises @ (falls.cumsum() - falls / 2) / pairs) if pairs else None,
+        "brier_score": float((falls @ probability**2 + rises @ (1 - probability) ** 2) / rows) if rows else None,
+    }
 
 
 def run_direction_classifier(bars: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
@@ -83,8 +91,7 @@ def run_direction_classifier(bars: DataFrame, cutoff: dt.date, path: str) -> Dat
         scored = score(held_out, f"{path}/model")
     else:
         scored = held_out.withColumn("probability_up", F.lit(0.5))
-    scored = materialize(scored.select("ticker", "date", "went_up", "probability_up"))
     figures = quality(scored)
     save_parameters(bars.sparkSession, f"{path}/quality", figures)
     log.info("direction classifier from %s on: %s", cutoff, figures)
-    return scored
+    return scored.select("ticker", "date", "went_up", "probability_up")

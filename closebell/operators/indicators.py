@@ -42,14 +42,13 @@ def with_crossovers(
 
     Equal averages arm a cross but do not fire it. The flags are never null.
     """
-    lead = F.col(f"sma{fast}") - F.col(f"sma{slow}")
-    lead_before = F.lag(lead).over(by_date(key))
-    return with_sma(prices, (fast, slow), key).withColumns(
-        {
-            "bull_cross": exceeds(lead, 0) & at_most(lead_before, 0),
-            "bear_cross": exceeds(0, lead) & at_most(0, lead_before),
-        }
-    )
+    lead, lead_before = F.col(f"sma{fast}") - F.col(f"sma{slow}"), F.col("_lead_before")
+    crosses = {
+        "bull_cross": exceeds(lead, 0) & at_most(lead_before, 0),
+        "bear_cross": exceeds(0, lead) & at_most(0, lead_before),
+    }
+    averaged = with_sma(prices, (fast, slow), key).withColumn("_lead_before", F.lag(lead).over(by_date(key)))
+    return averaged.withColumns(crosses).drop("_lead_before")
 
 
 def with_gain_loss(prices: DataFrame, key: Sequence[str] = TICKER) -> DataFrame:
@@ -96,7 +95,7 @@ def with_rsi(
 
 def with_signals(prices: DataFrame, key: Sequence[str] = TICKER) -> DataFrame:
     """Add ``sma20``, ``sma50``, ``rsi14`` and the four signal flags, without leaving the JVM."""
-    return with_rsi(with_crossovers(prices, key=key), key=key).drop("gain", "loss")
+    return with_crossovers(with_rsi(prices, key=key).drop("gain", "loss"), key=key)
 
 
 def with_ema(prices: DataFrame, span: int = EMA_SPAN, key: Sequence[str] = TICKER) -> DataFrame:

@@ -14,6 +14,7 @@ from closebell.operators.indicators import with_signals
 from closebell.operators.ingest import history_years
 from closebell.operators.ranking import numbered
 from closebell.operators.series import by_date
+from closebell.workspace import materialize
 
 HEALTH_ORDER = ("status", "ticker")
 HEALTH_STATUSES = ("no-data", "ok", "stale-1d", "stale")
@@ -74,13 +75,10 @@ def signals_history(bars: DataFrame, universe: DataFrame, first_run: dt.date, la
         "shown_from": F.greatest(F.date_add("date", 1), F.lit(first_run)),
         "shown_until": F.least(F.lead("date").over(by_date()), F.lit(last_run)),
     }
-    shown = (
-        with_signals(history)
-        .withColumns(validity)
-        .where(F.col("shown_from") <= F.col("shown_until"))
-        .withColumn("run_date", F.explode(F.sequence("shown_from", "shown_until")))
-        .select("run_date", *schemas.SIGNALS_REPORT.names)
-    )
+    latest = with_signals(history).withColumns(validity).where(F.col("shown_from") <= F.col("shown_until"))
+    # Ranking reads its input twice, once to sample it.
+    spans = materialize(latest.select(*schemas.SIGNALS_REPORT.names, *validity))
+    shown = spans.withColumn("run_date", F.explode(F.sequence(*validity))).drop(*validity)
     lag = days_behind(F.col("date"), F.col("run_date")).alias("days_behind")
     ranks = numbered(shown, signal_order(), within=["run_date"])
     return ranks.select("run_date", "row_no", *schemas.SIGNALS_REPORT.names, lag)

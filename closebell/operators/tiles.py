@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # A tile's matrices then take 34 MB each.
 BLOCK_SIZE = 2048
+SMALL_BLOCK_SIZE = 256
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,10 @@ def map_tiles(
     ``compare`` yields columns by name. On a tile within one block it gets the same object twice.
     ``series`` is read twice, so it should be materialized.
     """
+    # Full blocks would leave a mid-sized exchange with too few tiles to keep the cores busy.
+    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sqrt(F.count("*") / SMALL_BLOCK_SIZE)))
     # One row per exchange.
-    block_counts = F.broadcast(series.groupBy("exchange").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    block_counts = F.broadcast(series.groupBy("exchange").agg(blocks.alias("blocks")))
     copies = (
         series.join(block_counts, "exchange")
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks"))

@@ -17,7 +17,7 @@ def with_broken_rules(loaded_bars: DataFrame, trading_days: DataFrame) -> DataFr
     # Joining on the unique id, not on ticker and date, spreads a much repeated bar over all tasks.
     first_loads = bars.groupBy(*schemas.SERIES_KEY).agg(F.min("bar_id").alias("bar_id"))
     # The calendar has one row per exchange and day, however many tickers there are.
-    sessions = F.broadcast(trading_days.withColumn("is_session", F.lit(True)))
+    sessions = F.broadcast(trading_days.distinct().withColumn("is_session", F.lit(True)))
     marked = bars.join(sessions, ["exchange", "date"], "left").join(
         first_loads.select("bar_id", F.lit(True).alias("is_first")), "bar_id", "left"
     )

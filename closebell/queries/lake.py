@@ -124,5 +124,5 @@ BAR_VALIDATION_SQL = statement("""
             CASE WHEN t.date IS NULL THEN 'closed_day' END,
             CASE WHEN bar_id NOT IN (SELECT bar_id FROM first_loads) THEN 'repeated_date' END
         ]) AS rule, ticker, b.date
-        FROM all_loads b LEFT JOIN trading_days t ON b.exchange = t.exchange AND b.date = t.date)
+        FROM all_loads b LEFT JOIN open_days t ON b.exchange = t.exchange AND b.date = t.date)
     WHERE rule IS NOT NULL""")

@@ -35,7 +35,7 @@ ALIGNED_PRICES_SQL = statement(
     grid="""
         SELECT exchange, ticker, date
         FROM (SELECT exchange, ticker, min(date) AS first_date, max(date) AS last_date FROM priced GROUP BY ALL)
-        JOIN trading_days USING (exchange) WHERE date BETWEEN first_date AND last_date""",
+        JOIN open_days USING (exchange) WHERE date BETWEEN first_date AND last_date""",
 )
 
 

@@ -45,7 +45,7 @@ MISSING_SESSIONS_SQL = statement(
     expected=f"""
         SELECT exchange, ticker, date
         FROM (SELECT exchange, ticker, min(date) AS first_bar FROM bars GROUP BY ALL)
-        JOIN trading_days USING (exchange) WHERE date >= first_bar AND date < {TODAY}""",
+        JOIN open_days USING (exchange) WHERE date >= first_bar AND date < {TODAY}""",
     counted="""
         SELECT *, count(bar_id) OVER w AS bars_so_far, lead(date) OVER w IS NULL AS is_last
         FROM expected
@@ -66,7 +66,7 @@ CALENDAR_HEALTH_SQL = statement(f"""
         sum((date > max_date)::INT)::BIGINT AS sessions_behind,
         CASE WHEN max_date IS NULL THEN 'no-data' WHEN expected_date IS NULL THEN 'no-calendar'
             WHEN sessions_behind = 0 THEN 'ok' WHEN sessions_behind = 1 THEN 'stale-1d' ELSE 'stale' END AS status
-    FROM typed_manifests LEFT JOIN (FROM trading_days WHERE date < {TODAY}) USING (exchange)
+    FROM typed_manifests LEFT JOIN (FROM open_days WHERE date < {TODAY}) USING (exchange)
     GROUP BY ticker, exchange, max_date""")
 
 

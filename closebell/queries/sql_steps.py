@@ -104,6 +104,7 @@ STEPS = {
         SELECT regexp_replace(line, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS ticker,
             count(*) AS line_count, min(line_id) AS first_line_id
         FROM universe_lines WHERE ticker <> '' GROUP BY ticker""",
+    "open_days": "SELECT DISTINCT exchange, date FROM trading_days",
     "all_loads": f"SELECT * REPLACE ({_without_nan(PRICES)}) FROM bars",
     "first_loads": """
         SELECT *, coalesce(adjusted_close, close) AS px FROM all_loads

@@ -1,7 +1,10 @@
 """The streaming jobs, each run over a whole table until it has caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from closebell.queries.common import RUN_DATE, scratch_lake
 from closebell.queries.sql_steps import (
@@ -19,6 +22,27 @@ from closebell.streaming.indicators import FeatureStream, SignalBoard
 from closebell.streaming.ingest import start_ingest
 from closebell.workspace import scratch_path
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _catch_up(start: Callable[[DataFrame], StreamingQuery], tables: Tables, name: str) -> None:
+    """Run a stateful job over the table ``name``.
+
+    Spark never adapts the number of state partitions to the data. Unless the session sets it, there is
+    one for every core or input split, whichever is more.
+    """
+    spark = tables.spark
+    unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if unset:
+        splits = tables.read(name).rdd.getNumPartitions()
+        spark.conf.set(SHUFFLE_PARTITIONS, max(splits, spark.sparkContext.defaultParallelism))
+    try:
+        query = start(tables.stream(name))
+    finally:
+        if unset:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+    query.awaitTermination()
+
 
 def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bars that streaming the vendor responses adds to the lake."""
@@ -38,7 +62,7 @@ STREAM_INGEST_SQL = statement(f"""
 def stream_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of every bar that advanced its ticker's last date."""
     features = FeatureStream(spark, scratch_path(spark, "features"))
-    features.start(Tables(spark, sf_dir).stream("bars")).awaitTermination()
+    _catch_up(features.start, Tables(spark, sf_dir), "bars")
     return features.read()
 
 
@@ -56,7 +80,7 @@ STREAM_FEATURES_SQL = statement(
 def stream_signal_board(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every ticker's signals on its latest date."""
     board = SignalBoard(spark, scratch_path(spark, "board"))
-    board.start(Tables(spark, sf_dir).stream("bars")).awaitTermination()
+    _catch_up(board.start, Tables(spark, sf_dir), "bars")
     return board.read()
 
 
@@ -68,7 +92,7 @@ STREAM_SIGNAL_BOARD_SQL = statement(
 def stream_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ticker's freshness according to the vendor responses."""
     monitor = FreshnessMonitor(spark, scratch_path(spark, "freshness"))
-    monitor.start(Tables(spark, sf_dir).stream("payloads")).awaitTermination()
+    _catch_up(monitor.start, Tables(spark, sf_dir), "payloads")
     return monitor.read(RUN_DATE)
 
 
@@ -87,7 +111,7 @@ STREAM_FRESHNESS_SQL = statement(
 def stream_fetch_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vendor feed's figures per exchange and hour."""
     monitor = FetchMonitor(spark, scratch_path(spark, "fetches"))
-    monitor.start(Tables(spark, sf_dir).stream("payloads")).awaitTermination()
+    _catch_up(monitor.start, Tables(spark, sf_dir), "payloads")
     return monitor.read()
 
 
@@ -102,7 +126,7 @@ STREAM_FETCH_WINDOWS_SQL = """
 def stream_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ticker's failed fetches, grouped into outages."""
     monitor = OutageMonitor(spark, scratch_path(spark, "outages"))
-    monitor.start(Tables(spark, sf_dir).stream("payloads")).awaitTermination()
+    _catch_up(monitor.start, Tables(spark, sf_dir), "payloads")
     return monitor.read()
 
 

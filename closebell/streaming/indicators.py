@@ -40,7 +40,7 @@ class FeatureStream:
     path: str
 
     def start(self, loaded_bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = _by_ticker(loaded_bars).applyInPandasWithState(
+        rows = _by_ticker(loaded_bars, "exchange").applyInPandasWithState(
             _extend_features,
             _with_day_number(schemas.FEATURES),
             "last_day int, recent array<double>, means array<double>, gaps array<int>",
@@ -94,8 +94,8 @@ def _with_day_number(schema: T.StructType) -> T.StructType:
     return schemas.struct(**{field.name: field.dataType for field in schema.fields} | {"date": schemas.INT})
 
 
-def _by_ticker(loaded_bars: DataFrame) -> GroupedData:
-    rows = prices(loaded_bars, "bar_id").withColumn("date", F.unix_date("date"))
+def _by_ticker(loaded_bars: DataFrame, *extra: str) -> GroupedData:
+    rows = prices(loaded_bars, "bar_id").select("ticker", F.unix_date("date").alias("date"), "bar_id", "px", *extra)
     return fold_repeats(rows, schemas.SERIES_KEY, "bar_id").groupBy("ticker")
 
 

@@ -27,7 +27,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "report_lines": _numbered(_report_lines(random)),
         "trading_days": [
             {"exchange": exchange, "date": date}
-            for exchange in ("X", "01")
+            for exchange in ("X", "01", "X")
             for date in weekdays("2023-12-01", 400)
             if (date.month, date.day) != (12, 25)
         ],

@@ -96,12 +96,14 @@ def test_refresh_replaces_rows_from_the_corrected_date_on(spark, stocked, univer
 
 def test_upgrade_matches_columns_by_name_and_writes_one_schema(spark, lake):
     key = schemas.struct(ticker=schemas.STRING, exchange=schemas.STRING, date=schemas.DATE)
+    no_flags = dict.fromkeys(schemas.SIGNAL_FLAGS, False)
     layouts = [
         frame(spark, [feature("A", "2023-01-02")], key),
         frame(spark, [feature("A", "2024-01-02", rsi14=71)], schemas.struct(key, rsi14=schemas.INT)),
-        frame(spark, [feature("A", "2025-01-02", rsi14=1.0, **dict.fromkeys(schemas.SIGNAL_FLAGS, False))], schemas.FEATURES),
+        frame(spark, [feature("A", "2025-01-02", rsi14=1.0, **no_flags)], schemas.FEATURES),
     ]
     assert tuples(upgrade_features(layouts, lake), "rsi14", "repaired") == [(None, True), (1.0, False), (71.0, True)]
     flags = tuples(lake.features.read(), "rsi14", "rsi_overbought", "rsi_oversold", "bull_cross")
     assert flags == [(None, False, False, False), (1.0, False, False, False), (71.0, True, False, False)]
-    assert len({pq.read_schema(Path(lake.features.path, name)).to_string() for name in data_files(lake.features.path)}) == 1
+    files = Path(lake.features.path).rglob("*.parquet")
+    assert len({pq.read_schema(path).to_string() for path in files}) == 1

@@ -22,7 +22,7 @@ def priced(spark):
 
 def test_price_prefers_the_adjusted_close_row_by_row(spark):
     pairs = [(10.0, 5.0), (11.0, None), (12.0, math.nan), (math.nan, None)]
-    rows = [bar("A", f"2024-01-0{at + 1}", close, adjusted_close=adjusted) for at, (close, adjusted) in enumerate(pairs)]
+    rows = [bar("A", f"2024-01-0{at + 1}", raw, adjusted_close=adjusted) for at, (raw, adjusted) in enumerate(pairs)]
     assert in_date_order(prices(frame(spark, rows)), "px") == [5, 11, 12, None]
 
 

@@ -112,11 +112,14 @@ def test_anomalies_are_the_planted_errors_that_break_no_rule(spark, tmp_path):
         for row in series(ticker, walk(random.normal(0, size, 300))):
             ends = row["close"], row["close"] * random.lognormal(0, size)
             reach = np.exp(np.abs(random.normal(0, size / 2, 2)))
-            volume = int(random.lognormal(10, 0.4))
-            rows.append(row | {"open": ends[1], "high": max(ends) * reach[0], "low": min(ends) / reach[1], "volume": volume})
+            row |= {"open": ends[1], "high": max(ends) * reach[0], "low": min(ends) / reach[1]}
+            rows.append(row | {"volume": int(random.lognormal(10, 0.4))})
     rows[50] |= {name: rows[50][name] * 1.2 for name in ("open", "high", "low", "close")}
     rows[100]["volume"] *= 1000
     rows[400]["high"] *= 3
+    # A day without trading and a ticker without closes are odd, but they are no errors of this kind.
+    rows[200] |= dict.fromkeys(("open", "high", "low"), rows[200]["close"]) | {"volume": 0}
+    rows += [row | {"ticker": "NO CLOSE", "close": None} for row in rows[500:]]
 
     scored = anomalies.run_anomaly_scores(frame(spark, rows), f"{tmp_path}/model")
     planted = {50: "spike", 100: "volume_surprise", 400: "upper_wick"}

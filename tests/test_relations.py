@@ -49,7 +49,8 @@ def test_loadings_are_the_leading_eigenvector_of_the_full_matrix(request, spark,
         z = ((wide - wide.mean()) / wide.std()).fillna(0).to_numpy()
         values, vectors = np.linalg.eigh(z.T @ z)
         assert list(found.loc[exchange].index) == list(wide.columns)
-        np.testing.assert_allclose(found.loc[exchange].loading, vectors[:, -1] * np.sign(vectors[:, -1].sum()), atol=1e-9)
+        leading = vectors[:, -1] * np.sign(vectors[:, -1].sum())
+        np.testing.assert_allclose(found.loc[exchange].loading, leading, atol=1e-9)
         np.testing.assert_allclose(found.loc[exchange].explained_share, values[-1] / values.sum())
 
 
@@ -82,12 +83,14 @@ def test_cointegration_finds_the_planted_pair_with_the_figures_of_two_regression
 
 
 def test_a_bad_print_neither_hides_nor_invents_a_pair(spark, planted_pair):
-    misprinted = {name: values + np.log(10) * (np.arange(400) == 50 + at) for at, (name, values) in enumerate(planted_pair.items())}
+    misprinted = {name: values.copy() for name, values in planted_pair.items()}
+    for session, values in enumerate(misprinted.values(), 50):
+        values[session] += np.log(10)
     assert tuples(cointegrated_pairs(bars_of(spark, misprinted)), "ticker") == [("FOLLOWS",), ("LEADS",)]
 
 
 def test_shapes_ignore_scale_and_need_enough_prices_that_move(spark):
-    closes = {"A": [9.0, 1.0, None, 2.0, -1.0, 3.0], "SCALED": [50.0, 100.0, 150.0], "FLAT": [0.1] * 3, "SHORT": [1.0, 2.0]}
+    closes = {"A": [9, 1, None, 2, -1, 3], "SCALED": [50, 100, 150], "FLAT": [0.1] * 3, "SHORT": [1, 2]}
     shapes = chart_shapes(frame(spark, [row for name in closes for row in series(name, closes[name])]), length=3)
     expected = pytest.approx([-(1.5**0.5), 0, 1.5**0.5])
     assert tuples(shapes, "ticker", "shape") == [("A", expected), ("SCALED", expected)]

@@ -58,8 +58,10 @@ def test_active_tickers_are_counted_once_in_totals_and_repeats_change_nothing(sp
 
 
 def test_heavy_tickers_stand_out_from_a_long_tail(spark):
-    ticker = "CASE WHEN id % 3 = 0 THEN 'THIRD' WHEN id < 4503 THEN 'JUST' WHEN id > 297760 THEN 'LIGHT' ELSE string(id) END"
-    rows = spark.range(300_000).selectExpr(f"{ticker} AS ticker")
+    # JUST has 3,002 rows, barely over a hundredth. LIGHT has 1,493, barely under half of that.
+    row = F.col("id")
+    ticker = F.when(row % 3 == 0, "THIRD").when(row < 4503, "JUST").when(row > 297_760, "LIGHT")
+    rows = spark.range(300_000).select(ticker.otherwise(row.cast("string")).alias("ticker"))
     (just, just_rows, total), (third, third_rows, _) = tuples(
         sketches.heavy_tickers(rows), "ticker", "estimated_rows", "total_rows"
     )

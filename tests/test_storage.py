@@ -31,7 +31,8 @@ def test_a_missing_table_is_empty_and_a_corrupt_one_fails(spark, lake):
 
 
 def test_files_are_split_by_exchange_and_year_and_sorted(spark, lake):
-    rows = series("B", [1.0] * 30, "2023-12-11") + series("A", [1.0] * 30, "2023-12-11") + series("C", [1.0], exchange="Y")
+    rows = series("B", [1.0] * 30, "2023-12-11") + series("A", [1.0] * 30, "2023-12-11")
+    rows.append(bar("C", "2024-01-01", 1.0, "Y"))
     lake.bars.create(frame(spark, rows[::-2]))
     lake.bars.insert_missing(frame(spark, rows[::-1]))
 
