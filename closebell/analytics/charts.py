@@ -82,7 +82,8 @@ def _sort_into_cells(shapes: DataFrame, total: int, neighbours: int, recall: flo
     centres = shapes.sparkSession.sparkContext.broadcast(np.array(fitted.clusterCenters()))
 
     # Ties go to the earlier ticker, so of many equal shapes only the first few can be anyone's neighbour.
-    findable = top_rows(shapes, ["shape"], ["ticker"], neighbours + 1).drop("place")
+    hashed = shapes.withColumn("digest", F.xxhash64("shape"))
+    findable = top_rows(hashed, ["digest", "shape"], ["ticker"], neighbours + 1).select("ticker", "shape")
     candidates = materialize(_with_cells(findable, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
     sizes = np.zeros(len(centres.value), int)
     for cell, size in candidates.groupBy("cell").count().collect():

@@ -10,8 +10,12 @@ from closebell.functions.numeric import TOLERANCE, rounded
 from closebell.operators.bars import daily_returns, in_years
 from closebell.operators.date_sets import day_bit, month_of_date
 from closebell.operators.features import features_of_years
-from closebell.operators.frames import stack
-from closebell.operators.series import by_date, with_runs
+from closebell.operators.frames import on_all_cores, stack
+from closebell.operators.series import by_date, so_far, with_runs
+from closebell.sources.payloads import HTTP_THROTTLED, payload_elements, succeeded
+
+# From best to worst: an array with elements, an empty one, another text with status 200, status 429, the rest.
+ANSWERS = ("delivered", "empty", "unusable", "throttled", "failed")
 
 
 def universe_coverage(
@@ -86,6 +90,40 @@ def adjustment_events(bars: DataFrame, noise: float = 0.001) -> DataFrame:
     return changes.where(F.abs(F.col("ratio") - 1) > noise)
 
 
+def adjustment_gaps(bars: DataFrame, noise: float = 0.001) -> DataFrame:
+    """The bars that lack an adjusted close although their ticker's prices are being adjusted.
+
+    Indicators fall back to the raw close on such a bar, which then looks like a jump. ``factor`` is the
+    last known ratio of adjusted to raw close, and ``implied_close`` what the adjusted close would be.
+    """
+    known_factor = F.when(F.col("adjusted_close") > 0, F.col("adjusted_close") / F.col("close"))
+    carried = bars.where(F.col("close") > 0).withColumn(
+        "factor", F.last(known_factor, ignorenulls=True).over(so_far(by_date()))
+    )
+    gaps = carried.where(F.col("adjusted_close").isNull() & (F.abs(F.col("factor") - 1) > noise))
+    return gaps.select("ticker", "date", "close", "factor", (F.col("close") * F.col("factor")).alias("implied_close"))
+
+
+def request_outcomes(payloads: DataFrame) -> DataFrame:
+    """For every range of dates that was asked for: the ``attempts`` it took and the best answer it got.
+
+    ``outcome`` is the first of ``ANSWERS`` that any attempt reached. A range that is neither
+    ``delivered`` nor ``empty`` still has to be fetched.
+    """
+    size = F.col("size")
+    reached = [size > 0, size == 0, succeeded(), F.col("http_status") == HTTP_THROTTLED, F.lit(True)]
+    answer = F.coalesce(*[F.when(condition, rank) for rank, condition in enumerate(reached)]).alias("answer")
+    request = ["ticker", "from_date", "to_date"]
+    sized = on_all_cores(payloads).withColumn("size", F.array_size(payload_elements()))
+    attempts = sized.select("payload_id", *request, "fetched_at", answer).distinct()
+    return attempts.groupBy(*request).agg(
+        F.count("*").alias("attempts"),
+        F.min("fetched_at").alias("first_attempt"),
+        F.max("fetched_at").alias("last_attempt"),
+        F.lit(list(ANSWERS))[F.min("answer")].alias("outcome"),
+    )
+
+
 def frozen_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Stretches of at least ``min_bars`` rows with exactly the same close, as in a suspension or stuck feed."""
     runs = with_runs(bars.select("ticker", "date", "close", "volume"), "close").where(F.col("close").isNotNull())

@@ -15,6 +15,8 @@ from closebell.operators.ranking import exact_medians
 from closebell.operators.series import by_date, so_far, with_runs, with_trailing_means
 from closebell.workspace import materialize
 
+HORIZONS = (1, 5, 20)
+
 
 def _raised_flags(**others: Column) -> Column:
     """The names of a row's true signal flags, and of any ``others`` that hold."""
@@ -35,27 +37,49 @@ def rsi_episodes(bars: DataFrame) -> DataFrame:
     ).select("ticker", "start_date", "end_date", "zone", "bar_count", "extreme_rsi", "ongoing")
 
 
-def signal_forward_returns(bars: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
+def signal_forward_returns(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per exchange, the returns some rows after each kind of signal, and after ``all`` bars as a baseline."""
+    events = _events(materialize(_outlooks(bars, horizons).drop("date")), horizons)
+    group = ["exchange", "signal_name", "horizon"]
+    return (
+        _summarised(events, group)
+        .join(exact_medians(events, group, "change"), group)
+        .select(*group, "events", "mean_return", F.col("median").alias("median_return"), "share_up")
+    )
+
+
+def signals_by_regime(bars: DataFrame, regimes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """The returns after each kind of signal, by the regime that its exchange seemed to be in on that day.
+
+    ``regimes`` has a ``live_probability`` of turbulence per exchange and date, so it is broadcast.
+    """
+    regime = F.when(F.col("live_probability") > 0.5, "turbulent").otherwise("calm").alias("regime")
+    labelled = _outlooks(bars, horizons).join(
+        F.broadcast(regimes.select("exchange", "date", regime)), ["exchange", "date"]
+    )
+    return _summarised(_events(labelled, horizons), ["exchange", "regime", "signal_name", "horizon"])
+
+
+def _outlooks(bars: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Every bar's flags and its return over each horizon, which needs a positive price at both ends."""
     positive = F.when(F.col("px") > 0, F.col("px"))
     changes = [(F.lead(positive, at).over(by_date()) / positive - 1).alias(f"after_{at}") for at in horizons]
-    outlooks = materialize(with_signals(prices(bars)).select("exchange", *schemas.SIGNAL_FLAGS, *changes))
+    return with_signals(prices(bars)).select("exchange", "date", *schemas.SIGNAL_FLAGS, *changes)
 
+
+def _events(outlooks: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """One row per bar, ``signal_name`` and ``horizon`` with a known ``change``."""
     by_horizon = [F.struct(F.lit(at).alias("horizon"), F.col(f"after_{at}").alias("change")) for at in horizons]
-    events = (
-        outlooks.withColumn("signal_name", F.explode(_raised_flags(all=F.lit(True))))
-        .select("exchange", "signal_name", F.inline(F.array(*by_horizon)))
-        .where(F.col("change").isNotNull())
-    )
-    group = ["exchange", "signal_name", "horizon"]
-    summary = events.groupBy(*group).agg(
+    named = outlooks.withColumn("signal_name", F.explode(_raised_flags(all=F.lit(True))))
+    return named.select("*", F.inline(F.array(*by_horizon))).where(F.col("change").isNotNull())
+
+
+def _summarised(events: DataFrame, group: Sequence[str]) -> DataFrame:
+    return events.groupBy(*group).agg(
         F.count("*").alias("events"),
         F.avg("change").alias("mean_return"),
         F.avg(exceeds(F.col("change"), 0).cast("double")).alias("share_up"),
     )
-    return summary.join(exact_medians(events, group, "change"), group).select(
-        *group, "events", "mean_return", F.col("median").alias("median_return"), "share_up"
-    )
 
 
 def crossover_trades(bars: DataFrame) -> DataFrame:

@@ -45,6 +45,12 @@ def distinct_dates(rows: DataFrame) -> DataFrame:
     return candidates.where(F.col("days").bitwiseAND(day_bit()) != 0).select("ticker", "date")
 
 
+def has_repeated_dates(rows: DataFrame) -> bool:
+    """Whether any ticker has more rows than dates."""
+    surplus = F.count("*") - F.bit_count(F.bit_or(day_bit()))
+    return not rows.groupBy("ticker", month_of_date()).agg(surplus.alias("surplus")).where("surplus > 0").isEmpty()
+
+
 def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``rows`` whose ticker and date do not occur in ``stored``: an anti-join against its date set."""
     stored_days = date_set(stored).select("ticker", "month", "days")

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -39,9 +40,9 @@ class AnalysisInputs:
     calendar_path: str | None = None
     benchmark_ticker: str | None = None
 
-    @property
+    @cached_property
     def bars(self) -> DataFrame:
-        return self.lake.bars.read()
+        return self.lake.bars.read_series()
 
     @property
     def universe(self) -> DataFrame:
@@ -73,6 +74,7 @@ def _required(value: str | None, what: str) -> str:
 ANALYSES: dict[str, Callable[[AnalysisInputs], DataFrame]] = {
     # What to fetch, and what is wrong with the data.
     "fetch_plan": lambda on: fetch_plan(on.universe, on.lake.manifests.read(), on.run_date),
+    "request_outcomes": lambda on: quality.request_outcomes(on.lake.landed_payloads()),
     "missing_sessions": lambda on: calendars.missing_sessions(on.bars, on.calendar, on.run_date),
     "calendar_health": lambda on: calendars.calendar_health(on.lake.manifests.read(), on.calendar, on.run_date),
     "universe_coverage": lambda on: quality.universe_coverage(
@@ -81,6 +83,7 @@ ANALYSES: dict[str, Callable[[AnalysisInputs], DataFrame]] = {
     "vendor_restatements": lambda on: restatements(on.bars, landed_bars(parse_payloads(on.lake.landed_payloads()))),
     "feature_drift_audit": lambda on: quality.feature_drift(on.bars, on.lake.features.read(), on.run_date.year),
     "adjustment_events": lambda on: quality.adjustment_events(on.bars),
+    "adjustment_gaps": lambda on: quality.adjustment_gaps(on.bars),
     "frozen_price_runs": lambda on: quality.frozen_price_runs(on.bars),
     "price_spikes": lambda on: quality.price_spikes(on.bars),
     "stale_episodes": lambda on: archive.stale_episodes(on.lake.health_reports.read()),
@@ -101,6 +104,7 @@ ANALYSES: dict[str, Callable[[AnalysisInputs], DataFrame]] = {
     # Signals.
     "rsi_episodes": lambda on: signal_studies.rsi_episodes(on.bars),
     "signal_forward_returns": lambda on: signal_studies.signal_forward_returns(on.bars),
+    "signals_by_regime": lambda on: signal_studies.signals_by_regime(on.bars, regimes.market_regimes(on.bars)),
     "crossover_trades": lambda on: signal_studies.crossover_trades(on.bars),
     "crossover_sweep": lambda on: signal_studies.crossover_sweep(on.bars),
     "weekly_trend_signals": lambda on: signal_studies.weekly_trend_signals(on.bars),

@@ -20,7 +20,7 @@ def run_features(lake: Lake, universe: DataFrame, run_date: dt.date, bars: DataF
     Returns the closing figures as one row: ``tickers`` processed and their ``feature_rows`` in the year.
     """
     year = run_date.year
-    bars = lake.bars.read(history_years(run_date)) if bars is None else bars
+    bars = lake.bars.read_series(history_years(run_date)) if bars is None else bars
     fresh = features_of_years(bars, [year], universe)
     lake.features.insert_missing(fresh.withColumn("written_on", F.lit(run_date)), [year])
     return feature_totals(universe, lake.features.read([year]), run_date)
@@ -37,7 +37,7 @@ def catch_up_features(
     if first_run > last_run:
         raise ValueError(f"the range of run dates from {first_run} to {last_run} is empty")
     years = list(range(first_run.year, last_run.year + 1))
-    bars = lake.bars.read([first_run.year - 1, *years]) if bars is None else bars
+    bars = lake.bars.read_series([first_run.year - 1, *years]) if bars is None else bars
     fresh = features_of_years(bars.where(F.col("date") < last_run), years, universe)
     lake.features.insert_missing(with_written_on(fresh, first_run, last_run), years)
 
@@ -50,7 +50,7 @@ def backfill_features(
     This also reaches 31 December, whose bar arrives when the daily job has moved to the next year.
     """
     years = range((write_from or dt.date.min).year, dt.MAXYEAR + 1)
-    fresh = features_of_years(lake.bars.read() if bars is None else bars, years, universe)
+    fresh = features_of_years(lake.bars.read_series() if bars is None else bars, years, universe)
     if write_from is not None:
         fresh = fresh.where(F.col("date") >= write_from)
     missing = materialize(absent_from(fresh, in_years(lake.features.read(), years)))

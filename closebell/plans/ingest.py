@@ -74,7 +74,7 @@ def backfill_history(lake: Lake, run_date: dt.date, payloads: DataFrame | None =
 def apply_corrections(lake: Lake, run_date: dt.date, payloads: DataFrame | None = None) -> DataFrame:
     """Overwrite stored bars with the vendor's latest figures, and return the bars that were written."""
     landed = _screened(lake, payloads, run_date)
-    changes = materialize(corrections(lake.bars.read(years_of(landed)), landed, run_date))
+    changes = materialize(corrections(lake.bars.read_series(years_of(landed)), landed, run_date))
     lake.bars.upsert(changes)
     return changes
 

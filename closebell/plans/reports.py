@@ -76,7 +76,7 @@ def rebuild_signal_reports(
     lake: Lake, universe: DataFrame, first_run: dt.date, last_run: dt.date, bars: DataFrame | None = None
 ) -> DataFrame:
     """Publish the signals report of every date in a range of one year anew, straight from the bars."""
-    bars = lake.bars.read(history_years(last_run)) if bars is None else bars
+    bars = lake.bars.read_series(history_years(last_run)) if bars is None else bars
     history = reports.signals_history(bars, universe, first_run, last_run)
     run_dates = [first_run + dt.timedelta(days) for days in range((last_run - first_run).days + 1)]
     lake.signal_reports.publish(history, run_dates)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.analytics import signal_studies
 from closebell.models import anomalies, autoregression, direction, regimes, segments, volatility
 from closebell.queries.common import LAST_FULL_YEAR, RUN_YEAR_START
 from closebell.queries.sql_steps import statement
@@ -37,6 +38,11 @@ def market_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return regimes.market_regimes(Tables(spark, sf_dir).bars())
 
 
+def signals_by_regime(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What prices did after each kind of signal in calm and in turbulent times."""
+    return signal_studies.signals_by_regime(Tables(spark, sf_dir).bars(), market_regimes(spark, sf_dir))
+
+
 def return_autoregression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each ticker's moves continue or reverse, and its next expected return."""
     return autoregression.return_autoregression(Tables(spark, sf_dir).bars())

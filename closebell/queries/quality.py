@@ -117,6 +117,32 @@ ADJUSTMENT_EVENTS_SQL = statement("""
     WINDOW w AS (PARTITION BY ticker ORDER BY date) QUALIFY abs(ratio - 1) > 0.001""")
 
 
+def adjustment_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bars whose missing adjusted close makes the indicators use an unadjusted price."""
+    return quality.adjustment_gaps(Tables(spark, sf_dir).bars())
+
+
+ADJUSTMENT_GAPS_SQL = statement("""
+    SELECT g.ticker, g.date, g.close, k.adjusted_close / k.close AS factor, g.close * factor AS implied_close
+    FROM (FROM first_loads WHERE close > 0 AND adjusted_close IS NULL) g
+    ASOF JOIN (FROM first_loads WHERE close > 0 AND adjusted_close > 0) k ON g.ticker = k.ticker AND g.date > k.date
+    WHERE abs(factor - 1) > 0.001""")
+
+
+def request_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each requested range of dates ended after all its attempts."""
+    return quality.request_outcomes(Tables(spark, sf_dir).read("payloads"))
+
+
+REQUEST_OUTCOMES_SQL = statement("""
+    SELECT ticker, from_date, to_date, count(*) AS attempts,
+        min(fetched_at) AS first_attempt, max(fetched_at) AS last_attempt,
+        CASE WHEN max(len(elements)) > 0 THEN 'delivered' WHEN count(elements) > 0 THEN 'empty'
+            WHEN bool_or(http_status = 200) THEN 'unusable' WHEN bool_or(http_status = 429) THEN 'throttled'
+            ELSE 'failed' END AS outcome
+    FROM distinct_payloads GROUP BY ticker, from_date, to_date""")
+
+
 def frozen_price_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of five or more bars with the same close."""
     return quality.frozen_price_runs(Tables(spark, sf_dir).bars())

@@ -69,12 +69,15 @@ def replace_partitions(table: Folder, write: Callable[[str], None], vacated: Ite
     finish_replacements(table)
 
 
+def unfinished_replacements(table: Folder) -> list[str]:
+    """The replacements that are completely written but not yet in place. Half-written ones never count."""
+    return [name for name in table.names(PENDING) if table.is_complete(f"{PENDING}/{name}")]
+
+
 def finish_replacements(table: Folder) -> None:
-    """Put every completely written replacement in place. Half-written ones are ignored."""
-    for name in table.names(PENDING):
+    """Put every unfinished replacement in place."""
+    for name in unfinished_replacements(table):
         change = f"{PENDING}/{name}"
-        if not table.is_complete(change):
-            continue
         for partition in _partitions(table, f"{change}/new"):
             if table.exists(partition):
                 table.move(partition, f"{change}/old/{partition}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebell import schemas
-from closebell.operators.date_sets import absent_from
-from closebell.operators.frames import conform, no_rows, stack
-from closebell.sources.files import Folder, finish_replacements, replace_partitions
+from closebell.operators.date_sets import absent_from, has_repeated_dates
+from closebell.operators.frames import conform, keep_first, no_rows, stack
+from closebell.sources.files import Folder, finish_replacements, replace_partitions, unfinished_replacements
 
 BY_YEAR = ("exchange", "year")
 # At most 366 rows per file: only for small lakes and for tools that open one ticker by its path.
@@ -38,13 +39,22 @@ class LakeTable:
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``years``, or of all. Columns that a file lacks are null, and so is NaN."""
-        files = self._files()
-        return conform(files if years is None else files.where(F.col("year").isin(*years)), self.schema)
+        return conform(self._files(years), self.schema)
 
-    def read_in_load_order(self) -> DataFrame:
-        """All rows with a sortable ``load_order``, for tables in which other writers repeated a date."""
+    def read_in_load_order(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The rows as they are stored, with a ``load_order`` that sorts earlier files and rows first."""
         origin = map(self._origin, ("file_modification_time", "file_path", "row_index"))
-        return self._files().select(*self.schema.names, F.struct(*origin).alias("load_order"))
+        return self._files(years).select(*self.schema.names, F.struct(*origin).alias("load_order"))
+
+    def read_series(self, years: Sequence[int] | None = None) -> DataFrame:
+        """Like ``read``, but of a date that another writer has repeated, only the first row.
+
+        Repeats are looked for in the keys first, so a tidy table is spared the shuffle that drops them.
+        """
+        rows = self.read(years)
+        if not has_repeated_dates(rows):
+            return rows
+        return conform(keep_first(self.read_in_load_order(years), schemas.SERIES_KEY, ["load_order"]), self.schema)
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table in few, evenly sized files. Fails if the path exists."""
@@ -71,7 +81,7 @@ class LakeTable:
         if not years:
             return
         incoming = self._dated(conform(rows, self.schema))
-        stored = self._files().where(F.col("year").isin(years))
+        stored = self._files(years)
         key, layout = list(schemas.SERIES_KEY), list(self.layout())
 
         # A replaced row may be stored under another exchange than its replacement names.
@@ -101,18 +111,21 @@ class LakeTable:
                 return BY_TICKER if child.startswith("ticker=") else BY_YEAR
         return self.new_layout
 
-    @property
+    @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _files(self) -> DataFrame:
+    def _files(self, years: Sequence[int] | None) -> DataFrame:
         """The stored columns and ``year``. The declared schema keeps a folder ``ticker=007`` as text."""
-        schema = schemas.struct(self.schema, year=schemas.INT)
-        if not self._folder.exists():
+        folder, schema = self._folder, schemas.struct(self.schema, year=schemas.INT)
+        if not folder.exists():
             return no_rows(self.spark, schema)
+        if unfinished_replacements(folder):
+            raise RuntimeError(f"{self.path} is in the middle of an upsert; if that job stopped, run it again")
         reader = self.spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         # An exchange is never null, but Spark reads the folder of the empty text back as null.
-        return reader.parquet(self.path).withColumn("exchange", F.coalesce("exchange", F.lit("")))
+        rows = reader.parquet(self.path).withColumn("exchange", F.coalesce("exchange", F.lit("")))
+        return rows if years is None else rows.where(F.col("year").isin(list(years)))
 
     def _origin(self, field: str) -> Column:
         """A fact about the file that a row of ``_files`` comes from."""

@@ -68,7 +68,7 @@ def _bars(random: np.random.Generator) -> list[dict]:
             high, low = (row["close"] + 1, row["close"] - 0.04)[:: -1 if random.random() < 0.01 else 1]
             volume = int(random.choice([0, -1, 700, 900, 2**33], p=[0.05, 0.02, 0.4, 0.4, 0.13]))
             row |= {"open": row["close"] + random.choice([0.0, 0.5, 2.0]), "high": high, "low": low, "volume": volume}
-        if row["ticker"] == "a.x":
+        if row["ticker"] == "a.x" and row["date"].day != 13:
             row["adjusted_close"] = row["close"] / (2 if row["date"] < day("2024-07-01") else 1)
         if row["ticker"] == "É.X" and row["date"] >= day("2024-06-15"):
             row["exchange"] = "01"

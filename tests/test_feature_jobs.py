@@ -49,6 +49,12 @@ def test_daily_run_adds_the_run_year_only_and_never_replaces(spark, stocked, uni
     assert data_files(stocked.features.path) == after
 
 
+def test_a_date_that_another_writer_repeated_counts_once(spark, stocked, universe):
+    stocked.bars.append(frame(spark, [{**HISTORY[-2], "close": 500.0}]))
+    run_features(stocked, universe, RUN_DATE)
+    assert_same_rows(stocked.features.read().drop("written_on"), features_of_years(frame(spark, HISTORY), [2025]))
+
+
 def test_years_before_the_warm_up_year_never_matter(spark):
     recent = [row for row in HISTORY if row["date"].year > 2023][-30:]
     distant = series("A", [1e6] * 60, "2023-09-01")

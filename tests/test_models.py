@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from closebell.models import anomalies, direction, regimes, segments, volatility
 from closebell.models.parameters import load_parameters
+from closebell.queries.models import signals_by_regime
 from closebell.queries.sql_steps import statement
 from tests.builders import day, frame, in_date_order, series, tuples, walk
 from tests.comparison import assert_same_rows, run_sql
@@ -138,3 +139,16 @@ def test_regimes_recover_planted_spells_per_exchange(spark):
     assert np.mean((found.regime == "turbulent") == turbulent[1:]) >= 0.97
     assert np.mean((found.live_probability > 0.5) == turbulent[1:]) >= 0.93
     assert set(labelled[labelled.exchange == "STILL"].regime) == {"calm"}
+
+
+def test_signals_by_regime_equal_a_plain_grouping(spark, awkward):
+    outlooks = statement("SELECT *, lead(px, 5) OVER (PARTITION BY ticker ORDER BY date) AS later FROM all_signals")
+    rows = run_sql(outlooks, awkward.folder).to_pandas().merge(regimes.market_regimes(awkward.bars()).toPandas())
+    rows = rows[(rows.px > 0) & (rows.later > 0) & rows.rsi_oversold]
+    regime = np.where(rows.live_probability > 0.5, "turbulent", "calm")
+    expected = (rows.later / rows.px - 1).groupby([rows.exchange, regime]).agg(["count", "mean"])
+
+    found = signals_by_regime(spark, awkward.folder).where("signal_name = 'rsi_oversold' AND horizon = 5")
+    assert tuples(found, "exchange", "regime", "events", "mean_return") == [
+        (*key, count, pytest.approx(mean)) for key, count, mean in expected.itertuples()
+    ]

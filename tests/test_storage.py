@@ -92,6 +92,9 @@ def test_an_upsert_that_stops_is_applied_wholly_or_not_at_all(spark, lake, metho
     changes = frame(spark, [bar("A", "2024-05-02", 8.0), bar("B", "2024-05-02", 9.0, "Y")])
     with stop_at(Folder, method, call), pytest.raises(Stop):
         lake.bars.upsert(changes)
+    if method == "move":
+        with pytest.raises(RuntimeError, match="middle of an upsert"):
+            lake.bars.read()
     closes = [close for _, _, close in contents(Lake.open(spark, lake.root).bars)]
     assert closes == ([1, 2, 3, 4] if method == "mark_complete" else [1, 8, 9, 4])
 
