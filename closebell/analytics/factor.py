@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from closebell.analytics.correlations import MIN_DAYS
 from closebell.functions.numeric import MIN_VARIANCE
 from closebell.operators.bars import year_returns
+from closebell.operators.frames import with_merge_group
 from closebell.operators.tiles import dense_values, packed_series
 from closebell.workspace import materialize
 
 DAYS_IN_YEAR = 366
-# Partial sums are merged in two levels, so that no task reads one from every partition.
-PARTITIONS_PER_MERGE = 256
 PARTIAL_SUMS = "exchange string, sums binary"
 
 
@@ -42,9 +41,8 @@ def market_factor(bars: DataFrame, year: int, min_days: int = MIN_DAYS) -> DataF
     series = materialize(packed_series(moving, F.dayofyear("date") - 1, standardised, min_days))
 
     factors = (
-        series.mapInArrow(_sum_partition, PARTIAL_SUMS)
-        .withColumn("merge_no", F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE))
-        .groupBy("exchange", "merge_no")
+        with_merge_group(series.mapInArrow(_sum_partition, PARTIAL_SUMS))
+        .groupBy("exchange", "merge_group")
         .applyInArrow(_merge_sums, PARTIAL_SUMS)
         .groupBy("exchange")
         .applyInArrow(_leading_factor, "exchange string, path array<double>, explained_share double")

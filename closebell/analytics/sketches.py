@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import daily_returns
+from closebell.operators.frames import with_merge_group
 
 TAIL_PROBABILITIES = (0.01, 0.05, 0.5, 0.95, 0.99)
 # An activity sketch is exact up to 2 ** 14 tickers and has a standard error of 0.8% beyond.
@@ -31,9 +32,11 @@ def activity_sketches(loaded_bars: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so it depends on the set alone, not on repeats or order.
     """
-    months = loaded_bars.where(F.col("volume") > 0).groupBy("exchange", F.trunc("date", "month").alias("month"))
-    sketch = F.theta_sketch_agg("ticker", SKETCH_LOG2_SIZE).alias("sketch")
-    return months.agg(F.count("*").alias("bar_rows"), sketch).withColumn("month", F.date_format("month", "yyyy-MM"))
+    traded = with_merge_group(loaded_bars.where(F.col("volume") > 0))
+    parts = traded.groupBy("exchange", F.trunc("date", "month").alias("month"), "merge_group").agg(
+        F.count("*").alias("bar_rows"), F.theta_sketch_agg("ticker", SKETCH_LOG2_SIZE).alias("sketch")
+    )
+    return _merged(parts.groupBy("exchange", F.date_format("month", "yyyy-MM").alias("month")))
 
 
 def store_activity(loaded_bars: DataFrame, path: str) -> DataFrame:
@@ -45,11 +48,8 @@ def store_activity(loaded_bars: DataFrame, path: str) -> DataFrame:
 
 def active_tickers(sketches: DataFrame) -> DataFrame:
     """Distinct active tickers for every exchange and month in ``sketches`` and for all their totals."""
-    totals = sketches.cube("exchange", "month").agg(
-        F.sum("bar_rows").alias("bar_rows"),
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_LOG2_SIZE)).alias("active_tickers"),
-    )
-    return totals.fillna(TOTAL, ["exchange", "month"])
+    totals = _merged(sketches.cube("exchange", "month")).fillna(TOTAL, ["exchange", "month"])
+    return totals.withColumn("active_tickers", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
 def heavy_tickers(rows: DataFrame, share: float = 0.01) -> DataFrame:
@@ -59,8 +59,19 @@ def heavy_tickers(rows: DataFrame, share: float = 0.01) -> DataFrame:
     only those sketches are merged. The cut lies midway between the two bounds.
     """
     candidates, tracked = int(2 / share), int(40 / share)
-    summary = rows.agg(
-        F.expr(f"approx_top_k(ticker, {candidates}, {tracked})").alias("top"), F.count("*").alias("total_rows")
+    parts = with_merge_group(rows).groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(ticker, {tracked})").alias("sketch"), F.count("*").alias("rows")
+    )
+    # With a key, even a constant one, an empty table gives no row instead of an empty sketch.
+    summary = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})").alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     counts = summary.select(F.inline("top").alias("ticker", "estimated_rows"), "total_rows")
     return counts.where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))
+
+
+def _merged(sketches: GroupedData) -> DataFrame:
+    return sketches.agg(
+        F.sum("bar_rows").alias("bar_rows"), F.theta_union_agg("sketch", SKETCH_LOG2_SIZE).alias("sketch")
+    )

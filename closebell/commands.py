@@ -65,10 +65,14 @@ def health(spark: SparkSession, root: str, run_date: dt.date) -> None:
 
 
 def latest_report(spark: SparkSession, root: str, out: str | None = None) -> None:
-    """Find the newest signals report, and show it or copy it as Parquet."""
+    """Find the newest signals report, and show it or copy it as CSV."""
     latest = Lake(spark, root).signal_reports.latest()
     _summary("archive", {"reports": latest.report_count, "newest": latest.run_date})
-    _deliver(latest.rows.orderBy("line_id"), out)
+    rows = latest.rows.orderBy("line_id").select(*schemas.SIGNALS_REPORT.names)
+    if out is None:
+        rows.show(reports.SIGNALS_PREVIEW_ROWS, truncate=False)
+    else:
+        rows.write.csv(out, header=True)
 
 
 def backfill_history(spark: SparkSession, root: str, run_date: dt.date) -> None:

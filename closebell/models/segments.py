@@ -1,6 +1,6 @@
 """Segments of tickers that behave alike, found by k-means, so that thresholds can be set per segment."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from closebell.workspace import materialize
 TRAITS = ("typical_move", "up_share", "log_volume")
 # A trait that varies less than this between tickers differs only by rounding.
 MIN_DEVIATION = 1e-12
-SEED = 7
+# A fit is good enough once at most this share of the variance remains within the segments.
+MAX_UNEXPLAINED = 0.5
+SEEDS = range(7, 12)
 
 
 def ticker_profiles(bars: DataFrame, year: int, min_returns: int = 60) -> DataFrame:
@@ -42,9 +44,8 @@ def train(profiles: DataFrame, model_path: str, segments: int = 6) -> None:
     centres = []
     if not profiles.isEmpty():
         points = profiles.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
-        # The block solver fails if there are fewer distinct profiles than segments.
-        model = KMeans(k=segments, maxIter=200, tol=0.005, solver="row", seed=SEED).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        varying_traits = sum(deviation > MIN_DEVIATION for _, deviation in scaling.values())
+        centres = sorted(centre.tolist() for centre in _fit(points, segments, varying_traits).clusterCenters())
     save_parameters(profiles.sparkSession, model_path, {"scaling": scaling, "centres": centres})
 
 
@@ -60,6 +61,18 @@ def place(profiles: DataFrame, model_path: str) -> DataFrame:
     return measured.withColumn("segment", nearest.cast("int")).drop("distances")
 
 
+def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    """Run k-means, and start again from other centres as long as it ends in a poor local optimum."""
+    models = []
+    for seed in SEEDS:
+        # The block solver fails if there are fewer distinct profiles than segments.
+        model = KMeans(k=segments, maxIter=200, tol=0.005, solver="row", seed=seed).fit(points)
+        models.append(model)
+        if model.summary.trainingCost <= MAX_UNEXPLAINED * total_variance * points.count():
+            break
+    return min(models, key=lambda fitted: fitted.summary.trainingCost)
+
+
 def _standardised(scaling: dict[str, list[float | None]]) -> list[Column]:
     return [
         (F.col(name) - mean) / deviation if (deviation or 0) > MIN_DEVIATION else F.lit(0.0)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PARTITIONS_PER_MERGE = 256
+
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name: absent ones and NaN become null."""
@@ -44,6 +46,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add a ``merge_group`` that a fixed number of partitions share.
+
+    Large partial results are merged within it first, so that no task reads one from every partition.
+    """
+    return rows.withColumn("merge_group", F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE))
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in ``place``.
 

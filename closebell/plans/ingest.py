@@ -54,7 +54,7 @@ def store_new_bars(
 
     plan, landed = run_together(lake.spark, plan_from_cursors, lambda: _screened(lake, payloads, run_date))
     batch = materialize(ingest.ingest_batch(landed, plan).select(*schemas.LAKE_BARS.names))
-    lake.bars.insert_missing(batch, years_of(batch))
+    lake.bars.insert_missing(batch)
     return IngestRun(plan, batch)
 
 

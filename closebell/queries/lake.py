@@ -15,7 +15,7 @@ from closebell.workspace import scratch_path
 def partitioned_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An empty lake after all landed bars up to the run date were written to it."""
     table = scratch_lake(spark).bars
-    table.insert_missing(first_landed(drop_future_bars(Tables(spark, sf_dir).landed(), RUN_DATE)))
+    table.append(first_landed(drop_future_bars(Tables(spark, sf_dir).landed(), RUN_DATE)))
     return table.read()
 
 

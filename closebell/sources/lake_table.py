@@ -1,6 +1,7 @@
 """A partitioned Parquet table with one row per ticker and date."""
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -19,9 +20,14 @@ BY_YEAR = ("exchange", "year")
 BY_TICKER = ("exchange", "ticker", "year")
 
 
-def years_of(rows: DataFrame) -> list[int]:
+def dates_of(rows: DataFrame) -> list[dt.date]:
+    """The distinct dates of ``rows``. The calendar bounds their number, however many tickers there are."""
+    return [row.date for row in rows.select("date").distinct().collect()]
+
+
+def years_of(rows: DataFrame) -> set[int]:
     """The calendar years in which ``rows`` are dated."""
-    return sorted(row.year for row in rows.select(F.year("date").alias("year")).distinct().collect())
+    return {date.year for date in dates_of(rows)}
 
 
 @dataclass(frozen=True)
@@ -37,16 +43,16 @@ class LakeTable:
     schema: T.StructType
     new_layout: Sequence[str] = BY_YEAR
 
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows of ``years``, or of all. Columns that a file lacks are null, and so is NaN."""
         return conform(self._files(years), self.schema)
 
-    def read_in_load_order(self, years: Sequence[int] | None = None) -> DataFrame:
+    def read_in_load_order(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows as they are stored, with a ``load_order`` that sorts earlier files and rows first."""
         origin = map(self._origin, ("file_modification_time", "file_path", "row_index"))
         return self._files(years).select(*self.schema.names, F.struct(*origin).alias("load_order"))
 
-    def read_series(self, years: Sequence[int] | None = None) -> DataFrame:
+    def read_series(self, years: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, but of a date that another writer has repeated, only the first row.
 
         Repeats are looked for in the keys first, so a tidy table is spared the shuffle that drops them.
@@ -65,12 +71,18 @@ class LakeTable:
         # Rebalancing splits a dominant exchange over many tasks and merges the small ones.
         self._writer(self._dated(rows).hint("rebalance", *self.layout())).mode("append").parquet(self.path)
 
-    def insert_missing(self, rows: DataFrame, years: Sequence[int] | None = None) -> None:
+    def insert_missing(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
         """Add the rows whose ticker and date are not stored yet, so a repeat adds nothing.
 
-        ``years`` must cover ``rows``; naming them spares reading the keys of all others.
+        Only the stored keys of ``years`` are read, which must cover ``rows``. Without them, ``rows`` is
+        first asked for its dates, so it should be materialized.
         """
-        self.append(absent_from(rows, self.read(years)))
+        if years is None:
+            dates = dates_of(rows)
+            stored = self.read({date.year for date in dates}).where(F.col("date") >= min(dates, default=None))
+        else:
+            stored = self.read(years)
+        self.append(absent_from(rows, stored))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add ``rows`` by ticker and date, rewriting only the partitions concerned.
@@ -115,7 +127,7 @@ class LakeTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _files(self, years: Sequence[int] | None) -> DataFrame:
+    def _files(self, years: Collection[int] | None) -> DataFrame:
         """The stored columns and ``year``. The declared schema keeps a folder ``ticker=007`` as text."""
         folder, schema = self._folder, schemas.struct(self.schema, year=schemas.INT)
         if not folder.exists():

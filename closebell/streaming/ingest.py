@@ -9,7 +9,6 @@ from closebell.functions.dates import utc_day
 from closebell.operators.bars import listed_only
 from closebell.operators.ingest import first_landed
 from closebell.sources.lake import Lake
-from closebell.sources.lake_table import years_of
 from closebell.sources.payloads import landed_bars, parse_payloads, payload_rejects
 from closebell.streaming.runner import start
 from closebell.workspace import materialize, run_together
@@ -38,6 +37,6 @@ def load_responses(payloads: DataFrame, lake: Lake, universe: DataFrame, run: st
     def store() -> None:
         finished = first_landed(landed_bars(parsed).where(F.col("date") < fetch_day))
         batch = materialize(listed_only(finished, universe).select(*schemas.LAKE_BARS.names))
-        lake.bars.insert_missing(batch, years_of(batch))
+        lake.bars.insert_missing(batch)
 
     run_together(lake.spark, store, lambda: lake.rejected_payloads.add(payload_rejects(parsed), run))
