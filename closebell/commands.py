@@ -14,9 +14,10 @@ from closebell.plans.analyses import ANALYSES, AnalysisInputs
 from closebell.plans.nightly import run_night
 from closebell.queries.catalog import all_queries
 from closebell.sources.lake import Lake
-from closebell.sources.lake_table import BY_TICKER, BY_YEAR
+from closebell.sources.lake_table import BY_TICKER, BY_YEAR, LakeTable
 from closebell.sources.tables import Tables
 from closebell.sources.universe import read_universe
+from closebell.sources.untyped_files import read_untyped_files
 from closebell.streaming.feed import FetchMonitor, FreshnessMonitor, OutageMonitor
 from closebell.streaming.indicators import FeatureStream, SignalBoard
 from closebell.streaming.ingest import start_ingest
@@ -115,17 +116,17 @@ def repair_manifests(spark: SparkSession, root: str, run_date: dt.date) -> None:
     _tally("repaired", maintenance.repair_manifests(Lake.open(spark, root), run_date), "issue")
 
 
-def compact(spark: SparkSession, root: str, out: str, by_ticker: bool = False) -> None:
+def compact(spark: SparkSession, root: str, out: str, by_ticker: bool = False, untyped: bool = False) -> None:
     """Copy the bars to a new lake, without repeated dates and in few ordered files."""
     target = Lake(spark, out, BY_TICKER if by_ticker else BY_YEAR)
-    accounts = maintenance.compact_bars(Lake.open(spark, root).bars.read_in_load_order(), target, "load_order")
+    accounts = maintenance.compact_bars(_stored_rows(Lake.open(spark, root).bars, untyped), target, "load_order")
     totals = accounts.agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out"))
     _summary("compaction", totals.first().asDict())
 
 
-def upgrade_features(spark: SparkSession, root: str, out: str) -> None:
+def upgrade_features(spark: SparkSession, root: str, out: str, untyped: bool = False) -> None:
     """Copy the features to a new lake with the current columns, rebuilding missing flags."""
-    upgraded = maintenance.upgrade_features([Lake.open(spark, root).features.read()], Lake(spark, out))
+    upgraded = maintenance.upgrade_features([_stored_rows(Lake.open(spark, root).features, untyped)], Lake(spark, out))
     _tally("repaired", upgraded, "repaired")
 
 
@@ -182,6 +183,10 @@ def query(spark: SparkSession, name: str, source: str, out: str | None = None) -
     _deliver(all_queries()[name](spark, source), out)
 
 
+def _stored_rows(table: LakeTable, untyped: bool) -> DataFrame:
+    return read_untyped_files(table.spark, table.path, table.schema) if untyped else table.read_in_load_order()
+
+
 def _summary(title: str, figures: Mapping[str, object]) -> None:
     print(f"{title}:", *[f"{name}={value}" for name, value in figures.items()])
 

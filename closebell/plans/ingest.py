@@ -46,16 +46,24 @@ def store_new_bars(
     lake: Lake, universe: DataFrame, run_date: dt.date, payloads: DataFrame | None = None
 ) -> IngestRun:
     """The first half of an ingest: quarantine what is unusable and insert the batch. Stored bars win."""
-
-    def plan_from_cursors() -> DataFrame:
-        manifests = lake.manifests.read()
+    manifests = lake.manifests.read()
+    plan, parsed = run_together(
+        lake.spark,
+        lambda: materialize(ingest.fetch_plan(universe, manifests, run_date)),
+        lambda: _parse_once(lake, payloads, run_date),
+    )
+
+    def store() -> DataFrame:
+        batch = materialize(ingest.ingest_batch(landed_bars(parsed), plan).select(*schemas.LAKE_BARS.names))
+        lake.bars.insert_missing(batch)
+        return batch
+
+    def quarantine() -> None:
         lake.rejected_manifests.add(manifest_rejects(manifests), run=str(run_date))
-        return materialize(ingest.fetch_plan(universe, manifests, run_date))
+        lake.rejected_payloads.add(payload_rejects(parsed), run=str(run_date))
 
-    plan, landed = run_together(lake.spark, plan_from_cursors, lambda: _screened(lake, payloads, run_date))
-    batch = materialize(ingest.ingest_batch(landed, plan).select(*schemas.LAKE_BARS.names))
-    lake.bars.insert_missing(batch)
-    return IngestRun(plan, batch)
+    stored_batch, _ = run_together(lake.spark, store, quarantine)
+    return IngestRun(plan, stored_batch)
 
 
 def advance_cursors(lake: Lake, batch: DataFrame, run_date: dt.date) -> None:
@@ -79,8 +87,12 @@ def apply_corrections(lake: Lake, run_date: dt.date, payloads: DataFrame | None
     return changes
 
 
+def _parse_once(lake: Lake, payloads: DataFrame | None, run_date: dt.date) -> DataFrame:
+    return materialize(parse_payloads(lake.landed_payloads() if payloads is None else payloads, run_date))
+
+
 def _screened(lake: Lake, payloads: DataFrame | None, run_date: dt.date) -> DataFrame:
-    """Parse the responses once, quarantine the unusable parts and return the landed bars."""
-    parsed = materialize(parse_payloads(lake.landed_payloads() if payloads is None else payloads, run_date))
+    """Quarantine the unusable parts of the responses and return the landed bars."""
+    parsed = _parse_once(lake, payloads, run_date)
     lake.rejected_payloads.add(payload_rejects(parsed), run=str(run_date))
     return landed_bars(parsed)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from closebell import schemas
@@ -31,7 +32,7 @@ def run(spark, lake, tmp_path, capsys):
     return run_line
 
 
-def test_nights_across_new_year_survive_a_stop_between_jobs(run, lake):
+def test_nights_across_new_year_survive_a_stop_between_jobs(run, lake, tmp_path):
     printed = run("nightly {lake} {universe} --run-date 2024-12-31")
     assert "ingest: tickers=2 updated=1 skipped=1 rows_added=6" in printed
     assert "features: tickers=2 feature_rows=6" in printed
@@ -44,7 +45,8 @@ def test_nights_across_new_year_survive_a_stop_between_jobs(run, lake):
     assert tuples(lake.features.read(), "px") == [(px,) for px in (2, 3, 4, 5, 6, 7, 9, 10)]
     assert tuples(lake.signal_reports.read(), "run_date", "px") == [("2024-12-31", 7), ("2025-01-03", 10)]
     assert tuples(lake.health_reports.latest().rows, "max_date", "status") == [("2025-01-02", "ok")]
-    assert "archive: reports=2 newest=2025-01-03" in run("latest-report {lake}")
+    assert "archive: reports=2 newest=2025-01-03" in run("latest-report {lake} --out {tmp}/copy")
+    assert tuples(lake.spark.read.csv(f"{tmp_path}/copy", header=True), "ticker", "px") == [("A", "10.0")]
 
 
 def test_each_job_runs_alone(run, lake):
@@ -66,6 +68,22 @@ def test_repairs_and_backfills(run):
     assert "False=10" in run("upgrade-features {lake} --out {tmp}/new")
 
 
+def test_a_lake_of_files_with_inferred_types_can_be_converted(run, spark, lake, tmp_path):
+    columns = {"A": {"close": [1, 2], "volume": [7.0, None]}, "B": {"close": [1.5, None], "volume": [None, None]}}
+    for ticker, values in columns.items():
+        for table in (lake.bars, lake.features):
+            folder = Path(table.path, "exchange=X", f"ticker={ticker}", "year=2025")
+            folder.mkdir(parents=True)
+            keys = {"date": weekdays("2025-01-02", 2), "ticker": ticker, "exchange": "X"}
+            pd.DataFrame(keys | values | {"rsi14": values["close"]}).to_parquet(folder / "part-000.parquet")
+    run("compact {lake} --out {tmp}/new --untyped")
+    run("upgrade-features {lake} --out {tmp}/new --untyped")
+
+    converted = Lake(spark, f"{tmp_path}/new")
+    assert tuples(converted.bars.read(), "close", "volume") == [(None, None), (1.0, 7), (1.5, None), (2.0, None)]
+    assert converted.features.read().where("rsi_oversold").count() == 3
+
+
 def test_jobs_on_a_table_of_loaded_bars(run, tmp_path):
     loads = loaded([bar("A", "2025-01-02", 1.0), bar("A", "2025-01-02", 2.0)])
     write_table(tmp_path / "loads" / "first.parquet", loads, schemas.LOADED_BARS)
