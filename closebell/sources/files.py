@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from posixpath import dirname
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # Spark skips names that start with an underscore, so none of these is ever read as data.
 COMPLETE = "_COMPLETE"
@@ -51,6 +51,16 @@ class Folder:
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add files to a folder that a killed job may have been writing to.
+
+    Hadoop commits whatever it finds in the job's work folder, which by default is the same for every job.
+    A folder of its own keeps this job from publishing the killed one's rows along with their replacements.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
+
+
 def replace_partitions(table: Folder, write: Callable[[str], None], vacated: Iterable[str] = ()) -> None:
     """Replace those ``name=value`` folders of ``table`` that ``write`` creates under the path it is given.
 

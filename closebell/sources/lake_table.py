@@ -13,7 +13,13 @@ from pyspark.sql import types as T
 from closebell import schemas
 from closebell.operators.date_sets import absent_from, has_repeated_dates
 from closebell.operators.frames import conform, keep_first, no_rows, stack
-from closebell.sources.files import Folder, finish_replacements, replace_partitions, unfinished_replacements
+from closebell.sources.files import (
+    Folder,
+    append_parquet,
+    finish_replacements,
+    replace_partitions,
+    unfinished_replacements,
+)
 
 BY_YEAR = ("exchange", "year")
 # At most 366 rows per file: only for small lakes and for tools that open one ticker by its path.
@@ -69,7 +75,7 @@ class LakeTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new. No existing file is touched."""
         # Rebalancing splits a dominant exchange over many tasks and merges the small ones.
-        self._writer(self._dated(rows).hint("rebalance", *self.layout())).mode("append").parquet(self.path)
+        append_parquet(self._writer(self._dated(rows).hint("rebalance", *self.layout())), self.path)
 
     def insert_missing(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
         """Add the rows whose ticker and date are not stored yet, so a repeat adds nothing.

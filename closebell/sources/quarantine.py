@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from closebell import schemas
 from closebell.operators.frames import no_rows
-from closebell.sources.files import Folder
+from closebell.sources.files import Folder, append_parquet
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Quarantine:
         if Folder(self.spark, target).exists():
             recorded = self.spark.read.schema(self.schema).parquet(target)
             rejects = rejects.join(recorded, list(self.keys), "left_anti")
-        rejects.select(*self.schema.names).write.mode("append").parquet(target)
+        append_parquet(rejects.select(*self.schema.names).write, target)
 
     def read(self) -> DataFrame:
         """The rejects of all runs."""

@@ -59,6 +59,14 @@ def test_stored_rows_win_and_a_repeat_writes_nothing(spark, lake):
     assert data_files(lake.bars.path) == after
 
 
+def test_files_left_by_a_killed_job_are_not_committed_by_the_next(spark, lake):
+    # This is where a finished task's output waits until its job commits.
+    task = Path(lake.bars.path, "_temporary", "0", "task_202501010000000_0001_m_000000")
+    write_table(task / "exchange=X" / "year=2023" / "part-0.parquet", STORED[:1], schemas.BARS)
+    lake.bars.insert_missing(frame(spark, STORED))
+    assert [close for _, _, close in contents(lake.bars)] == [1, 2, 3]
+
+
 def test_a_lake_with_a_folder_per_ticker_keeps_its_layout_and_exact_names(spark, lake):
     existing = Path(lake.bars.path, "exchange=01", "ticker=007", "year=2024", "part-000.parquet")
     write_table(existing, [bar("007", "2024-05-02", 1.0, "01")], schemas.BARS)
