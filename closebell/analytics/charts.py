@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators.bars import positive_prices
 from closebell.operators.frames import top_rows
-from closebell.operators.tiles import best_per_row
+from closebell.operators.tiles import ROWS_PER_STRIP, best_per_row, row_strips
 from closebell.workspace import materialize
 
 # Up to this many shapes, comparing all of them is quicker than building cells.
@@ -31,7 +31,6 @@ TRAINING_SHAPES_PER_CELL = 40
 CALIBRATION_SHAPES = 1_000
 # No task compares more than about this many searchers with this many candidates.
 BLOCK_SIZE = 4_096
-ROWS_PER_STEP = 256
 SEED = 7
 
 MATCHES = "ticker string, neighbour string, distance double"
@@ -167,7 +166,7 @@ def _nearest(own: pa.Table, others: pa.Table, neighbours: int) -> tuple[np.ndarr
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     mine, theirs = _matrix(own), _matrix(others)
     steps = [best_per_row(-gaps, neighbours + 1) for gaps in _distance_steps(mine, theirs)]
-    searcher = np.concatenate([rows + step * ROWS_PER_STEP for step, (rows, _) in enumerate(steps)])
+    searcher = np.concatenate([rows + step * ROWS_PER_STRIP for step, (rows, _) in enumerate(steps)])
     found = np.concatenate([columns for _, columns in steps])
     apart = pc.not_equal(own["ticker"].take(searcher), others["ticker"].take(found)).to_numpy()
     searcher, found = searcher[apart], found[apart]
@@ -177,8 +176,8 @@ def _nearest(own: pa.Table, others: pa.Table, neighbours: int) -> tuple[np.ndarr
 def _distance_steps(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndarray]:
     """For a few points at a time, one row each that orders the targets as their distances would."""
     half_norms = (targets * targets).sum(axis=1) / 2
-    for start in range(0, len(points), ROWS_PER_STEP):
-        yield half_norms - points[start : start + ROWS_PER_STEP] @ targets.T
+    for _, strip in row_strips(points):
+        yield half_norms - strip @ targets.T
 
 
 def _matrix(shapes: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -6,16 +6,17 @@ regressions need is a matrix product, so a tile tests all its pairs at once and
 """
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.numeric import MIN_VARIANCE, middle_of
 from closebell.operators.bars import positive_prices
 from closebell.operators.frames import top_rows
 from closebell.operators.series import by_date
-from closebell.operators.tiles import BLOCK_SIZE, Block, best_per_row, map_tiles, packed_series
+from closebell.operators.tiles import BLOCK_SIZE, Block, map_tiles, packed_series, row_strips
 from closebell.workspace import materialize
 
 # Large-sample critical values with a constant, from MacKinnon (2010), at the 1% level of the test for two
@@ -25,9 +26,11 @@ SINGLE_CRITICAL_VALUE = -3.43
 
 # A log price this far beyond both its neighbours is a bad print. Left in, it looks like mean reversion.
 BAD_PRINT = 0.3
-# A date counts as a session if it has at least this share of the bars of the exchange's busiest date.
+# A date counts as a session if it has at least this share of the bars of the busiest date near it.
 SESSION_SHARE = 0.2
-ROWS_PER_STEP = 256
+
+# Where each side's level stands among a pair's four variables. Its change comes right after.
+LEFT, RIGHT = 0, 2
 
 FIGURES = ("hedge_ratio", "half_life", "test_statistic", "explained_share", "spread_deviation", "common_days")
 
@@ -47,20 +50,18 @@ def cointegrated_pairs(
     """
 
     def strongest(left: Block, right: Block) -> Iterator[dict]:
-        for own, other in [(left, right), (right, left)][: 1 if left is right else 2]:
-            own_steps, other_steps = _wandering_steps(own), _wandering_steps(other)
-            for start in range(0, max(len(own.tickers), 1), ROWS_PER_STEP):
-                tests = _engle_granger(own_steps[:, start : start + ROWS_PER_STEP], other_steps)
-                passed = (
-                    (tests["test_statistic"] < PAIR_CRITICAL_VALUE)
-                    & (tests["hedge_ratio"] > 0)
-                    & (tests["explained_share"] >= min_share)
-                    & (tests["spread_deviation"] ** 2 >= MIN_VARIANCE)
-                    & (tests["common_days"] >= min_days)
-                )
-                best = best_per_row(np.where(passed, -tests["test_statistic"], -np.inf), partners)
-                names = {"ticker": own.tickers.take(best[0] + start), "partner": other.tickers.take(best[1])}
-                yield names | {name: values[best] for name, values in tests.items()}
+        right_steps = _wandering_steps(right)
+        for start, left_steps in row_strips(_wandering_steps(left)):
+            days, scatter = _pair_scatters(left_steps, right_steps)
+            spreads = scatter[LEFT, LEFT] * scatter[RIGHT, RIGHT]
+            related = (scatter[LEFT, RIGHT] > 0) & (scatter[LEFT, RIGHT] ** 2 >= min_share * spreads)
+            rows, columns = np.nonzero(related & (days >= min_days))
+            names = {LEFT: left.tickers.take(rows + start), RIGHT: right.tickers.take(columns)}
+            for own, other, owners in [(LEFT, RIGHT, rows), (RIGHT, LEFT, columns)][: 1 if left is right else 2]:
+                tests = _engle_granger(scatter[:, :, rows, columns], days[rows, columns], own, other)
+                best = _best_passing(tests, owners, partners)
+                pairs = {"ticker": names[own].take(best), "partner": names[other].take(best)}
+                yield pairs | {name: values[best] for name, values in tests.items()}
 
     schema = (
         "ticker string, partner string, hedge_ratio double, persistence double, test_statistic double, "
@@ -87,7 +88,7 @@ def _log_price_series(bars: DataFrame, min_days: int) -> DataFrame:
     days = levels.groupBy("exchange", "date").count()
     # One row per exchange and date.
     sessions = F.broadcast(
-        days.withColumn("busiest", F.max("count").over(Window.partitionBy("exchange")))
+        days.withColumn("busiest", F.max("count").over(by_date(["exchange"]).rowsBetween(-5, 5)))
         .where(F.col("count") >= SESSION_SHARE * F.col("busiest"))
         .select("exchange", "date", (F.row_number().over(by_date(["exchange"])) - 1).alias("session"))
     )
@@ -95,9 +96,9 @@ def _log_price_series(bars: DataFrame, min_days: int) -> DataFrame:
 
 
 def _wandering_steps(block: Block) -> np.ndarray:
-    """Three matrices for the steps between consecutive sessions: 1, the level before, and the change.
+    """Per ticker, three rows for the steps between consecutive sessions: 1, the level before, and the change.
 
-    All are 0 for a missing step, and for the whole row of a ticker that does not wander like a random walk.
+    All are 0 for a missing step, and throughout for a ticker that does not wander like a random walk.
     """
     level, known = block.centred()
     taken = known[:, :-1] * known[:, 1:]
@@ -109,36 +110,56 @@ def _wandering_steps(block: Block) -> np.ndarray:
 
     with np.errstate(divide="ignore", invalid="ignore"):
         _, statistic = _dickey_fuller(scatter(before, before), scatter(before, change), scatter(change, change), days)
-    return np.stack([taken, before, change]) * (statistic > SINGLE_CRITICAL_VALUE)[:, None]
+    return np.stack([taken, before, change], axis=1) * (statistic > SINGLE_CRITICAL_VALUE)[:, None, None]
 
 
-def _engle_granger(own: np.ndarray, other: np.ndarray) -> dict[str, np.ndarray]:
-    """The test's figures for every row of ``own`` regressed on every row of ``other``."""
-    has_y, y, dy = own
-    has_x, x, dx = (matrix.T for matrix in other)
-    days = has_y @ has_x
-    sum_y, sum_dy, sum_x, sum_dx = y @ has_x, dy @ has_x, has_y @ x, has_y @ dx
+def _pair_scatters(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every pair, its number of shared steps and a 4 by 4 matrix of centred sums of products over them.
 
+    The four variables are the left level, the left change, the right level and the right change.
+    """
+    has_left, has_right = left[:, 0], right[:, 0]
+    factors = [(left[:, 1], has_right), (left[:, 2], has_right), (has_left, right[:, 1]), (has_left, right[:, 2])]
+    days = has_left @ has_right.T
+    scale = np.maximum(days, 1) ** -0.5
+    scaled_sums = [a @ b.T * scale for a, b in factors]
+    scatter = np.empty((4, 4, *days.shape))
+    for one, two in combinations_with_replacement(range(4), 2):
+        (a, b), (c, d) = factors[one], factors[two]
+        scatter[one, two] = scatter[two, one] = (a * c) @ (b * d).T - scaled_sums[one] * scaled_sums[two]
+    return days, scatter
+
+
+def _engle_granger(scatter: np.ndarray, days: np.ndarray, y: int, x: int) -> dict[str, np.ndarray]:
+    """The test's figures from pairs' ``scatter`` matrices, with the level at ``y`` regressed on that at ``x``."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        joint = y @ x - sum_y * sum_x / days
-        hedge = joint / (has_y @ (x * x) - sum_x * sum_x / days)
-        sum_spread, sum_change = sum_y - hedge * sum_x, sum_dy - hedge * sum_dx
-        levels = (y * y) @ has_x - sum_y * sum_y / days - hedge * joint
-        mixed = (y * dy) @ has_x - hedge * (y @ dx + dy @ x - hedge * (has_y @ (x * dx)))
-        changes = (dy * dy) @ has_x - hedge * (2 * (dy @ dx) - hedge * (has_y @ (dx * dx)))
-        pull, statistic = _dickey_fuller(
-            levels, mixed - sum_spread * sum_change / days, changes - sum_change * sum_change / days, days
-        )
+        hedge = scatter[y, x] / scatter[x, x]
+
+        def of_spread(a: int, b: int) -> np.ndarray:
+            """A sum of products of the spread, where 0 stands for its level and 1 for its change."""
+            crossed = scatter[y + a, x + b] + scatter[x + a, y + b]
+            return scatter[y + a, y + b] - hedge * crossed + hedge**2 * scatter[x + a, x + b]
+
+        pull, statistic = _dickey_fuller(of_spread(0, 0), of_spread(0, 1), of_spread(1, 1), days)
         return {
             "hedge_ratio": hedge,
             "persistence": 1 + pull,
             "test_statistic": statistic,
-            "explained_share": hedge * joint / (levels + hedge * joint),
-            "spread_deviation": np.sqrt(levels / (days - 1)),
+            "explained_share": 1 - of_spread(0, 0) / scatter[y, y],
+            "spread_deviation": np.sqrt(of_spread(0, 0) / (days - 1)),
             "common_days": days.astype(np.int64),
         }
 
 
+def _best_passing(tests: dict[str, np.ndarray], owners: np.ndarray, limit: int) -> np.ndarray:
+    """The indices of each owner's ``limit`` strongest pairs among those that pass the test."""
+    statistic = tests["test_statistic"]
+    passed = np.flatnonzero((statistic < PAIR_CRITICAL_VALUE) & (tests["spread_deviation"] ** 2 >= MIN_VARIANCE))
+    in_order = passed[np.lexsort((statistic[passed], owners[passed]))]
+    place = np.arange(len(in_order)) - np.searchsorted(owners[in_order], owners[in_order])
+    return in_order[place < limit]
+
+
 def _dickey_fuller(
     levels: np.ndarray, mixed: np.ndarray, changes: np.ndarray, days: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # A tile's matrices then take 34 MB each.
 BLOCK_SIZE = 2048
 SMALL_BLOCK_SIZE = 256
+ROWS_PER_STRIP = 256
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,12 @@ def map_tiles(
     return copies.groupBy("exchange", "low", "high").applyInArrow(run_tile, f"exchange string, {schema}")
 
 
+def row_strips(matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Strips of rows with their offsets, narrow enough for their products to stay small. There is always one."""
+    for start in range(0, max(len(matrix), 1), ROWS_PER_STRIP):
+        yield start, matrix[start : start + ROWS_PER_STRIP]
+
+
 def best_per_row(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indices of each row's ``limit`` highest scores above minus infinity.
 

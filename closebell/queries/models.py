@@ -1,11 +1,14 @@
-"""The learned models. Those that predict learn before the run year and are tested on it."""
+"""The learned models. Those that predict learn before the run year and are tested on it.
+
+SQL cannot state what a model learns, so most statements here cover only the observed columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.analytics import signal_studies
 from closebell.models import anomalies, autoregression, direction, regimes, segments, volatility
 from closebell.queries.common import LAST_FULL_YEAR, RUN_YEAR_START
-from closebell.queries.sql_steps import statement
+from closebell.queries.sql_steps import YEAR, statement
 from closebell.sources.tables import Tables
 from closebell.workspace import scratch_path
 
@@ -16,18 +19,39 @@ def direction_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return direction.run_direction_classifier(bars, RUN_YEAR_START, scratch_path(spark, "direction"))
 
 
+DIRECTION_OUTCOMES_SQL = statement(f"""
+    SELECT ticker, date, CASE WHEN lead(px, 5) OVER w > 0 THEN lead(px, 5) OVER w > px END AS went_up
+    FROM all_signals WINDOW w AS (PARTITION BY ticker ORDER BY date)
+    QUALIFY px > 0 AND sma50 IS NOT NULL AND year(date) = {YEAR}""")
+
+
 def volatility_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each bar of the run year, the forecast volatility of the next 20 bars."""
     bars = Tables(spark, sf_dir).bars()
     return volatility.run_volatility_forecast(bars, RUN_YEAR_START, scratch_path(spark, "volatility"))
 
 
+OBSERVED_VOLATILITY_SQL = statement(f"""
+    SELECT ticker, date, stddev_samp(r) OVER past AS past_vol,
+        CASE WHEN count(r) OVER ahead = 20 THEN stddev_samp(r) OVER ahead END AS next_vol
+    FROM (SELECT *, ln(1 + daily_return) AS r FROM daily_returns)
+    WINDOW past AS (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING),
+        ahead AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING)
+    QUALIFY count(r) OVER past = 20 AND year(date) = {YEAR}""")
+
+
 def ticker_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ticker's traits in the last full year and its segment, one of six."""
     bars = Tables(spark, sf_dir).bars()
     return segments.run_ticker_segments(bars, LAST_FULL_YEAR, scratch_path(spark, "segments"))
 
 
+TICKER_TRAITS_SQL = statement(f"""
+    SELECT ticker, median(abs(daily_return)) AS typical_move, avg((daily_return > 0)::INT) AS up_share,
+        avg(ln(1 + greatest(volume, 0))) AS log_volume
+    FROM daily_returns WHERE year(date) = {LAST_FULL_YEAR} GROUP BY ticker HAVING count(*) >= 60""")
+
+
 def bar_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unusual every bar is, and in which respect."""
     return anomalies.run_anomaly_scores(Tables(spark, sf_dir).bars(), scratch_path(spark, "anomalies"))
@@ -43,6 +67,9 @@ def signals_by_regime(spark: SparkSession, sf_dir: str) -> DataFrame:
     return signal_studies.signals_by_regime(Tables(spark, sf_dir).bars(), market_regimes(spark, sf_dir))
 
 
+LATER_PRICES_SQL = statement("SELECT *, lead(px, 5) OVER (PARTITION BY ticker ORDER BY date) AS later FROM all_signals")
+
+
 def return_autoregression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each ticker's moves continue or reverse, and its next expected return."""
     return autoregression.return_autoregression(Tables(spark, sf_dir).bars())

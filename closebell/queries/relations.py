@@ -54,6 +54,11 @@ def market_factor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return factor.market_factor(Tables(spark, sf_dir).bars(), LAST_FULL_YEAR)
 
 
+YEAR_RETURNS_SQL = statement(
+    f"SELECT exchange, ticker, date, daily_return FROM daily_returns WHERE year(date) = {LAST_FULL_YEAR}"
+)
+
+
 def cointegrated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ticker's three most clearly cointegrated partners, with hedge ratio and half-life."""
     return cointegration.cointegrated_pairs(Tables(spark, sf_dir).bars())
@@ -62,3 +67,12 @@ def cointegrated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_charts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every ticker, the ten others whose last 60 prices have the most similar shape."""
     return charts.nearest_shapes(charts.chart_shapes(Tables(spark, sf_dir).bars()))
+
+
+CHART_SHAPES_SQL = statement(
+    "SELECT ticker, list_transform(levels, lambda level: (level - middle) / deviation) AS shape FROM charts",
+    charts="""
+        SELECT ticker, list(px ORDER BY date) AS levels, avg(px) AS middle, stddev_pop(px) AS deviation
+        FROM (FROM positive_prices QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 60)
+        GROUP BY ticker HAVING count(*) = 60 AND count(DISTINCT px) > 1""",
+)

@@ -1,10 +1,11 @@
-"""Estimates from small summaries."""
+"""Estimates from small summaries. The statements give the exact figures that they are held against."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.analytics import sketches
 from closebell.operators.frames import stack
+from closebell.queries.sql_steps import statement
 from closebell.sources.tables import Tables
 from closebell.workspace import scratch_path
 
@@ -14,12 +15,23 @@ def approx_return_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.return_quantiles(Tables(spark, sf_dir).bars())
 
 
+SORTED_RETURNS_SQL = statement("""
+    SELECT exchange, date_trunc('month', date)::DATE AS month_start, list(daily_return ORDER BY daily_return) AS sorted
+    FROM daily_returns GROUP BY ALL""")
+
+
 def approx_active_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct traded tickers per exchange and month with totals, all from stored monthly sketches."""
     stored = sketches.store_activity(Tables(spark, sf_dir).read("bars"), scratch_path(spark, "activity"))
     return sketches.active_tickers(stored)
 
 
+EXACT_ACTIVE_TICKERS_SQL = """
+    SELECT coalesce(exchange, 'ALL') AS exchange, coalesce(period, 'ALL') AS month, count(*) AS bar_rows,
+        count(DISTINCT ticker) AS active_tickers
+    FROM (SELECT *, strftime(date, '%Y-%m') AS period FROM bars WHERE volume > 0) GROUP BY CUBE (exchange, period)"""
+
+
 def approx_heavy_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tickers with more than a hundredth of all bars or of all vendor responses."""
     tables = Tables(spark, sf_dir)
@@ -27,3 +39,9 @@ def approx_heavy_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
         sketches.heavy_tickers(tables.read(name)).select(F.lit(name).alias("source"), "*")
         for name in ("bars", "payloads")
     )
+
+
+TICKER_ROW_COUNTS_SQL = """
+    SELECT source, ticker, count(*) AS row_count, (sum(count(*)) OVER (PARTITION BY source))::BIGINT AS total_rows
+    FROM (SELECT 'bars' AS source, ticker FROM bars UNION ALL SELECT 'payloads', ticker FROM payloads)
+    GROUP BY source, ticker"""

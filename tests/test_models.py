@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from closebell.models import anomalies, direction, regimes, segments, volatility
 from closebell.models.parameters import load_parameters
-from closebell.queries.models import signals_by_regime
-from closebell.queries.sql_steps import statement
+from closebell.queries import models as queries
 from tests.builders import day, frame, in_date_order, series, tuples, walk
 from tests.comparison import assert_same_rows, run_sql
 
@@ -21,11 +20,7 @@ def in_january(scored, column):
 
 def test_direction_classifier_beats_chance_on_later_dates_without_looking_ahead(spark, sample, tmp_path):
     scored = direction.run_direction_classifier(sample.bars(), CUTOFF, str(tmp_path))
-    outcomes = statement("""
-        SELECT ticker, date, CASE WHEN lead(px, 5) OVER w > 0 THEN lead(px, 5) OVER w > px END AS went_up
-        FROM all_signals WINDOW w AS (PARTITION BY ticker ORDER BY date)
-        QUALIFY px > 0 AND sma50 IS NOT NULL AND year(date) = 2025""")
-    assert_same_rows(scored.drop("probability_up"), run_sql(outcomes, sample.folder))
+    assert_same_rows(scored.drop("probability_up"), run_sql(queries.DIRECTION_OUTCOMES_SQL, sample.folder))
 
     rows = scored.toPandas()
     assert rows.probability_up.between(0, 1).all()
@@ -48,14 +43,7 @@ def test_direction_is_a_coin_toss_if_prices_only_rose_before_the_cutoff(spark, t
 
 def test_volatility_forecast_beats_both_simple_rules_without_looking_ahead(spark, sample, tmp_path):
     scored = volatility.run_volatility_forecast(sample.bars(), CUTOFF, str(tmp_path))
-    observed = statement("""
-        SELECT ticker, date, stddev_samp(r) OVER past AS past_vol,
-            CASE WHEN count(r) OVER ahead = 20 THEN stddev_samp(r) OVER ahead END AS next_vol
-        FROM (SELECT *, ln(1 + daily_return) AS r FROM daily_returns)
-        WINDOW past AS (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING),
-            ahead AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING)
-        QUALIFY count(r) OVER past = 20 AND year(date) = 2025""")
-    assert_same_rows(scored.drop("forecast"), run_sql(observed, sample.folder))
+    assert_same_rows(scored.drop("forecast"), run_sql(queries.OBSERVED_VOLATILITY_SQL, sample.folder))
 
     rows, quality = scored.toPandas(), load_parameters(spark, f"{tmp_path}/quality")
     assert (rows.forecast >= 0).all()
@@ -80,11 +68,7 @@ def test_only_the_year_of_the_cutoff_is_scored(spark, tmp_path, run):
 
 def test_segments_are_tight_and_the_saved_model_places_new_tickers(sample, tmp_path):
     placed = segments.run_ticker_segments(sample.bars(), 2024, f"{tmp_path}/model")
-    traits = statement("""
-        SELECT ticker, median(abs(daily_return)) AS typical_move, avg((daily_return > 0)::INT) AS up_share,
-            avg(ln(1 + greatest(volume, 0))) AS log_volume
-        FROM daily_returns WHERE year(date) = 2024 GROUP BY ticker HAVING count(*) >= 60""")
-    assert_same_rows(placed.drop("segment"), run_sql(traits, sample.folder))
+    assert_same_rows(placed.drop("segment"), run_sql(queries.TICKER_TRAITS_SQL, sample.folder))
 
     rows = placed.toPandas()
     points = rows[list(segments.TRAITS)]
@@ -142,13 +126,13 @@ def test_regimes_recover_planted_spells_per_exchange(spark):
 
 
 def test_signals_by_regime_equal_a_plain_grouping(spark, awkward):
-    outlooks = statement("SELECT *, lead(px, 5) OVER (PARTITION BY ticker ORDER BY date) AS later FROM all_signals")
-    rows = run_sql(outlooks, awkward.folder).to_pandas().merge(regimes.market_regimes(awkward.bars()).toPandas())
+    rows = run_sql(queries.LATER_PRICES_SQL, awkward.folder).to_pandas()
+    rows = rows.merge(queries.market_regimes(spark, awkward.folder).toPandas())
     rows = rows[(rows.px > 0) & (rows.later > 0) & rows.rsi_oversold]
     regime = np.where(rows.live_probability > 0.5, "turbulent", "calm")
     expected = (rows.later / rows.px - 1).groupby([rows.exchange, regime]).agg(["count", "mean"])
 
-    found = signals_by_regime(spark, awkward.folder).where("signal_name = 'rsi_oversold' AND horizon = 5")
+    found = queries.signals_by_regime(spark, awkward.folder).where("signal_name = 'rsi_oversold' AND horizon = 5")
     assert tuples(found, "exchange", "regime", "events", "mean_return") == [
         (*key, count, pytest.approx(mean)) for key, count, mean in expected.itertuples()
     ]

@@ -11,7 +11,6 @@ from closebell.analytics.cointegration import cointegrated_pairs
 from closebell.analytics.correlations import correlated_peers, correlation_clusters
 from closebell.analytics.factor import market_factor
 from closebell.queries import relations
-from closebell.queries.sql_steps import statement
 from tests.builders import AS_IF_LARGE, frame, series, settings, tuples, walk
 from tests.comparison import assert_same_rows, run_sql
 
@@ -42,7 +41,7 @@ def test_loadings_are_the_leading_eigenvector_of_the_full_matrix(request, spark,
     tables = request.getfixturevalue(tables)
     with settings(spark, AS_IF_LARGE):
         found = market_factor(tables.bars(), 2024).toPandas().set_index(["exchange", "ticker"]).sort_index()
-    returns = run_sql(statement("FROM daily_returns WHERE year(date) = 2024"), tables.folder).to_pandas()
+    returns = run_sql(relations.YEAR_RETURNS_SQL, tables.folder).to_pandas()
     for exchange, rows in returns.groupby("exchange"):
         wide = rows.pivot(index="date", columns="ticker", values="daily_return")
         wide = wide.loc[:, (wide.count() >= 100) & (wide.var() >= 1e-12)]
@@ -112,9 +111,11 @@ def recall_of(found: pd.DataFrame, shapes: dict[str, np.ndarray]) -> float:
     return np.mean(found.distance <= np.sort(distances)[own, wanted - 1] + 1e-9)
 
 
-def test_a_small_search_is_exact(spark, sample):
-    shapes = dict(chart_shapes(sample.bars()).collect())
-    assert recall_of(relations.similar_charts(spark, sample.folder).toPandas(), shapes) == 1
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_small_search_is_exact(request, spark, tables):
+    folder = request.getfixturevalue(tables).folder
+    shapes = {row["ticker"]: row["shape"] for row in run_sql(relations.CHART_SHAPES_SQL, folder).to_pylist()}
+    assert recall_of(relations.similar_charts(spark, folder).toPandas(), shapes) == 1
 
 
 @pytest.mark.parametrize(("distinct", "copies"), [(1400, 700), (1, 40), (6, 0)])

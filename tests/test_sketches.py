@@ -1,11 +1,14 @@
-"""The estimates stay within their bounds on inputs too large for the sketches to be exact."""
+"""The estimates stay within their bounds, also on inputs too large for the sketches to be exact."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from closebell.analytics import sketches
 from closebell.operators.bars import daily_returns
+from closebell.queries import sketches as queries
 from tests.builders import tuples
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_quantiles_are_returns_near_the_wanted_rank(spark):
@@ -67,3 +70,31 @@ def test_heavy_tickers_stand_out_from_a_long_tail(spark):
     )
     assert (just, third, total) == ("JUST", "THIRD", 300_000)
     assert abs(just_rows - 3_002) <= 300 and abs(third_rows - 100_000) <= 300
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param).folder
+
+
+def test_quantile_query_keeps_its_bound_among_tied_returns(spark, folder):
+    exact = run_sql(queries.SORTED_RETURNS_SQL, folder).to_pandas()
+    found = queries.approx_return_quantiles(spark, folder).toPandas().merge(exact, how="outer")
+    assert len(found) == len(exact) * len(sketches.TAIL_PROBABILITIES)
+    for row in found.itertuples():
+        positions = np.flatnonzero(np.abs(row.sorted - row.estimate) <= 1e-12) + 1
+        assert row.return_count == len(row.sorted)
+        assert np.abs(positions - row.probability * row.return_count).min() <= 0.002 * row.return_count + 1
+
+
+def test_active_ticker_query_is_exact_for_few_tickers(spark, folder):
+    assert_same_rows(queries.approx_active_tickers(spark, folder), run_sql(queries.EXACT_ACTIVE_TICKERS_SQL, folder))
+
+
+def test_heavy_ticker_query_keeps_its_bounds(spark, folder):
+    exact = run_sql(queries.TICKER_ROW_COUNTS_SQL, folder).to_pandas()
+    rows = exact.merge(queries.approx_heavy_tickers(spark, folder).toPandas(), how="outer")
+    share, reported = rows.row_count / rows.total_rows, rows.estimated_rows.notna()
+    assert len(rows) == len(exact)
+    assert reported[share > 0.01].all() and not reported[share < 0.005].any()
+    assert ((rows.estimated_rows - rows.row_count).abs() / rows.total_rows).max() <= 0.005
