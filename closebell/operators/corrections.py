@@ -28,7 +28,8 @@ def corrections(stored: DataFrame, landed: DataFrame, run_date: dt.date) -> Data
     """
     incoming = last_landed(landed.where(F.col("date") < run_date))
     old = stored.select(*KEY, F.struct(*schemas.BAR_VALUES).alias("old"), F.col("exchange").alias("old_exchange"))
-    merged = incoming.join(old, KEY, "left").withColumns(
+    # Sorted bars compress so well that Spark would take a fairly large lake for small and broadcast it.
+    merged = incoming.join(old.hint("merge"), KEY, "left").withColumns(
         {name: F.coalesce(name, f"old.{name}") for name in schemas.BAR_VALUES}
         | {"exchange": F.coalesce("old_exchange", "exchange")}
     )

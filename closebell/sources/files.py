@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import closing
 from posixpath import dirname
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -38,8 +39,12 @@ class Folder:
                 found.append(name)
         return sorted(found)
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._at(name))) as stream:
+            stream.write(text.encode())
+
     def mark_complete(self, name: str) -> None:
-        self._files.create(self._at(f"{name}/{COMPLETE}")).close()
+        self.write_text(f"{name}/{COMPLETE}", "")
 
     def is_complete(self, name: str) -> bool:
         return self.exists(f"{name}/{COMPLETE}")

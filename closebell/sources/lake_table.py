@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebell import schemas
-from closebell.operators.date_sets import absent_from, has_repeated_dates
+from closebell.operators.date_sets import absent_from, date_set, has_repeated_dates
 from closebell.operators.frames import conform, keep_first, no_rows, stack
 from closebell.sources.files import (
     Folder,
@@ -101,12 +101,7 @@ class LakeTable:
         incoming = self._dated(conform(rows, self.schema))
         stored = self._files(years)
         key, layout = list(schemas.SERIES_KEY), list(self.layout())
-
-        # A replaced row may be stored under another exchange than its replacement names.
-        folder = F.regexp_extract(self._origin("file_path"), r".*/(exchange=.*)/", 1)
-        new_exchanges = incoming.select(*key, F.col("exchange").alias("new_exchange"))
-        moved = stored.withColumn("folder", folder).join(new_exchanges, key).where("exchange != new_exchange")
-        touched = stack([incoming.select(*layout), moved.select(*layout, "folder")])
+        touched = stack([incoming.select(*layout), self._moving_out(stored, incoming).select(*layout, "folder")])
         partitions = touched.select(*BY_YEAR, "folder").distinct().collect()
 
         names = {f"{partition.year}/{partition.exchange}" for partition in partitions}
@@ -149,6 +144,13 @@ class LakeTable:
         """A fact about the file that a row of ``_files`` comes from."""
         return F.col(f"_metadata.{field}") if self._folder.exists() else F.lit(None)
 
+    def _moving_out(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The places, with their ``folder``, of stored rows whose replacement names another exchange."""
+        old = date_set(stored.withColumn("file", self._origin("file_path")), *BY_YEAR, "file")
+        new = date_set(incoming, "exchange").select("ticker", "month", F.struct("exchange", "days").alias("new"))
+        moving = old.join(new, ["ticker", "month"]).where("exchange != new.exchange AND (days & new.days) != 0")
+        return moving.withColumn("folder", F.regexp_extract("file", r".*/(exchange=.*)/", 1))
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Those of the table's columns that ``rows`` has, and their ``year``."""
         present = set(rows.columns)

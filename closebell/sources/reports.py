@@ -103,9 +103,9 @@ class ReportArchive:
         def write(target: str) -> None:
             rows = report.sortWithinPartitions("run_date", "row_no").select("run_date", *columns)
             rows.write.options(**CSV_OPTIONS).partitionBy("run_date").csv(target)
-            written = Folder(self.spark, target).names()
-            for name in sorted({f"run_date={day}" for day in run_dates}.difference(written)):
-                no_rows(self.spark, self.kind.schema).write.options(**CSV_OPTIONS).csv(f"{target}/{name}")
+            written = Folder(self.spark, target)
+            for name in {f"run_date={day}" for day in run_dates}.difference(written.names()):
+                written.write_text(f"{name}/part-00000.csv", ",".join(self.kind.schema.names) + "\n")
 
         replace_partitions(Folder(self.spark, self.path), write)
 
