@@ -17,7 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, awkward_rows, bag, documents, prose, tab
 both_vocabularies = pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 
 # Made-up fragments that meet in awkward ways at a join.
-FRAGMENTS = [" ", "  ", "\n", "'", "s", "'ll", "the", "ing", "Σ", "e", "\u0301", "1", "!", "<|endoftext|>", "\u00a0", "語"]
+FRAGMENTS = [" ", "  ", "\n", "'", "s", "'ll", "the", "ing", "Σ", "e", "\u0301"]
+FRAGMENTS += ["1", "!", "<|endoftext|>", "\u00a0", "語"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=120).map("".join)
 
 
