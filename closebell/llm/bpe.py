@@ -5,36 +5,51 @@ hold, one of them encodes it, and the ids are delivered to all. The texts themse
 compressed, by a key that is even however many copies there are.
 """
 
-from array import array
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer, decoders
 
-from closebell.llm.arrays import as_lists, flattened
+from closebell.llm.arrays import as_lists, flattened, run_borders
 from closebell.llm.chunks import Encoder, digest_of, encode_with_reuse, split_chunks
 from closebell.llm.columns import limit_batches, text_of, with_computed
 from closebell.llm.vocabulary import Memo, Splitter, load_tokenizer, spelled, unspelled
 
 CHUNK_BYTES = 1024
 SALTS = 256
+ID_BYTES = 4
+TEXT_BYTES_AT_ONCE = 2**19
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    documents: DataFrame,
+    tokenizer_path: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    as_bytes: bool = False,
+    decode: bool = False,
+) -> DataFrame:
     """One row per document: ``doc_id``, its ``token_ids`` and ``shared_chunks``, the encodings it was sent.
 
     The ids are those that the tokenizer gives for the whole text, however long, with special strings
-    recognised and none added. Null and empty texts have none. Null ids and repeated rows are returned as
-    they come, other columns are ignored, and no rows give no rows.
+    recognised and none added. They are a list, or with ``as_bytes`` little-endian 32-bit numbers, as in a
+    token file. ``decode`` adds what ``with_decoded_text`` would, without a second Python worker per task.
+
+    Null and empty texts have no tokens. Null ids and repeated rows are returned as they come, other columns
+    are ignored, and no rows give no rows.
     """
-    limit_batches(documents.sparkSession)
-    tokenizer = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    spark = documents.sparkSession
+    limit_batches(spark)
+    tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    decoder = _share_decoder(spark, tokenizer_path) if decode else None
     # The key only routes. Chunks are recognised by their digests, so two documents may share one.
     key = F.xxhash64("doc_id", "text").alias("key")
     texts = documents.select(key, "doc_id", text_of().cast("binary").alias("text"))
@@ -47,68 +62,89 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, chunk_bytes: int
         .groupBy("key")
         .agg(F.collect_list(F.struct("digest", "ids")).alias("chunks"))
     )
+    fields = f"token_ids {'binary' if as_bytes else 'array<int>'}, shared_chunks int{', decoded string' * decode}"
+    result = T.StructType([texts.schema["doc_id"], *T.StructType.fromDDL(fields)])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, unpack = start_encoder(tokenizer.value), zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in _by_unpacked_size(batches):
             encodings, counts = [], []
             for text, chunks in zip(map(unpack, batch["text"].to_pylist()), batch["chunks"].to_pylist(), strict=True):
                 known = {chunk["digest"]: unpack(chunk["ids"]) for chunk in chunks or ()}
-                pieces = split_chunks(text, chunk_bytes) if known else [text]
-                encodings.append(np.frombuffer(encode_with_reuse(pieces, known, encode), np.int32))
+                encodings.append(encode_with_reuse(split_chunks(text, chunk_bytes) if known else [text], known, encode))
                 counts.append(len(known))
-            ids = as_lists(np.cumsum([0, *map(len, encodings)]), np.concatenate(encodings))
-            yield pa.record_batch([batch["doc_id"], ids, pa.array(counts, pa.int32())], result.names)
+            borders = np.cumsum([0, *map(len, encodings)]) // ID_BYTES
+            ids = as_lists(borders, np.frombuffer(b"".join(encodings), "<i4"))
+            columns = [batch["doc_id"], pa.array(encodings) if as_bytes else ids, pa.array(counts, pa.int32())]
+            yield pa.record_batch([*columns, decoder(ids)] if decoder else columns, result.names)
 
-    result = documents.select(
-        "doc_id", F.lit(None).cast("array<int>").alias("token_ids"), F.lit(0).alias("shared_chunks")
-    ).schema
     return packed.join(deliveries, "key", "left").mapInArrow(assemble, result)
 
 
 def with_decoded_text(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded``, the text that the tokenizer makes of ``token_ids``, special tokens included.
+    """Add ``decoded``, the text that the tokenizer makes of a list of ``token_ids``, special tokens included.
 
     A null list gives the empty text, and ids that are null or outside the vocabulary are skipped.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    on_bytes = isinstance(tokenizer.decoder, decoders.ByteLevel)
-    if tokenizer.decoder and not on_bytes:
-        raise ValueError(f"{tokenizer_path} has a decoder other than the byte-level one")
-    vocabulary, specials = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
-    spellings = [None] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        spellings[number] = unspelled(token) if on_bytes and number not in specials else token.encode()
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+    decoder = _share_decoder(encoded.sparkSession, tokenizer_path)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for batch in batches:
-            row, ids = flattened(batch)
-            inside = (ids >= 0) & (ids < len(shared.value))
-            tokens = shared.value.take(ids[inside].astype(np.int32))
-            row = row[inside][tokens.is_valid().to_numpy(zero_copy_only=False)]
-            by_row = as_lists(np.searchsorted(row, np.arange(len(batch) + 1)), tokens.drop_null())
-            # A tokenizer without a decoder puts a space between its tokens.
-            texts = pc.binary_join(by_row, b"" if on_bytes else b" ")
-            yield [[text.decode(errors="replace") for text in texts.to_pylist()]]
+    def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
+        return ([decoder(batch)] for batch in batches)
 
-    return with_computed(encoded, F.col("token_ids"), decode, "decoded string")
+    return with_computed(encoded, F.col("token_ids"), compute, "decoded string")
 
 
 def start_encoder(tokenizer: Tokenizer) -> Encoder:
     """A function from text to its ids, as the bytes of 32-bit integers."""
     splitter, merge = Splitter(tokenizer), tokenizer.model.tokenize
-    merged = Memo(lambda pre_token: array("i", [token.id for token in merge(spelled(pre_token))]).tobytes())
+
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    merged = Memo(lambda pre_token: packed([token.id for token in merge(spelled(pre_token))]))
 
     def encode(text: str) -> bytes:
         return b"".join(
-            b"".join(map(merged.__getitem__, pre_tokens)) + array("i", special).tobytes()
+            b"".join(map(merged.__getitem__, pre_tokens)) + packed(special)
             for pre_tokens, special in splitter.sections(text)
         )
 
     return encode
 
 
+def _share_decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.ListArray], pa.Array]:
+    """Broadcast the spelling of every token, and return a function from lists of ids to texts."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    on_bytes = isinstance(tokenizer.decoder, decoders.ByteLevel)
+    if tokenizer.decoder and not on_bytes:
+        raise ValueError(f"{tokenizer_path} has a decoder other than the byte-level one")
+    vocabulary, specials = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    spellings = [None] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        spellings[number] = unspelled(token) if on_bytes and number not in specials else token.encode()
+    shared = spark.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        row, ids = flattened(lists)
+        inside = (ids >= 0) & (ids < len(shared.value))
+        tokens = shared.value.take(ids[inside].astype(np.int32))
+        row = row[inside][tokens.is_valid().to_numpy(zero_copy_only=False)]
+        by_row = as_lists(np.searchsorted(row, np.arange(len(lists) + 1)), tokens.drop_null())
+        # A tokenizer without a decoder puts a space between its tokens.
+        texts = pc.binary_join(by_row, b"" if on_bytes else b" ")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    return decode
+
+
+def _by_unpacked_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of compressed texts by the size that the texts have once they are unpacked."""
+    for batch in batches:
+        sizes = [zstandard.frame_content_size(text) for text in batch["text"].to_pylist()]
+        for start, end in pairwise(run_borders(np.cumsum(sizes) // TEXT_BYTES_AT_ONCE)):
+            yield batch[start:end]
+
+
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor().compress
     for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from closebell.llm.bpe import encode_documents, with_decoded_text
+from closebell.llm.bpe import ID_BYTES, encode_documents
 from closebell.llm.chat import format_conversations
 from closebell.llm.chat_template import parse_turns, unescape
 from closebell.llm.columns import bytes_of, with_computed
@@ -139,15 +139,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids, as little-endian 32-bit numbers, and of their text."""
-
-    def digests(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for batch in batches:
-            yield [[sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch]]
-
     path = tokenizer_file(ENCODING_VOCABULARY)
-    encoded = encode_documents(_documents(spark, folder), path).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    decoded = with_decoded_text(with_computed(encoded, F.col("token_ids"), digests, "ids_sha256 string"), path)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_documents(_documents(spark, folder), path, as_bytes=True, decode=True).select(
+        "doc_id",
+        F.floor(F.length("token_ids") / ID_BYTES).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

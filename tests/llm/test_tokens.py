@@ -84,7 +84,7 @@ def test_known_chunks_are_not_encoded_again():
 def test_encoding_and_decoding_match_the_tokenizer(spark, name):
     passage, path = prose(400, 400) + "".join(filter(None, ODD_TEXTS)) + "語" * 500, tokenizer_file(name)
     rows = awkward_rows([*(f"{prose(n, n)}{passage}{prose(n, -n)}" for n in range(20)), *[passage] * 20])
-    result = with_decoded_text(encode_documents(documents(spark, rows), path, chunk_bytes=64), path)
+    result = encode_documents(documents(spark, rows), path, chunk_bytes=64, decode=True)
     found = bag(result, "doc_id", "token_ids", "decoded", "shared_chunks")
     encodings = [(doc_id, ids_of(name, text)) for doc_id, text in rows]
     expected = [(doc_id, tuple(ids), load_tokenizer(path).decode(ids, False)) for doc_id, ids in encodings]
