@@ -8,7 +8,7 @@ empty and stays null, texts are handled whole, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm.bpe import encode_documents, with_decoded_text
+from closebell.llm.bpe import encode_documents
 from closebell.llm.columns import unused_name
 from closebell.llm.credentials import redact_secrets
 from closebell.llm.decontamination import drop_contaminated
@@ -47,7 +47,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, ``n_tokens``, ``token_ids`` and a digest of the text that they decode to."""
     path = tokenizer_file(ENCODING_VOCABULARY)
-    return with_decoded_text(encode_documents(docs, path), path).select(
+    return encode_documents(docs, path, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
