@@ -1,9 +1,9 @@
 """Nearest neighbours among the recent price charts of all tickers.
 
-Comparing all pairs is quadratic, so beyond some thousands of tickers the shapes are sorted into k-means
-cells and each ticker searches only the cells nearest to it. How many that must be is measured on the
-data: a sample of tickers is searched exactly, and enough cells are taken to find the wanted share of
-their true neighbours. Distances are always exact.
+Comparing all pairs is quadratic, so the shapes are sorted by two levels of k-means, both fitted on all of
+them: into regions, whose centres are broadcast, and within those into cells, whose centres never leave
+their task. A ticker searches its own region and cell first. That tells it how far away its neighbours are,
+and it goes on to every region and cell whose border is near compared with that. Distances are always exact.
 """
 
 import math
@@ -15,22 +15,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import positive_prices
 from closebell.operators.frames import top_rows
-from closebell.operators.tiles import ROWS_PER_STRIP, best_per_row, row_strips
+from closebell.operators.tiles import row_strips
 from closebell.workspace import materialize
 
-# Up to this many shapes, comparing all of them is quicker than building cells.
-EXACT_UP_TO = 20_000
-# The centres are broadcast; this many take 16 MB.
-MAX_CELLS = 32_768
-TRAINING_SHAPES_PER_CELL = 40
-CALIBRATION_SHAPES = 1_000
-# No task compares more than about this many searchers with this many candidates.
-BLOCK_SIZE = 4_096
+# There are about as many regions as cells in each: a billion shapes have 4,000 centres, or 2 MB.
+CELL_SIZE = 64
+# A border is crossed if it is within this share of the distance to the last neighbour. At 1, nothing is missed.
+REACH = 0.4
+# No task holds more than about this many searchers and this many candidates.
+BLOCK_SIZE = 16_384
+ITERATIONS = 5
 SEED = 7
 
 MATCHES = "ticker string, neighbour string, distance double"
@@ -50,134 +49,139 @@ def chart_shapes(bars: DataFrame, length: int = 60) -> DataFrame:
 
 
 def nearest_shapes(
-    shapes: DataFrame,
-    neighbours: int = 10,
-    recall: float = 0.98,
-    exact_up_to: int = EXACT_UP_TO,
-    block_size: int = BLOCK_SIZE,
+    shapes: DataFrame, neighbours: int = 10, reach: float = REACH, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For every ticker, the ``neighbours`` others at the least Euclidean distance that the search finds.
-
-    With more than ``exact_up_to`` shapes, about ``recall`` of them are true nearest neighbours.
-    """
+    """For every ticker, the ``neighbours`` others at the least Euclidean distance that the search finds."""
     shapes = materialize(shapes)
-    total = shapes.count()
-    if total <= exact_up_to:
-        searchers = candidates = shapes.withColumn("cell", F.lit(0))
-    else:
-        searchers, candidates = _sort_into_cells(shapes, total, neighbours, recall)
-    matches = _search_cells(searchers, candidates, neighbours, block_size)
-    best = top_rows(matches, ["ticker"], ["distance", "neighbour"], neighbours)
-    return best.select("ticker", "place", "neighbour", "distance")
-
-
-def _sort_into_cells(shapes: DataFrame, total: int, neighbours: int, recall: float) -> tuple[DataFrame, DataFrame]:
-    """The shapes once for every ``cell`` that they search, and once for the cell in which they are found."""
-    cells = min(max(2, math.isqrt(total)), MAX_CELLS)
-    training = shapes.sample(min(1.0, cells * TRAINING_SHAPES_PER_CELL / total), SEED)
-    # The block solver fails if there are fewer distinct shapes than cells.
-    kmeans = KMeans(k=cells, initMode="random", maxIter=5, solver="row", seed=SEED)
-    fitted = kmeans.fit(training.select(array_to_vector("shape").alias("features")))
-    centres = shapes.sparkSession.sparkContext.broadcast(np.array(fitted.clusterCenters()))
-
-    # Ties go to the earlier ticker, so of many equal shapes only the first few can be anyone's neighbour.
+    # Of many equal shapes, the first few are as good as any other for everyone.
     hashed = shapes.withColumn("digest", F.xxhash64("shape"))
-    findable = top_rows(hashed, ["digest", "shape"], ["ticker"], neighbours + 1).select("ticker", "shape")
-    candidates = materialize(_with_cells(findable, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
-    sizes = np.zeros(len(centres.value), int)
-    for cell, size in candidates.groupBy("cell").count().collect():
-        sizes[cell] = size
+    findable = materialize(top_rows(hashed, ["digest", "shape"], ["ticker"], neighbours + 1).select("ticker", "shape"))
+    centres = shapes.sparkSession.sparkContext.broadcast(_region_centres(findable))
+    unlimited = F.lit(math.inf)
+    candidates = _sort_into_cells(_regions(findable.withColumn("radius", unlimited), centres), block_size)
 
-    probes = _probes_needed(shapes, candidates, centres.value, neighbours, recall)
-    searchers = materialize(_with_cells(shapes, centres, probes, sizes, neighbours + 1))
-    return searchers.select("ticker", "shape", F.explode("cells").alias("cell")), candidates
+    def search(searchers: DataFrame) -> DataFrame:
+        return _search_regions(materialize(searchers), candidates, neighbours, reach, block_size)
 
+    def best(matches: DataFrame) -> DataFrame:
+        return top_rows(matches, ["ticker"], ["distance", "neighbour"], neighbours)
 
-def _with_cells(
-    shapes: DataFrame, centres: Broadcast, probes: int, sizes: np.ndarray | None = None, min_candidates: int = 0
-) -> DataFrame:
-    """Add each shape's ``probes`` nearest ``cells``, and more until their ``sizes`` reach ``min_candidates``."""
+    at_home = materialize(best(search(_regions(shapes.withColumn("radius", unlimited), centres))))
+    radii = at_home.where(F.col("place") == neighbours).select("ticker", F.col("distance").alias("radius"))
+    abroad = search(_regions(shapes.join(radii, "ticker", "left").fillna({"radius": math.inf}), centres, reach))
+    return best(at_home.drop("place").unionByName(abroad)).select("ticker", "place", "neighbour", "distance")
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = []
-            for gaps in _distance_steps(_matrix(batch), centres.value):
-                for row, nearest in zip(gaps, np.argpartition(gaps, probes - 1)[:, :probes], strict=True):
-                    if min_candidates and sizes[nearest].sum() < min_candidates:
-                        order = row.argsort()
-                        nearest = order[: np.searchsorted(sizes[order].cumsum(), min_candidates) + 1]
-                    chosen.append(nearest.astype(np.int32))
-            yield batch.append_column("cells", pa.array(chosen, pa.list_(pa.int32())))
 
-    return shapes.mapInArrow(add_cells, "ticker string, shape array<double>, cells array<int>")
+def _region_centres(shapes: DataFrame) -> np.ndarray:
+    regions = math.ceil(math.sqrt(shapes.count() / CELL_SIZE))
+    if not regions:
+        return np.empty((0, 0))
+    # Spark wants two centres at least, and its block solver fails if there are fewer distinct shapes.
+    kmeans = KMeans(k=regions + 1, initMode="random", maxIter=ITERATIONS, solver="row", seed=SEED)
+    return np.array(kmeans.fit(shapes.select(array_to_vector("shape").alias("features"))).clusterCenters())
 
 
-def _probes_needed(
-    shapes: DataFrame, candidates: DataFrame, centres: np.ndarray, neighbours: int, recall: float
-) -> int:
-    """How many nearest cells hold ``recall`` of the true neighbours of a fixed number of sampled shapes."""
-    sample = shapes.orderBy(F.xxhash64("ticker")).limit(CALIBRATION_SHAPES).toArrow()
+def _regions(shapes: DataFrame, centres: Broadcast, reach: float | None = None) -> DataFrame:
+    """Each shape with its own ``region`` or, given a ``reach``, with each other one that its ``radius`` calls for."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            searcher, found, distance = _nearest(sample, pa.table(batch), neighbours)
-            yield pa.record_batch({"searcher": searcher, "cell": batch["cell"].take(found), "distance": distance})
-
-    matches = candidates.mapInArrow(search, "searcher long, cell int, distance double")
-    truth = top_rows(matches, ["searcher"], ["distance"], neighbours).toArrow()
-    searcher, cell = truth["searcher"].to_numpy(), truth["cell"].to_numpy()
-    rows_of_gaps = (row for gaps in _distance_steps(_matrix(sample), centres) for row in gaps)
-    ranks = [(row <= row[true]).sum() for at, row in enumerate(rows_of_gaps) for true in cell[searcher == at]]
-    return int(np.quantile(ranks, recall, method="higher"))
-
-
-def _search_cells(searchers: DataFrame, candidates: DataFrame, neighbours: int, block_size: int) -> DataFrame:
-    """Each searcher's best matches in each of its cells. A crowded cell is cut into a grid of blocks."""
-    both = searchers.withColumn("searches", F.lit(True)).unionByName(candidates.withColumn("searches", F.lit(False)))
-    searches = F.col("searches")
-    # One row per cell.
-    grids = both.groupBy("cell").agg(
-        F.ceil(F.count_if(searches) / block_size).alias("rows"),
-        F.ceil(F.count_if(~searches) / block_size).alias("columns"),
-    )
+            for start, points in row_strips(_matrix(batch)):
+                rows = batch.slice(start, len(points))
+                chosen, regions = np.arange(len(points)), _squared_distances(points, centres.value).argmin(axis=1)
+                if reach is not None:
+                    margins = _margins(points, regions, centres.value)
+                    chosen, regions = np.nonzero(margins < reach * rows["radius"].to_numpy()[:, None])
+                yield rows.take(chosen).append_column("region", pa.array(regions))
 
-    def by_role(if_searcher: str, if_candidate: str) -> Column:
-        return F.when(searches, F.col(if_searcher)).otherwise(F.col(if_candidate))
+    columns = shapes.select("ticker", "shape", "radius")
+    return columns.mapInArrow(assign, "ticker string, shape array<double>, radius double, region long")
 
-    tiles = (
-        both.join(F.broadcast(grids.where(F.least("rows", "columns") > 0)), "cell")
-        .withColumn("own", F.pmod(F.xxhash64("ticker"), by_role("rows", "columns")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), by_role("columns", "rows") - 1)))
-        .select(*both.columns, by_role("own", "other").alias("row"), by_role("other", "own").alias("column"))
-    )
 
-    def search(tile: pa.Table) -> pa.Table:
-        own, others = tile.filter(tile["searches"]), tile.filter(pc.invert(tile["searches"])).sort_by("ticker")
-        searcher, found, distance = _nearest(own, others, neighbours)
-        names = {"ticker": own["ticker"].take(searcher), "neighbour": others["ticker"].take(found)}
-        return pa.table(names | {"distance": distance})
-
-    return tiles.groupBy("cell", "row", "column").applyInArrow(search, MATCHES)
-
-
-def _nearest(own: pa.Table, others: pa.Table, neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indices into both tables, and distances, of each own row's nearest others apart from itself."""
-    if not own.num_rows or not others.num_rows:
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    mine, theirs = _matrix(own), _matrix(others)
-    steps = [best_per_row(-gaps, neighbours + 1) for gaps in _distance_steps(mine, theirs)]
-    searcher = np.concatenate([rows + step * ROWS_PER_STRIP for step, (rows, _) in enumerate(steps)])
-    found = np.concatenate([columns for _, columns in steps])
-    apart = pc.not_equal(own["ticker"].take(searcher), others["ticker"].take(found)).to_numpy()
-    searcher, found = searcher[apart], found[apart]
-    return searcher, found, np.linalg.norm(mine[searcher] - theirs[found], axis=1)
-
-
-def _distance_steps(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few points at a time, one row each that orders the targets as their distances would."""
-    half_norms = (targets * targets).sum(axis=1) / 2
-    for _, strip in row_strips(points):
-        yield half_norms - strip @ targets.T
+def _in_blocks(rows: DataFrame, name: str, block_size: int) -> DataFrame:
+    """Deal each region's rows into blocks of about ``block_size``, numbered in the column ``name``."""
+    # One row per region.
+    counts = F.broadcast(rows.groupBy("region").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    return rows.join(counts, "region").withColumn(name, F.pmod(F.xxhash64("ticker"), "blocks")).drop("blocks")
+
+
+def _sort_into_cells(shapes: DataFrame, block_size: int) -> DataFrame:
+    """Cut each region into parts that fit in a task, and give each shape the ``cell`` of its ``part``."""
+
+    def cluster(part: pa.Table) -> pa.Table:
+        part = part.sort_by("ticker")
+        points = _matrix(part)
+        centres = points[::CELL_SIZE]
+        for _ in range(ITERATIONS):
+            cells = np.unique(_squared_distances(points, centres).argmin(axis=1), return_inverse=True)[1]
+            centres = _cell_centres(points, cells)
+        return part.append_column("cell", pa.array(cells))
+
+    parts = _in_blocks(materialize(shapes.drop("radius")), "part", block_size).groupBy("region", "part")
+    fields = "region long, ticker string, shape array<double>, part long, cell long"
+    return materialize(parts.applyInArrow(cluster, fields))
+
+
+def _search_regions(
+    searchers: DataFrame, candidates: DataFrame, neighbours: int, reach: float, block_size: int
+) -> DataFrame:
+    """Each searcher's best matches in each part of its region. Every block meets every part in its own group."""
+    blocks = _in_blocks(searchers, "block", block_size)
+    meeting = ["region", "part", "block"]
+    asking = blocks.join(candidates.select("region", "part").distinct(), "region")
+    offered = candidates.join(blocks.select("region", "block").distinct(), "region")
+
+    def search(rows: pa.Table) -> pa.Table:
+        searches = rows["cell"].is_null()
+        own, others = rows.filter(searches), rows.filter(pc.invert(searches))
+        return _search_part(own, others.sort_by("ticker"), neighbours, reach)
+
+    return asking.unionByName(offered, allowMissingColumns=True).groupBy(*meeting).applyInArrow(search, MATCHES)
+
+
+def _search_part(own: pa.Table, others: pa.Table, neighbours: int, reach: float) -> pa.Table:
+    """Search each searcher's nearest cell, then those whose border is near for what it has found so far."""
+    mine, theirs, cells = _matrix(own), _matrix(others), others["cell"].to_numpy()
+    itself = pc.index_in(own["ticker"], others["ticker"].combine_chunks()).fill_null(-1).to_numpy()
+    best, found = np.full((len(mine), neighbours), np.inf), np.zeros((len(mine), neighbours), np.int64)
+
+    def visit(visitors: np.ndarray, cell: int) -> None:
+        members = np.flatnonzero(cells == cell)
+        for _, strip in row_strips(visitors):
+            squares = np.where(itself[strip, None] == members, np.inf, _squared_distances(mine[strip], theirs[members]))
+            names = np.hstack([found[strip], np.broadcast_to(members, squares.shape)])
+            squares = np.hstack([best[strip], squares])
+            order = np.argsort(squares, axis=1, kind="stable")[:, :neighbours]
+            best[strip], found[strip] = np.take_along_axis(squares, order, 1), np.take_along_axis(names, order, 1)
+
+    centres = _cell_centres(theirs, cells)
+    home = _squared_distances(mine, centres).argmin(axis=1)
+    for cell in range(len(centres)):
+        visit(np.flatnonzero(home == cell), cell)
+    margins, radius = _margins(mine, home, centres), own["radius"].to_numpy()
+    for cell in range(len(centres)):
+        visit(np.flatnonzero(margins[:, cell] < reach * np.minimum(radius, np.sqrt(best[:, -1]))), cell)
+
+    searcher, match = np.nonzero(best < np.inf)[0], found[best < np.inf]
+    names = {"ticker": own["ticker"].take(searcher), "neighbour": others["ticker"].take(match)}
+    return pa.table(names | {"distance": np.linalg.norm(mine[searcher] - theirs[match], axis=1)})
+
+
+def _margins(points: np.ndarray, home: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each point is from the border between its ``home`` centre and each other; infinite for its own."""
+    rows, squares = np.arange(len(points)), _squared_distances(points, centres)
+    apart = np.sqrt(_squared_distances(centres[home], centres))
+    margins = (squares - squares[rows, home, None]) / (2 * apart + np.finfo(float).eps)
+    margins[rows, home] = np.inf
+    return margins
+
+
+def _cell_centres(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(cells, axis) for axis in points.T]) / np.bincount(cells)[:, None]
+
+
+def _squared_distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.maximum((points**2).sum(axis=1)[:, None] + (targets**2).sum(axis=1) - 2 * points @ targets.T, 0)
 
 
 def _matrix(shapes: pa.Table | pa.RecordBatch) -> np.ndarray:

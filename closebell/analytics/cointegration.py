@@ -5,8 +5,10 @@ with a Dickey-Fuller regression that the spread is pulled back to its mean. Ever
 regressions need is a matrix product, so a tile tests all its pairs at once and no spread is ever built.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,20 +16,17 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numeric import MIN_VARIANCE, middle_of
 from closebell.operators.bars import positive_prices
-from closebell.operators.frames import top_rows
 from closebell.operators.series import by_date
 from closebell.operators.tiles import BLOCK_SIZE, Block, map_tiles, packed_series, row_strips
 from closebell.workspace import materialize
 
-# Large-sample critical values with a constant, from MacKinnon (2010), at the 1% level of the test for two
-# series and of the Dickey-Fuller test for one.
-PAIR_CRITICAL_VALUE = -3.90
+# From MacKinnon (1994): the normal score of the two-series statistic's lower tail, as a quadratic in it.
+TAIL_COEFFICIENTS = (2.92, 1.5012, 0.039796)
+# From MacKinnon (2010): the 1% critical value of the Dickey-Fuller test with a constant.
 SINGLE_CRITICAL_VALUE = -3.43
 
 # A log price this far beyond both its neighbours is a bad print. Left in, it looks like mean reversion.
 BAD_PRINT = 0.3
-# A date counts as a session if it has at least this share of the bars of the busiest date near it.
-SESSION_SHARE = 0.2
 
 # Where each side's level stands among a pair's four variables. Its change comes right after.
 LEFT, RIGHT = 0, 2
@@ -36,46 +35,54 @@ FIGURES = ("hedge_ratio", "half_life", "test_statistic", "explained_share", "spr
 
 
 def cointegrated_pairs(
-    bars: DataFrame, partners: int = 3, min_days: int = 120, min_share: float = 0.8, block_size: int = BLOCK_SIZE
+    bars: DataFrame, significance: float = 0.05, min_days: int = 120, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each ticker, the ``partners`` on its exchange with the strongest evidence of cointegration.
+    """Every ``ticker`` and ``partner`` of an exchange that are cointegrated over at least ``min_days`` sessions.
 
     The spread is the ticker's log price less ``hedge_ratio`` times the partner's. ``half_life`` is the
     number of sessions in which a deviation of it halves, and ``spread_deviation`` its standard deviation.
 
-    A pair is listed if it passes at the 1% level over at least ``min_days`` shared sessions, its hedge
-    ratio is positive, and the partner explains ``min_share`` of the ticker's variance. Tickers that are
-    constant or revert by themselves would pass with anything and are left out. Some unrelated pairs pass
-    by chance, so on a large exchange a partner is a lead, and a better one the lower its ``test_statistic``.
+    Every pair is tested in both directions, and all that pass are returned. The threshold has the Bonferroni
+    correction, so an exchange of unrelated random walks gives any row with probability ``significance``.
+    Tickers that are constant or revert by themselves would pass with anything, and never do.
     """
+    series = _log_price_series(bars, min_days)
+    sizes = series.groupBy("exchange").count().collect()
+    thresholds = {exchange: critical_value(significance / max(size * (size - 1), 1)) for exchange, size in sizes}
 
-    def strongest(left: Block, right: Block) -> Iterator[dict]:
+    def passing(left: Block, right: Block) -> Iterator[dict]:
         right_steps = _wandering_steps(right)
         for start, left_steps in row_strips(_wandering_steps(left)):
             days, scatter = _pair_scatters(left_steps, right_steps)
-            spreads = scatter[LEFT, LEFT] * scatter[RIGHT, RIGHT]
-            related = (scatter[LEFT, RIGHT] > 0) & (scatter[LEFT, RIGHT] ** 2 >= min_share * spreads)
-            rows, columns = np.nonzero(related & (days >= min_days))
-            names = {LEFT: left.tickers.take(rows + start), RIGHT: right.tickers.take(columns)}
-            for own, other, owners in [(LEFT, RIGHT, rows), (RIGHT, LEFT, columns)][: 1 if left is right else 2]:
-                tests = _engle_granger(scatter[:, :, rows, columns], days[rows, columns], own, other)
-                best = _best_passing(tests, owners, partners)
-                pairs = {"ticker": names[own].take(best), "partner": names[other].take(best)}
-                yield pairs | {name: values[best] for name, values in tests.items()}
+            for own, other in [(LEFT, RIGHT), (RIGHT, LEFT)][: 1 if left is right else 2]:
+                tests = _engle_granger(scatter, days, own, other)
+                testable = (days >= min_days) & (tests["spread_deviation"] ** 2 >= MIN_VARIANCE)
+                rows, columns = np.nonzero(testable & (tests["test_statistic"] < thresholds[left.exchange]))
+                names = {LEFT: left.tickers.take(rows + start), RIGHT: right.tickers.take(columns)}
+                pairs = {"ticker": names[own], "partner": names[other]}
+                yield pairs | {name: values[rows, columns] for name, values in tests.items()}
 
     schema = (
         "ticker string, partner string, hedge_ratio double, persistence double, test_statistic double, "
         "explained_share double, spread_deviation double, common_days long"
     )
-    candidates = map_tiles(_log_price_series(bars, min_days), strongest, schema, block_size)
-    best = top_rows(candidates, ["ticker", "exchange"], ["test_statistic", "partner"], partners)
     persistence = F.col("persistence")
     half_life = F.when(persistence > 0, -1 / F.log2(persistence)).otherwise(0.0)
-    return best.withColumn("half_life", half_life).select("exchange", "ticker", "place", "partner", *FIGURES)
+    pairs = map_tiles(series, passing, schema, block_size).withColumn("half_life", half_life)
+    return pairs.select("exchange", "ticker", "partner", *FIGURES)
+
+
+def critical_value(level: float) -> float:
+    """The statistic that two unrelated random walks fall below with probability ``level``."""
+    constant, linear, square = TAIL_COEFFICIENTS
+    return (math.sqrt(linear**2 - 4 * square * (constant - NormalDist().inv_cdf(level))) - linear) / (2 * square)
 
 
 def _log_price_series(bars: DataFrame, min_days: int) -> DataFrame:
-    """Log prices without bad prints, packed so that consecutive sessions have consecutive slots."""
+    """Log prices without bad prints, packed so that consecutive sessions have consecutive slots.
+
+    Every date with a bar is a session. A stray bar on a closed day costs the other tickers one step.
+    """
     series, level = by_date(), F.col("level")
     spike = level - middle_of(F.col("before"), level, F.col("after"))
     levels = materialize(
@@ -85,13 +92,9 @@ def _log_price_series(bars: DataFrame, min_days: int) -> DataFrame:
         .where(F.abs(spike) <= BAD_PRINT)
         .select("exchange", "ticker", "date", "level")
     )
-    days = levels.groupBy("exchange", "date").count()
+    days = levels.select("exchange", "date").distinct()
     # One row per exchange and date.
-    sessions = F.broadcast(
-        days.withColumn("busiest", F.max("count").over(by_date(["exchange"]).rowsBetween(-5, 5)))
-        .where(F.col("count") >= SESSION_SHARE * F.col("busiest"))
-        .select("exchange", "date", (F.row_number().over(by_date(["exchange"])) - 1).alias("session"))
-    )
+    sessions = F.broadcast(days.withColumn("session", F.row_number().over(by_date(["exchange"])) - 1))
     return materialize(packed_series(levels.join(sessions, ["exchange", "date"]), F.col("session"), level, min_days))
 
 
@@ -151,15 +154,6 @@ def _engle_granger(scatter: np.ndarray, days: np.ndarray, y: int, x: int) -> dic
         }
 
 
-def _best_passing(tests: dict[str, np.ndarray], owners: np.ndarray, limit: int) -> np.ndarray:
-    """The indices of each owner's ``limit`` strongest pairs among those that pass the test."""
-    statistic = tests["test_statistic"]
-    passed = np.flatnonzero((statistic < PAIR_CRITICAL_VALUE) & (tests["spread_deviation"] ** 2 >= MIN_VARIANCE))
-    in_order = passed[np.lexsort((statistic[passed], owners[passed]))]
-    place = np.arange(len(in_order)) - np.searchsorted(owners[in_order], owners[in_order])
-    return in_order[place < limit]
-
-
 def _dickey_fuller(
     levels: np.ndarray, mixed: np.ndarray, changes: np.ndarray, days: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,14 @@
 """Comparing every two series of an exchange without turning pairs into rows.
 
-An exchange's tickers are hashed into blocks of bounded size. One task takes two blocks, a tile,
-compares them with a few matrix products and returns only what it needs of the outcome, a few rows per
-ticker. Every pair is compared exactly once, and a larger exchange just makes more tiles.
+An exchange's tickers are hashed into panels of bounded size, and one task takes two panels. It cuts them
+into blocks, compares two blocks at a time, a tile, with a few matrix products, and returns only what it needs
+of the outcome. Every pair is compared exactly once. A series is shuffled once per panel of its exchange, so
+panels are as large as a task can hold, while tiles stay small.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,11 @@ from pyspark.sql import functions as F
 
 # A tile's matrices then take 34 MB each.
 BLOCK_SIZE = 2048
-SMALL_BLOCK_SIZE = 256
+# A year of this many series takes 100 MB, and an exchange of a million tickers has 31 panels.
+PANEL_SIZE = 32_768
+# A smaller exchange is still cut into up to this many panels, so that its work is spread over the cores.
+SPREAD_PANELS = 16
+SMALLEST_PANEL = 256
 ROWS_PER_STRIP = 256
 
 
@@ -24,6 +30,7 @@ ROWS_PER_STRIP = 256
 class Block:
     """Sorted ``tickers`` and their ``values``: one row per ticker, NaN where a slot is missing."""
 
+    exchange: str
     tickers: pa.Array
     values: np.ndarray
 
@@ -59,36 +66,49 @@ def dense_values(series: pa.Table | pa.RecordBatch, width: int | None = None) ->
 
 
 def map_tiles(
-    series: DataFrame, compare: Callable[[Block, Block], Iterator[dict]], schema: str, block_size: int = BLOCK_SIZE
+    series: DataFrame,
+    compare: Callable[[Block, Block], Iterator[dict]],
+    schema: str,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The rows that ``compare`` yields for each tile of packed ``series``, as ``exchange`` plus ``schema``.
 
     ``compare`` yields columns by name. On a tile within one block it gets the same object twice.
     ``series`` is read twice, so it should be materialized.
     """
-    # Full blocks would leave a mid-sized exchange with too few tiles to keep the cores busy.
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sqrt(F.count("*") / SMALL_BLOCK_SIZE)))
-    # One row per exchange.
-    block_counts = F.broadcast(series.groupBy("exchange").agg(blocks.alias("blocks")))
-    copies = (
-        series.join(block_counts, "exchange")
-        .withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
 
-    def run_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+    def walk_tiles(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exchange, low, high = (part.as_py() for part in key)
-        tile = tile.sort_by("ticker")
-        tickers, values = tile["ticker"].combine_chunks(), dense_values(tile)
-        in_low = tile["block"].to_numpy() == low
-        left = Block(tickers.filter(in_low), values[in_low])
-        right = left if low == high else Block(tickers.filter(~in_low), values[~in_low])
-        found = pa.concat_tables(pa.table(columns) for columns in compare(left, right))
-        return found.add_column(0, "exchange", pa.repeat(pa.scalar(exchange, tickers.type), found.num_rows))
-
-    return copies.groupBy("exchange", "low", "high").applyInArrow(run_tile, f"exchange string, {schema}")
+        both = pa.Table.from_batches(batches).sort_by("ticker")
+        width = pc.max(pc.list_flatten(both["slots"])).as_py() + 1
+
+        def blocks(panel: int) -> list[Block]:
+            rows = both.filter(pc.equal(both["panel"], panel))
+            slices = (rows.slice(start, block_size) for start in range(0, rows.num_rows, block_size))
+            return [Block(exchange, some["ticker"].combine_chunks(), dense_values(some, width)) for some in slices]
+
+        tiles = combinations_with_replacement(blocks(low), 2) if low == high else product(blocks(low), blocks(high))
+        for tile in tiles:
+            for found in map(pa.record_batch, compare(*tile)):
+                yield found.add_column(0, "exchange", pa.repeat(exchange, found.num_rows))
+
+    copies = panel_pairs(series, block_size * (PANEL_SIZE // BLOCK_SIZE))
+    return copies.groupBy("exchange", "low", "high").applyInArrow(walk_tiles, f"exchange string, {schema}")
+
+
+def panel_pairs(series: DataFrame, panel_size: int = PANEL_SIZE) -> DataFrame:
+    """Each series with its ``panel``, once for every pair of panels, ``low`` and ``high``, that includes it."""
+    spread = F.least(F.sqrt(F.count("*") / SMALLEST_PANEL), F.lit(SPREAD_PANELS))
+    panels = F.ceil(F.greatest(F.count("*") / panel_size, spread))
+    # One row per exchange.
+    panel_counts = F.broadcast(series.groupBy("exchange").agg(panels.alias("panels")))
+    return (
+        series.join(panel_counts, "exchange")
+        .withColumn("panel", F.pmod(F.xxhash64("ticker"), "panels"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
+        .withColumns({"low": F.least("panel", "other"), "high": F.greatest("panel", "other")})
+        .drop("panels", "other")
+    )
 
 
 def row_strips(matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -60,7 +60,7 @@ YEAR_RETURNS_SQL = statement(
 
 
 def cointegrated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each ticker's three most clearly cointegrated partners, with hedge ratio and half-life."""
+    """Every cointegrated pair of an exchange, with hedge ratio and half-life."""
     return cointegration.cointegrated_pairs(Tables(spark, sf_dir).bars())
 
 

@@ -1,5 +1,7 @@
 """The pairwise analyses against brute force, with blocks small enough to need many tiles."""
 
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,9 +9,10 @@ from pyspark.sql import types as T
 
 from closebell import schemas
 from closebell.analytics.charts import chart_shapes, nearest_shapes
-from closebell.analytics.cointegration import cointegrated_pairs
+from closebell.analytics.cointegration import cointegrated_pairs, critical_value
 from closebell.analytics.correlations import correlated_peers, correlation_clusters
 from closebell.analytics.factor import market_factor
+from closebell.operators.tiles import panel_pairs
 from closebell.queries import relations
 from tests.builders import AS_IF_LARGE, frame, series, settings, tuples, walk
 from tests.comparison import assert_same_rows, run_sql
@@ -17,7 +20,7 @@ from tests.comparison import assert_same_rows, run_sql
 SHAPES = schemas.struct(ticker=schemas.STRING, shape=T.ArrayType(schemas.DOUBLE))
 
 
-@pytest.mark.parametrize(("tables", "block_size"), [("sample", 10), ("awkward", 1)])
+@pytest.mark.parametrize(("tables", "block_size"), [("sample", 2), ("awkward", 1)])
 def test_peers_do_not_depend_on_the_tiling(request, tables, block_size):
     tables = request.getfixturevalue(tables)
     peers = correlated_peers(tables.bars(), 2024, block_size=block_size).toArrow()
@@ -88,6 +91,24 @@ def test_a_bad_print_neither_hides_nor_invents_a_pair(spark, planted_pair):
     assert tuples(cointegrated_pairs(bars_of(spark, misprinted)), "ticker") == [("FOLLOWS",), ("LEADS",)]
 
 
+def test_six_cointegrated_tickers_give_all_their_pairs(spark, planted_pair):
+    random = np.random.default_rng(11)
+    family = {f"F{at}": planted_pair["R1"] + random.normal(0, 0.01, 400) for at in range(6)}
+    strangers = {f"S{at}": random.normal(0, 0.02, 400).cumsum() for at in range(40)}
+    found = cointegrated_pairs(bars_of(spark, family | strangers), block_size=2)
+    assert tuples(found, "ticker", "partner") == list(permutations(family, 2))
+
+
+def test_the_threshold_agrees_with_the_published_critical_values():
+    assert [critical_value(level) for level in (0.01, 0.05)] == pytest.approx([-3.90, -3.34], abs=0.01)
+
+
+@pytest.mark.parametrize(("tickers", "copies"), [(100, 1), (10_000, 7), (1_000_000, 31)])
+def test_a_series_is_shuffled_only_a_few_times(spark, tickers, copies):
+    exchange = spark.range(tickers).selectExpr("'X' AS exchange", "string(id) AS ticker")
+    assert panel_pairs(exchange).where("ticker = '0'").count() == copies
+
+
 def test_shapes_ignore_scale_and_need_enough_prices_that_move(spark):
     closes = {"A": [9, 1, None, 2, -1, 3], "SCALED": [50, 100, 150], "FLAT": [0.1] * 3, "SHORT": [1, 2]}
     shapes = chart_shapes(frame(spark, [row for name in closes for row in series(name, closes[name])]), length=3)
@@ -111,11 +132,11 @@ def recall_of(found: pd.DataFrame, shapes: dict[str, np.ndarray]) -> float:
     return np.mean(found.distance <= np.sort(distances)[own, wanted - 1] + 1e-9)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_a_small_search_is_exact(request, spark, tables):
-    folder = request.getfixturevalue(tables).folder
+@pytest.mark.parametrize(("tables", "size"), [("sample", "sf0.01"), ("sample", "sf0.1"), ("awkward", "")])
+def test_similar_charts_are_mostly_the_true_nearest(request, spark, tables, size):
+    folder = request.getfixturevalue(tables).folder.replace("sf0.01", size)
     shapes = {row["ticker"]: row["shape"] for row in run_sql(relations.CHART_SHAPES_SQL, folder).to_pylist()}
-    assert recall_of(relations.similar_charts(spark, folder).toPandas(), shapes) == 1
+    assert recall_of(relations.similar_charts(spark, folder).toPandas(), shapes) >= 0.95
 
 
 @pytest.mark.parametrize(("distinct", "copies"), [(1400, 700), (1, 40), (6, 0)])
@@ -124,4 +145,10 @@ def test_the_search_by_cells_keeps_its_recall_among_many_equal_shapes(spark, dis
     points = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
     shapes = {f"T{at}": point for at, point in enumerate([*points, *[points[0]] * copies])}
     rows = frame(spark, [{"ticker": ticker, "shape": shape} for ticker, shape in shapes.items()], SHAPES)
-    assert recall_of(nearest_shapes(rows, exact_up_to=3, block_size=200).toPandas(), shapes) >= 0.95
+    assert recall_of(nearest_shapes(rows, block_size=200).toPandas(), shapes) >= 0.95
+
+
+def test_a_search_with_full_reach_misses_nothing(spark):
+    shapes = {f"T{at}": point for at, point in enumerate(np.random.default_rng(13).normal(size=(900, 12)))}
+    rows = frame(spark, [{"ticker": ticker, "shape": shape} for ticker, shape in shapes.items()], SHAPES)
+    assert recall_of(nearest_shapes(rows, reach=1.0).toPandas(), shapes) == 1
