@@ -9,16 +9,11 @@ from closebell import schemas
 from closebell.functions.numeric import differs
 from closebell.operators.frames import conform
 from closebell.operators.ingest import last_landed
-from closebell.operators.ranking import ranked
+from closebell.operators.series import so_far
 from closebell.workspace import materialize
 
 KEY = list(schemas.SERIES_KEY)
 
-# A ticker and date with more loads than this is spread over many tasks.
-FLOOD_ROWS = 100_000
-# Only the largest floods are, so that they can be broadcast. Any other is a tiny share of all rows.
-MAX_FLOODS = 10_000
-
 
 def corrections(stored: DataFrame, landed: DataFrame, run_date: dt.date) -> DataFrame:
     """The bars to write so that ``stored`` agrees with the vendor's latest figures before the run date.
@@ -49,70 +44,54 @@ def restatements(stored: DataFrame, landed: DataFrame) -> DataFrame:
         )
         for name in schemas.BAR_VALUES
     ]
-    compared = last_landed(landed).join(old, KEY).select(*KEY, F.inline(F.array(*fields)), "payload_id")
+    paired = last_landed(landed).join(old.hint("merge"), KEY)
+    compared = paired.select(*KEY, F.inline(F.array(*fields)), "payload_id")
     vendor_value = F.col("vendor_value")
     return compared.where(vendor_value.isNotNull() & differs(F.col("stored_value"), vendor_value))
 
 
-def bar_versions(loaded_bars: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFrame:
+def bar_versions(loaded_bars: DataFrame) -> DataFrame:
     """Every version of each bar, valid from ``from_bar_id`` until ``until_bar_id``.
 
     A load that repeats the one before it only adds to ``copies``; a return to earlier values is a new
-    version. Every load matters here, so repeats cannot be folded before the shuffle. The few keys with
-    more than ``flood_rows`` loads are found first and take a route that needs no window over a key.
+    version. Every load matters here, so repeats cannot be folded before the shuffle. Instead the loads are
+    cut into even slices by key and load order, each slice finds its own runs of equal loads, and only a key's
+    first and last run of each slice meet to be stitched together.
     """
-    loads = conform(loaded_bars, schemas.LOADED_BARS).select(
-        *KEY, F.col("bar_id").alias("from_bar_id"), F.struct(*schemas.BAR_VALUES).alias("bar")
-    )
-    floods = loads.groupBy(*KEY).count().where(F.col("count") > flood_rows)
-    flooded = F.broadcast(materialize(floods.orderBy(F.desc("count")).limit(MAX_FLOODS).select(*KEY)))
-    if flooded.isEmpty():
-        versions = _versions_by_window(loads)
-    else:
-        ordinary = _versions_by_window(loads.join(flooded, KEY, "left_anti"))
-        versions = ordinary.unionByName(_versions_by_position(loads.join(flooded, KEY, "left_semi")))
-    copies = F.coalesce("next_position", F.col("loads") + 1) - F.col("position")
-    return versions.select(
-        *KEY, F.col("version_no").cast("int"), "bar.*", "from_bar_id", "until_bar_id", copies.alias("copies")
-    )
+    loads = conform(loaded_bars, schemas.LOADED_BARS).select(*KEY, "bar_id", F.struct(*schemas.BAR_VALUES).alias("bar"))
+    runs = materialize(_runs(loads.repartitionByRange(*KEY, "bar_id").withColumn("slice", F.spark_partition_id())))
 
-
-def _versions_by_window(loads: DataFrame) -> DataFrame:
-    """The loads that start a version, found by looking one row back and ahead within each key."""
-    in_order = Window.partitionBy(*KEY).orderBy("from_bar_id")
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = loads.withColumns(
+    in_order, run_no = Window.partitionBy(*KEY).orderBy("from_bar_id"), F.col("run_no")
+    at_border = (run_no == 1) | F.col("until_bar_id").isNull()
+    continues = F.col("bar").eqNullSafe(F.lag("bar").over(in_order))
+    borders = runs.where(at_border).withColumns(
         {
-            "position": F.row_number().over(in_order),
-            "loads": F.count("*").over(whole_key),
-            "bar_before": F.lag("bar").over(in_order),
+            "new_versions": F.when(run_no > 1, run_no - 1).when(continues, 0).otherwise(1),
+            "until_bar_id": F.coalesce("until_bar_id", F.lead("from_bar_id").over(in_order)),
         }
     )
-    return _version_starts(marked).withColumns(
-        {
-            "version_no": F.row_number().over(in_order),
-            "until_bar_id": F.lead("from_bar_id").over(in_order),
-            "next_position": F.lead("position").over(in_order),
-        }
+    borders = borders.withColumn("version_no", F.sum("new_versions").over(so_far(in_order)))
+    stitched = borders.groupBy(*KEY, "version_no", "bar").agg(
+        F.min("from_bar_id").alias("from_bar_id"),
+        F.max_by("until_bar_id", "from_bar_id").alias("until_bar_id"),
+        F.sum("copies").alias("copies"),
     )
-
-
-def _versions_by_position(loads: DataFrame) -> DataFrame:
-    """The same for huge keys: rows are numbered across tasks and meet their neighbours by that number."""
-    placed = ranked(loads, ["from_bar_id"], KEY).withColumnRenamed("group_size", "loads")
-    earlier = placed.select(*KEY, (F.col("position") + 1).alias("position"), F.col("bar").alias("bar_before"))
-    starts = _version_starts(placed.join(earlier, [*KEY, "position"], "left"))
-
-    versions = ranked(starts.withColumnRenamed("position", "load_no"), ["from_bar_id"], KEY).drop("group_size")
-    versions = versions.withColumnRenamed("position", "version_no").withColumnRenamed("load_no", "position")
-    later = versions.select(
-        *KEY,
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("from_bar_id").alias("until_bar_id"),
-        F.col("position").alias("next_position"),
+    firsts = borders.where(run_no == 1).select(*KEY, "slice", "version_no")
+    inner = runs.where(~at_border).join(firsts, [*KEY, "slice"])
+    inner = inner.withColumn("version_no", F.col("version_no") + run_no - 1).select(stitched.columns)
+    return stitched.union(inner).select(
+        *KEY, F.col("version_no").cast("int"), "bar.*", "from_bar_id", "until_bar_id", "copies"
     )
-    return versions.join(later, [*KEY, "version_no"], "left")
 
 
-def _version_starts(marked: DataFrame) -> DataFrame:
-    return marked.where(~F.col("bar").eqNullSafe(F.col("bar_before"))).drop("bar_before")
+def _runs(loads: DataFrame) -> DataFrame:
+    """The runs of equal loads of each key within each slice. The last of them has no ``until_bar_id`` yet."""
+    in_slice = Window.partitionBy(*KEY, "slice").orderBy("bar_id")
+    starts_run = ~F.col("bar").eqNullSafe(F.lag("bar").over(in_slice))
+    marked = loads.withColumns({"starts_run": starts_run, "next_bar_id": F.lead("bar_id").over(in_slice)})
+    numbered = marked.withColumn("run_no", F.count_if("starts_run").over(so_far(in_slice)))
+    return numbered.groupBy(*KEY, "slice", "run_no", "bar").agg(
+        F.min("bar_id").alias("from_bar_id"),
+        F.max_by("next_bar_id", "bar_id").alias("until_bar_id"),
+        F.count("*").alias("copies"),
+    )

@@ -1,6 +1,7 @@
 """The distributed building blocks against plain single-machine versions, on skewed input."""
 
 import statistics
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,12 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from closebell import schemas
+from closebell.operators import corrections
 from closebell.operators.components import component_roots
 from closebell.operators.corrections import bar_versions
 from closebell.operators.date_sets import absent_from, date_spans, distinct_dates
 from closebell.operators.ranking import exact_medians, numbered, ranked
-from tests.builders import AS_IF_LARGE, bar, frame, loaded, settings, tuples
-from tests.comparison import assert_same_rows
+from closebell.queries.lake import BAR_VERSION_HISTORY_SQL
+from closebell.sources.tables import TABLE_SCHEMAS
+from tests.builders import AS_IF_LARGE, bar, frame, loaded, settings, tuples, write_table
+from tests.comparison import assert_same_rows, run_sql
 
 VALUES = schemas.struct(id=schemas.LONG, group=schemas.STRING, value=schemas.DOUBLE)
 
@@ -89,9 +93,15 @@ def test_a_return_to_earlier_values_is_a_new_version(spark):
     assert tuples(bar_versions(loads), "version_no", "close", "copies") == [(1, 1.0, 2), (2, None, 2), (3, 1.0, 1)]
 
 
-def test_flooded_keys_get_the_same_versions(spark):
+@pytest.mark.parametrize("run_length", [1, 40, 300])
+def test_a_flooded_key_is_spread_over_slices_and_stitched_together(spark, tmp_path, run_length):
     random = np.random.default_rng(6)
     dates = random.choice(["2024-01-02", "2024-01-03", "2024-01-04"], 600, p=[0.8, 0.18, 0.02])
-    rows = [bar("A", date, random.choice([1.0, 1.0, 2.0, None])) for date in dates]
-    loads = frame(spark, loaded(rows), schemas.LOADED_BARS)
-    assert_same_rows(bar_versions(loads, flood_rows=50), bar_versions(loads))
+    closes = random.choice([1.0, 1.0, 2.0, None], 600).repeat(run_length)
+    rows = loaded(bar("A", date, close) for date, close in zip(dates, closes))
+    for name, schema in TABLE_SCHEMAS.items():
+        write_table(tmp_path / f"{name}.parquet", rows * (name == "bars"), schema)
+    with mock.patch.object(corrections, "materialize", wraps=corrections.materialize) as stored:
+        versions = bar_versions(frame(spark, rows, schemas.LOADED_BARS))
+    assert_same_rows(versions, run_sql(BAR_VERSION_HISTORY_SQL, str(tmp_path)))
+    assert stored.call_args.args[0].where("date = '2024-01-02'").select("slice").distinct().count() > 4
