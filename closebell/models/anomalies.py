@@ -18,7 +18,7 @@ from closebell.operators.bars import prices
 from closebell.operators.series import add_up, by_date
 from closebell.workspace import materialize
 
-TRAITS = ("jump", "spike", "body", "upper_wick", "lower_wick", "volume_surprise")
+TRAITS = ("jump", "spike", "raw_spike", "body", "upper_wick", "lower_wick", "volume_surprise")
 # The range of daily moves that can count as usual, so that a ticker which rarely moves still has a scale.
 USUAL_MOVES = (0.002, 0.1)
 # Bars with any trait beyond this are left out of the training, so that errors do not shape the model.
@@ -36,6 +36,8 @@ def bar_traits(bars: DataFrame) -> DataFrame:
     - ``jump``: the move from the nearer of the two previous prices, so that the bar after a bad print
       is not blamed for coming back;
     - ``spike``: how far the price lies beyond both its neighbours;
+    - ``raw_spike``: the same for the close over the adjusted close, which a split moves for good and a
+      misscaled bar for one day. After the last bar, that ratio is taken to be 1;
     - ``body``: from open to close;
     - ``upper_wick`` and ``lower_wick``: how far high and low reach beyond the body.
 
@@ -45,15 +47,18 @@ def bar_traits(bars: DataFrame) -> DataFrame:
     series, ticker = by_date(), Window.partitionBy("ticker")
     level, before, earlier, after = map(F.col, ("level", "before", "earlier", "after"))
     idle = (F.col("volume") == 0) & (F.col("high") == F.col("low"))
-    logs = prices(bars, "open", "high", "low", "close", "volume").withColumns(
+    logs = prices(bars, "open", "high", "low", "close", "adjusted_close", "volume").withColumns(
         {name: F.log(name) for name in ("open", "high", "low", "close")}
         | {"level": F.log("px"), "volume": F.when(~is_true(idle), F.log1p("volume"))}
+        | {"factor": F.log("close") - F.log("adjusted_close")}
     )
     neighbours = logs.withColumns(
         {
             "before": F.lag(level).over(series),
             "earlier": F.lag(level, 2).over(series),
             "after": F.lead(level).over(series),
+            "factor_before": F.lag("factor").over(series),
+            "factor_after": F.lead("factor", default=0.0).over(series),
         }
     ).withColumns(
         {
@@ -66,6 +71,7 @@ def bar_traits(bars: DataFrame) -> DataFrame:
     moves = {
         "jump": level - F.when(F.abs(level - earlier) < F.abs(level - before), earlier).otherwise(before),
         "spike": level - middle_of(before, level, after),
+        "raw_spike": F.col("factor") - middle_of(*map(F.col, ("factor_before", "factor", "factor_after"))),
         "body": body,
         "upper_wick": F.col("high") - centre - F.abs(body) / 2,
         "lower_wick": centre - F.abs(body) / 2 - F.col("low"),

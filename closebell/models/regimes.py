@@ -1,9 +1,12 @@
-"""Calm and turbulent regimes of each exchange: a hidden Markov model with two states.
+"""Calm and turbulent regimes of each exchange: a hidden Markov model with two states, if the data has two.
 
 Spark first reduces an exchange to one row per date, the mean size of its tickers' moves. The model is
 fitted to that short series, one exchange per task.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,15 +22,27 @@ MAX_MOVE = 0.1
 FLOOR = 0.002
 # Imagined days on which each regime stayed and switched. They keep regimes from flickering on noise.
 PRIOR_TRANSITIONS = ((200.0, 1.0), (1.0, 200.0))
+# A second state costs a level and two switching rates.
+EXTRA_PARAMETERS = 3
+MIN_DAYS = 20
 MIN_SPREAD = 1e-4
 MAX_ITERATIONS = 100
 
 
+class Model(NamedTuple):
+    """The two ``levels`` of the log mean move, their shared ``variance`` and the switching rates."""
+
+    levels: np.ndarray
+    variance: float
+    transition: np.ndarray
+
+
 def market_regimes(bars: DataFrame) -> DataFrame:
     """Label every date on which an exchange has a return as ``calm`` or ``turbulent``.
 
-    ``probability_turbulent`` uses the whole history and decides the ``regime``. ``live_probability``
-    applies the same fitted model to the dates up to each one only, which is what judging signals needs.
+    ``probability_turbulent`` uses the whole history and decides the ``regime``. ``live_probability`` is
+    what could be known on the day: it uses a model fitted before the day's month, and no later date.
+    While one state explains a history as well as two do, it is all calm.
     """
     change = clip(F.col("daily_return"), MAX_MOVE)
     days = (
@@ -36,46 +51,74 @@ def market_regimes(bars: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("members"), F.avg(change).alias("mean_return"), F.avg(F.abs(change)).alias("mean_move"))
     )
     schema = schemas.struct(days.schema, probability_turbulent=schemas.DOUBLE, live_probability=schemas.DOUBLE)
-    fitted = days.groupBy("exchange").applyInPandas(_fit_exchange, schema)
+    fitted = days.groupBy("exchange").applyInPandas(_label_exchange, schema)
     return fitted.withColumn("regime", F.when(F.col("probability_turbulent") > 0.5, "turbulent").otherwise("calm"))
 
 
-def _fit_exchange(days: pd.DataFrame) -> pd.DataFrame:
-    """Fit two levels of the log mean move, their shared variance and the switching rates by Baum-Welch."""
+def _label_exchange(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("date")
     size = np.log(days["mean_move"].to_numpy() + FLOOR)[:, None]
-    if np.ptp(size) < MIN_SPREAD:
-        return days.assign(probability_turbulent=0.0, live_probability=0.0)
     # A date with few tickers, such as a stray bar on a holiday, counts as that much less evidence.
-    weight = np.minimum(days["members"].to_numpy() / days["members"].median(), 1.0)[:, None]
+    weight = (days["members"] / days["members"].expanding().median()).clip(upper=1).to_numpy()[:, None]
+    month_starts = np.unique(days["date"].to_numpy("datetime64[M]"), return_index=True)[1]
+
+    live, hindsight = np.zeros(len(days)), np.zeros(len(days))
+    for start, end in zip(month_starts, [*month_starts[1:], len(days)], strict=True):
+        if model := _fit(size[:start], weight[:start]):
+            live[start:end] = _filter(model, size[:end], weight[:end])[0][start:, model.levels.argmax()]
+    if model := _fit(size, weight):
+        hindsight = _smooth(_filter(model, size, weight)[0], model.transition)[0][:, model.levels.argmax()]
+    return days.assign(probability_turbulent=hindsight, live_probability=live)
+
 
-    levels, variance = size.mean() + size.std() * np.array([-1.0, 1.0]), size.var()
-    transitions = np.array(PRIOR_TRANSITIONS)
+def _fit(size: np.ndarray, weight: np.ndarray) -> Model | None:
+    """Two states by Baum-Welch, or None if a single one wins by the Bayesian information criterion."""
+    if len(size) < MIN_DAYS or np.ptp(size) < MIN_SPREAD:
+        return None
+    days, mean = weight.sum(), np.average(size, weights=weight)
+    single_variance = np.average((size - mean) ** 2, weights=weight)
+    model = Model(mean + single_variance**0.5 * np.array([-1.0, 1.0]), single_variance, _rates(np.zeros((2, 2))))
     for _ in range(MAX_ITERATIONS):
-        misfit = weight * (size - levels) ** 2 / (2 * variance)
-        evidence = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
-        live, smoothed, switches = _forward_backward(evidence, transitions / transitions.sum(axis=1, keepdims=True))
+        smoothed, switches = _smooth(_filter(model, size, weight)[0], model.transition)
         shares = smoothed * weight + np.finfo(float).tiny
-        previous, levels = levels, (shares * size).sum(axis=0) / shares.sum(axis=0)
+        levels = (shares * size).sum(axis=0) / shares.sum(axis=0)
         variance = max((shares * (size - levels) ** 2).sum() / shares.sum(), MIN_SPREAD**2)
-        transitions = switches + PRIOR_TRANSITIONS
-        if np.abs(levels - previous).max() < MIN_SPREAD:
+        previous, model = model, Model(levels, variance, _rates(switches))
+        if np.abs(levels - previous.levels).max() < MIN_SPREAD:
             break
-    turbulent = levels.argmax()
-    return days.assign(probability_turbulent=smoothed[:, turbulent], live_probability=live[:, turbulent])
+    gain = _filter(model, size, weight)[1] + days * (1 + math.log(single_variance)) / 2
+    return model if gain > EXTRA_PARAMETERS * math.log(len(size)) / 2 else None
 
 
-def _forward_backward(evidence: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """State probabilities given the days so far and given all days, and the expected transition counts."""
-    live = np.empty_like(evidence)
-    expected = np.full(2, 0.5)
-    for day, likelihood in enumerate(evidence):
-        joint = expected * likelihood
-        live[day] = joint / joint.sum()
-        expected = live[day] @ transition
+def _rates(switches: np.ndarray) -> np.ndarray:
+    counts = switches + PRIOR_TRANSITIONS
+    return counts / counts.sum(axis=1, keepdims=True)
 
-    smoothed, predicted = live.copy(), live @ transition
+
+def _filter(model: Model, size: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each day's state probabilities given the days so far, and the log-likelihood of all of them."""
+    misfit = weight * ((size - model.levels) ** 2 / model.variance + math.log(model.variance)) / 2
+    least = misfit.min(axis=1, keepdims=True)
+    (_, enter), (_, stay) = model.transition.tolist()
+    in_second, expected, likelihood = [], 0.5, -least.sum()
+    for first, second in np.exp(least - misfit).tolist():
+        total = (1 - expected) * first + expected * second
+        in_second.append(expected * second / total)
+        expected, likelihood = enter + (stay - enter) * in_second[-1], likelihood + math.log(total)
+    return _both_states(in_second), likelihood
+
+
+def _smooth(live: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's state probabilities given all days, and the expected counts of transitions."""
+    (_, enter), (_, stay) = transition.tolist()
+    in_second = live[:, 1].tolist()
     for day in reversed(range(len(live) - 1)):
-        smoothed[day] = live[day] * (transition @ (smoothed[day + 1] / predicted[day]))
-    switches = transition * (live[:-1].T @ (smoothed[1:] / predicted[:-1]))
-    return live, smoothed / smoothed.sum(axis=1, keepdims=True), switches
+        expected, then = enter + (stay - enter) * in_second[day], in_second[day + 1]
+        in_second[day] *= stay * then / expected + (1 - stay) * (1 - then) / (1 - expected)
+    smoothed = _both_states(in_second)
+    return smoothed, transition * (live[:-1].T @ (smoothed[1:] / (live[:-1] @ transition)))
+
+
+def _both_states(in_second: list[float]) -> np.ndarray:
+    second = np.clip(in_second, 0, 1)
+    return np.column_stack([1 - second, second])

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 WINDOW = 20
 RECENT_WINDOW = 5
-# The model treats larger daily moves and volatilities as this large.
+# In its inputs and while it learns, the model takes larger moves for bad prints and counts them as this large.
 MAX_MOVE = 0.1
 # Added before taking a logarithm, so that a price which stands still has one.
 FLOOR = 0.001
@@ -70,7 +70,7 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``forecast``, which is finite and not negative."""
     model = LinearRegressionModel.load(model_path)
     scored = model.transform(examples.withColumn("features", array_to_vector("inputs")))
-    forecast = F.greatest(F.least(F.exp("prediction") - FLOOR, F.lit(MAX_MOVE)), F.lit(0.0))
+    forecast = F.greatest(F.exp("prediction") - FLOOR, F.lit(0.0))
     return scored.select(*examples.columns, forecast.alias("forecast"))
 
 

@@ -113,6 +113,32 @@ def test_anomalies_are_the_planted_errors_that_break_no_rule(spark, tmp_path):
     assert scored.where("score >= 0").count() == len(rows)
 
 
+def test_raw_prices_ten_times_off_are_anomalies_and_a_split_is_not(spark, tmp_path):
+    rows = series("A", walk(np.random.default_rng(16).normal(0, 0.01, 300)))
+    for at, row in enumerate(rows):
+        raw = row["close"] * (10 if at < 150 else 1) * (10 if at in (60, 299) else 1)
+        row |= {"adjusted_close": row["close"]} | dict.fromkeys(("open", "high", "low", "close"), raw)
+    scored = anomalies.run_anomaly_scores(frame(spark, rows), f"{tmp_path}/model")
+    expected = [(str(rows[at]["date"]), "raw_spike") for at in (60, 299)]
+    assert tuples(scored.where("is_anomaly"), "date", "main_trait") == expected
+
+
+def test_constant_volatility_is_all_calm(spark):
+    random = np.random.default_rng(17)
+    rows = [
+        row for at in range(100) for row in series(f"T{at}", walk(random.normal(0, 0.015, 300)), exchange=f"X{at % 10}")
+    ]
+    labelled = regimes.market_regimes(frame(spark, rows)).toPandas()
+    assert set(labelled.regime) == {"calm"} and labelled.live_probability.max() == 0
+
+
+def test_later_bars_never_change_a_live_label(sample):
+    early = F.col("date") < day("2024-07-17")
+    then, now = regimes.market_regimes(sample.bars().where(early)), regimes.market_regimes(sample.bars()).where(early)
+    assert_same_rows(*(labels.select("exchange", "date", "live_probability") for labels in (then, now)))
+    assert then.where("live_probability > 0.5").count()
+
+
 def test_regimes_recover_planted_spells_per_exchange(spark):
     random = np.random.default_rng(15)
     turbulent = np.repeat([False, True, False, True], [100, 40, 130, 30])
