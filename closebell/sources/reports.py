@@ -23,6 +23,8 @@ CSV_OPTIONS = {
 }
 DATE_IN_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 DATED_LINES = schemas.struct(line_id=schemas.LONG, run_date=schemas.DATE, line=schemas.STRING)
+# Spark numbers the rows of each task within a range of this size.
+ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,9 @@ def dated_lines(report_lines: DataFrame, kind: ReportKind) -> DataFrame:
 
 
 def parse_report_lines(lines: DataFrame, kind: ReportKind) -> DataFrame:
-    """Typed rows from dated lines. Lines with the wrong number of fields are dropped; headers stay."""
+    """Typed rows from dated lines without quoting. Lines with the wrong number of fields are dropped; headers stay."""
     split = with_costly_column(lines, "fields", F.split("line", ","))
-    columns = [_from_text(F.get("fields", at), field) for at, field in enumerate(kind.schema.fields)]
-    return split.where(F.size("fields") == len(columns)).select("line_id", "run_date", *columns)
+    return _typed(split.where(F.size("fields") == len(kind.schema)), kind)
 
 
 def without_headers(rows: DataFrame) -> DataFrame:
@@ -133,12 +134,27 @@ class ReportArchive:
         return found
 
     def _read(self, names: Sequence[str]) -> DataFrame:
-        lines = no_rows(self.spark, DATED_LINES)
-        if names:
-            files = self.spark.read.text([f"{self.path}/{name}" for name in names], recursiveFileLookup=True)
-            run_date = F.regexp_extract("_metadata.file_path", rf".*[/=]{DATE_IN_NAME}[/_]", 1).cast("date")
-            lines = files.select(F.monotonically_increasing_id(), run_date, "value").toDF(*DATED_LINES.names)
-        return without_headers(parse_report_lines(lines, self.kind))
+        """Every field is read as text first. A record with the wrong number of them is dropped."""
+        fields = self.kind.schema.fields
+        if not names:
+            return no_rows(self.spark, T.StructType([*DATED_LINES[:2], *fields]))
+        texts = schemas.struct(**{field.name: schemas.STRING for field in fields})
+        reader = self.spark.read.schema(texts).options(**CSV_OPTIONS, multiLine=True, mode="DROPMALFORMED")
+        files = reader.csv([f"{self.path}/{name}" for name in names], recursiveFileLookup=True)
+        part = F.coalesce(F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).try_cast("long"), F.lit(0))
+        records = files.select(
+            (part * ROWS_PER_TASK + F.monotonically_increasing_id() % ROWS_PER_TASK).alias("line_id"),
+            F.regexp_extract("_metadata.file_path", rf".*[/=]{DATE_IN_NAME}[/_]", 1).cast("date").alias("run_date"),
+            *texts.names,
+        )
+        # Spark counts a record's fields only if all are read, which one array of them ensures.
+        whole = with_costly_column(records, "fields", F.array(*[F.coalesce(name, F.lit("")) for name in texts.names]))
+        return _typed(whole, self.kind)
+
+
+def _typed(records: DataFrame, kind: ReportKind) -> DataFrame:
+    columns = [_from_text(F.get("fields", at), field) for at, field in enumerate(kind.schema.fields)]
+    return records.select("line_id", "run_date", *columns)
 
 
 def _to_text(field: T.StructField) -> Column:

@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebell import schemas
+from closebell.operators.ranking import numbered
 from closebell.plans.reports import rebuild_signal_reports, run_health_report, run_signals_report
 from closebell.sources.files import Folder
 from closebell.sources.lake import Lake
@@ -134,3 +136,14 @@ def test_rebuilding_writes_a_report_for_every_date_without_looking_ahead(spark,
         ("2024-01-09", 2.0),
         ("2024-01-20", None),
     ]
+
+
+@pytest.mark.parametrize("kind", ["signal_reports", "health_reports", "ingest_reports"])
+def test_any_ticker_comes_back_unchanged_and_in_order(spark, lake, kind):
+    archive = getattr(lake, kind)
+    tickers = sorted(["OK.X", "A,B.X", 'Q"T.X', '"', "ticker", " PAD ", "#1", "BACK\\", "TWO\nLINES", "Z" * 99])
+    with settings(spark, AS_IF_LARGE):
+        report = numbered(frame(spark, [{"ticker": ticker} for ticker in tickers], archive.kind.schema), ["ticker"])
+        archive.publish(report.withColumn("run_date", F.lit(RUN_DATE)), [RUN_DATE])
+    Path(archive.path, f"2024-01-01{archive.kind.suffix}").write_text("ticker\nCUT,SHORT\n")
+    assert [ticker for _, ticker in tuples(archive.read(), "line_id", "ticker")] == tickers
