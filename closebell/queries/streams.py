@@ -20,24 +20,26 @@ from closebell.sources.tables import Tables
 from closebell.streaming.feed import FetchMonitor, FreshnessMonitor, OutageMonitor
 from closebell.streaming.indicators import FeatureStream, SignalBoard
 from closebell.streaming.ingest import start_ingest
+from closebell.streaming.ordering import stream_in_order
 from closebell.workspace import scratch_path
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _catch_up(start: Callable[[DataFrame], StreamingQuery], tables: Tables, name: str) -> None:
-    """Run a stateful job over the table ``name``.
+def _catch_up(start: Callable[[DataFrame], StreamingQuery], tables: Tables, name: str, by: str | None = None) -> None:
+    """Run a stateful job over the table ``name``, in the order of the column ``by`` if there is one.
 
     Spark never adapts the number of state partitions to the data. Unless the session sets it, there is
     one for every core or input split, whichever is more.
     """
     spark = tables.spark
+    rows = stream_in_order(tables.read(name), by) if by else tables.stream(name)
     unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
     if unset:
         splits = tables.read(name).rdd.getNumPartitions()
         spark.conf.set(SHUFFLE_PARTITIONS, max(splits, spark.sparkContext.defaultParallelism))
     try:
-        query = start(tables.stream(name))
+        query = start(rows)
     finally:
         if unset:
             spark.conf.unset(SHUFFLE_PARTITIONS)
@@ -48,7 +50,8 @@ def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bars that streaming the vendor responses adds to the lake."""
     tables = Tables(spark, sf_dir)
     lake = scratch_lake(spark).import_tables(bars=tables.bars())
-    start_ingest(tables.stream("payloads"), lake, tables.universe(), scratch_path(spark, "ingest")).awaitTermination()
+    responses = stream_in_order(tables.read("payloads"), "payload_id")
+    start_ingest(responses, lake, tables.universe(), scratch_path(spark, "ingest")).awaitTermination()
     return lake.bars.read().where(F.col("payload_id").isNotNull())
 
 
@@ -62,7 +65,7 @@ STREAM_INGEST_SQL = statement(f"""
 def stream_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of every bar that advanced its ticker's last date."""
     features = FeatureStream(spark, scratch_path(spark, "features"))
-    _catch_up(features.start, Tables(spark, sf_dir), "bars")
+    _catch_up(features.start, Tables(spark, sf_dir), "bars", by="bar_id")
     return features.read()
 
 

@@ -1,7 +1,9 @@
 """Folder-level operations on any file system that Spark can reach."""
 
+import re
+import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from posixpath import dirname
 
@@ -24,6 +26,10 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with which a task can open it through Arrow's file systems."""
+        return re.sub("^s3[an]:", "s3:", self._files.makeQualified(self._at()).toUri().toASCIIString())
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -49,6 +55,11 @@ class Folder:
     def is_complete(self, name: str) -> bool:
         return self.exists(f"{name}/{COMPLETE}")
 
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files modification times that ascend by the second and end now."""
+        for second, name in enumerate(names, int(time.time()) - len(names)):
+            self._files.setTimes(self._at(name), second * 1000, -1)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         self._files.mkdirs(self._at(dirname(target)))

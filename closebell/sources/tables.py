@@ -10,6 +10,7 @@ from closebell.operators.frames import conform
 from closebell.sources.manifests import parse_manifests
 from closebell.sources.payloads import landed_bars, parse_payloads
 from closebell.sources.universe import listed_tickers
+from closebell.streaming.runner import file_stream
 
 TABLE_SCHEMAS = {
     "bars": schemas.LOADED_BARS,
@@ -34,9 +35,9 @@ class Tables:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a file stream."""
+        """A table as a file stream, in no particular order."""
         # A stream refuses the path of a single file but accepts a pattern that matches it.
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return file_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
 
     def bars(self) -> DataFrame:
         """The first loaded bar of each ticker and date."""

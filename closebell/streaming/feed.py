@@ -1,9 +1,8 @@
 """Watching the vendor feed: freshness per ticker, hourly figures and outages.
 
 Each monitor is a streaming aggregation whose changed rows are upserted into a table. Responses may
-come in any order and any number of times. By default none is ever too late, so the id of every
-response stays in the state store. Passing ``lateness``, such as ``"30 days"``, bounds that state, and
-responses which land later than that are then ignored.
+come in any order and any number of times. None is ever too late, so the id of every response stays in the
+state store, which is on disk.
 """
 
 import datetime as dt
@@ -34,11 +33,9 @@ FAILURE_SLOTS = schemas.struct(
 )
 
 
-def _once_each(payloads: DataFrame, lateness: str | None, *figures: Column | str) -> DataFrame:
+def _once_each(payloads: DataFrame, *figures: Column | str) -> DataFrame:
     """``fetched_at`` and ``figures`` of each distinct response. The bodies are never shuffled."""
     rows = fold_repeats(payloads.select("payload_id", "fetched_at", *figures), ["payload_id"], "payload_id")
-    if lateness:
-        rows = rows.withWatermark("fetched_at", lateness)
     return rows.dropDuplicates(["payload_id", "fetched_at"])
 
 
@@ -57,12 +54,11 @@ class FreshnessMonitor:
     def _table(self) -> RevisedTable:
         return RevisedTable(self.spark, f"{self.path}/table", FRESHNESS, ["ticker"])
 
-    def start(self, payloads: DataFrame, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+    def start(self, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
         dates = F.transform(payload_elements(), lambda element: parse_date(field_text(element, "date")))
         fetch_day = utc_day(F.col("fetched_at"))
         responses = _once_each(
             payloads.withColumn("dates", dates),
-            lateness,
             "ticker",
             F.col("dates").isNotNull().alias("is_array"),
             F.array_max(F.filter("dates", lambda date: date < fetch_day)).alias("last_full_day"),
@@ -91,9 +87,9 @@ class FetchMonitor:
     def _table(self) -> RevisedTable:
         return RevisedTable(self.spark, f"{self.path}/table", FETCH_HOURS, ["exchange", "window_start"])
 
-    def start(self, payloads: DataFrame, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+    def start(self, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
         size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("size")
-        responses = _once_each(payloads, lateness, "exchange", "http_status", "attempt", size)
+        responses = _once_each(payloads, "exchange", "http_status", "attempt", size)
         hours = responses.groupBy("exchange", F.window("fetched_at", "1 hour")).agg(
             F.count("*").alias("responses"),
             F.count_if(succeeded()).alias("succeeded"),
@@ -127,9 +123,9 @@ class OutageMonitor:
     def _table(self) -> RevisedTable:
         return RevisedTable(self.spark, f"{self.path}/table", FAILURE_SLOTS, ["ticker", "slot"])
 
-    def start(self, payloads: DataFrame, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+    def start(self, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
         ends_request = (~_throttled() | (F.col("attempt") >= MAX_ATTEMPTS)).alias("ends_request")
-        failures = _once_each(payloads.where(~succeeded()), lateness, "ticker", ends_request)
+        failures = _once_each(payloads.where(~succeeded()), "ticker", ends_request)
         slots = failures.groupBy("ticker", F.window("fetched_at", f"{self.gap_hours} hours")).agg(
             F.min("fetched_at").alias("first_failure"),
             F.max("fetched_at").alias("last_failure"),

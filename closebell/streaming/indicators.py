@@ -20,7 +20,7 @@ from closebell.operators.frames import no_rows
 from closebell.operators.recurrences import exponential_mean
 from closebell.sources.files import Folder
 from closebell.sources.revisions import RevisedTable
-from closebell.streaming.runner import fold_repeats, start, start_upserts
+from closebell.streaming.runner import fold_repeats_across_tasks, start, start_upserts
 
 # A row's window indicators depend on this many prices: the slow average, one row earlier.
 RECENT_ROWS = indicators.SLOW_SMA + 1
@@ -32,8 +32,9 @@ BOARD = schemas.struct(**{name: schemas.FEATURES[name].dataType for name in sche
 class FeatureStream:
     """An append-only table with the features of every bar that advances its ticker's last date.
 
-    Bars must arrive in ``bar_id`` order. Repeats and late bars are dropped by a mark per ticker, since
-    Spark's single watermark would also drop a lagging ticker's catch-up. The means never start afresh.
+    Batches must come in ``bar_id`` order, and the job fails on a bar that a later load of its ticker has
+    overtaken. Repeats and late bars are dropped by a mark per ticker, since Spark's single watermark would
+    also drop a lagging ticker's catch-up. The means never start afresh.
     """
 
     spark: SparkSession
@@ -43,7 +44,7 @@ class FeatureStream:
         rows = _by_ticker(loaded_bars, "exchange").applyInPandasWithState(
             _extend_features,
             _with_day_number(schemas.FEATURES),
-            "last_day int, recent array<double>, means array<double>, gaps array<int>",
+            "last_day int, last_id long, recent array<double>, means array<double>, gaps array<int>",
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -96,7 +97,7 @@ def _with_day_number(schema: T.StructType) -> T.StructType:
 
 def _by_ticker(loaded_bars: DataFrame, *extra: str) -> GroupedData:
     rows = prices(loaded_bars, "bar_id").select("ticker", F.unix_date("date").alias("date"), "bar_id", "px", *extra)
-    return fold_repeats(rows, schemas.SERIES_KEY, "bar_id").groupBy("ticker")
+    return fold_repeats_across_tasks(rows, schemas.SERIES_KEY, "bar_id").groupBy("ticker")
 
 
 def _first_loads(chunks: Iterable[pd.DataFrame], held: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -115,8 +116,11 @@ def _columns(date: Iterable = (), bar_id: Iterable = (), px: Iterable = ()) -> d
 
 def _extend_features(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the features of one ticker's accepted bars and remember what the next ones depend on."""
-    last_day, recent, means, gaps = state.getOption or (np.iinfo(np.int32).min, [], repeat(np.nan), repeat(0))
+    fresh = (np.iinfo(np.int32).min, np.iinfo(np.int64).min, [], repeat(np.nan), repeat(0))
+    last_day, last_id, recent, means, gaps = state.getOption or fresh
     loads = _first_loads(chunks, _columns() | {"exchange": np.array([], object)})
+    if loads["bar_id"].min() < last_id:
+        raise ValueError(f"the stream is out of order: bar {loads['bar_id'].min()} of {key[0]} came after {last_id}")
     # In date order, a bar advanced the mark if it was loaded before every later-dated one.
     first_from_here = np.minimum.accumulate(loads["bar_id"][::-1])[::-1]
     accepted = (loads["bar_id"] == first_from_here) & (loads["date"] > last_day)
@@ -139,7 +143,8 @@ def _extend_features(key: tuple[str], chunks: Iterator[pd.DataFrame], state: Gro
 
     recursive = indicators.exponential_features(resume, rows["px"])
     rows |= dict(zip(indicators.EXPONENTIAL_COLUMNS, recursive, strict=True))
-    state.update((int(rows["date"][-1]), history[-RECENT_ROWS:].tolist(), new_means, new_gaps))
+    mark = int(loads["date"][-1]), int(loads["bar_id"][-1])
+    state.update((*mark, history[-RECENT_ROWS:].tolist(), new_means, new_gaps))
     yield pd.DataFrame({"ticker": key[0], **rows})
 
 

@@ -10,6 +10,7 @@ from closebell.operators.bars import listed_only
 from closebell.operators.ingest import first_landed
 from closebell.sources.lake import Lake
 from closebell.sources.payloads import landed_bars, parse_payloads, payload_rejects
+from closebell.streaming.ordering import IdLog
 from closebell.streaming.runner import start
 from closebell.workspace import materialize, run_together
 
@@ -17,22 +18,27 @@ from closebell.workspace import materialize, run_together
 def start_ingest(
     payloads: DataFrame, lake: Lake, universe: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Insert each listed ticker's bars exactly once, from a stream of responses in landing order."""
+    """Insert each listed ticker's bars exactly once, from a stream of responses in landing order.
+
+    The job fails on a new, non-empty response whose ``payload_id`` is lower than one of an earlier batch.
+    """
+    seen = IdLog(lake.spark, f"{checkpoint}/payload_ids")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_responses(batch, lake, universe, run=f"batch-{batch_id}")
+        parsed = materialize(parse_payloads(batch, today=utc_day(F.col("fetched_at"))))
+        seen.admit(parsed.select("payload_id").distinct(), batch_id)
+        load_responses(parsed, lake, universe, run=f"batch-{batch_id}")
 
     return start(payloads.writeStream.foreachBatch(load), checkpoint, every)
 
 
-def load_responses(payloads: DataFrame, lake: Lake, universe: DataFrame, run: str) -> None:
-    """Store the new bars of one batch of responses, and quarantine its rejects under ``run``.
+def load_responses(parsed: DataFrame, lake: Lake, universe: DataFrame, run: str) -> None:
+    """Store the new bars of one batch of parsed responses, and quarantine its rejects under ``run``.
 
     A bar counts if its day was over when it was fetched. The lake itself is the record of what has been
     seen, so the stream holds no state, no bar is too late, and a replayed batch adds nothing.
     """
     fetch_day = utc_day(F.col("fetched_at"))
-    parsed = materialize(parse_payloads(payloads, today=fetch_day))
 
     def store() -> None:
         finished = first_landed(landed_bars(parsed).where(F.col("date") < fetch_day))

@@ -11,14 +11,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebell.sources.revisions import RevisedTable
 
+# A backlog is worked off in batches of this size, so that a failure repeats only one of them.
+BYTES_PER_BATCH = 64 * 2**30
 # How many Arrow batches a task holds at a time to find repeats among them.
 BATCHES_PER_FOLD = 50
 
+# State grows with the tickers or the responses, so it is kept off the heap and saved as changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, in the order in which they landed."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+def file_stream(
+    spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that land in a folder, oldest first. A batch takes one file at least, however old."""
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def fold_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -38,8 +50,21 @@ def fold_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.mapInArrow(fold, rows.schema)
 
 
+def fold_repeats_across_tasks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Fold repeats in each task, and again after a shuffle by key, which spreads a busy ticker over its dates."""
+    gathered = fold_repeats(rows, keys, order).repartition(*keys)
+    return fold_repeats(gathered, keys, order)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start ``writer``, for the input that is there now or at the interval ``every``."""
+    """Start ``writer``, for the input that is there now or at the interval ``every``.
+
+    State goes to RocksDB, unless the session has chosen otherwise.
+    """
+    settings = SparkSession.active().conf
+    for name, value in STATE_SETTINGS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", checkpoint).start()
 

@@ -16,9 +16,10 @@ from closebell.sources.revisions import RevisedTable
 from closebell.streaming import ingest
 from closebell.streaming.feed import FetchMonitor, FreshnessMonitor, OutageMonitor
 from closebell.streaming.indicators import RECENT_ROWS, FeatureStream, SignalBoard
-from closebell.streaming.runner import file_stream, fold_repeats
+from closebell.streaming.ordering import stream_in_order
+from closebell.streaming.runner import file_stream, fold_repeats, fold_repeats_across_tasks
 from tests.awkward import awkward_tables
-from tests.builders import loaded, response, series, tuples, write_table
+from tests.builders import AS_IF_LARGE, loaded, response, series, settings, tuples, universe_of, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stop_after
 
@@ -36,7 +37,7 @@ class Landing:
             moment = next(self.clock)
             write_table(self.folder / f"{moment}.parquet", rows, self.schema)
             os.utime(self.folder / f"{moment}.parquet", (moment, moment))
-        return file_stream(self.spark, str(self.folder), self.schema, files_per_batch=1)
+        return file_stream(self.spark, str(self.folder), self.schema, bytes_per_batch=1)
 
 
 def thirds(rows):
@@ -81,15 +82,6 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path):
     assert tuples(monitor.read(), "failures") == [(3,)]
 
 
-def test_a_lateness_limit_frees_state_and_keeps_finished_hours(spark, tmp_path):
-    responses = [[response(at, "A", "[]", fetched_at=dt.datetime(2025, at, 1, tzinfo=dt.UTC))] for at in (1, 2, 3)]
-    landing, monitor = Landing(spark, tmp_path, schemas.PAYLOADS), FetchMonitor(spark, str(tmp_path / "live"))
-    query = monitor.start(landing.land(*responses), lateness="7 days")
-    query.awaitTermination()
-    assert tuples(monitor.read(), "responses") == [(1,)] * 3
-    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
-
-
 def test_features_continue_across_batches_and_restarts(spark, tmp_path, awkward):
     first, second, third = thirds(TABLES["bars"])
     landing, features = Landing(spark, tmp_path, schemas.LOADED_BARS), FeatureStream(spark, str(tmp_path / "live"))
@@ -131,3 +123,29 @@ def test_ingest_stores_each_bar_once_despite_a_replayed_batch(spark, tmp_path, l
 def test_folding_leaves_one_row_per_key_and_task(spark):
     rows = spark.range(100_000, 0, -1, numPartitions=2).selectExpr("id", "id % 2 AS key")
     assert tuples(fold_repeats(rows, ["key"], "id"), "id") == [(1,), (2,), (50_001,), (50_002,)]
+    assert tuples(fold_repeats_across_tasks(rows, ["key"], "id"), "id") == [(1,), (2,)]
+
+
+def test_unordered_files_give_the_same_features_in_many_batches(spark, tmp_path, awkward):
+    landing, features = Landing(spark, tmp_path, schemas.LOADED_BARS), FeatureStream(spark, str(tmp_path / "live"))
+    landing.land(*thirds(random.Random(9).sample(TABLES["bars"], len(TABLES["bars"]))))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 3}):
+        query = features.start(stream_in_order(spark.read.parquet(str(landing.folder)), "bar_id", bytes_per_batch=1))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert_same_rows(features.read(), run_sql(streams.STREAM_FEATURES_SQL, awkward.folder))
+
+
+def test_features_fail_on_a_bar_that_a_later_load_has_overtaken(spark, tmp_path):
+    first, second = loaded(series("A", [1.0, 2.0]))
+    landing, features = Landing(spark, tmp_path, schemas.LOADED_BARS), FeatureStream(spark, str(tmp_path / "live"))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        features.start(landing.land([second], [first])).awaitTermination()
+
+
+def test_ingest_accepts_a_redelivery_but_fails_on_an_overtaken_response(spark, tmp_path, lake):
+    first, second, third = (response(at, "A", {"2025-03-03": float(at)}) for at in (1, 2, 3))
+    responses = Landing(spark, tmp_path, schemas.PAYLOADS).land([first, third], [first], [second])
+    with pytest.raises(StreamingQueryException, match="out of order: 2 came after 3"):
+        ingest.start_ingest(responses, lake, universe_of(spark, "A"), f"{tmp_path}/checkpoint").awaitTermination()
