@@ -25,6 +25,8 @@ COMMANDS = (
     commands.refresh_features,
     commands.rebuild_signals,
     commands.repair_manifests,
+    commands.export_manifests,
+    commands.retire,
     commands.compact,
     commands.upgrade_features,
     commands.validate_bars,
@@ -38,6 +40,7 @@ COMMANDS = (
 
 OPTIONS = {
     "root": {"help": "root folder of the lake"},
+    "archive": {"help": "root folder of the archive lake"},
     "universe": {"help": "text file with one ticker per line"},
     "run_date": {"help": "date of the run, as YYYY-MM-DD", "type": dt.date.fromisoformat},
     "since": {"help": "first date, as YYYY-MM-DD", "type": dt.date.fromisoformat},

@@ -12,9 +12,11 @@ from closebell.plans import ingest as ingest_jobs
 from closebell.plans import maintenance, reports
 from closebell.plans.analyses import ANALYSES, AnalysisInputs
 from closebell.plans.nightly import run_night
+from closebell.plans.retirement import retire_tickers
 from closebell.queries.catalog import all_queries
 from closebell.sources.lake import Lake
 from closebell.sources.lake_table import BY_TICKER, BY_YEAR, LakeTable
+from closebell.sources.reports import CSV_OPTIONS
 from closebell.sources.tables import Tables
 from closebell.sources.universe import read_universe
 from closebell.sources.untyped_files import read_untyped_files
@@ -34,25 +36,23 @@ LIVE_TABLES = {
 
 def nightly(spark: SparkSession, root: str, universe: str, run_date: dt.date) -> None:
     """Run ingest, features, signals and health, in that order."""
-    lake = Lake.open(spark, root)
-    night = run_night(lake, read_universe(spark, universe), run_date)
-    _summary("ingest", reports.report_ingest(lake, night.ingest, run_date))
-    _summary("features", night.feature_totals.first().asDict())
+    night = run_night(Lake.open(spark, root), read_universe(spark, universe), run_date)
+    _summary("ingest", night.ingest.totals)
+    _summary("features", night.feature_totals)
     _preview("signals", night.signals)
     _preview("health", night.health)
 
 
 def ingest(spark: SparkSession, root: str, universe: str, run_date: dt.date) -> None:
     """Bring bars and manifests up to yesterday from the landed vendor responses."""
-    lake = Lake.open(spark, root)
-    run = ingest_jobs.run_ingest(lake, read_universe(spark, universe), run_date)
-    _summary("ingest", reports.report_ingest(lake, run, run_date))
+    run = ingest_jobs.run_ingest(Lake.open(spark, root), read_universe(spark, universe), run_date)
+    _summary("ingest", run.totals)
 
 
 def features(spark: SparkSession, root: str, universe: str, run_date: dt.date) -> None:
     """Add the run year's missing indicator rows."""
     totals = feature_jobs.run_features(Lake.open(spark, root), read_universe(spark, universe), run_date)
-    _summary("features", totals.first().asDict())
+    _summary("features", totals)
 
 
 def signals(spark: SparkSession, root: str, universe: str, run_date: dt.date) -> None:
@@ -73,7 +73,7 @@ def latest_report(spark: SparkSession, root: str, out: str | None = None) -> Non
     if out is None:
         rows.show(reports.SIGNALS_PREVIEW_ROWS, truncate=False)
     else:
-        rows.write.csv(out, header=True)
+        rows.write.options(**CSV_OPTIONS).csv(out)
 
 
 def backfill_history(spark: SparkSession, root: str, run_date: dt.date) -> None:
@@ -116,6 +116,17 @@ def repair_manifests(spark: SparkSession, root: str, run_date: dt.date) -> None:
     _tally("repaired", maintenance.repair_manifests(Lake.open(spark, root), run_date), "issue")
 
 
+def export_manifests(spark: SparkSession, root: str) -> None:
+    """Write the cursors that jobs have moved to their per-ticker JSON files."""
+    _summary("export", {"manifests": Lake.open(spark, root).manifests.export_files().count()})
+
+
+def retire(spark: SparkSession, root: str, archive: str, universe: str) -> None:
+    """Move the bars, features and manifests of unlisted tickers to an archive lake."""
+    places = retire_tickers(Lake.open(spark, root), Lake.open(spark, archive), read_universe(spark, universe))
+    _tally("retired", places, "retired")
+
+
 def compact(spark: SparkSession, root: str, out: str, by_ticker: bool = False, untyped: bool = False) -> None:
     """Copy the bars to a new lake, without repeated dates and in few ordered files."""
     target = Lake(spark, out, BY_TICKER if by_ticker else BY_YEAR)
@@ -153,7 +164,7 @@ def stream_ingest(spark: SparkSession, root: str, universe: str, every: str | No
     """Load vendor responses into the lake as they land."""
     lake = Lake.open(spark, root)
     payloads = file_stream(spark, lake.landing_path, schemas.PAYLOADS)
-    checkpoint = f"{lake.root}/meta/checkpoints/ingest"
+    checkpoint = f"{lake.checkpoints_path}/ingest"
     start_ingest(payloads, lake, read_universe(spark, universe), checkpoint, every).awaitTermination()
 
 

@@ -1,8 +1,9 @@
 """Reading a text as JSON only if all of it is one valid value.
 
 On their own, Spark's parsers ignore whatever follows the first value, and ``from_json`` also keeps the
-fields before a truncation and promotes an object to an array. Inside an envelope they do none of these:
-its closing field is only reached after a complete and valid text.
+fields before a truncation and promotes an object to an array. So the text is parsed as the first element of
+an array whose second is a seal, the text's own hash. No text can supply that itself, and so the seal is
+found in its place only after exactly one complete and valid value.
 """
 
 from collections.abc import Callable
@@ -11,20 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebell import schemas
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-
-def parse_json(text: Column, kind: T.DataType) -> Column:
-    """The value of type ``kind`` that ``text`` holds, else null."""
-
-    def unwrap(found: Column) -> Column:
-        whole = (found["length"] == F.octet_length(text)) & (F.size(found["values"]) == 1)
-        return F.when(whole, found["values"][0])
-
-    schema = schemas.struct(values=T.ArrayType(kind), length=schemas.INT)
-    return _bind(F.from_json(_envelope(text), schema, JSON_OPTIONS), unwrap)
+def parse_json_object(text: Column, fields: T.StructType) -> Column:
+    """The ``fields`` of the object that ``text`` holds, else null."""
+    return F.when(text.rlike(r"\A\s*\{") & _is_one_value(text), F.from_json(text, fields, JSON_OPTIONS))
 
 
 def parse_json_array(text: Column, fields: T.StructType) -> Column:
@@ -34,21 +28,36 @@ def parse_json_array(text: Column, fields: T.StructType) -> Column:
     """
 
     def unwrap(found: Column) -> Column:
-        closed = F.try_variant_get(found, "$.length", "int") == F.octet_length(text)
-        alone = F.try_variant_get(found, "$.values[1]", "variant").isNull()
-        return F.when(closed & alone, F.try_variant_get(found, "$.values[0]", "array<variant>"))
+        sealed = F.try_variant_get(found, "$[1]", "string") == _seal(text)
+        return F.when(sealed, F.try_variant_get(found, "$[0]", "array<variant>"))
+
+    def as_variant(element: Column, blanked: Column) -> Column:
+        declared = F.when(blanked.startswith("{"), F.to_variant_object(F.from_json(element, fields, JSON_OPTIONS)))
+        return F.coalesce(F.when(blanked != "", F.try_parse_json(element)), declared, element.cast("variant"))
+
+    # The variant parser is much the quicker one, but it refuses a repeated key. The other gives every element
+    # as text, so a copy in which all strings are blank tells which elements were strings.
+    readings = [text, F.regexp_replace(text, STRING_LITERAL, '""')]
+    elements = F.zip_with(*[F.from_json(reading, "array<string>", JSON_OPTIONS) for reading in readings], as_variant)
+    quick = _bind(F.try_parse_json(_envelope(text)), unwrap)
+    return F.when(text.rlike(r"\A\s*\["), F.coalesce(quick, F.when(_is_one_value(text), elements)))
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string, else null."""
+    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+
+
+def _is_one_value(text: Column) -> Column:
+    return F.get(F.from_json(_envelope(text), "array<string>", JSON_OPTIONS), 1) == _seal(text)
 
-    def as_variant(element: Column) -> Column:
-        declared = F.to_variant_object(F.from_json(element, fields, JSON_OPTIONS))
-        return F.coalesce(F.try_parse_json(element), declared)
 
-    # The variant parser is much the quicker one, but it refuses a bare NaN and a repeated key.
-    tolerant = F.transform(parse_json(text, T.ArrayType(schemas.STRING)), as_variant)
-    return F.when(text.rlike(r"\A\s*\["), F.coalesce(_bind(F.try_parse_json(_envelope(text)), unwrap), tolerant))
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"length":'), F.octet_length(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,7 @@
 """Jobs that write the feature lake."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,22 @@ from closebell.operators.ingest import history_years
 from closebell.sources.lake import Lake
 from closebell.workspace import materialize
 
+log = logging.getLogger(__name__)
 
-def run_features(lake: Lake, universe: DataFrame, run_date: dt.date, bars: DataFrame | None = None) -> DataFrame:
+
+def run_features(lake: Lake, universe: DataFrame, run_date: dt.date, bars: DataFrame | None = None) -> dict[str, int]:
     """Add the run year's missing feature rows of all listed tickers. Stored rows always win.
 
     ``bars`` defaults to the lake's own, of which only the run year and the year before are read.
-    Returns the closing figures as one row: ``tickers`` processed and their ``feature_rows`` in the year.
+    Logs and returns the closing figures: ``tickers`` processed and their ``feature_rows`` in the year.
     """
     year = run_date.year
     bars = lake.bars.read_series(history_years(run_date)) if bars is None else bars
     fresh = features_of_years(bars, [year], universe)
     lake.features.insert_missing(fresh.withColumn("written_on", F.lit(run_date)), [year])
-    return feature_totals(universe, lake.features.read([year]), run_date)
+    totals = feature_totals(universe, lake.features.read([year]), run_date).first().asDict()
+    log.info("features of %s: %s", run_date, totals)
+    return totals
 
 
 def catch_up_features(

@@ -1,98 +1,113 @@
 """Jobs that bring vendor responses into the bar lake."""
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.operators import ingest
 from closebell.operators.corrections import corrections
+from closebell.sources.files import Folder
 from closebell.sources.lake import Lake
 from closebell.sources.lake_table import years_of
 from closebell.sources.manifests import manifest_rejects
 from closebell.sources.payloads import landed_bars, parse_payloads, payload_rejects
+from closebell.streaming.runner import file_stream, start
 from closebell.workspace import materialize, run_together
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestRun:
-    """The plan and the batch of one ingest. Both stay as they were, whatever the lake does next."""
-
-    plan: DataFrame
-    batch: DataFrame
+    """What happened to each listed ticker, and the closing ``tickers``, ``updated``, ``skipped`` and ``rows_added``."""
 
-    def outcomes(self) -> DataFrame:
-        """What happened to each listed ticker."""
-        return ingest.ingest_outcomes(self.plan, self.batch)
-
-    def totals(self) -> dict[str, int]:
-        """The closing figures: ``tickers``, ``updated``, ``skipped`` and ``rows_added``."""
-        return ingest.ingest_totals(self.outcomes()).first().asDict()
+    outcomes: DataFrame
+    totals: dict[str, int]
 
 
 def run_ingest(lake: Lake, universe: DataFrame, run_date: dt.date, payloads: DataFrame | None = None) -> IngestRun:
-    """Bring every listed ticker from its cursor up to the day before ``run_date``.
+    """Bring every listed ticker from its cursor up to the day before ``run_date``, and report the outcomes.
 
-    ``payloads`` defaults to the lake's landing folder. Cursors advance only after their bars are
-    stored, so a run that stops at any point is completed by running it again.
+    ``payloads`` is what ``parse_landing`` takes. Cursors advance only after their bars are stored, so a
+    run that stops at any point is completed by running it again.
     """
-    run = store_new_bars(lake, universe, run_date, payloads)
-    advance_cursors(lake, run.batch, run_date)
-    return run
+    plan, batch = plan_batch(lake, universe, run_date, payloads)
+    # The stored dates and the batch's make the same set before and after the insert.
+    stored = lake.bars.read(ingest.history_years(run_date))
+    _, manifests, outcomes = run_together(
+        lake.spark,
+        lambda: lake.bars.insert_missing(batch),
+        lambda: materialize(ingest.refreshed_manifests(stored, batch, run_date)),
+        lambda: materialize(ingest.ingest_outcomes(plan, batch).orderBy("ticker")),
+    )
+    report = outcomes.withColumns({"run_date": F.lit(run_date), "row_no": F.monotonically_increasing_id()})
+    _, _, totals = run_together(
+        lake.spark,
+        lambda: lake.manifests.replace(manifests),
+        lambda: lake.ingest_reports.publish(report, [run_date]),
+        lambda: ingest.ingest_totals(outcomes).first().asDict(),
+    )
+    log.info("ingest of %s: %s", run_date, totals)
+    return IngestRun(outcomes, totals)
 
 
-def store_new_bars(
+def plan_batch(
     lake: Lake, universe: DataFrame, run_date: dt.date, payloads: DataFrame | None = None
-) -> IngestRun:
-    """The first half of an ingest: quarantine what is unusable and insert the batch. Stored bars win."""
+) -> tuple[DataFrame, DataFrame]:
+    """The fetch plan and the landed bars that it asks for. Only dates from the oldest cursor on are read."""
     manifests = lake.manifests.read()
-    plan, parsed = run_together(
+
+    def make_plan() -> tuple[DataFrame, dt.date | None]:
+        plan = materialize(ingest.fetch_plan(universe, manifests, run_date))
+        return plan, plan.where(~F.col("up_to_date")).agg(F.min("start_date")).first()[0]
+
+    (plan, since), _, _ = run_together(
         lake.spark,
-        lambda: materialize(ingest.fetch_plan(universe, manifests, run_date)),
-        lambda: _parse_once(lake, payloads, run_date),
+        make_plan,
+        lambda: parse_landing(lake, run_date, payloads),
+        lambda: lake.rejected_manifests.add(manifest_rejects(manifests), run=str(run_date)),
     )
+    batch = ingest.ingest_batch(lake.landed_bars.read(since or run_date), plan)
+    return plan, materialize(batch.select(*schemas.LAKE_BARS.names))
 
-    def store() -> DataFrame:
-        batch = materialize(ingest.ingest_batch(landed_bars(parsed), plan).select(*schemas.LAKE_BARS.names))
-        lake.bars.insert_missing(batch)
-        return batch
 
-    def quarantine() -> None:
-        lake.rejected_manifests.add(manifest_rejects(manifests), run=str(run_date))
-        lake.rejected_payloads.add(payload_rejects(parsed), run=str(run_date))
+def parse_landing(lake: Lake, run_date: dt.date, payloads: DataFrame | None = None) -> None:
+    """Add the bars of new responses to the lake's landed bars, and quarantine what is unusable, each once.
 
-    stored_batch, _ = run_together(lake.spark, store, quarantine)
-    return IngestRun(plan, stored_batch)
+    The responses are ``payloads`` and the files of the landing folder that no earlier call has finished.
+    """
 
+    def absorb(responses: DataFrame, _batch_id: int = 0) -> None:
+        parsed = materialize(parse_payloads(responses, run_date))
+        run_together(
+            lake.spark,
+            lambda: lake.landed_bars.add(landed_bars(parsed)),
+            lambda: lake.rejected_payloads.add_new(payload_rejects(parsed), run=str(run_date)),
+        )
 
-def advance_cursors(lake: Lake, batch: DataFrame, run_date: dt.date) -> None:
-    """The second half of an ingest: replace the manifests of the tickers in a stored ``batch``."""
-    stored = lake.bars.read(ingest.history_years(run_date))
-    lake.manifests.replace(ingest.refreshed_manifests(stored, batch, run_date))
+    if payloads is not None:
+        absorb(payloads)
+    if Folder(lake.spark, lake.landing_path).exists():
+        new_files = file_stream(lake.spark, lake.landing_path, schemas.PAYLOADS).writeStream.foreachBatch(absorb)
+        start(new_files, f"{lake.checkpoints_path}/landing", every=None).awaitTermination()
 
 
 def backfill_history(lake: Lake, run_date: dt.date, payloads: DataFrame | None = None) -> DataFrame:
     """Insert every landed bar that the lake lacks, also behind the cursors, and return those bars."""
-    missing = materialize(ingest.backfill_bars(lake.bars.read(), _screened(lake, payloads, run_date), run_date))
+    parse_landing(lake, run_date, payloads)
+    missing = materialize(ingest.backfill_bars(lake.bars.read(), lake.landed_bars.read(), run_date))
     lake.bars.append(missing)
     return missing
 
 
 def apply_corrections(lake: Lake, run_date: dt.date, payloads: DataFrame | None = None) -> DataFrame:
     """Overwrite stored bars with the vendor's latest figures, and return the bars that were written."""
-    landed = _screened(lake, payloads, run_date)
+    parse_landing(lake, run_date, payloads)
+    landed = lake.landed_bars.read()
     changes = materialize(corrections(lake.bars.read_series(years_of(landed)), landed, run_date))
     lake.bars.upsert(changes)
     return changes
-
-
-def _parse_once(lake: Lake, payloads: DataFrame | None, run_date: dt.date) -> DataFrame:
-    return materialize(parse_payloads(lake.landed_payloads() if payloads is None else payloads, run_date))
-
-
-def _screened(lake: Lake, payloads: DataFrame | None, run_date: dt.date) -> DataFrame:
-    """Quarantine the unusable parts of the responses and return the landed bars."""
-    parsed = _parse_once(lake, payloads, run_date)
-    lake.rejected_payloads.add(payload_rejects(parsed), run=str(run_date))
-    return landed_bars(parsed)

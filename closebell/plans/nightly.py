@@ -17,7 +17,7 @@ class Night:
     """What one night produced."""
 
     ingest: IngestRun
-    feature_totals: DataFrame
+    feature_totals: dict[str, int]
     signals: Report
     health: Report
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from closebell.operators import reports
 from closebell.operators.ingest import history_years
 from closebell.operators.ranking import numbered
-from closebell.plans.ingest import IngestRun
 from closebell.sources.lake import Lake
 from closebell.sources.manifests import manifest_rejects
 from closebell.sources.reports import ReportArchive
@@ -66,12 +65,6 @@ def run_health_report(lake: Lake, run_date: dt.date, manifests: DataFrame | None
     return Report(published, HEALTH_PREVIEW_ROWS)
 
 
-def report_ingest(lake: Lake, run: IngestRun, run_date: dt.date) -> dict[str, int]:
-    """Publish each ticker's outcome of an ingest, and return the run's closing figures."""
-    _publish(lake.ingest_reports, run.outcomes(), ["ticker"], run_date)
-    return run.totals()
-
-
 def rebuild_signal_reports(
     lake: Lake, universe: DataFrame, first_run: dt.date, last_run: dt.date, bars: DataFrame | None = None
 ) -> DataFrame:

@@ -8,11 +8,12 @@ from closebell.operators import ingest
 from closebell.operators.bars import in_years
 from closebell.operators.date_sets import distinct_dates
 from closebell.operators.frames import conform, stack
-from closebell.plans.ingest import apply_corrections, backfill_history, run_ingest, store_new_bars
+from closebell.plans.ingest import apply_corrections, backfill_history, parse_landing, plan_batch, run_ingest
 from closebell.queries.common import RUN_DATE, scratch_lake
 from closebell.queries.sql_steps import BAR_COLUMNS, TODAY, YEAR, statement
 from closebell.sources import payloads
 from closebell.sources.lake import Lake
+from closebell.sources.manifest_files import read_manifest_files, write_manifest_files
 from closebell.sources.manifests import manifest_rejects
 from closebell.sources.tables import Tables
 from closebell.workspace import materialize, run_together
@@ -39,7 +40,8 @@ UNIVERSE_SCAN_SQL = statement("SELECT ticker, line_count, first_line_id FROM lis
 
 def payload_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every validly dated element of the vendor responses as a typed bar; redeliveries count once."""
-    return Tables(spark, sf_dir).landed().select(*LANDED_COLUMNS).distinct()
+    parsed = payloads.parse_payloads(Tables(spark, sf_dir).read("payloads"), once_each=True)
+    return payloads.landed_bars(parsed).select(*LANDED_COLUMNS)
 
 
 PAYLOAD_INGEST_SQL = statement(f"SELECT payload_id, element_no, {BAR_COLUMNS} FROM landed_bars")
@@ -230,14 +232,21 @@ MANIFEST_REFRESH_SQL = statement("SELECT * FROM merged_manifests")
 
 
 def _lake_before_ingest(tables: Tables) -> Lake:
-    return scratch_lake(tables.spark).import_tables(bars=tables.bars(), manifest_texts=tables.read("manifests"))
+    """A lake with the stored bars and manifests, in which the vendor responses have landed."""
+    lake = scratch_lake(tables.spark)
+    run_together(
+        tables.spark,
+        lambda: lake.import_tables(bars=tables.bars(), manifest_texts=tables.read("manifests")),
+        lambda: parse_landing(lake, RUN_DATE, tables.read("payloads")),
+    )
+    return lake
 
 
 def daily_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole bar lake after the day's ingest, with the inserted rows marked as ``added``."""
     tables = Tables(spark, sf_dir)
     lake = _lake_before_ingest(tables)
-    run_ingest(lake, tables.universe(), RUN_DATE, tables.read("payloads"))
+    run_ingest(lake, tables.universe(), RUN_DATE)
     return lake.bars.read().select(*schemas.BARS.names, F.col("payload_id").isNotNull().alias("added"))
 
 
@@ -248,10 +257,11 @@ def ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ticker's bars and cursor after an ingest that stopped before its manifests and ran again."""
     tables = Tables(spark, sf_dir)
     stopped = _lake_before_ingest(tables)
-    store_new_bars(stopped, tables.universe(), RUN_DATE, tables.read("payloads"))
+    _, batch = plan_batch(stopped, tables.universe(), RUN_DATE)
+    stopped.bars.insert_missing(batch)
 
     lake = Lake.open(spark, stopped.root)
-    run_ingest(lake, tables.universe(), RUN_DATE, tables.read("payloads"))
+    run_ingest(lake, tables.universe(), RUN_DATE)
     stored = lake.bars.read().groupBy("ticker").agg(
         F.count("*").alias("bar_count"),
         F.min("date").alias("first_date"),
@@ -268,6 +278,37 @@ INGEST_RESTART_SQL = statement("""
     FROM merged_bars FULL JOIN merged_manifests USING (ticker) GROUP BY ticker""")
 
 
+def manifest_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every file in a lake's manifest folder after the day's ingest and an export of the cursors."""
+    tables, lake = Tables(spark, sf_dir), scratch_lake(spark)
+    folder = lake.manifests.files_path
+    run_together(
+        spark, lambda: lake.bars.create(tables.bars()), lambda: write_manifest_files(tables.read("manifests"), folder)
+    )
+    run_ingest(Lake.open(spark, lake.root), tables.universe(), RUN_DATE, tables.read("payloads"))
+    exported = lake.manifests.export_files().withColumn("rewritten", F.lit(True))
+    files = read_manifest_files(spark, folder).join(exported, "ticker", "left").fillna({"rewritten": False})
+    path = F.concat_ws("/", F.lit(folder.removeprefix(f"{lake.root}/")), "file_name")
+    return files.select("ticker", path.alias("path"), "body", "rewritten")
+
+
+def _ascii_json(text: str) -> str:
+    """SQL for ``text`` as a JSON string with everything beyond ASCII escaped."""
+    return rf"""array_to_string(list_transform(string_split(to_json({text})::VARCHAR, ''), lambda c: CASE
+        WHEN unicode(c) < 127 THEN c WHEN unicode(c) < 65536 THEN printf('\u%04x', unicode(c))
+        ELSE printf('\u%04x\u%04x', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024) END), '')"""
+
+
+MANIFEST_EXPORT_SQL = statement(f"""
+    SELECT ticker, 'meta/manifests/' || replace(ticker, '/', '%2F') || '.json' AS path,
+        CASE WHEN refreshed THEN concat_ws(chr(10), '{{',
+            '  "ticker": ' || {_ascii_json("ticker")} || ',', '  "exchange": ' || {_ascii_json("exchange")} || ',',
+            '  "min_date": "' || min_date || '",', '  "max_date": "' || max_date || '",',
+            '  "rows": ' || row_count || ',', '  "updated_at": "' || updated_at || '"', '}}') ELSE body END AS body,
+        refreshed AS rewritten
+    FROM merged_manifests LEFT JOIN manifests USING (ticker)""")
+
+
 def history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bars that a backfill from all landed responses adds to the lake."""
     tables = Tables(spark, sf_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.operators.ingest import drop_future_bars, first_landed, history_years
 from closebell.plans.maintenance import compact_bars, repair_manifests, validate_bars, write_bar_history
+from closebell.plans.retirement import retire_tickers
 from closebell.queries.common import RUN_DATE, scratch_lake
 from closebell.queries.sql_steps import BAR_COLUMNS, TODAY, YEAR, statement
 from closebell.sources.tables import Tables
@@ -86,6 +87,31 @@ MANIFEST_REPAIR_SQL = statement("""
     WHERE max_date IS DISTINCT FROM last_stored""")
 
 
+def ticker_retirement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Move the unlisted tickers to an archive, and count every ticker's rows in both lakes."""
+    tables = Tables(spark, sf_dir)
+    live = scratch_lake(spark).import_tables(tables.bars(), tables.features(), tables.read("manifests"))
+    return retire_tickers(live, scratch_lake(spark), tables.universe())
+
+
+TICKER_RETIREMENT_SQL = statement(
+    """
+    SELECT ticker, retired, if(retired, 0, bar_rows) AS live_bars, if(retired, bar_rows, 0) AS archived_bars,
+        if(retired, 0, feature_rows) AS live_features, if(retired, feature_rows, 0) AS archived_features,
+        CASE WHEN NOT has_manifest THEN 'none' WHEN retired THEN 'archive' ELSE 'live' END AS manifest_place
+    FROM holdings""",
+    holdings="""
+        SELECT ticker, count(DISTINCT bar_date) AS bar_rows, count(DISTINCT feature_date) AS feature_rows,
+            count(body) > 0 AS has_manifest,
+            ticker NOT IN (SELECT ticker FROM listed_tickers) AND EXISTS (FROM listed_tickers) AS retired
+        FROM (
+            SELECT ticker, date AS bar_date FROM bars
+            UNION ALL BY NAME SELECT ticker, date AS feature_date FROM stored_features
+            UNION ALL BY NAME FROM manifests)
+        GROUP BY ticker""",
+)
+
+
 def bar_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history table of every version of every bar."""
     return write_bar_history(Tables(spark, sf_dir).read("bars"), scratch_path(spark, "bar-history"))

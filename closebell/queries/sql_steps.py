@@ -41,6 +41,12 @@ def _without_nan(columns: Iterable[str]) -> str:
     return ", ".join(f'CASE WHEN NOT isnan({name}) THEN {name} END AS "{name}"' for name in columns)
 
 
+def _strict_json(text: str) -> str:
+    """``text`` if it is valid JSON. DuckDB alone would also accept NaN, infinities and trailing commas."""
+    unquoted = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({unquoted}, '(?i)nan|inf|,\s*[\]}}]') THEN {text} END"
+
+
 def _json_number(field: str) -> str:
     number = f"try_cast(element ->> '{field}' AS DOUBLE)"
     return f"CASE WHEN isfinite({number}) THEN {number} END"
@@ -130,18 +136,19 @@ STEPS = {
             list_count([k.bull_cross, k.bear_cross, k.rsi_overbought, k.rsi_oversold]) < 4 AS repaired
         FROM kept_features k""",
     "typed_manifests": f"""
-        SELECT ticker, doc ->> 'exchange' AS exchange, try_cast(doc ->> 'rows' AS BIGINT) AS row_count,
+        SELECT ticker, CASE WHEN json_type(doc, 'exchange') = 'VARCHAR' THEN doc ->> 'exchange' END AS exchange,
+            try_cast(doc ->> 'rows' AS BIGINT) AS row_count,
             {leading_date("doc ->> 'min_date'")} AS min_date,
             {leading_date("doc ->> 'max_date'")} AS max_date,
             {leading_date("doc ->> 'updated_at'")} AS updated_at,
             CASE WHEN max_date IS NOT NULL THEN 'ok'
                 WHEN json_type(doc) = 'OBJECT' AND coalesce(doc ->> 'max_date', '') = '' THEN 'no_date'
                 ELSE 'unreadable' END AS state
-        FROM (SELECT ticker, CASE WHEN json_valid(body) THEN body END AS doc FROM manifests)""",
+        FROM (SELECT ticker, {_strict_json("body")} AS doc FROM manifests)""",
     "manifest_health": health_over("(SELECT ticker, max_date FROM typed_manifests)"),
-    "distinct_payloads": """
+    "distinct_payloads": f"""
         SELECT *, CASE WHEN http_status = 200 AND json_type(doc) = 'ARRAY' THEN doc -> '$[*]' END AS elements
-        FROM (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM payloads)""",
+        FROM (SELECT DISTINCT *, {_strict_json("payload")} AS doc FROM payloads)""",
     "payload_elements": f"""
         SELECT *, {leading_date("element ->> 'date'")} AS date,
             {", ".join(f'{_json_number(name)} AS "{name}"' for name in PRICES)},

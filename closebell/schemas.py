@@ -31,6 +31,9 @@ LOADED_BARS = struct(struct(bar_id=LONG), BARS)
 # ``payload_id`` names the vendor response behind a stored bar. It is null for imported bars.
 LAKE_BARS = struct(BARS, payload_id=LONG)
 
+# A bar as the vendor sent it: ``element_no`` is its position in that response.
+LANDED_BARS = struct(LAKE_BARS, element_no=INT)
+
 FEATURES = struct(
     date=DATE,
     ticker=STRING,

@@ -9,6 +9,7 @@ from closebell import schemas
 from closebell.operators.frames import no_rows
 from closebell.sources.files import Folder
 from closebell.sources.lake_table import BY_YEAR, LakeTable
+from closebell.sources.landed import LandedBars
 from closebell.sources.manifests import ManifestStore
 from closebell.sources.quarantine import Quarantine
 from closebell.sources.reports import HEALTH, INGEST, SIGNALS, ReportArchive
@@ -22,6 +23,8 @@ class Lake:
         self.spark = spark
         self.root = root = root.rstrip("/")
         self.landing_path = f"{root}/landing"
+        self.checkpoints_path = f"{root}/meta/checkpoints"
+        self.landed_bars = LandedBars(spark, f"{root}/landed_bars")
         self.bars = LakeTable(spark, f"{root}/curated", schemas.LAKE_BARS, new_layout)
         self.features = LakeTable(spark, f"{root}/features", schemas.LAKE_FEATURES, new_layout)
         self.manifests = ManifestStore(spark, f"{root}/meta/manifests", f"{root}/meta/manifest_revisions")
@@ -38,12 +41,20 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, new_layout: Sequence[str] = BY_YEAR) -> "Lake":
-        """The lake for a job that writes to it, after finishing what a stopped job left half exchanged."""
+        """The lake for a job that writes to it, after finishing what a stopped job left half exchanged.
+
+        The first such job also adopts any per-ticker manifest files.
+        """
         lake = cls(spark, root, new_layout)
         for part in (lake.bars, lake.features, lake.signal_reports, lake.health_reports, lake.ingest_reports):
             part.recover()
+        lake.manifests.adopt_files()
         return lake
 
+    @property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
     def landed_payloads(self) -> DataFrame:
         """The vendor responses in the landing folder, which may be missing."""
         if not Folder(self.spark, self.landing_path).exists():

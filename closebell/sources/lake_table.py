@@ -112,6 +112,16 @@ class LakeTable:
         vacated = [unquote(partition.folder) for partition in partitions if partition.folder]
         replace_partitions(self._folder, self._writer(self._clustered(merged)).parquet, vacated)
 
+    def remove_tickers(self, tickers: DataFrame) -> None:
+        """Take out all rows of ``tickers``, rewriting only the partitions that hold any."""
+        stored = self._files(None).withColumn("folder", _partition_folder(self._origin("file_path")))
+        touched = stored.join(tickers, "ticker", "left_semi").select("year", "folder").distinct().collect()
+        if not touched:
+            return
+        years, folders = (sorted(set(values)) for values in zip(*touched, strict=True))
+        rest = stored.where(F.col("year").isin(years) & F.col("folder").isin(folders)).join(tickers, "ticker", "anti")
+        replace_partitions(self._folder, self._writer(self._clustered(rest)).parquet, map(unquote, folders))
+
     def recover(self) -> None:
         """Finish an upsert that stopped while it was exchanging partitions."""
         finish_replacements(self._folder)
@@ -149,7 +159,7 @@ class LakeTable:
         old = date_set(stored.withColumn("file", self._origin("file_path")), *BY_YEAR, "file")
         new = date_set(incoming, "exchange").select("ticker", "month", F.struct("exchange", "days").alias("new"))
         moving = old.join(new, ["ticker", "month"]).where("exchange != new.exchange AND (days & new.days) != 0")
-        return moving.withColumn("folder", F.regexp_extract("file", r".*/(exchange=.*)/", 1))
+        return moving.withColumn("folder", _partition_folder(F.col("file")))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Those of the table's columns that ``rows`` has, and their ``year``."""
@@ -165,3 +175,8 @@ class LakeTable:
         layout = self.layout()
         order = dict.fromkeys([*layout, *schemas.SERIES_KEY])
         return rows.sortWithinPartitions(*order).write.partitionBy(*layout)
+
+
+def _partition_folder(file: Column) -> Column:
+    """The folder of a file below its table, percent-encoded as Spark reports it."""
+    return F.regexp_extract(file, r".*/(exchange=.*)/", 1)

@@ -1,20 +1,30 @@
 """Manifests: one small JSON object per ticker whose ``max_date`` is the ingest cursor."""
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closebell import schemas
-from closebell.functions.json import parse_json
+from closebell.functions.json import json_string, parse_json_object
 from closebell.functions.text import parse_date, parse_integer
 from closebell.operators.frames import no_rows, with_costly_column
 from closebell.sources.files import Folder
+from closebell.sources.manifest_files import read_manifest_files, set_manifest_files_aside, write_manifest_files
 from closebell.sources.revisions import RevisedTable
 
-# Every field is read as text first, so one unreadable value leaves the others intact.
-MANIFEST_FIELDS = schemas.struct(**dict.fromkeys(schemas.MANIFEST.names, schemas.STRING))
+# Every field is read as text first, so one unreadable value leaves the others intact. Any text could be an
+# exchange, so that field keeps its JSON type instead.
+MANIFEST_FIELDS = schemas.struct(
+    **dict.fromkeys(schemas.MANIFEST.names, schemas.STRING) | {"exchange": T.VariantType()}
+)
+
+# Marks a folder of revisions that has taken over the per-ticker files.
+FILES_ADOPTED = "_FILES_ADOPTED"
 
 # An imported manifest keeps its original text, readable or not, until it is replaced.
 STORED_MANIFEST = schemas.struct(schemas.MANIFEST, imported_text=schemas.STRING)
@@ -26,7 +36,7 @@ def parse_manifests(texts: DataFrame) -> DataFrame:
     ``state`` is ``ok`` with a ``max_date``, ``no_date`` if that field is absent, null or empty, and
     ``unreadable`` if it holds anything else or the body is not a whole JSON object.
     """
-    parsed = with_costly_column(texts, "fields", parse_json(F.col("body"), MANIFEST_FIELDS))
+    parsed = with_costly_column(texts, "fields", parse_json_object(F.col("body"), MANIFEST_FIELDS))
     fields = F.col("fields")
     max_date = parse_date(fields["max_date"])
     state = (
@@ -37,7 +47,7 @@ def parse_manifests(texts: DataFrame) -> DataFrame:
     return parsed.select(
         "ticker",
         state.alias("state"),
-        fields["exchange"].alias("exchange"),
+        json_string(fields["exchange"]).alias("exchange"),
         parse_date(fields["min_date"]).alias("min_date"),
         max_date.alias("max_date"),
         parse_integer(fields["rows"]).alias("row_count"),
@@ -52,24 +62,13 @@ def manifest_rejects(manifests: DataFrame) -> DataFrame:
     return unreadable.select("ticker", F.col("state").alias("reason"), F.col("body").alias("raw_text"))
 
 
-def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
-    """``ticker`` and ``body`` of every ``<ticker>.json`` file in a folder, which may be missing."""
-    if not Folder(spark, path).exists():
-        return no_rows(spark, schemas.MANIFEST_TEXTS)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    ticker = F.regexp_extract("path", r"([^/]*)\.json\z", 1).alias("ticker")
-    bodies = files.select(ticker, F.col("content").cast("string").alias("body"))
-    # Spark lists a file of zero bytes but gives no row for it, and such a manifest must not go unnoticed.
-    listing = spark.createDataFrame([(unquote(name),) for name in files.inputFiles()], "path string")
-    return listing.select(ticker).join(bodies, "ticker", "left").fillna({"body": ""})
-
-
 @dataclass(frozen=True)
 class ManifestStore:
     """The manifests of a lake: per-ticker files, overridden by the JSON lines that jobs write.
 
     A file per ticker would cost a storage request per ticker and night. Jobs therefore write the
-    manifests they change in bulk under ``revisions_path`` and never touch any other.
+    manifests they change in bulk under ``revisions_path`` and never touch any other. The files are read
+    only until they have been adopted, and written only by an export.
     """
 
     spark: SparkSession
@@ -82,10 +81,31 @@ class ManifestStore:
 
     def read(self) -> DataFrame:
         """The current manifest of every ticker, as ``parse_manifests`` returns it."""
+        return parse_manifests(self.read_texts())
+
+    def read_texts(self) -> DataFrame:
+        """The ``ticker`` and ``body`` of every current manifest."""
         body = F.coalesce("imported_text", F.to_json(F.struct(*schemas.MANIFEST.names)))
-        written = self._revisions.read().select("ticker", body.alias("body"))
-        files = read_manifest_files(self.spark, self.files_path)
-        return parse_manifests(written.unionByName(files.join(written, "ticker", "left_anti")))
+        return self._revisions.read().select("ticker", body.alias("body")).unionByName(self._unadopted_files())
+
+    def adopt_files(self) -> None:
+        """Copy the per-ticker files into a revision, once, so that no later job has to open them."""
+        if self._has_unadopted_files():
+            self.import_texts(self._unadopted_files())
+            Folder(self.spark, self.revisions_path).write_text(FILES_ADOPTED, "")
+
+    def export_files(self) -> DataFrame:
+        """Bring the file of every manifest that a job has written up to date, and return those tickers."""
+        self.adopt_files()
+        written = self._revisions.read().where(F.col("imported_text").isNull()).select(*schemas.MANIFEST.names)
+        write_manifest_files(written.mapInArrow(_as_indented_json, schemas.MANIFEST_TEXTS), self.files_path)
+        return written.select("ticker")
+
+    def remove(self, tickers: DataFrame) -> None:
+        """Take the manifests of ``tickers`` out of the store, and their files out of the folder."""
+        self.adopt_files()
+        set_manifest_files_aside(tickers, self.files_path)
+        self._revisions.remove(tickers)
 
     def replace(self, manifests: DataFrame) -> None:
         """Store typed ``manifests`` in place of those of the same tickers, all or none."""
@@ -94,3 +114,19 @@ class ManifestStore:
     def import_texts(self, texts: DataFrame) -> None:
         """Take over ``ticker`` and ``body`` rows as they are."""
         self._revisions.upsert(texts.select("ticker", F.col("body").alias("imported_text")))
+
+    def _has_unadopted_files(self) -> bool:
+        adopted = Folder(self.spark, self.revisions_path).exists(FILES_ADOPTED)
+        return not adopted and Folder(self.spark, self.files_path).exists()
+
+    def _unadopted_files(self) -> DataFrame:
+        if not self._has_unadopted_files():
+            return no_rows(self.spark, schemas.MANIFEST_TEXTS)
+        files = read_manifest_files(self.spark, self.files_path).drop("file_name")
+        return files.join(self._revisions.read(), "ticker", "left_anti")
+
+
+def _as_indented_json(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bodies = [json.dumps(manifest, indent=2, default=str) for manifest in batch.to_pylist()]
+        yield pa.record_batch({"ticker": batch["ticker"], "body": bodies})

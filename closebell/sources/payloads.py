@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.functions.json import parse_json_array
 from closebell.functions.text import parse_date, parse_double, parse_whole_part
-from closebell.operators.frames import on_all_cores, with_costly_column
+from closebell.operators.frames import keep_first, on_all_cores, with_costly_column
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -36,15 +36,16 @@ def field_text(element: Column | str, name: str) -> Column:
     return F.try_variant_get(element, f"$.{name}", "string")
 
 
-def parse_payloads(payloads: DataFrame, today: dt.date | Column | None = None) -> DataFrame:
+def parse_payloads(payloads: DataFrame, today: dt.date | Column | None = None, once_each: bool = False) -> DataFrame:
     """One typed row per array element, and one per response that is no array.
 
     ``reason`` is null for a usable bar and otherwise says what is wrong: ``http_error`` or
     ``not_array`` for a whole response, ``bad_date`` or ``future_date`` (after ``today``) for an
     element. Such rows carry their ``raw_text``. A bad number is just null. A response that was
-    delivered twice gives its rows twice.
+    delivered twice gives its rows twice, unless ``once_each`` pays a shuffle of the responses to drop it.
     """
-    parsed = with_costly_column(on_all_cores(payloads), "elements", payload_elements())
+    spread = keep_first(payloads, ["payload_id"], ["fetched_at"]) if once_each else on_all_cores(payloads)
+    parsed = with_costly_column(spread, "elements", payload_elements())
     is_array = F.col("elements").isNotNull()
     elements = parsed.withColumns({"is_array": is_array, "payload": F.when(~is_array, F.col("payload"))}).select(
         "*", F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("position", "element")

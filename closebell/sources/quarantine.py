@@ -28,6 +28,10 @@ class Quarantine:
             rejects = rejects.join(recorded, list(self.keys), "left_anti")
         append_parquet(rejects.select(*self.schema.names).write, target)
 
+    def add_new(self, rejects: DataFrame, run: str) -> None:
+        """Like ``add``, but leave out what any other run has recorded."""
+        self.add(rejects.join(self.read(), list(self.keys), "left_anti"), run)
+
     def read(self) -> DataFrame:
         """The rejects of all runs."""
         schema = schemas.struct(self.schema, run=schemas.STRING)

@@ -42,17 +42,25 @@ class RevisedTable:
         replayed batch changes nothing.
         """
         revisions = self._current_revisions()
-        next_number = int(revisions[0].split("-")[0]) + 1 if revisions else 0
+        next_number = _number_after(revisions)
         number = next_number if number is None else number
         if number < next_number:
             return False
         content, kind = conform(rows, self.schema), CHANGES
         if len(revisions) >= self.fold_after:
             content, kind = self._merge([content, *map(self._load, revisions)]), FULL
+        self._write(content, number, kind)
+        return True
+
+    def remove(self, keys: DataFrame) -> None:
+        """Write a full revision without the rows of ``keys``."""
+        rest = self.read().join(keys, list(self.keys), "left_anti")
+        self._write(rest, _number_after(self._current_revisions()), FULL)
+
+    def _write(self, content: DataFrame, number: int, kind: str) -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         content.write.format(self.file_format).save(f"{self.path}/{name}")
         Folder(self.spark, self.path).mark_complete(name)
-        return True
 
     def _current_revisions(self) -> list[str]:
         """The complete revisions from the newest back to the last full one."""
@@ -76,3 +84,7 @@ class RevisedTable:
             return newest_first[0]
         aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
         return keep_first(aged, self.keys, ["_age"]).drop("_age")
+
+
+def _number_after(newest_first: Sequence[str]) -> int:
+    return int(newest_first[0].split("-")[0]) + 1 if newest_first else 0

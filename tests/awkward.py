@@ -87,7 +87,8 @@ def _payloads() -> list[dict]:
     texts = [
         json.dumps([None, 3, "2025-03-04", [{"date": "2025-03-04"}], {}, full, {"Date": "2025-03-05"}], indent=1),
         '[{"date": "2025-02-30"}, {"date": 20250304}, {"date": "2025-3-4"}, {"date": "2025-03-11", "close": 1}]',
-        '[{"date": "2025-03-09", "open": true, "high": [1], "low": {"a": 1}, "close": NaN, "volume": 1e30}]',
+        '[{"date": "2025-03-09", "open": true, "high": [1], "low": {"a": 1}, "close": "NaN", "volume": 1e30}]',
+        '[{"date": "2025-03-09", "close": NaN}]',
         *("[]", "", "null", '{"date": "2025-03-08"}', '[{"date": "2025-03-08"}', '[{"date": "2025-03-08"}] <hr>', None),
     ]
     bodies = [("007", text) for text in texts] + [

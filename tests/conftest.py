@@ -35,6 +35,8 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Tables:
     """The sample tables with about 150 tickers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample exports")
     return Tables(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
 
 

@@ -55,6 +55,8 @@ def test_each_job_runs_alone(run, lake):
     assert "feature_rows=2" in run("features {lake} {universe} --run-date 2025-01-03")
     assert "signals: rows=1" in run("signals {lake} {universe} --run-date 2025-01-03")
     assert "health: rows=1" in run("health {lake} --run-date 2025-01-03")
+    assert "manifests=1" in run("export-manifests {lake}")
+    assert "retired: False=1" in run("retire {lake} --archive {tmp}/archive {universe}")
 
 
 def test_repairs_and_backfills(run):

@@ -40,7 +40,7 @@ def test_daily_run_adds_the_run_year_only_and_never_replaces(spark, stocked, uni
     stocked.features.create(frame(spark, stored, schemas.FEATURES))
     before = data_files(stocked.features.path)
 
-    assert run_features(stocked, universe, RUN_DATE).first().asDict() == {"tickers": 2, "feature_rows": 6}
+    assert run_features(stocked, universe, RUN_DATE) == {"tickers": 2, "feature_rows": 6}
     assert tuples(stocked.features.read().where("written_on IS NULL"), "px") == [(-2.0,), (-1.0,)]
     after = data_files(stocked.features.path)
     assert all("year=2025" in name for name, _ in after.items() - before.items())

@@ -1,13 +1,16 @@
 """Column expressions on hand-picked values. The malformed texts are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.functions import dates, numeric, text
-from closebell.functions.json import parse_json, parse_json_array
+from closebell.functions.json import parse_json_array, parse_json_object
 from tests.builders import day, frame
 
 ONE_FIELD = schemas.struct(a=schemas.STRING)
@@ -47,15 +50,49 @@ def test_parse_whole_part_truncates_and_keeps_64_bits(check):
 
 def test_parse_json_needs_the_whole_text(check):
     bad = ['{"a": "1"} x', '{"a": "1"},{}', '{"a": "1", "b"', '[{"a": "1"}]', "{'a': '1'}", '{"a": "1"}]}', "null", ""]
-    check(lambda value: parse_json(value, ONE_FIELD)["a"], {' {"a": "1"}\n': "1"} | dict.fromkeys(bad))
+    bad += ['{"a": "1"}],"x":[1', '{"a": "1", "b": NaN}', '{"a": "1"},7]']
+    check(lambda value: parse_json_object(value, ONE_FIELD)["a"], {' {"a": "1"}\n': "1"} | dict.fromkeys(bad))
 
 
 def test_parse_json_array_counts_every_element(check):
-    good = {"[]": 0, ' [null, 1, "x", [], {}]\n': 5, '[{"a": NaN}, null]': 2, '[3, {"a": 1, "a": 2}]': 2}
+    good = {"[]": 0, ' [null, 1, "x", [], {}]\n': 5, '[3, {"a": 1, "a": 2}]': 2}
     bad = ["[] x", "[],[]", "[],null", "[]]", "[1,]", "[1", "{}", '"[]"', "['a']", "null", "", None]
+    bad += ['[{"a": NaN}, null]', "[+INF]", '[{"a": 1}]],"x":[[2', "[],3]"]
     check(lambda value: F.array_size(parse_json_array(value, ONE_FIELD)), good | dict.fromkeys(bad))
 
 
+def strict_elements(candidate: str) -> list | None:
+    """Whether each element is an object whose ``a`` is "yes", or None unless all of it is a valid array."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(candidate, parse_constant=refuse)
+    except ValueError:
+        return None
+    return [isinstance(one, dict) and one.get("a") == "yes" for one in value] if isinstance(value, list) else None
+
+
+@settings(max_examples=3, deadline=None, derandomize=True)
+@given(chance=st.randoms(use_true_random=True))
+def test_damaged_json_is_read_as_a_strict_parser_reads_it(spark, chance):
+    elements = ['{"a":"yes"}', '{"a":"no","a":"yes"}', r'"{\"a\":\"yes\"}"', '[{"a":1,"a":2}]']
+    elements += ['{"b":{"a":"yes"}}', "1.5"]
+    damage = [*'[]{},:"\\\'\t\n\x0c 0-.e', "", "NaN", "null", "]]", "/**/", '"x":[']
+    texts = set()
+    for _ in range(3000):
+        candidate = f"[{','.join(chance.choices(elements, k=chance.randint(0, 3)))}]"
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randint(0, len(candidate))
+            candidate = candidate[:at] + chance.choice(damage) + candidate[at + chance.randint(0, 1) :]
+        texts.add(candidate)
+    rows = frame(spark, [{"a": candidate} for candidate in texts], ONE_FIELD)
+    parsed = parse_json_array(F.col("a"), ONE_FIELD)
+    is_yes = F.transform(parsed, lambda element: F.try_variant_get(element, "$.a", "string").eqNullSafe("yes"))
+    assert [row for row in rows.select("a", is_yes).collect() if row[1] != strict_elements(row[0])] == []
+
+
 def test_weekends_roll_back_to_friday(check):
     friday, monday = day("2024-01-05"), day("2024-01-08")
     cases = {friday: friday, day("2024-01-06"): friday, day("2024-01-07"): friday, monday: monday}

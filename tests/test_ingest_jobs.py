@@ -1,5 +1,7 @@
 """The jobs that write bars and manifests. The corrupt inputs are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from closebell import schemas
@@ -9,7 +11,7 @@ from closebell.plans.maintenance import compact_bars, repair_manifests, validate
 from closebell.sources.lake import Lake
 from closebell.sources.lake_table import BY_TICKER, LakeTable
 from closebell.sources.manifests import ManifestStore
-from tests.builders import bar, data_files, day, frame, loaded, manifest, response, tuples, universe_of
+from tests.builders import bar, data_files, day, frame, loaded, manifest, response, tuples, universe_of, write_table
 from tests.stops import Stop, stop_at
 
 RUN_DATE = day("2024-01-10")
@@ -78,8 +80,8 @@ def test_plan_starts_after_the_cursor_or_eight_days_back(stocked, universe):
 def test_ingest_stores_reports_and_can_be_repeated(stocked, universe, payloads):
     run = run_ingest(stocked, universe, RUN_DATE, payloads)
     assert_ingest_is_complete(stocked)
-    assert run.totals() == {"tickers": 4, "updated": 2, "skipped": 2, "rows_added": 3}
-    assert tuples(run.outcomes(), "ticker", "outcome", "batch_rows") == [
+    assert run.totals == {"tickers": 4, "updated": 2, "skipped": 2, "rows_added": 3}
+    assert tuples(stocked.ingest_reports.read(), "ticker", "outcome", "batch_rows") == [
         ("FRESH", "up_to_date", 0),
         ("LAGS", "updated", 2),
         ("NEW", "updated", 1),
@@ -87,7 +89,7 @@ def test_ingest_stores_reports_and_can_be_repeated(stocked, universe, payloads):
     ]
 
     files = data_files(stocked.bars.path)
-    assert run_ingest(stocked, universe, RUN_DATE, payloads).totals()["updated"] == 0
+    assert run_ingest(stocked, universe, RUN_DATE, payloads).totals["updated"] == 0
     assert data_files(stocked.bars.path) == files
     assert_ingest_is_complete(stocked)
 
@@ -111,6 +113,25 @@ def test_ingest_over_two_days_equals_one_on_an_empty_lake(spark, tmp_path, paylo
     assert stored_manifests(lakes[0]) == stored_manifests(lakes[1])
 
 
+def test_a_second_night_reads_only_new_files_and_the_months_of_its_cursors(spark, lake):
+    error = response(1, "A", "<html>")
+    old = [error, response(2, "A", {"2021-01-04": 0.5, "2024-01-08": 1.0}), response(3, "LAGS", {"2023-06-01": 2.0})]
+    write_table(Path(lake.landing_path, "old.parquet"), old, schemas.PAYLOADS)
+    lake.manifests.import_texts(frame(spark, [manifest("LAGS", "2023-05-30")], schemas.MANIFEST_TEXTS))
+    run_ingest(lake, universe_of(spark, "A"), day("2024-01-09"))
+
+    # Files that the second night must not open are corrupted on purpose.
+    (oldest,) = Path(lake.landed_bars.path, "month=2021-01-01").glob("*.parquet")
+    for finished in (Path(lake.landing_path, "old.parquet"), oldest):
+        finished.write_text("no longer Parquet")
+    new = [error, response(4, "A", {"2024-01-09": 3.0})]
+    write_table(Path(lake.landing_path, "new.parquet"), new, schemas.PAYLOADS)
+    run_ingest(lake, universe_of(spark, "A", "LAGS"), RUN_DATE)
+
+    assert stored_bars(lake) == [("A", "2024-01-08", 1.0), ("A", "2024-01-09", 3.0), ("LAGS", "2023-06-01", 2.0)]
+    assert tuples(lake.rejected_payloads.read(), "payload_id", "run") == [(1, "2024-01-09")]
+
+
 def test_backfill_reaches_behind_the_cursors_once(stocked, payloads):
     assert tuples(backfill_history(stocked, RUN_DATE, payloads), "close", "placement") == [
         (9.0, "inside"),

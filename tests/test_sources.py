@@ -4,6 +4,9 @@ import json
 from pathlib import Path
 
 from closebell import schemas
+from closebell.sources import manifest_files
+from closebell.sources.lake import Lake
+from closebell.sources.manifests import parse_manifests
 from closebell.sources.payloads import landed_bars, parse_payloads, payload_rejects
 from closebell.sources.universe import read_universe
 from tests.builders import data_files, day, frame, manifest, response, tuples
@@ -17,7 +20,7 @@ def test_universe_file(spark, tmp_path):
 
 
 def test_bad_numbers_become_null_and_the_row_stays(spark):
-    body = '[{"volume": "7.0", "date": "2025-03-03 09:00", "open": "1.5", "high": true, "low": NaN, "Close": 2}]'
+    body = '[{"volume": "7.0", "date": "2025-03-03 09:00", "open": "1.5", "high": true, "low": "NaN", "Close": 2}]'
     landed = landed_bars(parse_payloads(frame(spark, [response(1, "A", body)], schemas.PAYLOADS)))
     assert tuples(landed, "date", *schemas.BAR_VALUES) == [("2025-03-03", 1.5, None, None, None, None, 7)]
 
@@ -48,6 +51,24 @@ def test_rejects_keep_their_position_reason_and_text(spark):
     ]
 
 
+def test_malformed_responses_give_no_bar(spark):
+    bodies = [
+        r'[{"date":"2025-03-07","close":1,"close":2},"{\"date\":\"2025-03-06\",\"close\":5}"]',
+        '[{"date":"2025-03-07","close":1}]],"x":[[2',
+        '[{"date":"2025-03-07","close":NaN}]',
+    ]
+    parsed = parse_payloads(frame(spark, [response(at, "A", body) for at, body in enumerate(bodies)], schemas.PAYLOADS))
+    expected = [(0, 0, None), (0, 1, "bad_date"), (1, -1, "not_array"), (2, -1, "not_array")]
+    assert tuples(parsed, "payload_id", "element_no", "reason") == expected
+
+
+def test_a_manifest_must_be_one_object_and_its_exchange_a_string(spark):
+    endings = {"A": '}],"x":[1', "B": ',"exchange":{"a":1}}', "C": ',"exchange":7}', "D": ',"exchange":"7"}'}
+    texts = [{"ticker": ticker, "body": '{"max_date":"2025-03-07"' + ending} for ticker, ending in endings.items()]
+    found = tuples(parse_manifests(frame(spark, texts, schemas.MANIFEST_TEXTS)), "ticker", "state", "exchange")
+    assert found == [("A", "unreadable", None), ("B", "ok", None), ("C", "ok", None), ("D", "ok", "7")]
+
+
 def write_manifest_files(lake, texts):
     folder = Path(lake.manifests.files_path)
     folder.mkdir(parents=True)
@@ -85,3 +106,32 @@ def test_replacing_a_manifest_writes_json_and_touches_no_other(spark, lake):
     assert data_files(folder) == before
     written = "".join(path.read_text() for path in Path(lake.manifests.revisions_path).glob("*/*.json"))
     assert json.loads(written) == {"ticker": "A", "exchange": "X", "rows": 9, **fields}
+
+
+def test_manifest_files_are_adopted_once(spark, lake):
+    folder = write_manifest_files(lake, [manifest("A", "2025-01-02"), {"ticker": "ZERO", "body": ""}])
+    Lake.open(spark, lake.root)
+    revisions = data_files(lake.manifests.revisions_path)
+    (folder / "A.json").write_text("no longer read")
+    Lake.open(spark, lake.root)
+    assert tuples(lake.manifests.read(), "ticker", "state") == [("A", "ok"), ("ZERO", "unreadable")]
+    assert data_files(lake.manifests.revisions_path) == revisions
+
+
+def test_an_export_rewrites_only_the_files_of_moved_cursors_and_only_once(spark, lake):
+    folder = write_manifest_files(lake, [manifest("É", "2025-01-02"), {"ticker": "CUT", "body": "{"}])
+    before, date = data_files(folder), day("2025-03-07")
+    typed = {"exchange": "X", "min_date": date, "max_date": date, "rows": 1, "updated_at": date}
+    moved = [typed | {"ticker": ticker} for ticker in ("É", "../A/B", "..%2FA%2FB", "_A")]
+    lake.manifests.replace(frame(spark, moved, schemas.MANIFEST))
+    lake.manifests.export_files()
+
+    assert (folder / "É.json").read_text() == (
+        '{\n  "ticker": "\\u00c9",\n  "exchange": "X",\n  "min_date": "2025-03-07",\n  "max_date": "2025-03-07",\n'
+        '  "rows": 1,\n  "updated_at": "2025-03-07"\n}'
+    )
+    tickers = tuples(manifest_files.read_manifest_files(spark, str(folder)), "ticker")
+    assert tickers == sorted([("CUT",), *((row["ticker"],) for row in moved)])
+    exported = data_files(folder)
+    lake.manifests.export_files()
+    assert data_files(folder) == exported and exported["CUT.json"] == before["CUT.json"]
