@@ -19,6 +19,9 @@ from closebell.workspace import materialize
 
 EXCHANGE_MONTH = ("exchange", "month_start")
 
+# A larger daily return is taken for a bad print.
+MAX_MOVE = 0.4
+
 
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Each exchange's daily counts of advancers, decliners and signals, with the advance-decline line."""
@@ -38,7 +41,7 @@ def market_breadth(bars: DataFrame) -> DataFrame:
     return days.withColumn("ad_line", F.sum(net_advancers).over(so_far(by_date(["exchange"]))))
 
 
-def exchange_index(bars: DataFrame, max_move: float = 0.4, base: float = 100.0) -> DataFrame:
+def exchange_index(bars: DataFrame, max_move: float = MAX_MOVE, base: float = 100.0) -> DataFrame:
     """An equal-weighted index per exchange. Returns larger than ``max_move`` are left out as bad prints."""
     plausible = daily_returns(bars).where(rounded(F.abs("daily_return")) <= max_move)
     days = plausible.groupBy("exchange", "date").agg(

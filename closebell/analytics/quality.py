@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.functions.numeric import TOLERANCE, rounded
+from closebell.functions.text import parse_date
 from closebell.operators.bars import daily_returns, in_years
 from closebell.operators.date_sets import day_bit, month_of_date
 from closebell.operators.features import features_of_years
-from closebell.operators.frames import on_all_cores, stack
+from closebell.operators.frames import on_all_cores, stack, with_costly_column
 from closebell.operators.series import by_date, so_far, with_runs
-from closebell.sources.payloads import HTTP_THROTTLED, payload_elements, succeeded
+from closebell.sources.payloads import HTTP_THROTTLED, field_text, payload_elements, succeeded
 
 # From best to worst: an array with elements, an empty one, another text with status 200, status 429, the rest.
 ANSWERS = ("delivered", "empty", "unusable", "throttled", "failed")
@@ -107,15 +108,16 @@ def adjustment_gaps(bars: DataFrame, noise: float = 0.001) -> DataFrame:
 def request_outcomes(payloads: DataFrame) -> DataFrame:
     """For every range of dates that was asked for: the ``attempts`` it took and the best answer it got.
 
-    ``outcome`` is the first of ``ANSWERS`` that any attempt reached. A range that is neither
-    ``delivered`` nor ``empty`` still has to be fetched.
+    ``outcome`` is the first of ``ANSWERS`` that any attempt reached, where ``delivered`` takes a usable
+    bar. A range that is neither that nor ``empty`` still has to be fetched.
     """
-    size = F.col("size")
-    reached = [size > 0, size == 0, succeeded(), F.col("http_status") == HTTP_THROTTLED, F.lit(True)]
+    has_bar = F.exists("elements", lambda element: parse_date(field_text(element, "date")).isNotNull())
+    throttled = F.col("http_status") == HTTP_THROTTLED
+    reached = [has_bar, F.array_size("elements") == 0, succeeded(), throttled, F.lit(True)]
     answer = F.coalesce(*[F.when(condition, rank) for rank, condition in enumerate(reached)]).alias("answer")
     request = ["ticker", "from_date", "to_date"]
-    sized = on_all_cores(payloads).withColumn("size", F.array_size(payload_elements()))
-    attempts = sized.select("payload_id", *request, "fetched_at", answer).distinct()
+    parsed = with_costly_column(on_all_cores(payloads), "elements", payload_elements())
+    attempts = parsed.select("payload_id", *request, "fetched_at", answer).distinct()
     return attempts.groupBy(*request).agg(
         F.count("*").alias("attempts"),
         F.min("fetched_at").alias("first_attempt"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import daily_returns
-from closebell.operators.frames import with_merge_group
+from closebell.operators.frames import stack, with_merge_group
 
 TAIL_PROBABILITIES = (0.01, 0.05, 0.5, 0.95, 0.99)
 # An activity sketch is exact up to 2 ** 14 tickers and has a standard error of 0.8% beyond.
@@ -71,6 +71,11 @@ def heavy_tickers(rows: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))
 
 
+def heavy_tickers_by_source(**sources: DataFrame) -> DataFrame:
+    """The heavy tickers of several tables, each under its name as ``source``."""
+    return stack(heavy_tickers(rows).select(F.lit(name).alias("source"), "*") for name, rows in sources.items())
+
+
 def _merged(sketches: GroupedData) -> DataFrame:
     return sketches.agg(
         F.sum("bar_rows").alias("bar_rows"), F.theta_union_agg("sketch", SKETCH_LOG2_SIZE).alias("sketch")

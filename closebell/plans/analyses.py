@@ -16,6 +16,7 @@ from closebell.analytics import (
     correlations,
     factor,
     market,
+    portfolios,
     quality,
     risk,
     signal_studies,
@@ -100,7 +101,9 @@ ANALYSES: dict[str, Callable[[AnalysisInputs], DataFrame]] = {
     "benchmark_beta": lambda on: risk.benchmark_beta(on.bars, on.benchmark),
     "approx_return_quantiles": lambda on: sketches.return_quantiles(on.bars),
     "approx_active_tickers": lambda on: sketches.active_tickers(sketches.store_activity(on.bars, on.model_path)),
-    "approx_heavy_tickers": lambda on: sketches.heavy_tickers(on.lake.landed_payloads()),
+    "approx_heavy_tickers": lambda on: sketches.heavy_tickers_by_source(
+        bars=on.lake.bars.read(), payloads=on.lake.landed_payloads()
+    ),
     # Signals.
     "rsi_episodes": lambda on: signal_studies.rsi_episodes(on.bars),
     "signal_forward_returns": lambda on: signal_studies.signal_forward_returns(on.bars),
@@ -108,6 +111,7 @@ ANALYSES: dict[str, Callable[[AnalysisInputs], DataFrame]] = {
     "crossover_trades": lambda on: signal_studies.crossover_trades(on.bars),
     "crossover_sweep": lambda on: signal_studies.crossover_sweep(on.bars),
     "weekly_trend_signals": lambda on: signal_studies.weekly_trend_signals(on.bars),
+    "portfolio_backtest": lambda on: portfolios.portfolio_backtest(on.bars),
     # Relations between tickers.
     "correlated_peers": lambda on: correlations.correlated_peers(on.bars, on.last_year),
     "correlation_clusters": lambda on: correlations.correlation_clusters(on.bars, on.last_year),

@@ -137,7 +137,8 @@ def request_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 REQUEST_OUTCOMES_SQL = statement("""
     SELECT ticker, from_date, to_date, count(*) AS attempts,
         min(fetched_at) AS first_attempt, max(fetched_at) AS last_attempt,
-        CASE WHEN max(len(elements)) > 0 THEN 'delivered' WHEN count(elements) > 0 THEN 'empty'
+        CASE WHEN bool_or(payload_id IN (SELECT payload_id FROM landed_bars)) THEN 'delivered'
+            WHEN min(len(elements)) = 0 THEN 'empty'
             WHEN bool_or(http_status = 200) THEN 'unusable' WHEN bool_or(http_status = 429) THEN 'throttled'
             ELSE 'failed' END AS outcome
     FROM distinct_payloads GROUP BY ticker, from_date, to_date""")

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell import schemas
-from closebell.analytics import signal_studies
+from closebell.analytics import portfolios, signal_studies
 from closebell.queries.sql_steps import FLAG_COLUMNS, statement
 from closebell.sources.tables import Tables
 
@@ -113,3 +113,31 @@ WEEKLY_TREND_SIGNALS_SQL = statement(
             FROM first_loads WHERE px IS NOT NULL GROUP BY ALL)
         WINDOW w AS (PARTITION BY ticker ORDER BY week_start ROWS 9 PRECEDING)""",
 )
+
+
+def portfolio_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The crossover and RSI signals as one portfolio per exchange, beside the market."""
+    return portfolios.portfolio_backtest(Tables(spark, sf_dir).bars())
+
+
+PORTFOLIO_BACKTEST_SQL = statement(
+    """
+    SELECT strategy, exchange, date, positions, earned AS daily_return, equity,
+        1 - equity / greatest(max(equity) OVER (PARTITION BY strategy, exchange ORDER BY date), 1) AS drawdown,
+        market_equity
+    FROM (
+        SELECT *, product(1 + earned) OVER w AS equity, product(1 + market) OVER w AS market_equity
+        FROM books WINDOW w AS (PARTITION BY strategy, exchange ORDER BY date))""",
+    orders="""
+        SELECT ticker, exchange, date, row_no, change, unnest(['crossover', 'rsi']) AS strategy,
+            unnest([bull_cross, rsi_oversold]) AS buys, unnest([bear_cross, rsi_overbought]) AS sells
+        FROM (
+            SELECT *, row_number() OVER w AS row_no, px / lag(px) OVER w - 1 AS change
+            FROM all_signals WHERE px > 0 WINDOW w AS (PARTITION BY ticker ORDER BY date))""",
+    books="""
+        SELECT o.strategy, o.exchange, o.date, count(*) FILTER (placed.buys) AS positions,
+            coalesce(avg(o.change) FILTER (placed.buys), 0) AS earned, avg(o.change) AS market
+        FROM orders o ASOF LEFT JOIN (FROM orders WHERE buys OR sells) placed
+            ON o.ticker = placed.ticker AND o.strategy = placed.strategy AND o.row_no >= placed.row_no + 2
+        WHERE round(abs(o.change), 9) <= 0.4 GROUP BY ALL""",
+)

@@ -1,10 +1,8 @@
 """Estimates from small summaries. The statements give the exact figures that they are held against."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebell.analytics import sketches
-from closebell.operators.frames import stack
 from closebell.queries.sql_steps import statement
 from closebell.sources.tables import Tables
 from closebell.workspace import scratch_path
@@ -35,10 +33,7 @@ EXACT_ACTIVE_TICKERS_SQL = """
 def approx_heavy_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tickers with more than a hundredth of all bars or of all vendor responses."""
     tables = Tables(spark, sf_dir)
-    return stack(
-        sketches.heavy_tickers(tables.read(name)).select(F.lit(name).alias("source"), "*")
-        for name in ("bars", "payloads")
-    )
+    return sketches.heavy_tickers_by_source(bars=tables.read("bars"), payloads=tables.read("payloads"))
 
 
 TICKER_ROW_COUNTS_SQL = """
