@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from closebell.llm.bpe import ID_BYTES, encode_documents
 from closebell.llm.chat import format_conversations
 from closebell.llm.chat_template import parse_turns, unescape
-from closebell.llm.columns import bytes_of, with_computed
+from closebell.llm.columns import bytes_of
 from closebell.llm.credentials import BASE_KINDS, with_secrets
 from closebell.llm.decontamination import with_benchmark_hits
 from closebell.llm.lexicon_learning import learn_lexicon

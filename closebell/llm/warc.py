@@ -9,7 +9,6 @@ twice leaves at most a file that nobody reads.
 import base64
 import datetime as dt
 import hashlib
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
@@ -25,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from closebell.llm.columns import bytes_of, limit_batches, measured, text_of
 from closebell.llm.seekable_zstd import FrameReader, FrameWriter
 from closebell.operators.components import salted_lookup
+from closebell.sources.files import Folder
 from closebell.workspace import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -80,7 +80,7 @@ def write_archive(
         payload.alias("payload"),
     )
     records = rows.join(measured(_revisits(rows, min_revisit_bytes)), "record_id", "left")
-    folder_uri = _uri(pages.sparkSession, f"{path}/bundles")
+    folder_uri = Folder(pages.sparkSession, f"{path}/bundles").uri()
     date = captured_at.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def read_records(spark: SparkSession, path: str, record_ids: DataFrame | None =
         .agg(F.collect_list("offset").alias("offsets"))
         .sortWithinPartitions("bundle", "frame")
     )
-    folder_uri = _uri(spark, f"{path}/bundles")
+    folder_uri = Folder(spark, f"{path}/bundles").uri()
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(folder_uri)
@@ -160,13 +160,6 @@ def _revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return paired.where(F.col("original.record_id") != F.col("record_id")).select("record_id", "original").distinct()
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    """``path`` on the file system that Spark takes it to mean, spelled as Arrow expects it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return re.sub("^s3[an]:", "s3:", files.makeQualified(location).toUri().toASCIIString())
-
-
 def _frames(records: Iterable[tuple[str, bytes]], frame_bytes: int) -> Iterator[tuple[list[str], list[int], bytes]]:
     """Whole records in groups of about ``frame_bytes``: their ids, their offsets and their bytes."""
     ids, offsets, frame = [], [], bytearray()
