@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -66,20 +66,25 @@ def remove_repeats(
     total = texts.agg(F.sum(F.length("text") + SUFFIX.itemsize)).first()[0] or 0
     parts = max(total // block_bytes + 1, documents.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(Sampling(min_length), parts, crowd)
+    tasks = min(parts, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def blocks():
-        # Columns of their own let the uses stand on both sides of a cogroup. They still share one shuffle.
-        dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-        return dealt.toDF(*dealt.columns).groupBy("block")
+    def dealt(rows: DataFrame, key: str) -> GroupedData:
+        """Groups dealt to the tasks in turn. By hash, some tasks would get several times their share."""
+        return rows.withColumn(key, F.col(key).cast("int")).repartitionById(tasks, key).groupBy(key)
+
+    def blocks() -> GroupedData:
+        """Each use gets columns of its own, to stand on both sides of a cogroup. All share one shuffle."""
+        numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+        return dealt(numbered.toDF(*numbered.columns), "block")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return steps.merge_bucket(batches)
 
-    seeds = blocks().applyInArrow(lambda rows: steps.count_seeds(rows), SEED_ROWS).groupBy("bucket")
-    shared = seeds.applyInArrow(lambda rows: steps.find_shared(rows), SHARED_ROWS).groupBy("block")
+    seeds = dealt(blocks().applyInArrow(lambda rows: steps.count_seeds(rows), SEED_ROWS), "bucket")
+    shared = dealt(seeds.applyInArrow(lambda rows: steps.find_shared(rows), SHARED_ROWS), "block")
     run_rows = from_arrow_schema(RUN_ROWS)
     runs = blocks().cogroup(shared).applyInArrow(lambda rows, wanted: steps.sort_block(rows, wanted), run_rows)
-    cuts = runs.groupBy("bucket").applyInArrow(merge, CUT_ROWS).groupBy("block")
+    cuts = dealt(dealt(runs, "bucket").applyInArrow(merge, CUT_ROWS), "block")
     return blocks().cogroup(cuts).applyInArrow(lambda rows, found: steps.cut_block(rows, found), RESULT_ROWS)
 
 

@@ -121,5 +121,5 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, sample):
 def test_the_texts_are_shuffled_once_however_often_they_are_read(spark, sample, query, key, reuses):
     with settings(spark, AS_IF_LARGE):
         lines = executed_plan(query(spark, sample.folder)).splitlines()
-    reused = [line for line in lines if "ReusedExchange" in line and f"hashpartitioning({key}#" in line]
+    reused = [line for line in lines if "ReusedExchange" in line and f"({key}#" in line]
     assert sum("text#" in line for line in reused) == reuses
