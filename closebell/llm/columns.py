@@ -38,6 +38,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of them. Stating it keeps Spark from merging partitions of few bytes but much work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_computed(rows: DataFrame, value: Column, compute: BatchFunction, fields: str) -> DataFrame:
     """Add the columns declared in ``fields``, replacing any of the same name.
 

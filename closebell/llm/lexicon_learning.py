@@ -35,7 +35,7 @@ def learn_lexicon(
     """A lexicon of at most ``max_terms`` words and stems, given ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
     It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their ids. That bounds
-    the broadcast of the labels and the match counts that the Spark driver fits the weights to.
+    the broadcast of the labels and the match counts that are collected to fit the weights.
 
     Labels with a null id, another value or no document are ignored, and of conflicting ones toxic wins.
     Without toxic examples the lexicon is empty. Null texts are empty, and other columns are ignored.

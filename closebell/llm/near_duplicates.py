@@ -3,7 +3,7 @@
 Equal fingerprints are folded into one first. The others are dealt into buckets by the pigeonhole rule
 of Manku et al. (2007), so that any two within the radius share a bucket. A bucket is cut into shards of
 bounded size, each shard becomes a BK-tree, and each tree is broadcast to its bucket's shards, which probe
-it. That broadcast is a join between executors: no fingerprint passes through the Spark driver.
+it. Most buckets have a single shard, whose tree goes nowhere.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.arrays import as_lists, flattened, run_borders
 from closebell.llm.bk_trees import Forest, grow_forest, link_probes
-from closebell.llm.columns import bytes_of, limit_batches, unused_name, with_computed
+from closebell.llm.columns import bytes_of, limit_batches, shuffle_partitions, unused_name, with_computed
 from closebell.operators.components import component_roots, salted_lookup
 from closebell.workspace import materialize
 
@@ -29,6 +29,8 @@ SHARD_SIZE = 2048
 # Keys are made long enough that unrelated fingerprints fill a bucket to about this size at most.
 CHANCE_BUCKET_SIZE = 512
 HASHES_AT_ONCE = 2**15
+# The most tree nodes, of 13 bytes each, in one Spark broadcast.
+BROADCAST_NODES = 2**21
 
 
 def near_duplicate_classes(
@@ -102,20 +104,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, shard
     """
     limit_batches(prints.sparkSession)
     trees = materialize(_shard_trees(prints, key_masks(prints.count(), max_distance), shard_size))
-
-    # Each meeting of a tree with a later shard has a key of its own, so a large bucket spreads over tasks.
-    meeting = ["bucket", "shard", "probing_shard"]
-    sent = trees.where(F.col("shard") < F.col("shards") - 1).withColumn(
-        "probing_shard", F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1))
-    )
-    probing = trees.where(F.col("shard") > 0).select(
-        "bucket",
-        F.col("shard").alias("probing_shard"),
-        F.col("fingerprints").alias("probes"),
-        F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard"),
-    )
     own_searches = trees.select(*Forest._fields, F.col("fingerprints").alias("probes"))
-    searches = own_searches.union(sent.hint("shuffle_merge").join(probing, meeting).select(own_searches.columns))
+    searches = own_searches.union(_meet_later_shards(trees).select(own_searches.columns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,3 +166,24 @@ def _shard_trees(prints: DataFrame, masks: list[int], shard_size: int) -> DataFr
             yield [as_lists(roots, forest.parents - roots[tree]), as_lists(roots, forest.distances)]
 
     return with_computed(shards, F.col("fingerprints"), grow, "parents array<int>, distances array<byte>")
+
+
+def _meet_later_shards(trees: DataFrame) -> DataFrame:
+    """Each tree beside the ``probes`` of each later shard of its bucket.
+
+    Every meeting has a key of its own, so a large bucket spreads over tasks. The trees reach them in one
+    Spark broadcast if their counted nodes allow it. If not, a copy for each meeting is shuffled.
+    """
+    meeting = ["bucket", "shard", "probing_shard"]
+    sent = trees.where(F.col("shard") < F.col("shards") - 1)
+    probing = trees.where(F.col("shard") > 0).select(
+        "bucket",
+        F.col("shard").alias("probing_shard"),
+        F.col("fingerprints").alias("probes"),
+        F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard"),
+    )
+    spread = probing.repartition(shuffle_partitions(trees.sparkSession), *meeting)
+    if (sent.agg(F.sum(F.size("fingerprints"))).first()[0] or 0) <= BROADCAST_NODES:
+        return spread.join(F.broadcast(sent), ["bucket", "shard"])
+    copies = sent.withColumn("probing_shard", F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1)))
+    return spread.join(copies.hint("shuffle_merge"), meeting)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.llm.arrays import as_lists, as_spans, eight_bytes_at, flattened, merge_ranges, run_borders
-from closebell.llm.columns import SPANS, bytes_of, limit_batches
+from closebell.llm.columns import SPANS, bytes_of, limit_batches, shuffle_partitions
 from closebell.llm.sorted_runs import Run, front_code, merge_runs, sort_order
 from closebell.llm.suffixes import SUFFIX, Ranges, Sampling, hash_at, single_windows
 
@@ -66,7 +66,7 @@ def remove_repeats(
     total = texts.agg(F.sum(F.length("text") + SUFFIX.itemsize)).first()[0] or 0
     parts = max(total // block_bytes + 1, documents.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(Sampling(min_length), parts, crowd)
-    tasks = min(parts, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(parts, shuffle_partitions(documents.sparkSession))
 
     def dealt(rows: DataFrame, key: str) -> GroupedData:
         """Groups dealt to the tasks in turn. By hash, some tasks would get several times their share."""

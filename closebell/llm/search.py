@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import flattened, run_borders
+from closebell.llm.columns import shuffle_partitions
 from closebell.operators.frames import top_rows
 
 SCALE = 1024
@@ -47,8 +48,7 @@ def top_matches(
     blocks, shards = _count_parts(queries, shard_components), _count_parts(candidates, shard_components)
     asking = queries.select("*", _own_part(blocks).alias("block"), _every_part(shards).alias("shard"))
     offered = candidates.select("*", _every_part(blocks).alias("block"), _own_part(shards).alias("shard"))
-    # A stated number keeps Spark from merging partitions that are small in bytes but large in work.
-    tasks = min(4 * blocks * shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(4 * blocks * shards, shuffle_partitions(queries.sparkSession))
     left, right = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asking, offered))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:

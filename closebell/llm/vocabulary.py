@@ -44,7 +44,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @cache
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer in a file that the Spark driver can read. Raises ``ValueError`` for another family."""
+    """The tokenizer in a file on the submitting machine. Raises ``ValueError`` for another family."""
     tokenizer = Tokenizer.from_file(path)
     spec = json.loads(tokenizer.to_str())
     splitter = spec["pre_tokenizer"] or {}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebell.llm.columns import bytes_of, limit_batches, measured, text_of
+from closebell.llm.columns import bytes_of, limit_batches, measured, shuffle_partitions, text_of
 from closebell.llm.seekable_zstd import FrameReader, FrameWriter
 from closebell.operators.components import salted_lookup
 from closebell.sources.files import Folder
@@ -117,8 +117,7 @@ def read_records(spark: SparkSession, path: str, record_ids: DataFrame | None =
     wanted = index if record_ids is None else index.join(record_ids, "record_id", "left_semi")
     frames = (
         wanted.withColumn("stretch", F.floor(F.col("frame") / FRAMES_PER_READ))
-        # A stated number keeps Spark from merging partitions whose rows are small but stand for much work.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "bundle", "stretch")
+        .repartition(shuffle_partitions(spark), "bundle", "stretch")
         .groupBy("bundle", "stretch", "frame")
         .agg(F.collect_list("offset").alias("offsets"))
         .sortWithinPartitions("bundle", "frame")

@@ -9,6 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closebell.llm import near_duplicates
 from closebell.llm.bk_trees import grow_forest, link_probes
 from closebell.llm.near_duplicates import drop_near_duplicates, key_masks, link_fingerprints, near_duplicate_classes
 from tests.llm.brute_force import fingerprint, least_reachable
@@ -60,7 +61,9 @@ def test_exactly_one_whole_row_of_each_class_stays(spark):
     assert bag(kept, "doc_id", "text", "identity") == Counter({(*row, "extra") for row in rows if row[0] in names})
 
 
-def test_links_between_the_shards_of_a_large_bucket_are_found(spark):
+@pytest.mark.parametrize("broadcast_nodes", [0, near_duplicates.BROADCAST_NODES])
+def test_links_between_the_shards_of_a_large_bucket_are_found(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_NODES", broadcast_nodes)
     prints = clustered(250, 2)
     found = link_fingerprints(table(spark, [(one,) for one in prints], "fingerprint long"), shard_size=8)
     expected = {(one, root) for one, root in least_reachable(prints, 4).items() if one != root}
