@@ -5,6 +5,7 @@ fitted to that short series, one exchange per task.
 """
 
 import math
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,8 @@ MAX_MOVE = 0.1
 FLOOR = 0.002
 # Imagined days on which each regime stayed and switched. They keep regimes from flickering on noise.
 PRIOR_TRANSITIONS = ((200.0, 1.0), (1.0, 200.0))
-# A second state costs a level and two switching rates.
-EXTRA_PARAMETERS = 3
+# What a second state must add to the log-likelihood. About 1 in 200 series of constant volatility gains as much.
+LEAST_GAIN = 4.0
 MIN_DAYS = 20
 MIN_SPREAD = 1e-4
 MAX_ITERATIONS = 100
@@ -72,9 +73,21 @@ def _label_exchange(days: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fit(size: np.ndarray, weight: np.ndarray) -> Model | None:
-    """Two states by Baum-Welch, or None if a single one wins by the Bayesian information criterion."""
+    """Two states, or None if a single one does nearly as well.
+
+    That is judged on the normal scores of the days' ranks. On the sizes themselves, a second state would
+    also gain from a skewed distribution, however the days are ordered.
+    """
     if len(size) < MIN_DAYS or np.ptp(size) < MIN_SPREAD:
         return None
+    rank = np.unique(size.ravel(), return_inverse=True)[1]
+    mass = np.bincount(rank, weight.ravel())
+    scores = np.array([NormalDist().inv_cdf(share) for share in (mass.cumsum() - mass / 2 + 0.5) / (mass.sum() + 1)])
+    return _baum_welch(size, weight)[0] if _baum_welch(scores[rank, None], weight)[1] > LEAST_GAIN else None
+
+
+def _baum_welch(size: np.ndarray, weight: np.ndarray) -> tuple[Model, float]:
+    """The model with two states, and how much its log-likelihood exceeds that of one state."""
     days, mean = weight.sum(), np.average(size, weights=weight)
     single_variance = np.average((size - mean) ** 2, weights=weight)
     model = Model(mean + single_variance**0.5 * np.array([-1.0, 1.0]), single_variance, _rates(np.zeros((2, 2))))
@@ -86,8 +99,7 @@ def _fit(size: np.ndarray, weight: np.ndarray) -> Model | None:
         previous, model = model, Model(levels, variance, _rates(switches))
         if np.abs(levels - previous.levels).max() < MIN_SPREAD:
             break
-    gain = _filter(model, size, weight)[1] + days * (1 + math.log(single_variance)) / 2
-    return model if gain > EXTRA_PARAMETERS * math.log(len(size)) / 2 else None
+    return model, _filter(model, size, weight)[1] + days * (1 + math.log(single_variance)) / 2
 
 
 def _rates(switches: np.ndarray) -> np.ndarray:
