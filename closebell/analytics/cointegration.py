@@ -11,13 +11,15 @@ from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.numeric import MIN_VARIANCE, middle_of
+from closebell.functions.numeric import MIN_VARIANCE, is_true, middle_of
 from closebell.operators.bars import positive_prices
+from closebell.operators.frames import keep_first, stack
 from closebell.operators.series import by_date
-from closebell.operators.tiles import BLOCK_SIZE, Block, map_tiles, packed_series, row_strips
+from closebell.operators.tiles import BLOCK_SIZE, Block, best_per_row, map_tiles, packed_series, row_strips
 from closebell.workspace import materialize
 
 # From MacKinnon (1994): the normal score of the two-series statistic's lower tail, as a quadratic in it.
@@ -31,6 +33,10 @@ BAD_PRINT = 0.3
 # Where each side's level stands among a pair's four variables. Its change comes right after.
 LEFT, RIGHT = 0, 2
 
+TESTS = (
+    "ticker string, partner string, hedge_ratio double, persistence double, test_statistic double, "
+    "explained_share double, spread_deviation double, common_days long"
+)
 FIGURES = ("hedge_ratio", "half_life", "test_statistic", "explained_share", "spread_deviation", "common_days")
 
 
@@ -62,22 +68,70 @@ def cointegrated_pairs(
                 pairs = {"ticker": names[own], "partner": names[other]}
                 yield pairs | {name: values[rows, columns] for name, values in tests.items()}
 
-    schema = (
-        "ticker string, partner string, hedge_ratio double, persistence double, test_statistic double, "
-        "explained_share double, spread_deviation double, common_days long"
-    )
-    persistence = F.col("persistence")
-    half_life = F.when(persistence > 0, -1 / F.log2(persistence)).otherwise(0.0)
-    pairs = map_tiles(series, passing, schema, block_size).withColumn("half_life", half_life)
+    pairs = _with_half_life(map_tiles(series, passing, TESTS, block_size))
     return pairs.select("exchange", "ticker", "partner", *FIGURES)
 
 
+def share_class_anchors(
+    bars: DataFrame, class_bars: DataFrame, significance: float = 0.01, min_days: int = 120
+) -> DataFrame:
+    """Each share class or receipt with its issuer's ordinary ticker as ``anchor``, and whether it is ``tied`` to it.
+
+    The anchor is the ticker of ``bars`` whose daily changes have the highest ``correlation`` with the class's.
+    Only that pair is tested for cointegration, so slow returns show that a screen of all pairs must dismiss.
+    A class that shares ``min_days`` with no such ticker has no anchor.
+    """
+    # A leading mark tells the two kinds apart inside a tile.
+    kinds = {"+": class_bars, "-": bars}
+    marked = [rows.withColumn("ticker", F.concat(F.lit(mark), "ticker")) for mark, rows in kinds.items()]
+
+    def closest(left: Block, right: Block) -> Iterator[dict]:
+        for one, other in [(left, right), (right, left)][: 1 if left is right else 2]:
+            classes, ordinary = _marked(one, "+"), _marked(other, "-")
+            for start, steps in row_strips(_steps(classes)):
+                days, scatter = _pair_scatters(steps, _steps(ordinary))
+                changes = scatter[1::2, 1::2]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    correlation = changes[0, 1] / np.sqrt(changes[0, 0] * changes[1, 1])
+                best = best_per_row(np.where((days >= min_days) & np.isfinite(correlation), correlation, -np.inf), 1)
+                pairs = {"ticker": classes.tickers.take(best[0] + start), "partner": ordinary.tickers.take(best[1])}
+                tests = _engle_granger(scatter[:, :, *best], days[best], LEFT, RIGHT)
+                yield pairs | tests | {"correlation": correlation[best]}
+
+    series = _log_price_series(stack(marked), min_days)
+    candidates = _with_half_life(map_tiles(series, closest, f"{TESTS}, correlation double"))
+    anchors = keep_first(candidates, ["exchange", "ticker"], [F.desc("correlation"), "partner"])
+    # An exact multiple of its anchor has no spread, and so no statistic.
+    no_spread = F.nanvl("spread_deviation", F.lit(0.0)) ** 2 < MIN_VARIANCE
+    tied = is_true(no_spread | (F.col("test_statistic") < critical_value(significance)))
+    return (
+        class_bars.select("exchange", "ticker")
+        .distinct()
+        .join(anchors, ["exchange", "ticker"], "left")
+        .withColumnRenamed("partner", "anchor")
+        .withColumns({"tied": tied, "half_life": F.when(tied & ~no_spread, F.col("half_life"))})
+        .select("exchange", "ticker", "anchor", "correlation", "tied", "hedge_ratio", "half_life", "common_days")
+    )
+
+
 def critical_value(level: float) -> float:
     """The statistic that two unrelated random walks fall below with probability ``level``."""
     constant, linear, square = TAIL_COEFFICIENTS
     return (math.sqrt(linear**2 - 4 * square * (constant - NormalDist().inv_cdf(level))) - linear) / (2 * square)
 
 
+def _with_half_life(tests: DataFrame) -> DataFrame:
+    persistence = F.col("persistence")
+    half_life = F.when(persistence > 0, F.try_divide(F.lit(-1), F.log2(persistence))).otherwise(0.0)
+    return tests.withColumn("half_life", half_life)
+
+
+def _marked(block: Block, mark: str) -> Block:
+    """The series whose tickers begin with ``mark``, without it."""
+    chosen = np.array(pc.starts_with(block.tickers, mark))
+    return Block(block.exchange, pc.utf8_slice_codeunits(block.tickers.filter(chosen), 1), block.values[chosen])
+
+
 def _log_price_series(bars: DataFrame, min_days: int) -> DataFrame:
     """Log prices without bad prints, packed so that consecutive sessions have consecutive slots.
 
@@ -98,14 +152,20 @@ def _log_price_series(bars: DataFrame, min_days: int) -> DataFrame:
     return materialize(packed_series(levels.join(sessions, ["exchange", "date"]), F.col("session"), level, min_days))
 
 
-def _wandering_steps(block: Block) -> np.ndarray:
+def _steps(block: Block) -> np.ndarray:
     """Per ticker, three rows for the steps between consecutive sessions: 1, the level before, and the change.
 
-    All are 0 for a missing step, and throughout for a ticker that does not wander like a random walk.
+    All are 0 for a missing step.
     """
     level, known = block.centred()
     taken = known[:, :-1] * known[:, 1:]
-    before, change = level[:, :-1] * taken, np.diff(level, axis=1) * taken
+    return np.stack([taken, level[:, :-1] * taken, np.diff(level, axis=1) * taken], axis=1)
+
+
+def _wandering_steps(block: Block) -> np.ndarray:
+    """The steps, but 0 throughout for a ticker that does not wander like a random walk."""
+    steps = _steps(block)
+    taken, before, change = steps.swapaxes(0, 1)
     days = taken.sum(axis=1)
 
     def scatter(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -113,7 +173,7 @@ def _wandering_steps(block: Block) -> np.ndarray:
 
     with np.errstate(divide="ignore", invalid="ignore"):
         _, statistic = _dickey_fuller(scatter(before, before), scatter(before, change), scatter(change, change), days)
-    return np.stack([taken, before, change], axis=1) * (statistic > SINGLE_CRITICAL_VALUE)[:, None, None]
+    return steps * (statistic > SINGLE_CRITICAL_VALUE)[:, None, None]
 
 
 def _pair_scatters(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.analytics import charts, cointegration, correlations, factor
+from closebell.operators.bars import first_loaded
 from closebell.queries.common import LAST_FULL_YEAR
 from closebell.queries.sql_steps import statement
 from closebell.sources.tables import Tables
@@ -64,6 +65,12 @@ def cointegrated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cointegration.cointegrated_pairs(Tables(spark, sf_dir).bars())
 
 
+def share_class_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each share class's ordinary ticker, and whether and how fast its price keeps returning to that one's."""
+    tables = Tables(spark, sf_dir)
+    return cointegration.share_class_anchors(tables.bars(), first_loaded(tables.read("share_class_bars")))
+
+
 def similar_charts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every ticker, the ten others whose last 60 prices have the most similar shape."""
     return charts.nearest_shapes(charts.chart_shapes(Tables(spark, sf_dir).bars()))

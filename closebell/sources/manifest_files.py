@@ -1,4 +1,4 @@
-"""A folder with one ``<ticker>.json`` file per ticker. Tasks list, read and write it; the Spark driver never does."""
+"""A folder with one ``<ticker>.json`` file per ticker. Only tasks list, read and write it."""
 
 import re
 import uuid

@@ -14,6 +14,7 @@ from closebell.streaming.runner import file_stream
 
 TABLE_SCHEMAS = {
     "bars": schemas.LOADED_BARS,
+    "share_class_bars": schemas.LOADED_BARS,
     "payloads": schemas.PAYLOADS,
     "manifests": schemas.MANIFEST_TEXTS,
     "universe_lines": schemas.UNIVERSE_LINES,

@@ -20,6 +20,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     random = np.random.default_rng(11)
     return {
         "bars": _bars(random),
+        "share_class_bars": loaded(series("CLASS.X", [None, NAN, 0.0, *[1.0, 1.1, 1.05] * 100]) * 2),
         "payloads": _payloads(),
         "manifests": _manifests(),
         "universe_lines": _numbered({"line": line} for line in _universe_lines()),

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from closebell import schemas
 from closebell.analytics.charts import chart_shapes, nearest_shapes
-from closebell.analytics.cointegration import cointegrated_pairs, critical_value
+from closebell.analytics.cointegration import cointegrated_pairs, critical_value, share_class_anchors
 from closebell.analytics.correlations import correlated_peers, correlation_clusters
 from closebell.analytics.factor import market_factor
 from closebell.operators.tiles import panel_pairs
@@ -99,6 +99,22 @@ def test_six_cointegrated_tickers_give_all_their_pairs(spark, planted_pair):
     assert tuples(found, "ticker", "partner") == list(permutations(family, 2))
 
 
+def test_a_share_class_is_tied_to_its_issuer_and_not_to_its_sibling_or_a_stranger(spark, planted_pair):
+    ordinary = {name: planted_pair[name] for name in ("LEADS", "R1", "R2")}
+    sibling = planted_pair["FOLLOWS"] + np.random.default_rng(14).normal(0, 0.001, 400)
+    drifter = ordinary["R1"] + planted_pair["R3"] / 2
+    classes = {"FOLLOWS": planted_pair["FOLLOWS"], "SIBLING": sibling, "DRIFTS": drifter}
+    classes |= {"DOUBLE": ordinary["R2"] + np.log(2), "SHORT": ordinary["R2"][:50]}
+    found = share_class_anchors(bars_of(spark, ordinary), bars_of(spark, classes))
+    assert tuples(found, "ticker", "anchor", "tied") == [
+        ("DOUBLE", "R2", True),
+        ("DRIFTS", "R1", False),
+        ("FOLLOWS", "LEADS", True),
+        ("SHORT", None, False),
+        ("SIBLING", "LEADS", True),
+    ]
+
+
 def test_the_threshold_agrees_with_the_published_critical_values():
     assert [critical_value(level) for level in (0.01, 0.05)] == pytest.approx([-3.90, -3.34], abs=0.01)
 
