@@ -16,7 +16,7 @@ from closebell.sources.lake_table import years_of
 from closebell.sources.manifests import manifest_rejects
 from closebell.sources.payloads import landed_bars, parse_payloads, payload_rejects
 from closebell.streaming.runner import file_stream, start
-from closebell.workspace import materialize, run_together
+from closebell.workspace import materialize, measured, run_together
 
 log = logging.getLogger(__name__)
 
@@ -58,20 +58,27 @@ def run_ingest(lake: Lake, universe: DataFrame, run_date: dt.date, payloads: Dat
 def plan_batch(
     lake: Lake, universe: DataFrame, run_date: dt.date, payloads: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The fetch plan and the landed bars that it asks for. Only dates from the oldest cursor on are read."""
+    """The fetch plan and the landed bars that it asks for.
+
+    Only dates from the oldest cursor on are read. Beyond the last few days, they are narrowed to the
+    tickers that lag so far before anything is shuffled.
+    """
     manifests = lake.manifests.read()
+    usual_start = run_date - dt.timedelta(days=ingest.BOOTSTRAP_DAYS)
 
-    def make_plan() -> tuple[DataFrame, dt.date | None]:
+    def make_plan() -> tuple[DataFrame, DataFrame, dt.date]:
         plan = materialize(ingest.fetch_plan(universe, manifests, run_date))
-        return plan, plan.where(~F.col("up_to_date")).agg(F.min("start_date")).first()[0]
+        lagging = measured(plan.where(F.col("start_date") < usual_start))
+        return plan, lagging, lagging.agg(F.min("start_date")).first()[0] or usual_start
 
-    (plan, since), _, _ = run_together(
+    (plan, lagging, earliest), _, _ = run_together(
         lake.spark,
         make_plan,
         lambda: parse_landing(lake, run_date, payloads),
         lambda: lake.rejected_manifests.add(manifest_rejects(manifests), run=str(run_date)),
     )
-    batch = ingest.ingest_batch(lake.landed_bars.read(since or run_date), plan)
+    older = ingest.within_plan(lake.landed_bars.read(earliest).where(F.col("date") < usual_start), lagging)
+    batch = ingest.ingest_batch(lake.landed_bars.read(usual_start).unionByName(older), plan)
     return plan, materialize(batch.select(*schemas.LAKE_BARS.names))
 
 

@@ -40,6 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder, so that Spark knows their size before it plans a join.
+
+    It then broadcasts them if they are small, and shuffles the other side only if they are not.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions as concurrent Spark jobs and return their results in order.
 
