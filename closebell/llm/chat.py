@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from closebell.llm.chat_template import TURN_END, TURN_START, escape, role_line
-from closebell.llm.columns import SPANS, limit_batches, measured, text_of
+from closebell.llm.columns import SPANS, limit_batches, text_of
 from closebell.llm.token_counts import Counter, share_counter
 from closebell.operators.components import salted_lookup
 from closebell.operators.ranking import ranked
+from closebell.workspace import measured
 
 TOKEN_BUDGET = 2048
 HISTORY_TURNS = 2

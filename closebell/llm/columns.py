@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from closebell.operators.frames import with_costly_column
-from closebell.workspace import scratch_path
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -69,13 +68,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder, so that Spark knows their size before it plans a join.
-
-    It then broadcasts them if they are small, and shuffles the texts on the other side only if they are not.
-    """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebell.llm.columns import bytes_of, limit_batches, measured, shuffle_partitions, text_of
+from closebell.llm.columns import bytes_of, limit_batches, shuffle_partitions, text_of
 from closebell.llm.seekable_zstd import FrameReader, FrameWriter
 from closebell.operators.components import salted_lookup
 from closebell.sources.files import Folder
-from closebell.workspace import materialize
+from closebell.workspace import materialize, measured
 
 MIN_REVISIT_BYTES = 1000
 FRAME_BYTES = 2**18
