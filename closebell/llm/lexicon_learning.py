@@ -21,6 +21,8 @@ LEAST_ENDINGS = 3
 L1_PENALTY = 0.1
 L2_PENALTY = 0.03
 FIT_STEPS = 1000
+# A toxic text stays toxic beside as much clean text, so it is also learned at half its density, with this weight.
+DILUTED_WEIGHT = 0.25
 # A text without a match stays clean however common toxic labels are.
 HIGHEST_BIAS = -1.0
 
@@ -103,16 +105,19 @@ def _fit_weights(examples: pa.Table, count: int) -> np.ndarray:
     Under the penalty a word that merely accompanies real insults, as in the copies of one document, gets
     little or no weight. The steps are those of an accelerated projected gradient descent.
     """
-    toxic = examples["toxic"].to_numpy()
-    (rows, terms), everyone = flattened(examples["terms"]), np.arange(len(toxic))
-    rows, terms = np.r_[rows, everyone], np.r_[terms, np.full(len(toxic), count)]
-    densities = np.r_[flattened(examples["densities"])[1], np.ones(len(toxic))]
+    toxic, (rows, terms) = examples["toxic"].to_numpy(), flattened(examples["terms"])
+    densities, diluted = flattened(examples["densities"])[1], toxic[rows]
+    # The examples, their diluted copies, and the bias as a term that all of them have.
+    rows = np.r_[rows, rows[diluted] + len(toxic), np.arange(2 * len(toxic))]
+    terms = np.r_[terms, terms[diluted], np.full(2 * len(toxic), count)]
+    densities = np.r_[densities, densities[diluted] / 2, np.ones(2 * len(toxic))]
+    labels, importance = np.r_[toxic, toxic], np.r_[np.ones(len(toxic)), toxic * DILUTED_WEIGHT]
     is_term = np.arange(count + 1) < count
     lowest, highest = np.where(is_term, 0, -np.inf), np.where(is_term, np.inf, HIGHEST_BIAS)
     curvature = np.bincount(terms, densities * np.bincount(rows, densities)[rows], count + 1) / 4 + L2_PENALTY
     weights = ahead = np.zeros(count + 1)
     for step in range(FIT_STEPS):
-        errors = (1 + np.tanh(np.bincount(rows, densities * ahead[terms]) / 2)) / 2 - toxic
+        errors = importance * ((1 + np.tanh(np.bincount(rows, densities * ahead[terms]) / 2)) / 2 - labels)
         slopes = np.bincount(terms, densities * errors[rows], count + 1) + is_term * (L1_PENALTY + L2_PENALTY * ahead)
         previous, weights = weights, (ahead - slopes / curvature).clip(lowest, highest)
         ahead = weights + step / (step + 3) * (weights - previous)
