@@ -1,14 +1,13 @@
 """Conversations as training windows that fit a token budget, with a loss mask on the assistant's words."""
 
 from bisect import bisect_left, bisect_right
-from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,9 +26,8 @@ SEGMENT_TURNS = 1024
 MARKUP_TOKENS = 3
 WINDOWS_PER_BATCH = 256
 
-# Why a segment gets a turn: it opens the conversation, it comes just before the segment, or it is its own.
-OPENING, HISTORY, OWN = range(3)
-
+STEP_KEY = ["conversation", "step"]
+TURN_ORDER = [*STEP_KEY, "role", "text"]
 WINDOW_FIELDS = f"first_turn long, repeated_turns int, text string, loss_spans {SPANS}, n_tokens long"
 
 
@@ -54,7 +52,10 @@ def format_conversations(
     ``loss_spans`` are the code points of ``text`` that hold the new assistant texts, so a repeated answer is
     not learned twice. Nothing is cut: where one turn does not fit, its window's ``n_tokens`` is over budget.
 
-    A conversation is formatted in segments of ``segment_turns``, side by side, and each starts a new window.
+    A conversation of more than ``segment_turns`` turns ``is_split`` into segments of that many, whatever its
+    turn numbers and repeats. They are formatted side by side, and each starts a new window. The windows of
+    any other conversation follow each other in one partition, in order.
+
     Null roles and texts are empty. Null turn numbers come last, ties go by role and text, and repeated rows
     are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no
     rows give no rows.
@@ -68,14 +69,7 @@ def format_conversations(
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    routed = (
-        rows.join(measured(_routes(rows, history_turns, segment_turns)), ["conversation", "step"], "left")
-        .fillna({"segment": 0, "purpose": OWN, "place": 0})
-        .repartition("conversation", "segment")
-        .sortWithinPartitions("conversation", "segment", "purpose", "step", "role", "text")
-        .select("conversation.conv_id", "segment", "purpose", "place", "role", "text")
-    )
-    schema = T.StructType([routed.schema["conv_id"], *T.StructType.fromDDL(WINDOW_FIELDS)])
+    schema = T.StructType([rows.select("conversation.conv_id").schema[0], *T.StructType.fromDDL(WINDOW_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
 
     def format_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,60 +77,78 @@ def format_conversations(
         segments = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id", "segment"))
         windows = (
             {"conv_id": conv_id, **window}
-            for (conv_id, _), segment in segments
-            for window in _segment_windows(segment, count, token_budget, history_turns, segment_turns)
+            for (conv_id, first), segment in segments
+            for window in _segment_windows(segment, first, first + segment_turns, count, token_budget, history_turns)
         )
         for some in batched(windows, WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    return routed.mapInArrow(format_segments, schema)
+    def formatted(routed: DataFrame, is_split: bool) -> DataFrame:
+        return (
+            routed.repartition("conversation", "segment")
+            .sortWithinPartitions("segment", *TURN_ORDER)
+            .select("conversation.conv_id", "segment", "place", "copies", "role", "text")
+            .mapInArrow(format_segments, schema)
+            .withColumn("is_split", F.lit(is_split))
+        )
 
+    longer = measured(rows.groupBy("conversation").count().where(F.col("count") > segment_turns).drop("count"))
+    shorter = rows.join(longer, "conversation", "left_anti")
+    whole = shorter.withColumns({"segment": F.lit(0), "place": F.lit(0), "copies": F.lit(1)})
+    return formatted(whole, False).union(formatted(_segments(rows, longer, history_turns, segment_turns), True))
 
-def _routes(rows: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
-    """The segments that need each turn number, for the conversations that have several. No text is read."""
-    longer = rows.groupBy("conversation").count().where(F.col("count") > segment_turns).select("conversation")
-    steps = rows.groupBy("conversation", "step").count().join(longer, "conversation", "left_semi")
-    counted = ranked(steps, ["conversation", "step"], weight="count")
-    origins = counted.groupBy("conversation").agg(F.min("weight_before").alias("origin"))
-    place = F.col("weight_before") - F.col("origin")
-    own = salted_lookup(counted, origins, ["conversation"], spread_by="step").select(
-        "conversation", "step", "count", place.alias("place"), F.floor(place / segment_turns).alias("segment")
+
+def _segments(rows: DataFrame, longer: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
+    """The turns of the ``longer`` conversations, once for each ``segment`` that needs them.
+
+    Places follow from the turn numbers, so no text is sorted to find them. Only the rows of a number that
+    would overfill a segment are placed by their texts too, with equal ones folded into a count of ``copies``.
+    """
+    steps = measured(rows.join(longer, "conversation", "left_semi").groupBy(*STEP_KEY).count())
+    crowded = measured(steps.where(F.col("count") > segment_turns).select(*STEP_KEY))
+    folded = rows.join(crowded, STEP_KEY, "left_semi").groupBy(*TURN_ORDER).count()
+    entries = steps.where(F.col("count") <= segment_turns).unionByName(folded, allowMissingColumns=True)
+    routes = measured(_routes(entries, history_turns, segment_turns))
+    by_number = rows.join(crowded, STEP_KEY, "left_anti").join(
+        routes.where(F.col("role").isNull()).select(*STEP_KEY, "segment", "place", F.lit(1).alias("copies")), STEP_KEY
     )
-    reached = F.floor((F.col("place") + F.col("count") + history_turns - 1) / segment_turns)
-    history = own.where(reached > F.col("segment")).withColumn("segment", reached)
-    later_segments = own.where(F.col("segment") > 0).select("conversation", "segment").distinct()
-    openings = own.where(F.col("place") == 0).drop("segment").join(later_segments, "conversation")
-    return (
-        own.withColumn("purpose", F.lit(OWN))
-        .unionByName(history.withColumn("purpose", F.lit(HISTORY)))
-        .unionByName(openings.withColumn("purpose", F.lit(OPENING)))
-        .drop("count")
+    return by_number.unionByName(routes.where(F.col("role").isNotNull()).withColumnRenamed("count", "copies"))
+
+
+def _routes(entries: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
+    """Add the ``place`` of each entry's first turn, and repeat the entry for each ``segment`` that needs it.
+
+    A segment is named by its first place. It needs its own turns, those just before them and the opening one.
+    """
+
+    def segment_of(place: Column) -> Column:
+        return place - place % segment_turns
+
+    counted = ranked(entries, TURN_ORDER, weight="count")
+    extents = counted.groupBy("conversation").agg(F.min("weight_before").alias("origin"), F.sum("count").alias("size"))
+    place, final = F.col("weight_before") - F.col("origin"), F.col("size") - 1
+    reach = F.when(place == 0, final).otherwise(F.least(place + F.col("count") - 1 + history_turns, final))
+    needing = F.sequence(segment_of(place), segment_of(reach), F.lit(segment_turns))
+    return salted_lookup(counted, extents, ["conversation"], spread_by="position").select(
+        *entries.columns, place.alias("place"), F.explode(needing).alias("segment")
     )
 
 
 def _segment_windows(
-    rows: Iterable[dict], count: Counter, budget: int, history_turns: int, turns_at_once: int
+    rows: Iterable[dict], first: int, limit: int, count: Counter, budget: int, history_turns: int
 ) -> Iterator[dict]:
-    """The windows of one segment's rows, which come sorted by purpose and then in turn order."""
-
-    def as_turn(row: dict) -> Turn:
+    """The windows of the turns from place ``first`` to before ``limit``, given the rows they need in turn order."""
+    system, earlier, fresh, end = [], [], [], 0
+    for row in rows:
         escaped = escape(row["text"])
-        return Turn(row["role"], escaped, count(role_line(row["role"]) + escaped) + MARKUP_TOKENS)
-
-    system, history = [], deque(maxlen=history_turns)
-    for purpose, group in groupby(rows, itemgetter("purpose")):
-        place = None
-        for some in batched(group, turns_at_once):
-            place = some[0]["place"] if place is None else place
-            turns = [as_turn(row) for row in some]
-            opens_with_system = place == 0 and turns[0].role == "system"
-            if opens_with_system:
-                system = [turns.pop(0)]
-            if purpose == OWN:
-                yield from _windows(system, opens_with_system, list(history), turns, place, budget, history_turns)
-            if purpose != OPENING:
-                history.extend(turns)
-            place += len(some)
+        turn = Turn(row["role"], escaped, count(role_line(row["role"]) + escaped) + MARKUP_TOKENS)
+        start = max(row["place"], end)
+        end = start + row["copies"]
+        if start == 0 and turn.role == "system":
+            system, start = [turn], 1
+        earlier += [turn] * (min(end, first) - max(start, first - history_turns))
+        fresh += [turn] * (min(end, limit) - max(start, first))
+    return _windows(system, bool(system) and first == 0, earlier, fresh, first, budget, history_turns)
 
 
 def _windows(

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from closebell.llm.chat import format_conversations
 from closebell.llm.chat_template import escape, parse_turns, unescape
@@ -50,7 +51,7 @@ def test_a_window_keeps_the_system_turn_repeats_history_and_masks_it(spark):
     ]
 
 
-@pytest.mark.parametrize("segment_turns", [1024, 10])
+@pytest.mark.parametrize("segment_turns", [1024, 10, 2])
 def test_every_turn_is_new_once_and_every_answer_is_learned_once(spark, segment_turns):
     rows = conversations()
     found = windows_of(spark, rows, token_budget=150, segment_turns=segment_turns)
@@ -74,6 +75,24 @@ def test_every_turn_is_new_once_and_every_answer_is_learned_once(spark, segment_
         assert place == len(expected)
 
 
+def test_rows_that_share_a_turn_number_or_are_all_alike_spread_over_tasks(spark):
+    rows = [(1, None, "user", f"line {n:03}") for n in range(400)] + [(2, 0, "system", "again")] * 400
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    try:
+        windows = format_conversations(table(spark, rows, FIELDS), tokenizer_file("byte_bpe_50k.json"), segment_turns=8)
+        found = windows.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    for conv_id, repeated in ((1, 2), (2, 3)):
+        own = sorted((window for window in found if window.conv_id == conv_id), key=lambda window: window.first_turn)
+        assert [window.first_turn for window in own] == list(range(0, 400, 8))
+        assert [window.repeated_turns for window in own] == [0] + [repeated] * 49
+        new = [turn for window in own for turn in list(parse_turns(window.text))[window.repeated_turns :]]
+        assert new == [row[2:] for row in rows if row[0] == conv_id]
+        assert all(window.is_split for window in own) and len({window.task for window in own}) > 4
+
+
 def test_no_turns_give_no_windows(spark):
     assert windows_of(spark, []) == {}
 
