@@ -151,7 +151,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest each one's turns and the text under its loss mask as they read back.
 
-    A digest needs its input in order, so a conversation's windows stream through one task, one at a time.
+    A digest needs its input in order. Most conversations are read back in the task that formatted them. Only
+    the windows of a split one are shuffled, to stream through one task, one at a time.
     """
     windows = format_conversations(turns, tokenizer_file(COUNTING_VOCABULARY))
     fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -178,7 +179,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         for rows in batched((digest(*conversation) for conversation in conversations), DIGESTS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
-    return windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, schema)
+    reunited = windows.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return windows.where("NOT is_split").union(reunited).mapInArrow(read_back, schema)
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closebell.llm.chat import format_conversations
 from closebell.llm.chat_template import escape, parse_turns, unescape
 from closebell.llm.vocabulary import tokenizer_file
+from tests.builders import settings
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 
 FIELDS = "conv_id long, turn long, role string, text string"
@@ -77,13 +78,9 @@ def test_every_turn_is_new_once_and_every_answer_is_learned_once(spark, segment_
 
 def test_rows_that_share_a_turn_number_or_are_all_alike_spread_over_tasks(spark):
     rows = [(1, None, "user", f"line {n:03}") for n in range(400)] + [(2, 0, "system", "again")] * 400
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         windows = format_conversations(table(spark, rows, FIELDS), tokenizer_file("byte_bpe_50k.json"), segment_turns=8)
         found = windows.withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset(setting)
     for conv_id, repeated in ((1, 2), (2, 3)):
         own = sorted((window for window in found if window.conv_id == conv_id), key=lambda window: window.first_turn)
         assert [window.first_turn for window in own] == list(range(0, 400, 8))

@@ -14,7 +14,7 @@ from closebell.llm.vocabulary import load_tokenizer, tokenizer_file
 from tests.builders import AS_IF_LARGE, settings
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, table
 
 
 def rows_of(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -87,16 +87,32 @@ def test_repeated_passages(spark, sample, texts):
     assert bag(queries.repeated_passages(spark, sample.folder), "*") == Counter(expected)
 
 
-def test_chat_digests(spark, sample):
+def assert_chat_digests(found, rows: list[tuple]) -> None:
     turns, answers = defaultdict(list), defaultdict(str)
-    for conv_id, _, role, text in sorted(rows_of(sample.folder, "conversations", "conv_id", "turn", "role", "text")):
+    for conv_id, _, role, text in sorted(rows):
         turns[conv_id].append(f"{role}\n{text}\n")
         answers[conv_id] += text * (role == "assistant")
     expected = [(c, len(own), digest("".join(own)), len(answers[c]), digest(answers[c])) for c, own in turns.items()]
-    found = queries.chat_digests(queries.read_table(spark, sample.folder, "conversations"))
     assert bag(found, *found.columns[:5]) == Counter(expected)
 
 
+def test_chat_digests_need_no_second_shuffle(spark, sample):
+    found = queries.chat_digests(queries.read_table(spark, sample.folder, "conversations"))
+    assert_chat_digests(found, rows_of(sample.folder, "conversations", "conv_id", "turn", "role", "text"))
+    plan = executed_plan(found)
+    assert plan.count("MapInArrow format_segments") == 1 and "hashpartitioning(conv_id" not in plan
+
+
+def test_chat_digests_reunite_a_split_conversation(spark):
+    # Made-up turns: one long conversation, one of mostly equal rows, and many short ones.
+    lengths, roles = {0: 3000, 1: 5, **dict.fromkeys(range(2, 200), 4)}, ("user", "assistant")
+    rows = [(c, n, roles[n % 2], f"turn {n} of {c}") for c, length in lengths.items() for n in range(length)]
+    rows += [(1, 2, "assistant", "again")] * 2500
+    found = queries.chat_digests(table(spark, rows, "conv_id long, turn long, role string, text string"))
+    assert_chat_digests(found, rows)
+    assert executed_plan(found).count("MapInArrow format_segments") == 2
+
+
 def test_warc_round_trip(spark, sample):
     pages = rows_of(sample.folder, "pages", "page_id", "html")
     expected = [(page_id, len(html.encode()), sha1(html.encode()).hexdigest()) for page_id, html in pages]
