@@ -3,23 +3,29 @@
 import re
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from posixpath import dirname
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # Spark skips names that start with an underscore, so none of these is ever read as data.
 COMPLETE = "_COMPLETE"
 PENDING = "_pending"
 REPLACED = "_replaced"
 
+MOVES = "source string, target string"
+
 
 class Folder:
     """A folder that may not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.spark, self.path = spark, path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -66,6 +72,38 @@ class Folder:
         if self.exists(target) or not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
+    def move_files(self, moves: DataFrame) -> None:
+        """Have tasks rename each percent-encoded ``source`` to its ``target``, unless that has been done before."""
+        uri = self.uri()
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, folder = FileSystem.from_uri(uri)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    source, target = (f"{folder}/{unquote(row[end])}" for end in ("source", "target"))
+                    files.create_dir(dirname(target))
+                    try:
+                        files.move(source, target)
+                    except OSError:
+                        if file_exists(files, source) or not file_exists(files, target):
+                            raise
+                yield batch
+
+        run_for_effect(spread_requests(moves, "source").mapInArrow(move, MOVES))
+
+
+def spread_requests(rows: DataFrame, name: str) -> DataFrame:
+    """Every row costs a storage request, so even few bytes of them are worth all cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
+
+
+def run_for_effect(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
+def file_exists(files: FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type != FileType.NotFound
+
 
 def append_parquet(writer: DataFrameWriter, path: str) -> None:
     """Add files to a folder that a killed job may have been writing to.
@@ -77,11 +115,9 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
 
 
-def replace_partitions(table: Folder, write: Callable[[str], None], vacated: Iterable[str] = ()) -> None:
+def replace_partitions(table: Folder, write: Callable[[str], None]) -> None:
     """Replace those ``name=value`` folders of ``table`` that ``write`` creates under the path it is given.
 
-    The ``vacated`` folders are replaced in any case, by empty ones if ``write`` has nothing for them.
-
     Spark's overwrite modes delete the old files before the new ones are in place, so a stop in
     between loses rows. Here the new folders are written aside and then exchanged by renames, which
     ``finish_replacements`` can resume at any point. The old folders are kept under ``_replaced``.
@@ -89,8 +125,24 @@ def replace_partitions(table: Folder, write: Callable[[str], None], vacated: Ite
     change = f"{PENDING}/{uuid.uuid4().hex}"
     finish_replacements(table)
     write(f"{table.path}/{change}/new")
-    for partition in vacated:
-        table.mark_complete(f"{change}/new/{partition}")
+    table.mark_complete(change)
+    finish_replacements(table)
+
+
+def replace_files(table: Folder, outdated: DataFrame, write: Callable[[str], None]) -> None:
+    """Replace some files of ``table`` by those that ``write`` creates under the path it is given.
+
+    ``outdated`` has each one's percent-encoded ``name`` below the table. This survives a stop as
+    ``replace_partitions`` does, but suits any number of files: the renames are listed in a table, and
+    tasks carry them out.
+    """
+    change, name = f"{PENDING}/{uuid.uuid4().hex}", F.col("name")
+    new, old = f"{change}/new/", f"{change}/old/"
+    write(f"{table.path}/{new}")
+    listing = table.spark.read.format("binaryFile").load(f"{table.path}/{new}", recursiveFileLookup=True)
+    written = listing.select(F.substring_index("_metadata.file_path", new, -1).alias("name"))
+    leaving = outdated.select(name.alias("source"), F.concat(F.lit(old), name).alias("target"))
+    leaving.union(written.select(F.concat(F.lit(new), name), name)).write.parquet(f"{table.path}/{change}/moves")
     table.mark_complete(change)
     finish_replacements(table)
 
@@ -104,13 +156,20 @@ def finish_replacements(table: Folder) -> None:
     """Put every unfinished replacement in place."""
     for name in unfinished_replacements(table):
         change = f"{PENDING}/{name}"
-        for partition in _partitions(table, f"{change}/new"):
-            if table.exists(partition):
-                table.move(partition, f"{change}/old/{partition}")
-            table.move(f"{change}/new/{partition}", partition)
+        if table.exists(f"{change}/moves"):
+            table.move_files(table.spark.read.schema(MOVES).parquet(f"{table.path}/{change}/moves"))
+        else:
+            _exchange_partitions(table, change)
         table.move(change, f"{REPLACED}/{name}")
 
 
+def _exchange_partitions(table: Folder, change: str) -> None:
+    for partition in _partitions(table, f"{change}/new"):
+        if table.exists(partition):
+            table.move(partition, f"{change}/old/{partition}")
+        table.move(f"{change}/new/{partition}", partition)
+
+
 def _partitions(table: Folder, root: str, below: str = "") -> list[str]:
     """The ``name=value`` folders under ``root`` that hold files or a marker, as paths relative to it."""
     names = table.names(f"{root}/{below}")

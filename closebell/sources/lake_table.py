@@ -4,7 +4,6 @@ import datetime as dt
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +11,9 @@ from pyspark.sql import types as T
 
 from closebell import schemas
 from closebell.operators.date_sets import absent_from, date_set, has_repeated_dates
-from closebell.operators.frames import conform, keep_first, no_rows, stack
-from closebell.sources.files import (
-    Folder,
-    append_parquet,
-    finish_replacements,
-    replace_partitions,
-    unfinished_replacements,
-)
+from closebell.operators.frames import conform, keep_first, no_rows
+from closebell.sources.files import Folder, append_parquet, finish_replacements, replace_files, unfinished_replacements
+from closebell.workspace import measured
 
 BY_YEAR = ("exchange", "year")
 # At most 366 rows per file: only for small lakes and for tools that open one ticker by its path.
@@ -91,7 +85,7 @@ class LakeTable:
         self.append(absent_from(rows, stored))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace or add ``rows`` by ticker and date, rewriting only the partitions concerned.
+        """Replace or add ``rows`` by ticker and date, rewriting only the files that hold a replaced row.
 
         ``rows`` is evaluated several times, so it should be materialized.
         """
@@ -99,31 +93,21 @@ class LakeTable:
         if not years:
             return
         incoming = self._dated(conform(rows, self.schema))
-        stored = self._files(years)
-        key, layout = list(schemas.SERIES_KEY), list(self.layout())
-        touched = stack([incoming.select(*layout), self._moving_out(stored, incoming).select(*layout, "folder")])
-        partitions = touched.select(*BY_YEAR, "folder").distinct().collect()
-
-        names = {f"{partition.year}/{partition.exchange}" for partition in partitions}
-        stored = stored.where(F.concat_ws("/", "year", "exchange").isin(names))
-        if "ticker" in layout:
-            stored = stored.join(touched, layout, "left_semi")
-        merged = stored.join(incoming, key, "left_anti").unionByName(incoming)
-        vacated = [unquote(partition.folder) for partition in partitions if partition.folder]
-        replace_partitions(self._folder, self._writer(self._clustered(merged)).parquet, vacated)
+        stored = self._located(years)
+        wanted = date_set(incoming).select("ticker", "month", F.col("days").alias("wanted"))
+        hits = date_set(stored, *BY_YEAR, "file").join(wanted, ["ticker", "month"]).where("(days & wanted) != 0")
+        outdated, held = _files_holding(stored, hits)
+        self._replace(outdated, held.join(incoming, list(schemas.SERIES_KEY), "left_anti").unionByName(incoming))
 
     def remove_tickers(self, tickers: DataFrame) -> None:
-        """Take out all rows of ``tickers``, rewriting only the partitions that hold any."""
-        stored = self._files(None).withColumn("folder", _partition_folder(self._origin("file_path")))
-        touched = stored.join(tickers, "ticker", "left_semi").select("year", "folder").distinct().collect()
-        if not touched:
-            return
-        years, folders = (sorted(set(values)) for values in zip(*touched, strict=True))
-        rest = stored.where(F.col("year").isin(years) & F.col("folder").isin(folders)).join(tickers, "ticker", "anti")
-        replace_partitions(self._folder, self._writer(self._clustered(rest)).parquet, map(unquote, folders))
+        """Take out all rows of ``tickers``, rewriting only the files that hold any."""
+        stored = self._located(None)
+        outdated, held = _files_holding(stored, stored.join(tickers, "ticker", "left_semi"))
+        if not outdated.isEmpty():
+            self._replace(outdated, held.join(tickers, "ticker", "left_anti"))
 
     def recover(self) -> None:
-        """Finish an upsert that stopped while it was exchanging partitions."""
+        """Finish an upsert that stopped while it was exchanging files."""
         finish_replacements(self._folder)
 
     def layout(self) -> Sequence[str]:
@@ -154,12 +138,13 @@ class LakeTable:
         """A fact about the file that a row of ``_files`` comes from."""
         return F.col(f"_metadata.{field}") if self._folder.exists() else F.lit(None)
 
-    def _moving_out(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The places, with their ``folder``, of stored rows whose replacement names another exchange."""
-        old = date_set(stored.withColumn("file", self._origin("file_path")), *BY_YEAR, "file")
-        new = date_set(incoming, "exchange").select("ticker", "month", F.struct("exchange", "days").alias("new"))
-        moving = old.join(new, ["ticker", "month"]).where("exchange != new.exchange AND (days & new.days) != 0")
-        return moving.withColumn("folder", _partition_folder(F.col("file")))
+    def _located(self, years: Collection[int] | None) -> DataFrame:
+        """Like ``_files``, with the percent-encoded address of each row's ``file``."""
+        return self._files(years).withColumn("file", self._origin("file_path").cast("string"))
+
+    def _replace(self, outdated: DataFrame, rows: DataFrame) -> None:
+        names = outdated.select(F.regexp_extract("file", ".*/(exchange=.*)", 1).alias("name"))
+        replace_files(self._folder, names, self._writer(self._clustered(rows)).parquet)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Those of the table's columns that ``rows`` has, and their ``year``."""
@@ -177,6 +162,12 @@ class LakeTable:
         return rows.sortWithinPartitions(*order).write.partitionBy(*layout)
 
 
-def _partition_folder(file: Column) -> Column:
-    """The folder of a file below its table, percent-encoded as Spark reports it."""
-    return F.regexp_extract(file, r".*/(exchange=.*)/", 1)
+def _files_holding(stored: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``file`` that one of ``hits`` lies in, and all ``stored`` rows of those files.
+
+    Only their exchanges and years are collected, so that no other folder is read.
+    """
+    files = measured(hits.select(*BY_YEAR, "file").distinct())
+    partition = F.concat_ws("/", "year", "exchange")
+    touched = [row[0] for row in files.select(partition).distinct().collect()]
+    return files, stored.where(partition.isin(touched)).join(files, "file", "left_semi").drop("file")

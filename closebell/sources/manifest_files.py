@@ -7,12 +7,12 @@ from itertools import batched
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell import schemas
 from closebell.operators.frames import no_rows
-from closebell.sources.files import REPLACED, Folder
+from closebell.sources.files import REPLACED, Folder, file_exists, run_for_effect, spread_requests
 
 FILES = schemas.struct(schemas.MANIFEST_TEXTS, file_name=schemas.STRING)
 FILES_PER_BATCH = 1000
@@ -44,7 +44,7 @@ def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.record_batch([list(map(_ticker, names)), bodies, names], FILES.names)
 
     listing = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
-    return _spread(listing, "file_name").mapInArrow(read, FILES)
+    return spread_requests(listing, "file_name").mapInArrow(read, FILES)
 
 
 def write_manifest_files(texts: DataFrame, path: str) -> None:
@@ -60,14 +60,14 @@ def write_manifest_files(texts: DataFrame, path: str) -> None:
             files.create_dir(folder)
             for row in batch.to_pylist():
                 target, content = f"{folder}/{_file_name(row['ticker'])}", row["body"].encode()
-                if not _exists(files, target) or _content(files, target) != content:
+                if not file_exists(files, target) or _content(files, target) != content:
                     aside = f"{folder}/.{uuid.uuid4().hex}.tmp"
                     with files.open_output_stream(aside) as stream:
                         stream.write(content)
                     files.move(aside, target)
             yield batch
 
-    _run(_spread(texts.select("ticker", "body"), "ticker").mapInArrow(write, schemas.MANIFEST_TEXTS))
+    run_for_effect(spread_requests(texts.select("ticker", "body"), "ticker").mapInArrow(write, schemas.MANIFEST_TEXTS))
 
 
 def set_manifest_files_aside(tickers: DataFrame, path: str) -> None:
@@ -82,24 +82,11 @@ def set_manifest_files_aside(tickers: DataFrame, path: str) -> None:
         for batch in batches:
             files.create_dir(f"{folder}/{aside}")
             for name in map(_file_name, batch["ticker"].to_pylist()):
-                if _exists(files, f"{folder}/{name}"):
+                if file_exists(files, f"{folder}/{name}"):
                     files.move(f"{folder}/{name}", f"{folder}/{aside}/{name}")
             yield batch
 
-    _run(_spread(tickers.select("ticker"), "ticker").mapInArrow(move, "ticker string"))
-
-
-def _spread(rows: DataFrame, name: str) -> DataFrame:
-    """Every row costs a storage request, so even few bytes of them are worth all cores."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
-
-
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
-
-
-def _exists(files: FileSystem, path: str) -> bool:
-    return files.get_file_info(path).type != FileType.NotFound
+    run_for_effect(spread_requests(tickers.select("ticker"), "ticker").mapInArrow(move, "ticker string"))
 
 
 def _content(files: FileSystem, path: str) -> bytes:

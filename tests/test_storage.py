@@ -1,6 +1,7 @@
 """Lake tables and revised tables: layout, repeats, and stops at the worst moments."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from closebell.sources.files import Folder
 from closebell.sources.lake import Lake
 from closebell.sources.lake_table import BY_TICKER, BY_YEAR
 from closebell.sources.revisions import RevisedTable
-from tests.builders import bar, data_files, frame, series, tuples, write_table
+from tests.builders import bar, data_files, frame, series, tuples, universe_of, write_table
 from tests.stops import Stop, stop_at
 
 STORED = [bar("A", "2023-05-02", 1.0), bar("A", "2024-05-02", 2.0), bar("B", "2024-05-02", 3.0, "Y")]
@@ -94,17 +95,52 @@ def test_upsert_can_move_the_last_row_of_a_partition_to_another_exchange(spark,
     assert tuples(lake.bars.read().where("ticker = 'B'"), "exchange", "close") == [("Z", 9.0)]
 
 
-@pytest.mark.parametrize(("method", "call"), [("mark_complete", 1), *[("move", call) for call in range(1, 6)]])
-def test_an_upsert_that_stops_is_applied_wholly_or_not_at_all(spark, lake, method, call):
+def test_upserts_and_removals_leave_the_other_files_of_a_partition_alone(spark, lake):
+    files = {}
+    for tickers in ("AB", "CD", "EF"):
+        before = data_files(lake.bars.path).items()
+        lake.bars.append(frame(spark, [bar(ticker, "2024-05-02", 1.0) for ticker in tickers]))
+        files[tickers] = data_files(lake.bars.path).items() - before
+
+    def untouched() -> list[str]:
+        return [tickers for tickers, own in files.items() if own <= data_files(lake.bars.path).items()]
+
+    lake.bars.upsert(frame(spark, [bar("A", "2024-05-02", 2.0), bar("C", "2024-05-03", 3.0)]))
+    assert untouched() == ["CD", "EF"]
+    lake.bars.remove_tickers(universe_of(spark, "E"))
+    assert untouched() == ["CD"]
+    assert tuples(lake.bars.read(), "ticker", "close") == [("A", 2), ("B", 1), ("C", 1), ("C", 3), ("D", 1), ("F", 1)]
+
+
+def test_upsert_finds_files_whose_paths_need_escaping(spark, tmp_path):
+    table, tickers = Lake(spark, str(tmp_path / "my lake"), BY_TICKER).bars, ["50%25", "A B+C", "A&B/C"]
+    table.create(frame(spark, [bar(ticker, "2024-05-02", 1.0, "") for ticker in tickers]))
+    table.upsert(frame(spark, [bar(ticker, "2024-05-02", 2.0, "") for ticker in tickers]))
+    assert tuples(table.read(), "ticker", "close") == [(ticker, 2.0) for ticker in tickers]
+
+
+def stop_after_renames(count: int):
+    move_files = Folder.move_files
+
+    def move_some(folder, moves):
+        move_files(folder, moves.orderBy("source").limit(count))
+        raise Stop
+
+    return mock.patch.object(Folder, "move_files", move_some)
+
+
+@pytest.mark.parametrize("renames", [None, *range(5)])
+def test_an_upsert_that_stops_is_applied_wholly_or_not_at_all(spark, lake, renames):
     lake.bars.create(frame(spark, [*STORED, bar("C", "2024-05-02", 4.0)]))
     changes = frame(spark, [bar("A", "2024-05-02", 8.0), bar("B", "2024-05-02", 9.0, "Y")])
-    with stop_at(Folder, method, call), pytest.raises(Stop):
+    committed = renames is not None
+    with stop_after_renames(renames) if committed else stop_at(Folder, "mark_complete"), pytest.raises(Stop):
         lake.bars.upsert(changes)
-    if method == "move":
+    if committed:
         with pytest.raises(RuntimeError, match="middle of an upsert"):
             lake.bars.read()
     closes = [close for _, _, close in contents(Lake.open(spark, lake.root).bars)]
-    assert closes == ([1, 2, 3, 4] if method == "mark_complete" else [1, 8, 9, 4])
+    assert closes == ([1, 8, 9, 4] if committed else [1, 2, 3, 4])
 
 
 @pytest.fixture
