@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, accumulated term at a time over posting lists.
 
 Candidates are dealt into shards and queries into blocks, both of bounded size. Every block meets every
-shard under a key of its own, so nothing is broadcast and no task grows with either side.
+shard under a key of its own, so nothing is broadcast and no task grows with either side. Both are large,
+which keeps their copies few, and a task walks them in tiles whose postings and scores fit the cache.
 """
 
 from collections.abc import Iterator
@@ -10,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import flattened, run_borders
@@ -18,8 +20,11 @@ from closebell.llm.columns import shuffle_partitions
 from closebell.operators.frames import top_rows
 
 SCALE = 1024
-SHARD_COMPONENTS = 2**20
+SHARD_COMPONENTS = 2**24
+TILE_COMPONENTS = 2**20
 LARGEST_SCORE = 2**63 - 1
+# Matches are held as three rows: query ids, candidate ids and scores.
+NO_MATCHES = np.empty((3, 0), np.int64)
 
 
 class SparseRows(NamedTuple):
@@ -32,7 +37,12 @@ class SparseRows(NamedTuple):
 
 
 def top_matches(
-    queries: DataFrame, candidates: DataFrame, k: int, scale: int = SCALE, shard_components: int = SHARD_COMPONENTS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    scale: int = SCALE,
+    shard_components: int = SHARD_COMPONENTS,
+    tile_components: int = TILE_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -44,17 +54,30 @@ def top_matches(
     vector, even an empty one, continues with zeros. Repeated candidates each take a rank, and queries with
     the same id share one ranking. Other columns are ignored, and an empty side gives no rows.
     """
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    blocks, shards = _count_parts(queries, shard_components), _count_parts(candidates, shard_components)
-    asking = queries.select("*", _own_part(blocks).alias("block"), _every_part(shards).alias("shard"))
-    offered = candidates.select("*", _every_part(blocks).alias("block"), _own_part(shards).alias("shard"))
-    tasks = min(4 * blocks * shards, shuffle_partitions(queries.sparkSession))
-    left, right = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asking, offered))
+    if k < 1:
+        raise ValueError("k must be positive")
+    spark, queries, candidates = queries.sparkSession, _usable(queries).distinct(), _usable(candidates)
+    blocks = _count_parts(queries, shard_components)
+    shards = max(_count_parts(candidates, shard_components), spark.sparkContext.defaultParallelism // blocks)
+    tasks = min(blocks * shards, shuffle_partitions(spark))
+
+    def dealt(vectors: DataFrame, block: Column, shard: Column) -> GroupedData:
+        """Meetings go to the tasks in turn. By hash, some tasks would get several and others none."""
+        paired = vectors.select("*", block.alias("block"), shard.alias("shard"))
+        numbered = paired.select(*vectors.columns, (F.col("block") * shards + F.col("shard")).alias("meeting"))
+        return numbered.repartitionById(tasks, "meeting").groupBy("meeting")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64), *_best_in_shard(_sparse(block, scale), _sparse(shard, scale), k)]
+        found = [NO_MATCHES]
+        for asking in _tiles(block, scale, tile_components):
+            best = NO_MATCHES
+            for offered in _tiles(shard, scale, tile_components):
+                best = _merged([best, *_best_in_tile(asking, offered, k)], k)
+            found.append(best)
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
+    left = dealt(queries, _own_part(blocks), _every_part(shards))
+    right = dealt(candidates, _every_part(blocks), _own_part(shards))
     partial = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_rows(partial, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -79,6 +102,11 @@ def _every_part(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
+def _tiles(vectors: pa.Table, scale: int, components: int) -> Iterator[SparseRows]:
+    sizes = pc.list_value_length(vectors["embedding"]).to_numpy() + 1
+    return (_sparse(vectors[start:end], scale) for start, end in pairwise(run_borders(np.cumsum(sizes) // components)))
+
+
 def _sparse(vectors: pa.Table, scale: int) -> SparseRows:
     vectors = vectors.sort_by("vec_id")
     rows, components = flattened(vectors["embedding"])
@@ -89,30 +117,30 @@ def _sparse(vectors: pa.Table, scale: int) -> SparseRows:
     return SparseRows(vectors["vec_id"].to_numpy(), rows[held], terms[held], weights[held])
 
 
-def _best_in_shard(queries: SparseRows, shard: SparseRows, k: int) -> Iterator[np.ndarray]:
-    """For each query, the query ids, candidate ids and scores of its ``k`` best in the shard, as three rows."""
-    query_weights, shard_weights = _exact_weights(queries, shard)
-    by_term = np.argsort(shard.terms, kind="stable")
+def _best_in_tile(queries: SparseRows, tile: SparseRows, k: int) -> Iterator[np.ndarray]:
+    """For each query, its ``k`` best matches in a tile of candidates."""
+    query_weights, tile_weights = _exact_weights(queries, tile)
+    by_term = np.argsort(tile.terms, kind="stable")
     postings = {
-        int(shard.terms[by_term[start]]): (shard.rows[by_term[start:end]], shard_weights[by_term[start:end]])
-        for start, end in pairwise(run_borders(shard.terms[by_term]))
+        int(tile.terms[by_term[start]]): (tile.rows[by_term[start:end]], tile_weights[by_term[start:end]])
+        for start, end in pairwise(run_borders(tile.terms[by_term]))
     }
     borders = np.searchsorted(queries.rows, np.arange(len(queries.ids) + 1))
     for query_id, (start, end) in zip(queries.ids, pairwise(borders), strict=True):
-        scores = np.zeros(len(shard.ids), shard_weights.dtype)
+        scores = np.zeros(len(tile.ids), tile_weights.dtype)
         for term, weight in zip(queries.terms[start:end].tolist(), query_weights[start:end], strict=True):
             if term in postings:
                 rows, weights = postings[term]
                 np.add.at(scores, rows, weights * weight)
-        others = np.flatnonzero(shard.ids != query_id)
+        others = np.flatnonzero(tile.ids != query_id)
         scores = scores[others].clip(-LARGEST_SCORE - 1, LARGEST_SCORE).astype(np.int64)
         best = _highest(scores, k)
-        yield np.stack([np.full(len(best), query_id), shard.ids[others[best]], scores[best]])
+        yield np.stack([np.full(len(best), query_id), tile.ids[others[best]], scores[best]])
 
 
-def _exact_weights(queries: SparseRows, shard: SparseRows) -> list[np.ndarray]:
+def _exact_weights(queries: SparseRows, tile: SparseRows) -> list[np.ndarray]:
     """Both sides' weights in the narrowest integer type in which no score can overflow."""
-    sides = [queries.weights, shard.weights]
+    sides = [queries.weights, tile.weights]
     bound = int(queries.terms.max(initial=0)) + 1
     for weights in sides:
         bound *= int(np.abs(weights).max(initial=1))
@@ -121,6 +149,14 @@ def _exact_weights(queries: SparseRows, shard: SparseRows) -> list[np.ndarray]:
     return [weights.astype(np.int32 if bound < 2**31 else np.int64) for weights in sides]
 
 
+def _merged(matches: list[np.ndarray], k: int) -> np.ndarray:
+    """The ``k`` best of each query's ``matches``."""
+    query_ids, vec_ids, scores = together = np.concatenate(matches, axis=1)
+    order = np.lexsort([vec_ids, ~scores, query_ids])
+    places = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return together[:, order[places < k]]
+
+
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` highest scores, the first ones among equals, found without sorting."""
     if len(scores) <= k:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from closebell.llm.search import SHARD_COMPONENTS, top_matches
+from closebell.llm.search import SHARD_COMPONENTS, TILE_COMPONENTS, top_matches
 from tests.llm.corpus import bag, table, with_clashes
 
 
@@ -26,15 +26,17 @@ def all_products(queries, candidates, k):
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranking[:k], 1))
 
 
-@pytest.mark.parametrize(("k", "shard_components"), [(10, SHARD_COMPONENTS), (10, 100), (500, 300)])
-def test_matches_equal_brute_force(spark, k, shard_components):
+@pytest.mark.parametrize(
+    ("k", "shard", "tile"), [(10, SHARD_COMPONENTS, TILE_COMPONENTS), (10, 100, 40), (500, 300, 40), (1, 300, 1)]
+)
+def test_matches_equal_brute_force(spark, k, shard, tile):
     chance = random.Random(9)
     rows = [(3 * n - 50, chance.choices([0.0, 0.0, 0.5, -0.5, -1e-9, 0.3337], k=5)) for n in range(150)]
     odd = [None, [], [1.0], [0.0] * 5, [1.0, None], [math.nan], [-math.inf, 1.0]]
     odd += [[0.1] * 900, [90.0] * 5, [1e30, -1e30]]
     rows += [*enumerate(odd, 1000), (None, [1.0]), rows[0]]
     queries = [*rows[::7], *rows[150:]]
-    found = top_matches(vectors(spark, queries), vectors(spark, rows), k, shard_components=shard_components)
+    found = top_matches(vectors(spark, queries), vectors(spark, rows), k, shard_components=shard, tile_components=tile)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert bag(found, *found.columns) == Counter(all_products(queries, rows, k))
 
