@@ -1,12 +1,13 @@
 """Exact token counts that skip the merges for pre-tokens known to be one token."""
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.llm import pieces
 from closebell.llm.columns import text_of, with_computed
 from closebell.llm.vocabulary import Memo, Splitter, load_tokenizer, spelled, unspelled
 
@@ -16,9 +17,11 @@ Counter = Callable[[str], int]
 def with_token_count(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, the number of tokens in ``text``, without a shuffle.
 
-    A special string in a text is one token, and none is added. Null and empty texts have no tokens, and
-    long ones are counted whole. Every row is kept, repeated or not, with its other columns; one that is
-    named ``n_tokens`` is replaced.
+    The vocabulary is a ``tokenizers`` JSON file, where a special string in a text is one token, or a
+    SentencePiece ``.model``, where it is ordinary text. No special token is added.
+
+    Null and empty texts have no tokens, and long ones are counted whole. Every row is kept, repeated or not,
+    with its other columns; one that is named ``n_tokens`` is replaced.
     """
     start_counter = share_counter(documents.sparkSession, tokenizer_path)
 
@@ -43,22 +46,42 @@ def whole_tokens(tokenizer_path: str) -> frozenset[str]:
     return frozenset(string for string in strings if len(merge(spelled(string))) == 1)
 
 
+@cache
+def whole_pieces(model_path: str) -> frozenset[str]:
+    """Like ``whole_tokens``, for a SentencePiece model."""
+    model = pieces.load_model(model_path)
+    word_starts = (piece for piece in pieces.piece_strings(model) if piece.startswith(" "))
+    return frozenset(piece for piece in word_starts if pieces.merged_length(model, piece) == 1)
+
+
 def share_counter(spark: SparkSession, tokenizer_path: str) -> Callable[[], Counter]:
     """Broadcast a vocabulary with its whole tokens. A task calls the result to get its own counter."""
+    if tokenizer_path.endswith(".model"):
+        return _share_piece_counter(spark, tokenizer_path)
     shared = spark.sparkContext.broadcast((load_tokenizer(tokenizer_path), whole_tokens(tokenizer_path)))
 
     def start_counter() -> Counter:
         tokenizer, whole = shared.value
         splitter, merge = Splitter(tokenizer), tokenizer.model.tokenize
         merged_lengths = Memo(lambda pre_token: len(merge(spelled(pre_token))))
+        return lambda text: sum(
+            _count(pre_tokens, whole, merged_lengths) + len(special) for pre_tokens, special in splitter.sections(text)
+        )
+
+    return start_counter
+
 
-        def count(text: str) -> int:
-            total = 0
-            for pre_tokens, special in splitter.sections(text):
-                rest = list(filterfalse(whole.__contains__, pre_tokens))
-                total += len(pre_tokens) - len(rest) + sum(map(merged_lengths.__getitem__, rest)) + len(special)
-            return total
+def _share_piece_counter(spark: SparkSession, model_path: str) -> Callable[[], Counter]:
+    shared = spark.sparkContext.broadcast((pieces.load_model(model_path), whole_pieces(model_path)))
 
-        return count
+    def start_counter() -> Counter:
+        model, whole = shared.value
+        merged_lengths = Memo(partial(pieces.merged_length, model))
+        return lambda text: _count(pieces.pre_tokens(text), whole, merged_lengths)
 
     return start_counter
+
+
+def _count(pre_tokens: list[str], whole: frozenset[str], merged_lengths: Memo) -> int:
+    rest = list(filterfalse(whole.__contains__, pre_tokens))
+    return len(pre_tokens) - len(rest) + sum(map(merged_lengths.__getitem__, rest))

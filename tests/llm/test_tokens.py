@@ -1,12 +1,14 @@
 """Token counts, encoding and decoding against the tokenizer's own results."""
 
 import json
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from closebell.llm.bpe import encode_documents, start_encoder, with_decoded_text
 from closebell.llm.chunks import digest_of, encode_with_reuse, split_chunks
@@ -38,6 +40,15 @@ def test_counts_match_the_tokenizer(spark, name):
     assert bag(counted, "doc_id", "n_tokens", "computed") == expected
 
 
+def test_counts_match_a_sentencepiece_model(spark):
+    path, chance = tokenizer_file("piece_bpe_32k.model"), random.Random(2)
+    fragments = [*FRAGMENTS, "\u2581", " " * 20, "<s>", "<0x41>", "\t", "\0"]
+    rows = awkward_rows(["".join(chance.choices(fragments, k=n % 40)) for n in range(2000)])
+    model, counted = SentencePieceProcessor(model_file=path), with_token_count(documents(spark, rows), path)
+    expected = Counter((doc_id, len(model.encode(text or ""))) for doc_id, text in rows)
+    assert bag(counted, "doc_id", "n_tokens") == expected
+
+
 def test_an_entry_that_merges_otherwise_is_no_whole_token(tmp_path):
     spec = json.loads(load_tokenizer(tokenizer_file("byte_bpe_50k.json")).to_str())
     entries = ["a", "b", "c", "ab", "bc", "abc"]
