@@ -7,6 +7,7 @@ compressed, by a key that is even however many copies there are.
 
 import struct
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +23,8 @@ from tokenizers import Tokenizer, decoders
 from closebell.llm.arrays import as_lists, flattened, run_borders
 from closebell.llm.chunks import Encoder, digest_of, encode_with_reuse, split_chunks
 from closebell.llm.columns import limit_batches, text_of, with_computed
-from closebell.llm.vocabulary import Memo, Splitter, load_tokenizer, spelled, unspelled
+from closebell.llm.pre_tokens import PreTokens
+from closebell.llm.vocabulary import Memo, Sections, Splitter, load_tokenizer, spelled, unspelled
 
 CHUNK_BYTES = 1024
 SALTS = 256
@@ -68,14 +70,17 @@ def encode_documents(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, unpack = start_encoder(tokenizer.value), zstandard.ZstdDecompressor().decompress
         for batch in _by_unpacked_size(batches):
-            encodings, counts = [], []
-            for text, chunks in zip(map(unpack, batch["text"].to_pylist()), batch["chunks"].to_pylist(), strict=True):
-                known = {chunk["digest"]: unpack(chunk["ids"]) for chunk in chunks or ()}
-                encodings.append(encode_with_reuse(split_chunks(text, chunk_bytes) if known else [text], known, encode))
-                counts.append(len(known))
+            sent = batch["chunks"].flatten()
+            distinct = dict(zip(sent.field("digest").to_pylist(), sent.field("ids").to_pylist(), strict=True))
+            counts = batch["chunks"].value_lengths().fill_null(0)
+            chunked = [
+                split_chunks(text, chunk_bytes) if count else [text]
+                for text, count in zip(map(unpack, batch["text"].to_pylist()), counts.to_pylist(), strict=True)
+            ]
+            encodings = encode_with_reuse(chunked, {digest: unpack(ids) for digest, ids in distinct.items()}, encode)
             borders = np.cumsum([0, *map(len, encodings)]) // ID_BYTES
             ids = as_lists(borders, np.frombuffer(b"".join(encodings), "<i4"))
-            columns = [batch["doc_id"], pa.array(encodings) if as_bytes else ids, pa.array(counts, pa.int32())]
+            columns = [batch["doc_id"], pa.array(encodings) if as_bytes else ids, counts.cast(pa.int32())]
             yield pa.record_batch([*columns, decoder(ids)] if decoder else columns, result.names)
 
     return packed.join(deliveries, "key", "left").mapInArrow(assemble, result)
@@ -95,7 +100,7 @@ def with_decoded_text(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def start_encoder(tokenizer: Tokenizer) -> Encoder:
-    """A function from text to its ids, as the bytes of 32-bit integers."""
+    """A function from texts to the ids of each, as the bytes of 32-bit integers."""
     splitter, merge = Splitter(tokenizer), tokenizer.model.tokenize
 
     def packed(ids: list[int]) -> bytes:
@@ -103,13 +108,14 @@ def start_encoder(tokenizer: Tokenizer) -> Encoder:
 
     merged = Memo(lambda pre_token: packed([token.id for token in merge(spelled(pre_token))]))
 
-    def encode(text: str) -> bytes:
-        return b"".join(
-            b"".join(map(merged.__getitem__, pre_tokens)) + packed(special)
-            for pre_tokens, special in splitter.sections(text)
-        )
+    def together(cut: PreTokens) -> list[bytes]:
+        ids = pa.array(list(map(merged.__getitem__, cut.distinct)), pa.binary())
+        return pc.binary_join(as_lists(cut.borders, ids.take(cut.places)), b"").to_pylist()
 
-    return encode
+    def alone(sections: Sections) -> bytes:
+        return b"".join(b"".join(map(merged.__getitem__, ordinary)) + packed(special) for ordinary, special in sections)
+
+    return partial(splitter.apply, together=together, alone=alone)
 
 
 def _share_decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.ListArray], pa.Array]:
@@ -176,17 +182,16 @@ def _encode_shared_chunks(uses: DataFrame, packed: DataFrame, tokenizer: Broadca
     def encode_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = start_encoder(tokenizer.value)
         pack, unpack = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            rows = []
+        for batch in _by_unpacked_size(batches):
+            rows, chunks = [], []
             for text, wanted in zip(map(unpack, batch["text"].to_pylist()), batch["wanted"].to_pylist(), strict=True):
                 held = {digest_of(chunk): chunk for chunk in split_chunks(text, chunk_bytes)}
-                rows += [
-                    {**duty, "ids": pack(encode(held[duty["digest"]].decode()))}
-                    for duty in wanted
-                    if duty["digest"] in held
-                ]
+                found = [duty for duty in wanted if duty["digest"] in held]
+                rows += found
+                chunks += [held[duty["digest"]].decode() for duty in found]
             if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                ids = pa.array(map(pack, encode(chunks)), pa.binary())
+                yield pa.RecordBatch.from_pylist(rows).append_column("ids", ids)
 
     owners = packed.join(duties, "key").dropDuplicates(["key"])
     encoded = owners.mapInArrow(encode_wanted, "digest binary, salts array<long>, ids binary")

@@ -1,6 +1,6 @@
 """Content-defined chunks of a text, and putting their separate encodings together again."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from hashlib import sha256
 from itertools import groupby, pairwise
 
@@ -13,8 +13,8 @@ HASH_WIDTH = 16
 DIGEST_BYTES = 16
 FIRST_REACH = 8
 
-# Text to token ids of a fixed width, as bytes.
-Encoder = Callable[[str], bytes]
+# Texts to the token ids of each, of a fixed width, as bytes.
+Encoder = Callable[[Sequence[str]], list[bytes]]
 
 
 def split_chunks(text: bytes, chunk_bytes: int) -> list[bytes]:
@@ -35,18 +35,25 @@ def digest_of(chunk: bytes) -> bytes:
     return sha256(chunk).digest()[:DIGEST_BYTES]
 
 
-def encode_with_reuse(chunks: list[bytes], encoded: Mapping[bytes, bytes], encode: Encoder) -> bytes:
-    """The ids of the whole text, taking those of a chunk from ``encoded`` if its digest is there."""
+def encode_with_reuse(texts: Sequence[list[bytes]], encoded: Mapping[bytes, bytes], encode: Encoder) -> list[bytes]:
+    """The ids of each text, given as its chunks. Those of a chunk come from ``encoded`` if its digest is there."""
+    plans = [list(_parts(chunks, encoded)) for chunks in texts]
+    fresh = iter(encode([text for parts in plans for text, ids in parts if ids is None]))
+    return [_joined([(text, next(fresh) if ids is None else ids) for text, ids in parts], encode) for parts in plans]
+
+
+def _parts(chunks: list[bytes], encoded: Mapping[bytes, bytes]) -> Iterator[tuple[str, bytes | None]]:
+    """Each reusable chunk with its ids, and each stretch between those with none."""
     pieces = [(chunk.decode(), encoded.get(digest_of(chunk))) for chunk in chunks]
-    parts = []
     # A chunk without a word break would be encoded again in full by the repair on either side of it.
     for reused, stretch in groupby(pieces, lambda piece: piece[1] is not None and bool(WORD_BREAK.search(piece[0]))):
         if reused:
-            parts += stretch
+            yield from stretch
         else:
-            fresh = "".join(text for text, _ in stretch)
-            parts.append((fresh, encode(fresh)))
+            yield "".join(text for text, _ in stretch), None
+
 
+def _joined(parts: list[tuple[str, bytes]], encode: Encoder) -> bytes:
     whole = "".join(text for text, _ in parts)
     join, ids = len(parts[0][0]), bytearray(parts[0][1])
     for text, following in parts[1:]:
@@ -69,8 +76,8 @@ def _repair_join(text: str, join: int, end: int, ids: bytearray, following: byte
         first = 0 if low == 0 else min(breaks, default=high)
         last = end if high == end else max(breaks, default=low)
         if first <= join <= last:
-            before, after = encode(text[first:join]), encode(text[join:last])
+            before, after, across = encode([text[first:join], text[join:last], text[first:last]])
             if (ids.endswith(before) and following.startswith(after)) or last - first == end:
-                ids[len(ids) - len(before) :] = encode(text[first:last]) + following[len(after) :]
+                ids[len(ids) - len(before) :] = across + following[len(after) :]
                 return
         reach *= 2

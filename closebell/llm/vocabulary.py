@@ -3,15 +3,20 @@
 Two families are understood: byte-level BPE that keeps white space, and lower-cased BPE with word ends.
 """
 
+import codecs
 import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
+from itertools import compress
 
 import regex
 from tokenizers import Tokenizer
 
+from closebell.llm.pre_tokens import Cutter, PreTokens
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The split patterns of the two families, and the normalizer of the second.
@@ -28,6 +33,7 @@ WORD_NORMALIZERS = [
 HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 SYMBOL_OF_BYTE = {byte: 0x100 + place for place, byte in enumerate(HIDDEN_BYTES)}
 BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
+SYMBOLS = "".join(chr(SYMBOL_OF_BYTE.get(byte, byte)) for byte in range(256))
 
 # In both families, the text before such a place and the text from it on are encoded independently.
 WORD_BREAK = re.compile(r"(?<=\S)[ \t\n\r]")
@@ -35,6 +41,10 @@ BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
 MEMO_ENTRIES = 2**19
 MEMO_KEY_LENGTH = 64
+# On fewer characters, such as the window of a repair, setting up arrays costs more than it saves.
+LEAST_ARRAY_CHARACTERS = 4096
+
+Sections = list[tuple[list[str], list[int]]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,7 +75,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def spelled(text: str) -> str:
     """``text`` in the vocabulary's byte symbols."""
-    return text.encode().decode("latin-1").translate(SYMBOL_OF_BYTE)
+    return codecs.charmap_decode(text.encode(), "strict", SYMBOLS)[0]
 
 
 def unspelled(symbols: str) -> bytes:
@@ -73,7 +83,7 @@ def unspelled(symbols: str) -> bytes:
 
 
 class Splitter:
-    """Cuts texts into the same pre-tokens as the tokenizer does, about ten times as fast.
+    """Cuts texts into the same pre-tokens as the tokenizer does, many times as fast.
 
     Python and the tokenizer may know different versions of Unicode. So each character beyond the Latin
     blocks is tried on both when it first appears, and texts with a disputed one go to the tokenizer.
@@ -82,27 +92,42 @@ class Splitter:
     def __init__(self, tokenizer: Tokenizer):
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._pattern = regex.compile(WORD_PATTERN if self._normalizer else BYTE_LEVEL_PATTERN)
+        self._cutter = Cutter(keeps_space=not self._normalizer)
         self._is_agreed = cache(self._try_character)
         self.special_ids = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def sections(self, text: str) -> list[tuple[list[str], list[int]]]:
+    def apply[R](
+        self, texts: Sequence[str], together: Callable[[PreTokens], Iterable[R]], alone: Callable[[Sections], R]
+    ) -> list[R]:
+        """One result per text. Plain texts are cut at once for ``together``; the others go to ``alone``."""
+        if sum(map(len, texts)) < LEAST_ARRAY_CHARACTERS:
+            return [alone(self.sections(text)) for text in texts]
+        plain = [self._is_trusted(text) and not self._specials.search(text) for text in texts]
+        results = iter(together(self._cutter.cut([self._normal(text) for text in compress(texts, plain)])))
+        return [next(results) if cut else alone(self.sections(text)) for text, cut in zip(texts, plain, strict=True)]
+
+    def sections(self, text: str) -> Sections:
         """The pre-tokens of each stretch of ordinary text, with the id of the special string after it, if any."""
         parts = self._specials.split(text)
         endings = [[self.special_ids[special]] for special in parts[1::2]]
         return list(zip(map(self._split, parts[::2]), [*endings, []], strict=True))
 
-    def _split(self, text: str) -> list[str]:
-        if text.isascii() or (
+    def _is_trusted(self, text: str) -> bool:
+        return text.isascii() or (
             all(map(self._is_agreed, set(BEYOND_LATIN.findall(text))))
             and (not self._normalizer or unicodedata.is_normalized("NFC", text))
-        ):
-            return self._split_in_python(text)
-        return self._split_in_tokenizer(text)
+        )
+
+    def _normal(self, text: str) -> str:
+        return text.lower() if self._normalizer else text
+
+    def _split(self, text: str) -> list[str]:
+        return self._split_in_python(text) if self._is_trusted(text) else self._split_in_tokenizer(text)
 
     def _split_in_python(self, text: str) -> list[str]:
-        return self._pattern.findall(text.lower() if self._normalizer else text, concurrent=False)
+        return self._pattern.findall(self._normal(text), concurrent=False)
 
     def _split_in_tokenizer(self, text: str) -> list[str]:
         normal = self._normalizer.normalize_str(text) if self._normalizer else text

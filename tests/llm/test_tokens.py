@@ -3,17 +3,20 @@
 import json
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from closebell.llm.bpe import encode_documents, start_encoder, with_decoded_text
 from closebell.llm.chunks import digest_of, encode_with_reuse, split_chunks
+from closebell.llm.pre_tokens import CONTRACTIONS, Cutter
 from closebell.llm.token_counts import whole_tokens, with_token_count
-from closebell.llm.vocabulary import load_tokenizer, tokenizer_file
+from closebell.llm.vocabulary import BYTE_LEVEL_PATTERN, WORD_PATTERN, load_tokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, awkward_rows, bag, documents, prose, table
 
 both_vocabularies = pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -67,9 +70,20 @@ def test_another_family_of_tokenizer_is_refused(tmp_path):
 @both_vocabularies
 def test_every_character_that_is_taken_on_trust_splits_as_in_the_tokenizer(name):
     encode = start_encoder(load_tokenizer(tokenizer_file(name)))
-    for code in [*range(0x250), *range(0x250, 0xD800, 37), *range(0xE000, 0x33000, 101)]:
-        text = chr(code).join(["x", "9", "?", " ", "", "'", "\n"])
-        assert as_ids(encode(text)) == ids_of(name, text), hex(code)
+    codes = [*range(0x250), *range(0x250, 0xD800, 37), *range(0xE000, 0x33000, 101)]
+    texts = [chr(code).join(["x", "9", "?", " ", "", "'", "\n"]) for code in codes]
+    for text, among_others in zip(texts, encode(texts), strict=True):
+        assert as_ids(encode([text])[0]) == as_ids(among_others) == ids_of(name, text), ascii(text)
+
+
+@pytest.mark.parametrize(("pattern", "keeps_space"), [(BYTE_LEVEL_PATTERN, True), (WORD_PATTERN, False)])
+@pytest.mark.parametrize("count", [0, 1, 20_000])
+def test_texts_cut_together_split_as_the_pattern_splits_each(pattern, keeps_space, count):
+    chance, fragments = random.Random(3), [*FRAGMENTS, *CONTRACTIONS, *"'" * 4, *"rl\t\0\x1c\x85½😀"]
+    texts = ["".join(chance.choices(fragments, k=n % 13)) for n in range(count)]
+    cut = Cutter(keeps_space).cut(texts)
+    found = [[cut.distinct[place] for place in cut.places[start:end]] for start, end in pairwise(cut.borders)]
+    assert found == [regex.findall(pattern, text) for text in texts]
 
 
 @both_vocabularies
@@ -78,16 +92,16 @@ def test_every_character_that_is_taken_on_trust_splits_as_in_the_tokenizer(name)
 def test_repaired_joins_agree_with_encoding_the_whole(name, text, chunk_bytes, spacing):
     encode = start_encoder(load_tokenizer(tokenizer_file(name)))
     chunks = split_chunks(text.encode(), chunk_bytes)
-    known = {digest_of(chunk): encode(chunk.decode()) for chunk in chunks[::spacing]}
-    assert as_ids(encode_with_reuse(chunks, known, encode)) == ids_of(name, text)
+    known = {digest_of(chunk): encode([chunk.decode()])[0] for chunk in chunks[::spacing]}
+    assert as_ids(encode_with_reuse([chunks], known, encode)[0]) == ids_of(name, text)
 
 
 def test_known_chunks_are_not_encoded_again():
     encode, seen = start_encoder(load_tokenizer(tokenizer_file("word_bpe_49k.json"))), []
     passage = prose(5000, 1)
-    known = {digest_of(chunk): encode(chunk.decode()) for chunk in split_chunks(passage.encode(), 1024)}
+    known = {digest_of(chunk): encode([chunk.decode()])[0] for chunk in split_chunks(passage.encode(), 1024)}
     shifted = split_chunks(f"a new opening {passage}".encode(), 1024)
-    encode_with_reuse(shifted, known, lambda text: seen.append(text) or encode(text))
+    encode_with_reuse([shifted], known, lambda texts: seen.extend(texts) or encode(texts))
     assert sum(map(len, seen)) < len(passage) / 5
 
 
