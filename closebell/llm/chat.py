@@ -73,12 +73,11 @@ def format_conversations(
     arrow_schema = to_arrow_schema(schema)
 
     def format_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = start_counter()
-        segments = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id", "segment"))
+        segments = groupby(_with_turns(batches, start_counter()), itemgetter("conv_id", "segment"))
         windows = (
             {"conv_id": conv_id, **window}
             for (conv_id, first), segment in segments
-            for window in _segment_windows(segment, first, first + segment_turns, count, token_budget, history_turns)
+            for window in _segment_windows(segment, first, first + segment_turns, token_budget, history_turns)
         )
         for some in batched(windows, WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
@@ -134,15 +133,21 @@ def _routes(entries: DataFrame, history_turns: int, segment_turns: int) -> DataF
     )
 
 
-def _segment_windows(
-    rows: Iterable[dict], first: int, limit: int, count: Counter, budget: int, history_turns: int
-) -> Iterator[dict]:
+def _with_turns(batches: Iterator[pa.RecordBatch], count: Counter) -> Iterator[dict]:
+    """Every row with its ``turn``, escaped and counted a batch at a time."""
+    for batch in batches:
+        rows = batch.to_pylist()
+        escaped = [escape(row["text"]) for row in rows]
+        counts = count([role_line(row["role"]) + text for row, text in zip(rows, escaped, strict=True)])
+        for row, text, tokens in zip(rows, escaped, counts, strict=True):
+            yield row | {"turn": Turn(row["role"], text, tokens + MARKUP_TOKENS)}
+
+
+def _segment_windows(rows: Iterable[dict], first: int, limit: int, budget: int, history_turns: int) -> Iterator[dict]:
     """The windows of the turns from place ``first`` to before ``limit``, given the rows they need in turn order."""
     system, earlier, fresh, end = [], [], [], 0
     for row in rows:
-        escaped = escape(row["text"])
-        turn = Turn(row["role"], escaped, count(role_line(row["role"]) + escaped) + MARKUP_TOKENS)
-        start = max(row["place"], end)
+        turn, start = row["turn"], max(row["place"], end)
         end = start + row["copies"]
         if start == 0 and turn.role == "system":
             system, start = [turn], 1

@@ -1,17 +1,19 @@
 """Exact token counts that skip the merges for pre-tokens known to be one token."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.llm import pieces
 from closebell.llm.columns import text_of, with_computed
-from closebell.llm.vocabulary import Memo, Splitter, load_tokenizer, spelled, unspelled
+from closebell.llm.pre_tokens import PreTokens
+from closebell.llm.vocabulary import Memo, Sections, Splitter, load_tokenizer, spelled, unspelled
 
-Counter = Callable[[str], int]
+Counter = Callable[[Sequence[str]], list[int]]
 
 
 def with_token_count(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -28,7 +30,7 @@ def with_token_count(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
         count = start_counter()
         for texts in batches:
-            yield [[count(text) for text in texts.to_pylist()]]
+            yield [count(texts.to_pylist())]
 
     return with_computed(documents, text_of("text"), compute, "n_tokens long")
 
@@ -64,9 +66,15 @@ def share_counter(spark: SparkSession, tokenizer_path: str) -> Callable[[], Coun
         tokenizer, whole = shared.value
         splitter, merge = Splitter(tokenizer), tokenizer.model.tokenize
         merged_lengths = Memo(lambda pre_token: len(merge(spelled(pre_token))))
-        return lambda text: sum(
-            _count(pre_tokens, whole, merged_lengths) + len(special) for pre_tokens, special in splitter.sections(text)
-        )
+
+        def together(cut: PreTokens) -> list[int]:
+            lengths = np.array([1 if string in whole else merged_lengths[string] for string in cut.distinct], np.int64)
+            return np.diff(np.r_[0, np.cumsum(lengths[cut.places])][cut.borders]).tolist()
+
+        def alone(sections: Sections) -> int:
+            return sum(_count(ordinary, whole, merged_lengths) + len(special) for ordinary, special in sections)
+
+        return partial(splitter.apply, together=together, alone=alone)
 
     return start_counter
 
@@ -77,7 +85,7 @@ def _share_piece_counter(spark: SparkSession, model_path: str) -> Callable[[], C
     def start_counter() -> Counter:
         model, whole = shared.value
         merged_lengths = Memo(partial(pieces.merged_length, model))
-        return lambda text: _count(pieces.pre_tokens(text), whole, merged_lengths)
+        return lambda texts: [_count(pieces.pre_tokens(text), whole, merged_lengths) for text in texts]
 
     return start_counter
 
