@@ -2,14 +2,12 @@
 
 import argparse
 import datetime as dt
-import inspect
-import logging
 from collections.abc import Sequence
 
 from closebell import commands
 from closebell.plans.analyses import ANALYSES
 from closebell.queries.catalog import all_queries
-from closebell.session import build_session
+from closebell.subcommands import parser_for, run_command
 
 COMMANDS = (
     commands.nightly,
@@ -58,22 +56,8 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="closebell", description="Jobs for a lake of end-of-day market data.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        _session, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            subparser.add_argument(flag, required=parameter.default is parameter.empty, **OPTIONS[parameter.name])
-    return parser
+    return parser_for("closebell", "Jobs for a lake of end-of-day market data.", COMMANDS, OPTIONS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("closebell").setLevel(logging.INFO)
-    command = arguments.pop("command")
-    command(build_session(), **arguments)
+    run_command(build_parser(), argv)
