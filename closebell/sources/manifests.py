@@ -85,8 +85,11 @@ class ManifestStore:
 
     def read_texts(self) -> DataFrame:
         """The ``ticker`` and ``body`` of every current manifest."""
-        body = F.coalesce("imported_text", F.to_json(F.struct(*schemas.MANIFEST.names)))
-        return self._revisions.read().select("ticker", body.alias("body")).unionByName(self._unadopted_files())
+        # In an empty store the fields are constants. The optimizer would then run ``to_json`` itself, and
+        # concurrent jobs would corrupt the one writer that they share.
+        stored = with_costly_column(self._revisions.read(), "fields", F.struct(*schemas.MANIFEST.names))
+        body = F.coalesce("imported_text", F.to_json("fields"))
+        return stored.select("ticker", body.alias("body")).unionByName(self._unadopted_files())
 
     def adopt_files(self) -> None:
         """Copy the per-ticker files into a revision, once, so that no later job has to open them."""

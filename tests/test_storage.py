@@ -11,6 +11,7 @@ from closebell.sources.files import Folder
 from closebell.sources.lake import Lake
 from closebell.sources.lake_table import BY_TICKER, BY_YEAR
 from closebell.sources.revisions import RevisedTable
+from closebell.workspace import run_together
 from tests.builders import bar, data_files, frame, series, tuples, universe_of, write_table
 from tests.stops import Stop, stop_at
 
@@ -31,6 +32,12 @@ def test_a_missing_table_is_empty_and_a_corrupt_one_fails(spark, lake):
     assert list(data_files(lake.bars.path)) == ["exchange=X/year=2024/part-0.parquet"]
 
 
+def test_concurrent_jobs_can_share_the_manifests_of_a_new_lake(spark, lake):
+    for _ in range(5):
+        manifests = lake.manifests.read()
+        assert run_together(spark, *[manifests.select("body").collect for _ in range(8)]) == [[]] * 8
+
+
 def test_files_are_split_by_exchange_and_year_and_sorted(spark, lake):
     rows = series("B", [1.0] * 30, "2023-12-11") + series("A", [1.0] * 30, "2023-12-11")
     rows.append(bar("C", "2024-01-01", 1.0, "Y"))
