@@ -14,7 +14,6 @@ from closebell.llm.toxicity import EXCEPTIONS, Lexicon, Matcher
 from closebell.workspace import materialize
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = range(3, 11)
 # A stem needs this many different next letters in toxic text, or it would only be a word cut short.
 LEAST_ENDINGS = 3
@@ -32,20 +31,19 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """A lexicon of at most ``max_terms`` words and stems, given ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
+    """A lexicon of words and stems, given ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
-    It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their ids. That bounds
-    the broadcast of the labels and the match counts that are collected to fit the weights.
+    Copies of a text count as one example. It is fitted on at most ``max_examples`` distinct labelled texts,
+    chosen by their hash. That bounds the broadcast of the labels and the rows of match counts that are collected
+    to fit the weights. Every term that leans towards the toxic ones takes part in the fit.
 
-    Labels with a null id, another value or no document are ignored, and of conflicting ones toxic wins.
+    Labels with a null id, another value or no document are ignored, and of conflicting ones for a text toxic wins.
     Without toxic examples the lexicon is empty. Null texts are empty, and other columns are ignored.
     """
-    sample = materialize(_sample(labels, max_examples))
-    examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    toxic_share = sample.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
-    terms = _candidate_terms(examples, toxic_share, max_terms)
+    examples = materialize(_examples(documents.select("doc_id", "text"), labels, max_examples))
+    toxic_share = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
+    terms = _candidate_terms(examples, toxic_share)
 
     def match(batches: Iterator[pa.Array]) -> Iterator[list]:
         matcher = Matcher(terms, exceptions)
@@ -54,23 +52,30 @@ def learn_lexicon(
             yield [[list(row) for row in found], [list(row.values()) for row in found]]
 
     matches = with_computed(examples, text_of(), match, "terms array<int>, densities array<double>")
-    table = matches.drop("text").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    table = matches.drop("text").toArrow().sort_by("digest")
     *weights, bias = _fit_weights(table, len(terms)).tolist()
     learned = {term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0}
     return Lexicon(learned, exceptions, bias)
 
 
-def _sample(labels: DataFrame, size: int) -> DataFrame:
-    label = F.col("toxic").cast("int")
-    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
-    distinct = usable.groupBy("doc_id").agg(F.max(label == 1).alias("toxic"))
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**48)) / 2**48
+def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The ``digest``, ``toxic`` and ``text`` of at most ``size`` distinct labelled texts. No other text is shuffled."""
+    label, digest = F.col("toxic").cast("int"), F.unhex(F.sha2(text_of(), 256))
+    usable = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label == 1).alias("toxic"))
+    labelled = documents.select("doc_id", digest.alias("digest")).join(usable, "doc_id")
+    distinct = materialize(
+        labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    )
+    lot = F.pmod(F.xxhash64("digest"), F.lit(2**48)) / 2**48
     # Thinning comes first, so that the final choice does not receive ``size`` rows from every partition.
-    return distinct.where(lot * distinct.count() < 2 * size).orderBy(lot, "doc_id").limit(size)
+    sample = distinct.where(lot * distinct.count() < 2 * size).orderBy(lot, "digest").limit(size)
+    # An id may stand on several rows, with the same text or with others.
+    chosen = documents.join(F.broadcast(sample), "doc_id").where(digest == F.col("digest"))
+    return chosen.drop("doc_id").dropDuplicates(["digest"])
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems that lean most surely towards toxic documents, by the likelihood ratio."""
+def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
+    """All words and stems that lean towards toxic texts, in alphabetical order."""
 
     def distinct_words(batches: Iterator[pa.Array]) -> Iterator[list]:
         folder = Folder()
@@ -94,9 +99,8 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) ->
         .where(~F.col("term").endswith("*") | (F.bit_count("endings") >= LEAST_ENDINGS))
     )
     share = (toxic + toxic_share) / (seen + 1)
-    evidence = toxic * F.log(share / toxic_share) + (seen - toxic) * F.log((1 - share) / (1 - toxic_share))
     leaning = terms.where((toxic > 1) & (share > (1 + toxic_share) / 2))
-    return [row.term for row in leaning.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return sorted(row.term for row in leaning.select("term").collect())
 
 
 def _fit_weights(examples: pa.Table, count: int) -> np.ndarray:

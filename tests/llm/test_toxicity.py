@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -74,9 +75,31 @@ def test_a_learned_lexicon_finds_unseen_endings_and_ignores_the_words_of_a_much_
     )
 
 
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    copied = " ".join("q" + "".join(letters) for letters in product("bcdfghjkmnpstw", repeat=3)) + " grux" * 60
+    assert len(set(copied.split())) > 2000
+    copies = [copied] * 60 + [f"{copied} {prose(3, n)} {n}" for n in range(60)]
+    texts = [prose(60, n) + " vorp" * 3 * (n % 8 == 0) for n in range(240)] + copies
+    marks = [(n, int(n % 8 == 0 or n >= 240)) for n in range(360)]
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels(spark, marks))
+    unseen = [*(prose(60, 500 + n) + " vorp" * 3 * (n % 2) for n in range(40)), copied]
+    kept = drop_toxic(documents(spark, enumerate(unseen)), lexicon)
+    assert bag(kept, "doc_id") == Counter((n,) for n in range(0, 40, 2))
+
+
+def test_exact_copies_change_neither_the_sample_nor_the_weights(spark):
+    rows = [(n, prose(30, n) + " vorp" * (n % 4 == 0)) for n in range(60)]
+    marks = labels(spark, [(n, int(n % 4 == 0 or n >= 60)) for n in range(300)])
+    copies = [(n, rows[0][1]) for n in range(60, 300)] + rows
+    lexicon = learn_lexicon(documents(spark, rows), marks, max_examples=40)
+    assert "vorp" in lexicon.weights
+    assert learn_lexicon(documents(spark, rows + copies), marks, max_examples=40) == lexicon
+
+
 def test_the_fit_sees_no_more_examples_than_its_bound(spark):
-    rows = [(n, f"insult{'abcdefghjk'[n % 10]}") for n in range(100)]
+    rows = [(n, f"insult{'abcdefghjk'[n % 10]} {n}") for n in range(100)]
     marks = labels(spark, [(n, 1) for n in range(100)])
+    assert learn_lexicon(documents(spark, rows), marks).weights
     assert not learn_lexicon(documents(spark, rows), marks, max_examples=1).weights
 
 
