@@ -48,7 +48,7 @@ OPTIONS = {
     "benchmark": {"help": "ticker of the benchmark index"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of ending when caught up"},
     "by_ticker": {"help": "write one folder per ticker", "action": "store_true"},
-    "untyped": {"help": "read small files whose column types differ from one to the next", "action": "store_true"},
+    "untyped": {"help": "read files whose column types differ from one to the next", "action": "store_true"},
     "table": {"help": "the live table", "choices": list(commands.LIVE_TABLES)},
     "analysis": {"help": "one of: %(choices)s", "choices": list(ANALYSES), "metavar": "NAME"},
     "name": {"help": "one of: %(choices)s", "choices": list(all_queries()), "metavar": "NAME"},

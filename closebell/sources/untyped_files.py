@@ -1,53 +1,104 @@
-"""Reading small Parquet files that were written without a declared schema.
+"""Reading Parquet files that were written without a declared schema.
 
 A writer that infers types makes one file's prices integers and another's volume floating-point. Spark's
-reader refuses such a mix, so here each task opens its files one by one and casts their columns.
+reader refuses such a mix, so the files are grouped by the types in their footers, and each group is read and cast.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from closebell import schemas
+from closebell.operators.frames import no_rows, stack
+from closebell.sources.files import Folder, spread_requests
+
+NANOS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+LOAD_ORDER = schemas.struct(modified=schemas.LONG, row=schemas.LONG)
+# Spark has no unsigned integers, and reads those of each width as the next wider type.
+UNSIGNED = {8: T.ShortType(), 16: schemas.INT, 32: schemas.LONG, 64: T.DecimalType(20)}
 
 
 def read_untyped_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of all Parquet files under ``path``, with a ``load_order`` that sorts earlier ones first.
 
-    Each file must fit in memory and hold its own ticker and exchange columns, as a file per ticker and
-    year does. Other columns that it lacks are null.
+    Each file must hold its own ticker and exchange columns, as a file per ticker and year does. Other
+    columns that it lacks are null. If one has times in nanoseconds, the session is set to read those as numbers.
     """
-    wanted = to_arrow_schema(schema)
+    groups = _stored_schemas(spark, path, schema.names).groupBy("stored").agg(F.collect_list("file")).collect()
+    frames = [_read_group(spark, files, pa.ipc.read_schema(pa.py_buffer(stored)), schema) for stored, files in groups]
+    return stack(frames) if frames else no_rows(spark, schemas.struct(schema, load_order=LOAD_ORDER))
+
+
+def _stored_schemas(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Each percent-encoded ``file`` that has rows, with the Arrow schema in which ``names`` are ``stored`` there."""
+    uri = Folder(spark, path).uri()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, modified, content in zip(*batch.columns, strict=True):
-                stored = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-                size = stored.num_rows
-                if size and not {"ticker", "exchange", "date"} <= set(stored.column_names):
-                    raise ValueError(f"{name} does not hold its own ticker, exchange and date")
-                columns = {field.name: _cast(stored, field) for field in wanted}
-                origin = {"modified": pa.repeat(modified, size), "row": pa.array(range(size), pa.int64())}
-                yield from pa.table(columns | origin).to_batches()
-
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True).load(path)
-    rows = files.select("path", F.unix_micros("modificationTime"), "content").mapInArrow(
-        read, schemas.struct(schema, modified=schemas.LONG, row=schemas.LONG)
+            for file in batch["file"].to_pylist():
+                name = unquote(urlsplit(file).path).removeprefix(unquote(urlsplit(uri).path).rstrip("/"))
+                footer = pq.read_metadata(folder.rstrip("/") + name, filesystem=files)
+                if footer.num_rows:
+                    stored = _stored_schema(footer.schema, names)
+                    if not {"ticker", "exchange", "date"} <= set(stored.names):
+                        raise ValueError(f"{unquote(file)} does not hold its own ticker, exchange and date")
+                    yield pa.RecordBatch.from_pydict({"file": [file], "stored": [stored.serialize().to_pybytes()]})
+
+    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True).load(path)
+    listed = listing.select(F.col("_metadata.file_path").alias("file"))
+    return spread_requests(listed, "file").mapInArrow(describe, "file string, stored binary")
+
+
+def _stored_schema(footer: pq.ParquetSchema, names: Sequence[str]) -> pa.Schema:
+    kinds = {field.name: field.type for field in footer.to_arrow_schema()}
+    # Arrow reports INT96 times as nanoseconds, but Spark reads them as ordinary timestamps.
+    kinds |= {column.path: pa.timestamp("us", "UTC") for column in footer if column.physical_type == "INT96"}
+    return pa.schema([(name, kinds[name]) for name in names if name in kinds])
+
+
+def _read_group(spark: SparkSession, files: Sequence[str], stored: pa.Schema, schema: T.StructType) -> DataFrame:
+    kinds = {field.name: field.type for field in stored if not pa.types.is_null(field.type)}
+    if any(map(_is_nanos, kinds.values())):
+        spark.conf.set(NANOS_SETTING, True)
+    reader = spark.read.schema(schemas.struct(**{name: _spark_type(kind) for name, kind in kinds.items()}))
+    # Spark takes every path for a glob pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+    origin = F.struct(F.unix_micros("_metadata.file_modification_time"), "_metadata.row_index")
+    return reader.parquet(*paths, recursiveFileLookup=True).select(
+        *[_cast(kinds.get(field.name), field).alias(field.name) for field in schema],
+        origin.cast(LOAD_ORDER).alias("load_order"),
     )
-    return rows.select(*schema.names, F.struct("modified", "row").alias("load_order"))
 
 
-def _cast(stored: pa.Table, field: pa.Field) -> pa.Array | pa.ChunkedArray:
-    """A file's column as its declared type. NaN becomes null, and a count drops any fraction."""
-    if field.name not in stored.column_names:
-        return pa.nulls(stored.num_rows, field.type)
-    column = stored[field.name]
-    if pa.types.is_floating(column.type):
-        column = pc.if_else(pc.is_finite(column), column, None)
-    return column.cast(field.type, safe=False)
+def _is_nanos(kind: pa.DataType) -> bool:
+    return pa.types.is_timestamp(kind) and kind.unit == "ns"
+
+
+def _spark_type(kind: pa.DataType) -> T.DataType:
+    if pa.types.is_unsigned_integer(kind):
+        return UNSIGNED[kind.bit_width]
+    return schemas.LONG if _is_nanos(kind) else from_arrow_type(kind, prefer_timestamp_ntz=True)
+
+
+def _cast(kind: pa.DataType | None, field: T.StructField) -> Column:
+    """A stored column as its declared type. NaN becomes null, a count drops any fraction, and a time keeps its day."""
+    if kind is None:
+        return F.lit(None).cast(field.dataType)
+    column = F.col(field.name)
+    if pa.types.is_floating(kind):
+        return F.when(F.abs(column) < float("inf"), column).try_cast(field.dataType)
+    if _is_nanos(kind):
+        column = F.timestamp_micros(F.floor(column.cast("decimal(19)") / 1000).cast("long"))
+    if _is_nanos(kind) or (pa.types.is_timestamp(kind) and kind.tz):
+        seconds = F.unix_seconds(F.from_utc_timestamp(column, kind.tz or "UTC"))
+        column = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    return column.cast(field.dataType)
