@@ -1,7 +1,7 @@
 """Finding secrets in text, including the parts of a credential that mean nothing on their own.
 
 Three base kinds are always reported. A user name, a short password, a random-looking word or a host is
-only a weak candidate. It is reported if an interval join finds a complementary part close by in the
+only a weak candidate. It is reported if an interval join finds a complementary part anywhere in the
 same scope. A scope ends at a blank line or a ``[section]`` header and never spans documents, so the join
 needs no shuffle.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from closebell.llm.columns import text_of, unused_name, with_computed
 
-REACH = 200
 MASK = "[REDACTED]"
 SHORTEST_ASSIGNED = 6
 
@@ -59,42 +58,42 @@ class Part(NamedTuple):
     end: int
 
 
-def with_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+def with_secrets(documents: DataFrame) -> DataFrame:
     """Add ``secrets``: each finding's ``kind``, ``start`` and exclusive ``end`` in code points of ``text``.
 
     Findings are ordered by start, then as in ``KINDS``, and those of different kinds may overlap. Two parts
-    link if at most ``reach`` characters lie between them. Null and empty texts have no findings, and long
+    of one scope link however far apart they are. Null and empty texts have no findings, and long
     ones are scanned whole. Every row is kept, repeated or not, with its other columns; one that is named
     ``secrets`` is replaced.
     """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
         for texts in batches:
-            yield [[find_secrets(text, reach) if text else [] for text in _suspects(texts)]]
+            yield [[find_secrets(text) if text else [] for text in _suspects(texts)]]
 
     return with_computed(documents, text_of(), compute, "secrets array<struct<kind: string, start: long, end: long>>")
 
 
-def redact_secrets(documents: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
+def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     """Replace each run of findings in ``text`` by ``mask``. All rows stay, and other texts, null too, are untouched."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
         for texts in batches:
-            yield [[_masked(text, find_secrets(text, reach), mask) if text else None for text in _suspects(texts)]]
+            yield [[_masked(text, find_secrets(text), mask) if text else None for text in _suspects(texts)]]
 
     masked = unused_name(documents, "masked")
     scanned = with_computed(documents, text_of(), compute, f"{masked} string")
     return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
-def find_secrets(text: str, reach: int = REACH) -> list[Part]:
-    """The base matches of ``text``, and the weak candidates that have a complementary part within reach."""
+def find_secrets(text: str) -> list[Part]:
+    """The base matches of ``text``, and the weak candidates that have a complementary part in their scope."""
     parts = list(_candidates(text))
     borders = [0, *(found.start() for found in SCOPE_END.finditer(text)), len(text)]
     findings = {part for part in parts if part.kind in BASE_KINDS}
     for kind, completing in COMPLEMENTS.items():
         weak = [part for part in parts if part.kind == kind]
-        findings.update(_interval_semi_join(weak, [part for part in parts if part.kind in completing], borders, reach))
+        findings.update(_interval_semi_join(weak, [part for part in parts if part.kind in completing], borders))
     return sorted(findings, key=lambda part: (part.start, KINDS.index(part.kind), part.end))
 
 
@@ -123,15 +122,15 @@ def _is_plain(word: str) -> bool:
     return word.islower() or word.isupper() or not re.search("[0-9]", word) or not re.search("[a-z]", word)
 
 
-def _interval_semi_join(parts: list[Part], others: list[Part], borders: list[int], reach: int) -> Iterator[Part]:
-    """The ``parts`` for which one of ``others`` ends shortly before or starts shortly after, in the same scope.
+def _interval_semi_join(parts: list[Part], others: list[Part], borders: list[int]) -> Iterator[Part]:
+    """The ``parts`` for which one of ``others`` ends before or starts after, in the same scope.
 
     Overlapping matches are two readings of the same characters, so they do not vouch for each other.
     """
     starts, ends = sorted(other.start for other in others), sorted(other.end for other in others)
     for part in parts:
         scope = bisect_right(borders, part.start)
-        low, high = max(part.start - reach, borders[scope - 1] + 1), min(part.end + reach, borders[scope])
+        low, high = borders[scope - 1] + 1, borders[scope]
         before = bisect_left(ends, low) < bisect_right(ends, part.start)
         if before or bisect_left(starts, part.end) < bisect_right(starts, high):
             yield part

@@ -43,6 +43,7 @@ def test_base_matches_are_always_reported_and_no_finding_is_screened_out(text):
         ("db://ann:pw@db.example:5432/x", [("identifier", "ann"), ("password", "pw"), ("endpoint", "db.example:5432")]),
         ("https://api.example/v1 token=abcdefgh", [("endpoint", "api.example"), ("assign", "token=abcdefgh")]),
         (f"user=ann{' ' * 200}pwd=x", [("identifier", "user=ann"), ("password", "pwd=x")]),
+        (f"user=ann{' ' * 201}pwd=x", [("identifier", "user=ann"), ("password", "pwd=x")]),
     ],
 )
 def test_weak_parts_are_reported_with_their_complements(text, expected):
@@ -59,13 +60,25 @@ def test_weak_parts_are_reported_with_their_complements(text, expected):
         f"user={OPAQUE.replace('/', 'z')}",
         "user=ann\n\npwd=x!9",
         "user=ann\n[other]\npwd=x!9",
-        f"user=ann{' ' * 201}pwd=x",
+        f"user=ann{' ' * 201}\n\npwd=x",
     ],
 )
-def test_weak_parts_alone_apart_or_in_other_scopes_are_not(text):
+def test_weak_parts_alone_or_in_other_scopes_are_not(text):
     assert readable(text) == []
 
 
+@pytest.mark.parametrize(
+    "between", [f"aws_session_token = {OPAQUE * 20}\n", "# a remark\n" * 5000], ids=["token", "remarks"]
+)
+def test_a_key_is_masked_however_far_from_its_id_but_only_in_its_scope(spark, between):
+    # A made-up credentials file.
+    key, other = "MadeUp1+" * 5, f"\n[other]\nchecksum = {OPAQUE}"
+    text = f"[default]\naws_access_key_id = {ACCESS}\n{between}aws_secret_access_key = {key}{other}"
+    assert readable(text)[-1] == ("opaque", key)
+    masked = redact_secrets(documents(spark, [(1, text)])).first().text
+    assert masked.endswith(f"aws_secret_access_key = [REDACTED]{other}")
+
+
 def test_every_row_gets_its_findings_in_code_points(spark):
     rows = awkward_rows([f"😀 token = '{HEX}'", f"user=ann {ACCESS} {OPAQUE} " * 3000])
     expected = Counter((doc_id, tuple(find_secrets(text or "")), "extra") for doc_id, text in rows)
