@@ -11,7 +11,7 @@ from closebell.functions.numeric import MIN_VARIANCE, RANK_DECIMALS
 from closebell.operators.bars import year_returns
 from closebell.operators.components import component_roots, salted_lookup
 from closebell.operators.frames import top_rows
-from closebell.operators.tiles import BLOCK_SIZE, Block, best_per_row, map_tiles, packed_series
+from closebell.operators.tiles import BLOCK_SIZE, Block, best_per_row, map_tiles, packed_series, patches, tile_tickers
 from closebell.workspace import materialize
 
 MIN_DAYS = 100
@@ -22,18 +22,27 @@ def correlated_peers(
 ) -> DataFrame:
     """Each ticker's most correlated ``peers`` on its exchange, over the dates that both have in ``year``."""
 
+    def closest_in_patches(left: Block, right: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        for (top, rows), (start, columns) in patches(left, right):
+            correlation, days = _pair_correlations(rows, columns, min_days)
+            sides = [(top, start, correlation, days), (start, top, correlation.T, days.T)]
+            for own, other, values, counts in sides[: 1 if rows is columns else 2]:
+                best = best_per_row(np.fmax(values.round(RANK_DECIMALS), -np.inf, order="C"), peers)
+                yield own + best[0], other + best[1], values[best], counts[best]
+
     def closest(left: Block, right: Block) -> Iterator[dict]:
-        correlation, days = _pair_correlations(left, right, min_days)
-        sides = [(left, right, correlation, days), (right, left, correlation.T, days.T)]
-        for own, other, values, counts in sides[: 1 if left is right else 2]:
-            best = best_per_row(np.fmax(values.round(RANK_DECIMALS), -np.inf, order="C"), peers)
-            yield {
-                "ticker": own.tickers.take(best[0]),
-                "peer": other.tickers.take(best[1]),
-                "correlation": values[best],
-                "common_days": counts[best].astype(np.int64),
-                "score": values[best].round(RANK_DECIMALS),
-            }
+        own, other, correlation, days = map(np.concatenate, zip(*closest_in_patches(left, right), strict=True))
+        score = correlation.round(RANK_DECIMALS)
+        order = np.lexsort((other, -score, own))
+        best = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < peers]
+        tickers = tile_tickers(left, right)
+        yield {
+            "ticker": tickers.take(own[best]),
+            "peer": tickers.take(other[best]),
+            "correlation": correlation[best],
+            "common_days": days[best].astype(np.int64),
+            "score": score[best],
+        }
 
     schema = "ticker string, peer string, correlation double, common_days long, score double"
     candidates = map_tiles(_return_series(bars, year, min_days), closest, schema, block_size)

@@ -8,6 +8,7 @@ panels are as large as a task can hold, while tiles stay small.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -24,6 +25,8 @@ PANEL_SIZE = 32_768
 SPREAD_PANELS = 16
 SMALLEST_PANEL = 256
 ROWS_PER_STRIP = 256
+# A patch's matrices then take 2 MB each.
+PATCH_SIZE = 512
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,19 @@ class Block:
         Products of these sum over the slots that two rows share. Centring keeps such sums precise.
         """
         known = ~np.isnan(self.values)
-        medians = np.sort(self.values, axis=1)[np.arange(len(known)), known.sum(axis=1) // 2]
-        return np.where(known, self.values - medians[:, None], 0.0), known.astype(float)
+        return np.where(known, self.values - self._medians[:, None], 0.0), known.astype(float)
+
+    def cut(self, size: int) -> list["Block"]:
+        """Consecutive blocks of up to ``size`` tickers, which share this one's memory."""
+        return [
+            Block(self.exchange, self.tickers[start : start + size], self.values[start : start + size])
+            for start in range(0, len(self.tickers), size)
+        ]
+
+    @cached_property
+    def _medians(self) -> np.ndarray:
+        middles = (~np.isnan(self.values)).sum(axis=1) // 2
+        return np.sort(self.values, axis=1)[np.arange(len(middles)), middles]
 
 
 def packed_series(rows: DataFrame, slot: Column, value: Column, min_size: int) -> DataFrame:
@@ -79,16 +93,9 @@ def map_tiles(
 
     def walk_tiles(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exchange, low, high = (part.as_py() for part in key)
-        both = pa.Table.from_batches(batches).sort_by("ticker")
-        width = pc.max(pc.list_flatten(both["slots"])).as_py() + 1
-
-        def blocks(panel: int) -> list[Block]:
-            rows = both.filter(pc.equal(both["panel"], panel))
-            slices = (rows.slice(start, block_size) for start in range(0, rows.num_rows, block_size))
-            return [Block(exchange, some["ticker"].combine_chunks(), dense_values(some, width)) for some in slices]
-
-        tiles = combinations_with_replacement(blocks(low), 2) if low == high else product(blocks(low), blocks(high))
-        for tile in tiles:
+        panels = _panels(exchange, list(batches))
+        lows, highs = (panels[panel].cut(block_size) if panel in panels else [] for panel in (low, high))
+        for tile in combinations_with_replacement(lows, 2) if low == high else product(lows, highs):
             for found in map(pa.record_batch, compare(*tile)):
                 yield found.add_column(0, "exchange", pa.repeat(exchange, found.num_rows))
 
@@ -96,6 +103,39 @@ def map_tiles(
     return copies.groupBy("exchange", "low", "high").applyInArrow(walk_tiles, f"exchange string, {schema}")
 
 
+def _panels(exchange: str, batches: list[pa.RecordBatch]) -> dict[int, Block]:
+    """The series of each panel. They are unpacked straight into their sorted places, so no other copy is made."""
+    both = pa.Table.from_batches(batches)
+    order = pc.sort_indices(both.select(["panel", "ticker"]), [("panel", "ascending"), ("ticker", "ascending")])
+    places = np.argsort(order.to_numpy())
+    width = max(pc.max(pc.list_flatten(batch["slots"])).as_py() or 0 for batch in batches) + 1
+    values = np.empty((both.num_rows, width))
+    for start, some in row_strips(places):
+        values[some] = dense_values(both.slice(start, len(some)), width)
+    tickers = both["ticker"].take(order).combine_chunks()
+    panels, sizes = np.unique(both["panel"].to_numpy(), return_counts=True)
+    return {
+        panel: Block(exchange, tickers[end - size : end], values[end - size : end])
+        for panel, size, end in zip(panels.tolist(), sizes.tolist(), sizes.cumsum().tolist(), strict=True)
+    }
+
+
+def tile_tickers(left: Block, right: Block) -> pa.Array:
+    """The tickers of a tile, each once, those of ``left`` first."""
+    return left.tickers if left is right else pa.concat_arrays([left.tickers, right.tickers])
+
+
+def patches(left: Block, right: Block) -> Iterator[tuple[tuple[int, Block], tuple[int, Block]]]:
+    """A tile as smaller ones, for work that needs many matrices. Each side has its offset in ``tile_tickers``."""
+
+    def pieces(block: Block, offset: int) -> list[tuple[int, Block]]:
+        return [(offset + at * PATCH_SIZE, piece) for at, piece in enumerate(block.cut(PATCH_SIZE))]
+
+    if left is right:
+        return combinations_with_replacement(pieces(left, 0), 2)
+    return product(pieces(left, 0), pieces(right, len(left.tickers)))
+
+
 def panel_pairs(series: DataFrame, panel_size: int = PANEL_SIZE) -> DataFrame:
     """Each series with its ``panel``, once for every pair of panels, ``low`` and ``high``, that includes it."""
     spread = F.least(F.sqrt(F.count("*") / SMALLEST_PANEL), F.lit(SPREAD_PANELS))
