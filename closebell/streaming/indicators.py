@@ -21,10 +21,15 @@ from closebell.operators.recurrences import exponential_mean
 from closebell.sources.files import Folder
 from closebell.sources.revisions import RevisedTable
 from closebell.streaming.runner import fold_repeats_across_tasks, start, start_upserts
+from closebell.workspace import query_setting
 
 # A row's window indicators depend on this many prices: the slow average, one row earlier.
 RECENT_ROWS = indicators.SLOW_SMA + 1
 
+# A worker keeps every ticker's result and state as pandas frames until their rows fill an Arrow batch.
+# The board has a single row per ticker, so its batches must be short.
+BOARD_BATCH_ROWS = 1000
+
 BOARD = schemas.struct(**{name: schemas.FEATURES[name].dataType for name in schemas.SIGNALS_REPORT.names})
 
 
@@ -83,7 +88,8 @@ class SignalBoard:
             GroupStateTimeout.NoTimeout,
         )
         changes = rows.withColumn("date", F.date_from_unix_date("date"))
-        return start_upserts(changes, self._table, f"{self.path}/checkpoint", every)
+        with query_setting(self.spark, "spark.sql.execution.arrow.maxRecordsPerBatch", BOARD_BATCH_ROWS):
+            return start_upserts(changes, self._table, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """One row per ticker."""

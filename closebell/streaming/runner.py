@@ -1,7 +1,6 @@
 """What the streaming jobs share: reading a folder, thinning out repeats and starting a query."""
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,8 @@ from closebell.sources.revisions import RevisedTable
 
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
 BYTES_PER_BATCH = 64 * 2**30
-# How many Arrow batches a task holds at a time to find repeats among them.
-BATCHES_PER_FOLD = 50
+# How many rows a task holds at a time to find repeats among them.
+ROWS_PER_FOLD = 500_000
 
 # State grows with the tickers or the responses, so it is kept off the heap and saved as changes.
 STATE_SETTINGS = {
@@ -41,11 +40,17 @@ def fold_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, BATCHES_PER_FOLD):
-            table = pa.Table.from_batches(chunk).sort_by(order)
+        for first in batches:
+            chunk, held = [first], len(first)
+            while held < ROWS_PER_FOLD and (batch := next(batches, None)) is not None:
+                chunk.append(batch)
+                held += len(batch)
+            table = pa.Table.from_batches(chunk).combine_chunks()
+            chunk.clear()
+            table = table.sort_by(order)
             numbered = table.append_column("_row", pa.array(np.arange(table.num_rows)))
             firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield from table.take(firsts["_row_min"]).to_batches(max_chunksize=len(chunk[0]))
+            yield from table.take(firsts["_row_min"]).to_batches(max_chunksize=len(first))
 
     return rows.mapInArrow(fold, rows.schema)
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import weakref
 from itertools import count
 
 import pytest
@@ -13,7 +14,7 @@ from closebell import schemas
 from closebell.queries import streams
 from closebell.queries.common import RUN_DATE
 from closebell.sources.revisions import RevisedTable
-from closebell.streaming import ingest
+from closebell.streaming import indicators, ingest
 from closebell.streaming.feed import FetchMonitor, FreshnessMonitor, OutageMonitor
 from closebell.streaming.indicators import RECENT_ROWS, FeatureStream, SignalBoard
 from closebell.streaming.ordering import stream_in_order
@@ -149,3 +150,22 @@ def test_ingest_accepts_a_redelivery_but_fails_on_an_overtaken_response(spark, t
     responses = Landing(spark, tmp_path, schemas.PAYLOADS).land([first, third], [first], [second])
     with pytest.raises(StreamingQueryException, match="out of order: 2 came after 3"):
         ingest.start_ingest(responses, lake, universe_of(spark, "A"), f"{tmp_path}/checkpoint").awaitTermination()
+
+
+def test_the_board_does_not_hold_a_frame_for_every_ticker_of_a_task(spark, tmp_path, monkeypatch):
+    revise, emitted = indicators._revise_board, []
+
+    def watched(key, chunks, state):
+        for rows in revise(key, chunks, state):
+            emitted.append(weakref.ref(rows))
+            if sum(frame() is not None for frame in emitted) > 1100:
+                raise MemoryError("the frames pile up")
+            yield rows
+
+    monkeypatch.setattr(indicators, "_revise_board", watched)
+    bars = loaded(row for at in range(1300) for row in series(f"T{at}", [1.0]))
+    board = SignalBoard(spark, str(tmp_path / "live"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        board.start(Landing(spark, tmp_path, schemas.LOADED_BARS).land(bars)).awaitTermination()
+    assert board.read().count() == 1300
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
