@@ -59,12 +59,16 @@ def correlation_clusters(
     the tile. A cluster in which everything is linked therefore costs no more rows than a chain.
     """
 
+    def links_in_patches(left: Block, right: Block, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for (top, rows), (start, columns) in patches(left, right):
+            one, other = np.nonzero(_pair_correlations(rows, columns, min_days)[0] >= threshold)
+            yield _links_to_roots(size, top + one, start + other)
+
     def links(left: Block, right: Block) -> Iterator[dict]:
-        rows, columns = np.nonzero(_pair_correlations(left, right, min_days)[0] >= threshold)
-        tickers = left.tickers if left is right else pa.concat_arrays([left.tickers, right.tickers])
-        roots = _local_roots(len(tickers), rows, columns + len(tickers) - len(right.tickers))
-        linked = np.flatnonzero(roots != np.arange(len(tickers)))
-        yield {"one": tickers.take(linked), "other": tickers.take(roots[linked])}
+        tickers = tile_tickers(left, right)
+        ends = map(np.concatenate, zip(*links_in_patches(left, right, len(tickers)), strict=True))
+        one, other = _links_to_roots(len(tickers), *ends)
+        yield {"one": tickers.take(one), "other": tickers.take(other)}
 
     series = _return_series(bars, year, min_days)
     edges = map_tiles(series, links, "one string, other string", block_size).withColumns(
@@ -108,6 +112,13 @@ def _pair_correlations(left: Block, right: Block, min_days: int) -> tuple[np.nda
     return correlation, days
 
 
+def _links_to_roots(size: int, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most one edge per node that together connect what the edges from ``one`` to ``other`` do."""
+    roots = _local_roots(size, one, other)
+    linked = np.flatnonzero(roots != np.arange(size))
+    return linked, roots[linked]
+
+
 def _local_roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the lowest node that the edges from ``one`` to ``other`` connect it to."""
     roots = np.arange(size)

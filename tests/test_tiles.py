@@ -49,3 +49,11 @@ def test_peers_of_a_tile_take_less_memory_than_one_matrix_of_its_pairs(blocks, o
             expected += [(at, peer) for peer in copies if peer != at][:5]
     assert sorted((int(row["ticker"]), int(row["peer"])) for row in rows) == sorted(expected)
     assert peak < TILE_MATRIX_BYTES
+
+
+@pytest.mark.parametrize("other", [0, 1])
+def test_links_of_a_tile_take_less_memory_than_one_matrix_of_its_pairs(blocks, other):
+    rows, peak = compare_tile(correlations.correlation_clusters, blocks[0], blocks[other])
+    expected = [(at, at % 300) for at in range(300, (other + 1) * BLOCK_SIZE)]
+    assert sorted((int(row["one"]), int(row["other"])) for row in rows) == expected
+    assert peak < TILE_MATRIX_BYTES
