@@ -127,17 +127,37 @@ def request_outcomes(payloads: DataFrame) -> DataFrame:
 
 
 def frozen_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
-    """Stretches of at least ``min_bars`` rows with exactly the same close, as in a suspension or stuck feed."""
-    runs = with_runs(bars.select("ticker", "date", "close", "volume"), "close").where(F.col("close").isNotNull())
-    summed = runs.groupBy("ticker", "run_no").agg(
-        F.min("date").alias("start_date"),
-        F.max("date").alias("end_date"),
-        F.count("*").alias("bar_count"),
-        F.min("close").alias("close"),
-        F.count_if(F.col("volume") == 0).alias("zero_volume_bars"),
-        F.bool_or("is_last").alias("ongoing"),
+    """Stretches of at least ``min_bars`` rows with exactly the same close, as in a suspension or stuck feed.
+
+    Nearly every bar is a run of its own, so grouping by run would keep an entry for each. Instead a run
+    is read off its last row, as the growth of running counts since its first.
+    """
+    series, run_no = by_date(), F.col("run_no")
+    no_volume = F.col("volume").eqNullSafe(0)
+    counted = with_runs(bars.select("ticker", "date", "close", "volume"), "close").withColumns(
+        {
+            "starts_run": ~run_no.eqNullSafe(F.lag(run_no).over(series)),
+            "ends_run": ~run_no.eqNullSafe(F.lead(run_no).over(series)),
+            "bars": F.count("*").over(so_far(series)),
+            "zeros": F.count_if(no_volume).over(so_far(series)),
+        }
+    )
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(F.col("starts_run"), value), ignorenulls=True).over(so_far(series))
+
+    runs = counted.select(
+        "ticker",
+        at_start(F.col("date")).alias("start_date"),
+        F.col("date").alias("end_date"),
+        (F.col("bars") - at_start(F.col("bars") - 1)).alias("bar_count"),
+        "close",
+        (F.col("zeros") - at_start(F.col("zeros") - no_volume.cast("long"))).alias("zero_volume_bars"),
+        F.col("is_last").alias("ongoing"),
+        "ends_run",
     )
-    return summed.where(F.col("bar_count") >= min_bars).drop("run_no")
+    frozen = F.col("close").isNotNull() & (F.col("bar_count") >= min_bars)
+    return runs.where(F.col("ends_run") & frozen).drop("ends_run")
 
 
 def price_spikes(bars: DataFrame, threshold: float = 15.0, min_returns: int = 20) -> DataFrame:

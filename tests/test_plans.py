@@ -62,3 +62,9 @@ def test_json_is_not_parsed_again_for_each_field(query_plan):
     # One pass checks that a manifest is valid, and one reads it.
     assert query_plan("cursor_lookup").count("from_json") == 2
     assert query_plan("drop_future_bars").count("parseJson(concat(") == 1
+
+
+def test_frozen_runs_keep_no_entry_per_run_and_sort_each_series_once(query_plan):
+    plan = query_plan("frozen_price_runs")
+    assert "Aggregate" not in plan
+    assert plan.split("Exchange")[0].count("Sort [") == 1
