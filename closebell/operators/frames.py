@@ -1,5 +1,6 @@
 """General reshaping of tables: conforming, stacking and keeping the best rows per key."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITIONS_PER_MERGE = 256
+ROWS_PER_TASK = 1_000_000
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -41,6 +43,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks give each a bounded share of ``rows``, which should be cheap to count.
+
+    Spark sizes tasks by compressed bytes, which says little about work that makes the rows much wider.
+    """
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), 1)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once. Spark copies a plain one into every later filter that uses it."""
     return rows.withColumn(name, F.explode(F.array(value)))

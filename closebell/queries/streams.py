@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from closebell.operators.frames import task_count
 from closebell.queries.common import RUN_DATE, scratch_lake
 from closebell.queries.sql_steps import (
     BAR_COLUMNS,
@@ -21,7 +22,7 @@ from closebell.streaming.feed import FetchMonitor, FreshnessMonitor, OutageMonit
 from closebell.streaming.indicators import FeatureStream, SignalBoard
 from closebell.streaming.ingest import start_ingest
 from closebell.streaming.ordering import stream_in_order
-from closebell.workspace import scratch_path
+from closebell.workspace import query_setting, scratch_path
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -29,20 +30,15 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def _catch_up(start: Callable[[DataFrame], StreamingQuery], tables: Tables, name: str, by: str | None = None) -> None:
     """Run a stateful job over the table ``name``, in the order of the column ``by`` if there is one.
 
-    Spark never adapts the number of state partitions to the data. Unless the session sets it, there is
-    one for every core or input split, whichever is more.
+    Spark never adapts the number of state partitions to the data, and each sorts its share of a batch. There
+    are as many as the session sets, or else one per core, and more where that keeps their shares bounded.
     """
     spark = tables.spark
     rows = stream_in_order(tables.read(name), by) if by else tables.stream(name)
-    unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if unset:
-        splits = tables.read(name).rdd.getNumPartitions()
-        spark.conf.set(SHUFFLE_PARTITIONS, max(splits, spark.sparkContext.defaultParallelism))
-    try:
+    fewest = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    needed = max(tables.read(name).rdd.getNumPartitions(), task_count(tables.read(name)))
+    with query_setting(spark, SHUFFLE_PARTITIONS, max(fewest, needed)):
         query = start(rows)
-    finally:
-        if unset:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
     query.awaitTermination()
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import weakref
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from closebell import schemas
 from closebell.queries import streams
 from closebell.queries.common import RUN_DATE
 from closebell.sources.revisions import RevisedTable
+from closebell.sources.tables import Tables
 from closebell.streaming import indicators, ingest
 from closebell.streaming.feed import FetchMonitor, FreshnessMonitor, OutageMonitor
 from closebell.streaming.indicators import RECENT_ROWS, FeatureStream, SignalBoard
@@ -169,3 +171,16 @@ def test_the_board_does_not_hold_a_frame_for_every_ticker_of_a_task(spark, tmp_p
         board.start(Landing(spark, tmp_path, schemas.LOADED_BARS).land(bars)).awaitTermination()
     assert board.read().count() == 1300
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_state_partitions_follow_the_rows_however_well_they_compress(spark, tmp_path):
+    spark.range(3_000_000, numPartitions=1).selectExpr("'A' AS ticker").write.parquet(f"{tmp_path}/bars.parquet")
+    partitions = []
+
+    def start(_rows):
+        partitions.append(spark.conf.get(streams.SHUFFLE_PARTITIONS))
+        return mock.Mock()
+
+    with settings(spark, {streams.SHUFFLE_PARTITIONS: 2}):
+        streams._catch_up(start, Tables(spark, str(tmp_path)), "bars")
+        assert (partitions, spark.conf.get(streams.SHUFFLE_PARTITIONS)) == (["3"], "2")
