@@ -48,9 +48,17 @@ class LakeTable:
         return conform(self._files(years), self.schema)
 
     def read_in_load_order(self, years: Collection[int] | None = None) -> DataFrame:
-        """The rows as they are stored, with a ``load_order`` that sorts earlier files and rows first."""
-        origin = map(self._origin, ("file_modification_time", "file_path", "row_index"))
-        return self._files(years).select(*self.schema.names, F.struct(*origin).alias("load_order"))
+        """The rows as they are stored, with a ``load_order`` that sorts earlier files and rows first.
+
+        A file's path is longer than a row, so the order holds its rank instead. The ranks are broadcast:
+        there is one for each entry of the file listing, which Spark keeps in one place anyway.
+        """
+        rows = self._located(years).withColumns(
+            {"modified": self._origin("file_modification_time"), "row": self._origin("row_index")}
+        )
+        files = rows.select("modified", "file").distinct().orderBy("modified", "file")
+        ranks = F.broadcast(files.select("file", F.monotonically_increasing_id().alias("file_no")))
+        return rows.join(ranks, "file").select(*self.schema.names, F.struct("file_no", "row").alias("load_order"))
 
     def read_series(self, years: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, but of a date that another writer has repeated, only the first row.

@@ -1,5 +1,6 @@
 """Lake tables and revised tables: layout, repeats, and stops at the worst moments."""
 
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -169,3 +170,14 @@ def test_a_half_written_revision_is_invisible_and_a_replayed_one_is_skipped(spar
     assert revised.upsert(frame(spark, [bar("A", "2024-01-02", 2.0)]), 0)
     assert not revised.upsert(frame(spark, [bar("A", "2024-01-02", 3.0)]), 0)
     assert tuples(revised.read(), "close") == [(2.0,)]
+
+
+def test_the_load_order_goes_by_age_path_and_row_but_holds_only_numbers(lake):
+    assert lake.bars.read_in_load_order().isEmpty()
+    for name, moment, closes in [("c", 1, [1.0, 2.0]), ("a", 2, [3.0, 4.0]), ("b c", 2, [5.0])]:
+        path = Path(lake.bars.path, "exchange=X", "year=2024", f"{name}.parquet")
+        write_table(path, [bar("A", "2024-05-02", close) for close in closes], schemas.BARS)
+        os.utime(path, (moment, moment))
+    rows = lake.bars.read_in_load_order().orderBy("load_order").collect()
+    assert [row.close for row in rows] == [1, 2, 3, 4, 5]
+    assert all(isinstance(part, int) for row in rows for part in row.load_order)
