@@ -55,11 +55,27 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     """The biggest gainers and losers of each exchange and date. Ties go to the earlier ticker."""
     change = F.col("daily_return")
     moves = daily_returns(bars).where(change != 0)
-    sided = moves.withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
-    best = top_rows(sided, ["date", "exchange", "side"], [rounded(F.abs(change)).desc(), "ticker"], places)
+    side = F.when(change > 0, "gainer").otherwise("loser")
+    sided = moves.withColumns({"side": side, "score": rounded(F.abs(change))})
+    board = ["date", "exchange", "side"]
+    best = top_rows(_contenders(sided, board, places), board, [F.desc("score"), "ticker"], places)
     return best.select("exchange", "date", "side", "place", "ticker", "px", "daily_return")
 
 
+def _contenders(rows: DataFrame, board: list[str], places: int) -> DataFrame:
+    """``rows`` without most of those whose ``score`` is sure to miss the first ``places``, so that few are sorted.
+
+    The tickers are dealt into heats. A row that is behind the winners of ``places`` heats cannot place. That
+    cutoff is broadcast: there is one per ``board``, however many tickers there are.
+    """
+    heat = F.pmod(F.xxhash64("ticker"), F.lit(3 * max(places, 1)))
+    winners = rows.groupBy(*board, heat).agg(F.max("score").alias("cutoff"))
+    place = F.row_number().over(Window.partitionBy(*board).orderBy(F.desc("cutoff")))
+    cutoffs = winners.select(*board, "cutoff", place.alias("place")).where(F.col("place") == places)
+    beaten = (F.col("score") < F.col("cutoff")).eqNullSafe(True)
+    return rows.join(F.broadcast(cutoffs), board, "left").where(~beaten).select(*rows.columns)
+
+
 def momentum_deciles(bars: DataFrame, months: int = 6) -> DataFrame:
     """Each ticker's monthly decile by its return over ``months``, with the following month's return."""
     month_start = F.trunc("date", "month")
