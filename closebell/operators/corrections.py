@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.functions.numeric import differs
+from closebell.operators.date_sets import sift
 from closebell.operators.frames import conform
 from closebell.operators.ingest import last_landed
 from closebell.operators.series import so_far
@@ -22,7 +23,8 @@ def corrections(stored: DataFrame, landed: DataFrame, run_date: dt.date) -> Data
     ``inserted`` or ``updated``; bars that would not change are not returned.
     """
     incoming = last_landed(landed.where(F.col("date") < run_date))
-    old = stored.select(*KEY, F.struct(*schemas.BAR_VALUES).alias("old"), F.col("exchange").alias("old_exchange"))
+    near, _ = sift(stored, landed)
+    old = near.select(*KEY, F.struct(*schemas.BAR_VALUES).alias("old"), F.col("exchange").alias("old_exchange"))
     # Sorted bars compress so well that Spark would take a fairly large lake for small and broadcast it.
     merged = incoming.join(old.hint("merge"), KEY, "left").withColumns(
         {name: F.coalesce(name, f"old.{name}") for name in schemas.BAR_VALUES}

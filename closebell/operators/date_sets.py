@@ -8,6 +8,9 @@ lake holds moves a small fraction of its keys, however often one of them is repe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has this many words of 64 bits, however many tickers there are.
+SIEVE_WORDS = 2**18
+
 
 def month_of_date() -> Column:
     """The ``month`` under which a row's ``date`` is filed."""
@@ -56,3 +59,18 @@ def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     stored_days = date_set(stored).select("ticker", "month", "days")
     matched = rows.select("*", month_of_date()).join(stored_days, ["ticker", "month"], "left")
     return matched.where(F.coalesce("days", F.lit(0)).bitwiseAND(day_bit()) == 0).select(*rows.columns)
+
+
+def sift(rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that may share a ticker and date with ``others``, and those that cannot.
+
+    Only the first part need be shuffled for an exact join. Each ticker and month of ``others`` sets one
+    bit of a sieve of fixed size, which is broadcast. A crowded sieve only makes the first part larger.
+    """
+    spot = F.pmod(F.xxhash64("ticker", F.trunc("date", "month")), F.lit(64 * SIEVE_WORDS))
+    word = F.shiftright(spot, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    sieve = others.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(caught).select(*rows.columns), tested.where(~caught).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.operators import ingest
 from closebell.operators.bars import in_years
-from closebell.operators.date_sets import distinct_dates
+from closebell.operators.date_sets import distinct_dates, sift
 from closebell.operators.frames import conform, stack
 from closebell.plans.ingest import apply_corrections, backfill_history, parse_landing, plan_batch, run_ingest
 from closebell.queries.common import RUN_DATE, scratch_lake
@@ -332,7 +332,8 @@ def correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     lake = scratch_lake(spark).import_tables(bars=tables.bars())
     outcomes = apply_corrections(lake, RUN_DATE, tables.read("payloads")).select("ticker", "date", "outcome")
-    marked = lake.bars.read().join(outcomes, ["ticker", "date"], "left").fillna({"outcome": "kept"})
+    near, apart = sift(lake.bars.read(), outcomes)
+    marked = stack([near.join(outcomes.hint("merge"), ["ticker", "date"], "left"), apart]).fillna({"outcome": "kept"})
     return marked.select(*schemas.BARS.names, "outcome")
 
 

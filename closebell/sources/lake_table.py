@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebell import schemas
-from closebell.operators.date_sets import absent_from, date_set, has_repeated_dates
+from closebell.operators.date_sets import absent_from, date_set, has_repeated_dates, sift
 from closebell.operators.frames import conform, keep_first, no_rows
 from closebell.sources.files import Folder, append_parquet, finish_replacements, replace_files, unfinished_replacements
-from closebell.workspace import measured
+from closebell.workspace import measured, query_setting
 
 BY_YEAR = ("exchange", "year")
 # At most 366 rows per file: only for small lakes and for tools that open one ticker by its path.
 BY_TICKER = ("exchange", "ticker", "year")
+# A task sorts what it rewrites, which takes ten times the size of the files.
+BYTES_PER_REWRITE = 16 * 2**20
 
 
 def dates_of(rows: DataFrame) -> list[dt.date]:
@@ -95,7 +97,8 @@ class LakeTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add ``rows`` by ticker and date, rewriting only the files that hold a replaced row.
 
-        ``rows`` is evaluated several times, so it should be materialized.
+        ``rows`` is evaluated several times, so it should be materialized. Most stored rows of the months
+        that it leaves alone go from the old files to the new ones without a shuffle.
         """
         years = years_of(rows)
         if not years:
@@ -105,14 +108,17 @@ class LakeTable:
         wanted = date_set(incoming).select("ticker", "month", F.col("days").alias("wanted"))
         hits = date_set(stored, *BY_YEAR, "file").join(wanted, ["ticker", "month"]).where("(days & wanted) != 0")
         outdated, held = _files_holding(stored, hits)
-        self._replace(outdated, held.join(incoming, list(schemas.SERIES_KEY), "left_anti").unionByName(incoming))
+        near, apart = sift(held, incoming)
+        merged = near.join(incoming.hint("merge"), list(schemas.SERIES_KEY), "left_anti").unionByName(incoming)
+        with query_setting(self.spark, "spark.sql.files.maxPartitionBytes", BYTES_PER_REWRITE):
+            self._replace(outdated, self._dated(apart).unionByName(self._clustered(merged)))
 
     def remove_tickers(self, tickers: DataFrame) -> None:
         """Take out all rows of ``tickers``, rewriting only the files that hold any."""
         stored = self._located(None)
         outdated, held = _files_holding(stored, stored.join(tickers, "ticker", "left_semi"))
         if not outdated.isEmpty():
-            self._replace(outdated, held.join(tickers, "ticker", "left_anti"))
+            self._replace(outdated, self._clustered(held.join(tickers, "ticker", "left_anti")))
 
     def recover(self) -> None:
         """Finish an upsert that stopped while it was exchanging files."""
@@ -152,7 +158,7 @@ class LakeTable:
 
     def _replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         names = outdated.select(F.regexp_extract("file", ".*/(exchange=.*)", 1).alias("name"))
-        replace_files(self._folder, names, self._writer(self._clustered(rows)).parquet)
+        replace_files(self._folder, names, self._writer(rows).parquet)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Those of the table's columns that ``rows`` has, and their ``year``."""

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebell import schemas
+from closebell.operators import date_sets
 from closebell.sources.files import Folder
 from closebell.sources.lake import Lake
-from closebell.sources.lake_table import BY_TICKER, BY_YEAR
+from closebell.sources.lake_table import BY_TICKER, BY_YEAR, LakeTable
 from closebell.sources.revisions import RevisedTable
 from closebell.workspace import run_together
 from tests.builders import bar, data_files, frame, series, tuples, universe_of, write_table
@@ -181,3 +182,22 @@ def test_the_load_order_goes_by_age_path_and_row_but_holds_only_numbers(lake):
     rows = lake.bars.read_in_load_order().orderBy("load_order").collect()
     assert [row.close for row in rows] == [1, 2, 3, 4, 5]
     assert all(isinstance(part, int) for row in rows for part in row.load_order)
+
+
+def test_upsert_shuffles_only_the_months_that_it_changes(spark, lake):
+    lake.bars.create(frame(spark, series("A", [1.0] * 200) + series("B", [1.0] * 200)))
+    expected = [(*key, 9.0 if key == ["A", "2024-05-02"] else close) for *key, close in contents(lake.bars)]
+    with mock.patch.object(LakeTable, "_clustered", autospec=True, side_effect=LakeTable._clustered) as clustered:
+        with stop_at(Folder, "mark_complete"), pytest.raises(Stop):
+            lake.bars.upsert(frame(spark, [bar("A", "2024-05-02", 9.0)]))
+        assert clustered.call_args.args[1].count() == 23
+    lake.bars.upsert(frame(spark, [bar("A", "2024-05-02", 9.0)]))
+    assert contents(lake.bars) == expected
+
+
+def test_a_crowded_sieve_loses_no_row_and_misses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(date_sets, "SIEVE_WORDS", 2)
+    rows = [bar(f"T{at}", "2024-05-02", float(at)) for at in range(400)]
+    near, apart = (tuples(part, "close") for part in date_sets.sift(frame(spark, rows), frame(spark, rows[:200])))
+    assert sorted(near + apart) == [(at,) for at in range(400)]
+    assert min(apart) >= (200,)
