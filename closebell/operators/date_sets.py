@@ -56,9 +56,14 @@ def has_repeated_dates(rows: DataFrame) -> bool:
 
 def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``rows`` whose ticker and date do not occur in ``stored``: an anti-join against its date set."""
+    return with_absence(rows, stored).where("absent").select(*rows.columns)
+
+
+def with_absence(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether a row's ticker and date are ``absent`` from ``stored``."""
     stored_days = date_set(stored).select("ticker", "month", "days")
     matched = rows.select("*", month_of_date()).join(stored_days, ["ticker", "month"], "left")
-    return matched.where(F.coalesce("days", F.lit(0)).bitwiseAND(day_bit()) == 0).select(*rows.columns)
+    return matched.select(*rows.columns, (F.coalesce("days", F.lit(0)).bitwiseAND(day_bit()) == 0).alias("absent"))
 
 
 def sift(rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:

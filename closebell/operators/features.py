@@ -9,26 +9,40 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.functions.numeric import differs
 from closebell.operators.bars import effective_price, in_years, listed_only, prices
-from closebell.operators.date_sets import date_spans
+from closebell.operators.date_sets import date_spans, with_absence
+from closebell.operators.frames import task_count
 from closebell.operators.indicators import rsi_flags, with_features, with_signals
+from closebell.workspace import materialize
 
 
-def features_of_years(bars: DataFrame, years: Sequence[int], universe: DataFrame | None = None) -> DataFrame:
+def features_of_years(
+    bars: DataFrame, years: Sequence[int], universe: DataFrame | None = None, stored: DataFrame | None = None
+) -> DataFrame:
     """The fifteen feature columns for the bars of consecutive ``years``, of listed tickers or of all.
 
     The year before warms the indicators up and earlier years never matter, so a row has the same
     values whether a daily run or a backfill computes it.
+
+    The tickers and dates in ``stored`` count as history but are not returned. The other rows then come in
+    bounded ranges of year and ticker, ready to be written. Both are arranged while a row is only a price,
+    since features are several times as large and hardly compress.
     """
     first_year, last_year = years[0], years[-1]
     history = prices(in_years(bars, [first_year - 1, last_year]))
     if universe is not None:
         history = listed_only(history, universe)
+    if stored is not None:
+        history = materialize(with_absence(history, stored))
     own_year = F.year("date")
     # A bar is a row of its own year and warm-up for the next.
     by_target = history.withColumn("target_year", F.explode(F.array(own_year, own_year + 1)))
     wanted = by_target.where(F.col("target_year").between(first_year, last_year))
+    returned = own_year == F.col("target_year")
+    if stored is not None:
+        tasks = max(task_count(wanted), bars.sparkSession.sparkContext.defaultParallelism)
+        wanted, returned = wanted.repartitionByRange(tasks, "target_year", "ticker"), returned & F.col("absent")
     features = with_features(wanted, key=("ticker", "target_year"))
-    return features.where(own_year == F.col("target_year")).select(*schemas.FEATURES.names)
+    return features.where(returned).select(*schemas.FEATURES.names)
 
 
 def with_written_on(features: DataFrame, first_run: dt.date, last_run: dt.date) -> DataFrame:

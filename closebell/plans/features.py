@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import in_years
-from closebell.operators.date_sets import absent_from
 from closebell.operators.features import corrected_features, feature_totals, features_of_years, with_written_on
 from closebell.operators.ingest import history_years
 from closebell.sources.lake import Lake
@@ -55,12 +54,11 @@ def backfill_features(
     This also reaches 31 December, whose bar arrives when the daily job has moved to the next year.
     """
     years = range((write_from or dt.date.min).year, dt.MAXYEAR + 1)
-    fresh = features_of_years(lake.bars.read_series() if bars is None else bars, years, universe)
+    stored = in_years(lake.features.read(), years)
+    fresh = features_of_years(lake.bars.read_series() if bars is None else bars, years, universe, stored)
     if write_from is not None:
         fresh = fresh.where(F.col("date") >= write_from)
-    missing = materialize(absent_from(fresh, in_years(lake.features.read(), years)))
-    lake.features.append(missing)
-    return missing
+    return lake.features.append_ranges(fresh)
 
 
 def refresh_corrected_features(lake: Lake, loaded_bars: DataFrame, run_date: dt.date) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ class LakeTable:
         # Rebalancing splits a dominant exchange over many tasks and merges the small ones.
         append_parquet(self._writer(self._dated(rows).hint("rebalance", *self.layout())), self.path)
 
+    def append_ranges(self, rows: DataFrame) -> DataFrame:
+        """Like ``append``, without its shuffle, for ``rows`` that come in bounded ranges of year and ticker.
+
+        Returns them as read from their new files, so they are computed once and kept nowhere else.
+        """
+        before = set(self._files(None).inputFiles())
+        append_parquet(self._writer(self._dated(rows)), self.path)
+        stored = self._files(None)
+        names = {basename(path) for path in stored.inputFiles() if path not in before}
+        return stored.where(self._origin("file_name").isin(sorted(names))).select(*rows.columns)
+
     def insert_missing(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
         """Add the rows whose ticker and date are not stored yet, so a repeat adds nothing.
 

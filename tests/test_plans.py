@@ -1,13 +1,16 @@
 """Properties of the physical plans that keep the jobs fast and safe on large, skewed data."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from closebell.operators.bars import prices
 from closebell.operators.features import features_of_years
 from closebell.operators.indicators import with_signals
+from closebell.plans.features import backfill_features
 from closebell.queries.catalog import all_queries
+from closebell.sources.lake_table import LakeTable
 from tests.builders import AS_IF_LARGE, frame, series, settings, universe_of
 
 
@@ -68,3 +71,13 @@ def test_frozen_runs_keep_no_entry_per_run_and_sort_each_series_once(query_plan)
     plan = query_plan("frozen_price_runs")
     assert "Aggregate" not in plan
     assert plan.split("Exchange")[0].count("Sort [") == 1
+
+
+def test_a_backfill_writes_its_features_without_a_shuffle_or_a_copy(spark, lake, plan_of):
+    bars = frame(spark, series("A", [1.0, 2.0, 3.0]))
+    lake.features.create(features_of_years(bars, [2024]).where("px = 2"))
+    with mock.patch.object(LakeTable, "_writer", autospec=True, side_effect=LakeTable._writer) as writer:
+        added = backfill_features(lake, universe_of(spark, "A"), bars=bars)
+    assert sorted(added.collect()) == sorted(features_of_years(bars, [2024]).where("px != 2").collect())
+    after_features, found, _ = plan_of(writer.call_args.args[1]).partition("MapInArrow")
+    assert found and "Exchange" not in after_features
