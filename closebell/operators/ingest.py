@@ -22,7 +22,8 @@ def history_years(run_date: dt.date) -> tuple[int, int]:
 def lookup_cursors(universe: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every listed ticker with its ``cursor_date``, which is null without a readable manifest date."""
     cursors = manifests.select("ticker", F.col("max_date").alias("cursor_date"))
-    return universe.select("ticker").join(cursors, "ticker", "left")
+    # Manifests compress so well that Spark would take those of a very long watch list for small and broadcast them.
+    return universe.select("ticker").join(cursors.hint("merge"), "ticker", "left")
 
 
 def fetch_plan(universe: DataFrame, manifests: DataFrame, run_date: dt.date) -> DataFrame:
@@ -62,8 +63,11 @@ def within_plan(bars: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def ingest_batch(landed: DataFrame, plan: DataFrame) -> DataFrame:
-    """The first landed bar of every planned date. Repeats go first, so no ticker can skew the join."""
-    return within_plan(first_landed(landed), plan)
+    """The first landed bar of every planned date. Repeats go first, so no ticker can skew the join.
+
+    Spark judges the bars by their compressed responses and would broadcast them all, hence the hint.
+    """
+    return within_plan(first_landed(landed), plan.hint("merge"))
 
 
 def merge_missing(stored: DataFrame, incoming: DataFrame) -> DataFrame:

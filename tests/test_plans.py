@@ -81,3 +81,9 @@ def test_a_backfill_writes_its_features_without_a_shuffle_or_a_copy(spark, lake,
     assert sorted(added.collect()) == sorted(features_of_years(bars, [2024]).where("px != 2").collect())
     after_features, found, _ = plan_of(writer.call_args.args[1]).partition("MapInArrow")
     assert found and "Exchange" not in after_features
+
+
+@pytest.mark.parametrize("name", ["payload_range_join"])
+def test_the_batch_broadcasts_nothing_even_if_its_tables_look_small(spark, query_plan, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in query_plan(name)
