@@ -72,7 +72,8 @@ def ingest_batch(landed: DataFrame, plan: DataFrame) -> DataFrame:
 
 def merge_missing(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """``stored`` together with the ``incoming`` rows of new dates, which are marked as ``added``."""
-    added = absent_from(incoming, stored).select(*stored.columns)
+    # The date set of a whole lake compresses well enough to pass for small, so it is kept from being broadcast.
+    added = absent_from(incoming, stored.hint("merge")).select(*stored.columns)
     return stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
 
 

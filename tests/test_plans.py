@@ -83,7 +83,7 @@ def test_a_backfill_writes_its_features_without_a_shuffle_or_a_copy(spark, lake,
     assert found and "Exchange" not in after_features
 
 
-@pytest.mark.parametrize("name", ["payload_range_join"])
+@pytest.mark.parametrize("name", ["payload_range_join", "merge_bars"])
 def test_the_batch_broadcasts_nothing_even_if_its_tables_look_small(spark, query_plan, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "Broadcast" not in query_plan(name)
